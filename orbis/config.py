@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ def shared_dir(spark: SparkSession) -> str:
     It is the checkpoint folder configured on the session
     (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).  Jobs never
     fall back to a machine-local temporary folder: on a cluster that would
-    silently lose data when an executor goes away.
+    silently lose data when an executor goes away.  Only when the master is
+    ``local`` -- one machine, where every executor thread shares the disk -- and
+    nothing is configured does it make a fresh folder of its own.
     """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
@@ -23,6 +26,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orbis-"))
+        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
     raise RuntimeError(
         "no shared folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder every executor can reach"
