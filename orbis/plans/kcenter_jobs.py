@@ -25,6 +25,7 @@ from orbis.operators.sharding import assign_shards
 from orbis.operators.traversal import (
     coverage_by_shard, farthest_first, kcenter_no_outliers, weighted_coreset as build_coreset,
 )
+from orbis.functions.timeparts import utc_date
 from orbis.sources import points as S
 
 K_CENTERS = 5
@@ -301,3 +302,176 @@ def coreset_vs_direct_gap(
         pts.unpersist()
     ratio = run.objective / direct if direct else None
     return spark.createDataFrame([(run.objective, float(direct), ratio)], GAP_SCHEMA)
+
+
+LABEL_SCHEMA_COLUMNS = ["point_id", "center_id", "distance", "is_outlier"]
+
+
+def label_points_after_solve(
+    spark: SparkSession, tables_dir: str, k: int = K_CENTERS, z: int = Z_OUTLIERS,
+    num_shards: int = SHARDS, output_dir: str | None = None,
+) -> DataFrame:
+    """Solve with the two-round solver, then label every valid point.
+
+    Each point gets its nearest center (earliest picked on ties) and the
+    distance; the z points farthest from their centers (ties by point_id) are
+    the outliers.  Writes ``labeled`` partitioned by center and ``outliers``
+    under ``output_dir`` and returns the labels.
+    """
+    from orbis.operators.centers import CenterSet, nearest_center_id
+
+    pts = S.site_points(spark, tables_dir).persist()
+    try:
+        run = CS.run_coreset_kcenter(pts, k, z, num_shards)
+        if run.coreset is not None:
+            run.coreset.unpersist()
+        cs = CenterSet("solution", list(range(len(run.center_ids))), run.centers, run.center_ids)
+        near = nearest_center_id(pts, cs)
+        top = (
+            near.select("id", "distance")
+            .orderBy(F.col("distance").desc(), F.col("id").asc())
+            .limit(z)
+            .select("id", F.lit(True).alias("flag"))
+        )
+        labeled = near.join(F.broadcast(top), "id", "left").select(
+            F.col("id").alias("point_id"), "center_id", "distance",
+            F.coalesce("flag", F.lit(False)).alias("is_outlier"),
+        )
+        out = output_dir or fresh_path(spark, "labeled_points")
+        labeled.write.mode("overwrite").partitionBy("center_id").parquet(f"{out}/labeled")
+        result = spark.read.parquet(f"{out}/labeled")
+        result.where("is_outlier").write.mode("overwrite").parquet(f"{out}/outliers")
+    finally:
+        pts.unpersist()
+    return result.select(*LABEL_SCHEMA_COLUMNS)
+
+
+DAILY_SCHEMA = StructType([StructField("num_shards", IntegerType())] + list(CS.RESULT_SCHEMA.fields))
+
+
+def daily_coreset_rollup(
+    spark: SparkSession, tables_dir: str, k: int = K_CENTERS, z: int = Z_OUTLIERS,
+    store_dir: str | None = None, alpha: float = 2.0,
+) -> DataFrame:
+    """One coreset per UTC observation day, solved together.
+
+    Day coresets are stored under ``store_dir`` partitioned by day; days
+    already stored are reused and only new days are traversed.  A day is the
+    UTC date of ``observed_at``, so late observations land in their own day.
+    The second round orders picks by (day, pick).
+    """
+    from orbis.operators.traversal import farthest_first
+
+    m = k + z + 1
+    store = store_dir or fresh_path(spark, "daily_coresets")
+    pts = S.site_points(spark, tables_dir, keep=("observed_at",)).withColumn(
+        "day", F.unix_date(utc_date(F.col("observed_at")))
+    ).drop("observed_at").persist()
+    try:
+        days = [r["day"] for r in pts.select("day").distinct().collect()]
+        stored = _stored_days(spark, store)
+        todo = sorted(set(days) - stored)
+        if todo:
+            fresh = pts.where(F.col("day").isin(todo))
+            trav = farthest_first(fresh.withColumn("shard", F.col("day")), m, len(todo))
+            try:
+                core = build_coreset(trav).withColumnRenamed("shard", "day")
+                core.write.mode("append").partitionBy("day").parquet(store)
+            finally:
+                trav.release()
+        core = spark.read.parquet(store).where(F.col("day").isin(days))
+        core = core.withColumn("ord", (F.col("day").cast("bigint") * F.lit(m) + F.col("rank")).cast("bigint"))
+        core = core.persist()
+        coreset_points = core.count()
+        sol = CS.solve_coreset(core, k, z, alpha, m)
+        names = ["c0", "c1"]
+        located = {r["id"]: [r[n] for n in names]
+                   for r in core.where(F.col("id").isin(sol["center_ids"])).select("id", *names).collect()}
+        centers = [located[i] for i in sol["center_ids"]]
+        obj = K.objective(pts, centers, z).first()["objective"]
+        n_points = pts.count()
+        core.unpersist()
+    finally:
+        pts.unpersist()
+    return spark.createDataFrame(
+        [(len(days), n_points, coreset_points, sol["initial_radius"], sol["final_radius"], sol["guesses"],
+          float(obj), list(sol["center_ids"]))],
+        DAILY_SCHEMA,
+    )
+
+
+def _stored_days(spark: SparkSession, store: str) -> set[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(store)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return set()
+    days = set()
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("day="):
+            days.add(int(name[4:]))
+    return days
+
+
+def _ingested_points(spark: SparkSession, tables_dir: str, d: int = 2) -> DataFrame:
+    from orbis.plans.point_jobs import ingest_point_exports
+
+    typed = ingest_point_exports(spark, tables_dir, d)
+    return S.points_from_typed(typed, d)
+
+
+def coreset_kcenter_from_exports(
+    spark: SparkSession, tables_dir: str, k: int = K_CENTERS, z: int = Z_OUTLIERS,
+    num_shards: int = SHARDS, output_dir: str | None = None,
+) -> DataFrame:
+    """End to end: parse point text, build coresets, solve, score; writes a timed report."""
+    import time
+
+    t0 = time.perf_counter()
+    pts = _ingested_points(spark, tables_dir).persist()
+    pts.count()
+    parse_ms = (time.perf_counter() - t0) * 1000
+    try:
+        run = CS.run_coreset_kcenter(pts, k, z, num_shards)
+    finally:
+        pts.unpersist()
+    run.timings_ms["load_ms"] = run.timings_ms.get("load_ms", 0.0) + parse_ms
+    out = output_dir or fresh_path(spark, "coreset_from_exports")
+    _write_run(spark, run, k, z, num_shards, out)
+    return CS.result_frame(spark, [run])
+
+
+DIRECT_EXPORT_SCHEMA = StructType([
+    StructField("n_points", LongType()), StructField("initial_radius", DoubleType()),
+    StructField("final_radius", DoubleType()), StructField("guesses", IntegerType()),
+    StructField("objective", DoubleType()), StructField("center_ids", ArrayType(LongType())),
+])
+
+
+def direct_kcenter_from_exports(
+    spark: SparkSession, tables_dir: str, k: int = K_CENTERS, z: int = Z_OUTLIERS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """End to end: parse point text, run the direct solver (alpha = 0), score; reports solver time."""
+    import time
+
+    pts = _ingested_points(spark, tables_dir).persist()
+    try:
+        n = pts.count()
+        t0 = time.perf_counter()
+        sol = _direct(pts, k, z, 0.0)
+        solver_ms = (time.perf_counter() - t0) * 1000
+        coords = {p.id: p.coords for p in sol["picks"]}
+        obj = K.objective(pts, [coords[i] for i in sol["center_ids"]], z).first()["objective"]
+    finally:
+        pts.unpersist()
+    out = output_dir or fresh_path(spark, "direct_from_exports")
+    spark.createDataFrame([(n, len(sol["center_ids"]), sol["guesses"], solver_ms)],
+                          "n_points bigint, centers int, guesses int, solver_ms double") \
+        .write.mode("overwrite").parquet(f"{out}/report")
+    return spark.createDataFrame(
+        [(n, sol["initial_radius"], sol["final_radius"], sol["guesses"], float(obj), sol["center_ids"])],
+        DIRECT_EXPORT_SCHEMA,
+    )
