@@ -34,11 +34,15 @@ def is_finite(x: Column) -> Column:
 
 
 def has_valid_coords(coords: Column, d: int) -> Column:
-    """True when ``coords`` is an array of exactly ``d`` finite values."""
-    return F.coalesce(
-        coords.isNotNull() & (F.size(coords) == d) & F.forall(coords, is_finite),
-        F.lit(False),
-    )
+    """True when ``coords`` is an array of exactly ``d`` finite values.
+
+    Unrolled per element for the known ``d``, so the test compiles into the
+    scan's generated code instead of running an interpreted lambda per row.
+    """
+    finite = is_finite(F.get(coords, 0))
+    for i in range(1, d):
+        finite = finite & is_finite(F.get(coords, i))
+    return F.coalesce(coords.isNotNull() & (F.size(coords) == d) & finite, F.lit(False))
 
 
 def invalid_reason(coords: Column, d: int) -> Column:
@@ -63,6 +67,21 @@ def distance(a: Sequence[Column], b: Sequence[Column]) -> Column:
     return F.sqrt(sq_distance(a, b))
 
 
+def double_sql(v: float) -> str:
+    """A double as a Spark SQL literal that parses back to exactly the same value."""
+    return f"({float(v)!r}D)"
+
+
+def distance_sql(names: Sequence[str], point: Sequence[float]) -> str:
+    """SQL text of the distance from columns ``names`` to a fixed point.
+
+    One expression string is handed to the JVM in one call, instead of one
+    call per arithmetic node; the sum runs over dimensions first to last.
+    """
+    terms = [f"(`{n}` - {double_sql(v)}) * (`{n}` - {double_sql(v)})" for n, v in zip(names, point)]
+    return "sqrt(" + " + ".join(terms) + ")"
+
+
 def cols(names: Sequence[str], table: str | None = None) -> list[Column]:
     return [F.col(f"{table}.{n}" if table else n) for n in names]
 

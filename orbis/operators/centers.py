@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orbis.config import collect_bounded
+from orbis.config import collect_bounded, spread
 from orbis.functions import geometry as G
 
 MAX_LITERAL_CENTERS = 4096
@@ -53,28 +53,37 @@ def gather_center_sets(centers: DataFrame, d: int) -> list[CenterSet]:
     return out
 
 
-def _nearest_struct(cs: CenterSet, point: list[Column]) -> Column:
-    """struct(distance, rank) of the nearest center of one set."""
-    options = [
-        F.struct(G.distance(point, G.lits(c)).alias("distance"), F.lit(rank).alias("rank"))
-        for rank, c in zip(cs.ranks, cs.coords)
-    ]
-    return options[0] if len(options) == 1 else F.least(*options)
-
-
 def nearest_center(points: DataFrame, sets: list[CenterSet], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per (set, point): ``set_id, id, center_rank, distance`` (+ ``keep`` columns)."""
-    d = G.dims_of(points.columns)
-    point = G.cols(G.coord_names(d))
-    per_set = F.array(*[
-        F.struct(F.lit(cs.set_id).alias("set_id"), _nearest_struct(cs, point).alias("near"))
-        for cs in sets
-    ])
-    return points.select("id", *keep, F.inline(per_set)).select(
-        "set_id", "id",
-        F.col("near.rank").cast("int").alias("center_rank"),
-        F.col("near.distance").alias("distance"),
-        *keep,
+    """One row per (set, point): ``set_id, id, center_rank, distance`` (+ ``keep`` columns).
+
+    Every distance is a plain double column; the nearest is their ``least``,
+    computed once per set, and its rank the first center (in rank order) at
+    that distance.  All of it stays in primitive generated code -- no per-row
+    structs or arrays until the final (set, nearest) pairs are emitted.
+    """
+    names = G.coord_names(G.dims_of(points.columns))
+    dist_cols, per_set = [], []
+    for si, cs in enumerate(sets):
+        cols = [f"_d{si}_{j}" for j in range(len(cs))]
+        dist_cols += [F.expr(G.distance_sql(names, c)).alias(n) for n, c in zip(cols, cs.coords)]
+        per_set.append((cs, cols))
+    wide = spread(points).select("id", *keep, *dist_cols)
+    bests = [
+        (F.col(cols[0]) if len(cols) == 1 else F.least(*[F.col(n) for n in cols])).alias(f"_best{si}")
+        for si, (cs, cols) in enumerate(per_set)
+    ]
+    wide = wide.select("*", *bests)
+    structs = []
+    for si, (cs, cols) in enumerate(per_set):
+        best = F.col(f"_best{si}")
+        rank = None
+        for n, r in zip(cols, cs.ranks):
+            rank = F.when(F.col(n) == best, F.lit(r)) if rank is None else rank.when(F.col(n) == best, F.lit(r))
+        structs.append(F.struct(
+            F.lit(cs.set_id).alias("set_id"), rank.cast("int").alias("center_rank"), best.alias("distance")
+        ))
+    return wide.select("id", *keep, F.inline(F.array(*structs))).select(
+        "set_id", "id", "center_rank", "distance", *keep
     )
 
 
@@ -87,13 +96,12 @@ def nearest_center_id(points: DataFrame, cs: CenterSet, keep: Sequence[str] = ()
 
 def point_center_distances(points: DataFrame, cs: CenterSet) -> DataFrame:
     """Long form: one row per (point, center) with squared and rooted distance."""
-    d = G.dims_of(points.columns)
-    point = G.cols(G.coord_names(d))
+    names = G.coord_names(G.dims_of(points.columns))
     rows = F.array(*[
-        F.struct(F.lit(rank).alias("center_rank"), G.sq_distance(point, G.lits(c)).alias("sq_distance"))
+        F.struct(F.lit(rank).alias("center_rank"), F.expr(G.distance_sql(names, c).replace("sqrt(", "(", 1)).alias("sq_distance"))
         for rank, c in zip(cs.ranks, cs.coords)
     ])
-    return points.select("id", F.inline(rows)).select(
+    return spread(points).select("id", F.inline(rows)).select(
         "id", "center_rank", "sq_distance", F.sqrt("sq_distance").alias("distance")
     )
 
