@@ -39,6 +39,7 @@ from pyspark.sql.types import (
     ArrayType, DoubleType, IntegerType, LongType, StructField, StructType,
 )
 
+from orbis.config import spread
 from orbis.functions import geometry as G
 from orbis.operators import neighbors as NB
 
@@ -137,7 +138,7 @@ def solve_distributed(points: DataFrame, k: int, z: int, alpha: float = 0.0, m:
     _check(k, z, alpha)
     m = m or k + z + 1
     names = G.coord_names(G.dims_of(points.columns))
-    cached = points.select("id", "ord", *names, "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select("id", "ord", *names, "weight")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if cached.isEmpty():
             raise ValueError("no points to cluster")

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from orbis.config import spread
 from orbis.functions import parsing as P
 from orbis.sources.tables import read_table
 
@@ -118,7 +119,7 @@ def classify_export_lines(exports: DataFrame) -> DataFrame:
     """Every line with its quote-aware fields and a rejection reason (null if accepted)."""
     quoted = P.split_quoted(F.col("line"))
     fields = F.when(P.is_well_quoted(F.col("line")), quoted).otherwise(F.array().cast("array<string>"))
-    return exports.select("file_name", "line_no", "line", fields.alias("fields")).withColumn(
+    return spread(exports).select("file_name", "line_no", "line", fields.alias("fields")).withColumn(
         "reason", _rejection(F.col("line"), F.col("fields"))
     )
 
