@@ -26,6 +26,7 @@ Two executions of the same definition:
 
 from __future__ import annotations
 
+import itertools
 import math
 import sys
 from dataclasses import dataclass
@@ -33,7 +34,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, DoubleType, IntegerType, LongType, StructField, StructType,
@@ -97,29 +98,134 @@ def _weight(df: DataFrame) -> int:
     return int(df.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0])
 
 
-def greedy_trial(points: DataFrame, k: int, r: float, alpha: float = 0.0) -> list[Pick]:
-    """One trial at radius ``r`` on distributed points (id, ord, c0.., weight)."""
+# Cells per scoring radius for the pruned arg-max, by dimension (d <= 3).
+PRUNE_CELLS = {1: 16, 2: 8, 3: 3}
+_MARGIN = 1e-9
+
+
+def _offsets(d: int, c: int) -> list[tuple[tuple[int, ...], bool]]:
+    """Cell offsets that can hold points within c cells, and whether the whole
+    neighbour cell is always within reach (box max-distance below c cells)."""
+    out = []
+    for off in itertools.product(range(-c - 1, c + 2), repeat=d):
+        gap = math.sqrt(sum(max(0, abs(o) - 1) ** 2 for o in off))
+        far = math.sqrt(sum((abs(o) + 1) ** 2 for o in off))
+        if gap <= c * (1 + _MARGIN):
+            out.append((off, far <= c * (1 - _MARGIN)))
+    return out
+
+
+def _best_by_pruning(points: DataFrame, open_points: DataFrame, names: list[str], score_r: float) -> Row:
+    """Exact arg-max of the uncovered weight within ``score_r`` over all points.
+
+    Points are bucketed in cells of side score_r / c.  Per cell of candidate
+    points, the open weight of neighbour cells that lie wholly within reach is
+    a lower bound on every point's score, and that of cells within reach at all
+    an upper bound.  Only cells whose upper bound reaches the best lower bound
+    can hold the winner; their points are scored exactly, and only the
+    boundary cells need point-to-point distance tests.  Every point outside
+    those cells scores strictly less, so ties are still broken exactly.
+    """
+    d = len(names)
+    c = PRUNE_CELLS[d]
+    side = score_r / c
+    cell = [F.floor(F.col(n) / F.lit(side)).cast("bigint").alias(f"g{i}") for i, n in enumerate(names)]
+    keys = [f"g{i}" for i in range(d)]
+    offsets = _offsets(d, c)
+    off_arr = F.array(*[
+        F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)], F.lit(full).alias("full"))
+        for off, full in offsets
+    ])
+    weights = open_points.select(*cell, "weight").groupBy(*keys).agg(F.sum("weight").alias("w"))
+    cells = points.select(*cell).distinct()
+    reach = cells.select(*keys, F.explode(off_arr).alias("o")).select(
+        *keys, *[(F.col(f"g{i}") + F.col(f"o.o{i}")).alias(f"b{i}") for i in range(d)], F.col("o.full").alias("full")
+    )
+    w_side = weights.select(*[F.col(f"g{i}").alias(f"b{i}") for i in range(d)], "w")
+    bounds = (
+        reach.join(w_side, [f"b{i}" for i in range(d)])
+        .groupBy(*keys)
+        .agg(F.sum(F.when(F.col("full"), F.col("w")).otherwise(0)).alias("lb"), F.sum("w").alias("ub"))
+        .persist()
+    )
+    try:
+        best_lb = bounds.agg(F.max("lb")).first()[0] or 0
+        hopeful = bounds.where(F.col("ub") >= F.lit(best_lb)).select(*keys, "lb")
+        cand = points.select("id", "ord", *names, *cell).join(hopeful, keys)
+        edge = F.array(*[
+            F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)]) for off, full in offsets if not full
+        ])
+        probe = cand.select("id", *names, *keys, F.explode(edge).alias("o")).select(
+            F.col("id").alias("p_id"), *[F.col(n).alias(f"p_{n}") for n in names],
+            *[(F.col(f"g{i}") + F.col(f"o.o{i}")).alias(f"g{i}") for i in range(d)],
+        )
+        opened = open_points.select(*[F.col(n).alias(f"q_{n}") for n in names], "weight", *cell)
+        dist = G.distance(G.cols([f"p_{n}" for n in names]), G.cols([f"q_{n}" for n in names]))
+        extra = (
+            probe.join(opened, keys)
+            .where(dist <= F.lit(score_r))
+            .groupBy("p_id").agg(F.sum("weight").alias("extra"))
+        )
+        scored = cand.join(extra, cand["id"] == extra["p_id"], "left").select(
+            "id", "ord", *names, (F.col("lb") + F.coalesce("extra", F.lit(0))).alias("score")
+        )
+        return scored.agg(
+            F.max(F.struct("score", (-F.col("ord")).alias("neg_ord"), "id", "ord", *names)).alias("b")
+        ).first()["b"]
+    finally:
+        bounds.unpersist()
+
+
+def _best_by_join(points: DataFrame, open_points: DataFrame, names: list[str], score_r: float) -> Row:
+    """Exact arg-max through a full radius join of all points against the open ones."""
+    pairs = NB.radius_pairs(points.select("id", "ord", *names), open_points.select("id", *names, "weight"), score_r)
+    best = (
+        pairs.groupBy("l_id", "l_ord", *[f"l_{n}" for n in names])
+        .agg(F.sum("r_weight").alias("score"))
+        .agg(F.max(F.struct("score", (-F.col("l_ord")).alias("neg_ord"), "l_id", "l_ord",
+                            *[f"l_{n}" for n in names])).alias("b"))
+        .first()["b"]
+    )
+    return Row(score=best["score"], id=best["l_id"], ord=best["l_ord"], **{n: best[f"l_{n}"] for n in names})
+
+
+# Below this many points the plain radius join beats the pruned search, whose
+# bound computation costs a few extra small jobs per greedy step.
+PRUNE_MIN_POINTS = 500_000
+
+
+def greedy_trial(points: DataFrame, k: int, r: float, alpha: float = 0.0, prune: bool | None = None) -> list[Pick]:
+    """One trial at radius ``r`` on distributed points (id, ord, c0.., weight).
+
+    Each greedy step is one Spark job: the open weight before the step is an
+    ``Observation`` on the same plan that finds the best center, so it needs
+    no pass of its own.  ``prune`` forces (True) or disables (False) the
+    cell-bound search; by default it is used for large inputs.
+    """
     _check(k, 0, alpha)
     names = G.coord_names(G.dims_of(points.columns))
     score_r, cover_r = radii(r, alpha)
+    if prune is None:
+        prune = points.count() >= PRUNE_MIN_POINTS
+    use_pruning = prune and score_r > 0 and len(names) in PRUNE_CELLS
     picks: list[Pick] = []
-    remaining = _weight(points)
-    candidates = points.select("id", "ord", *names)
-    while len(picks) < k and remaining > 0:
-        open_points = _uncovered(points, names, picks, cover_r).select("id", *names, "weight")
-        pairs = NB.radius_pairs(candidates, open_points, score_r)
-        best = (
-            pairs.groupBy("l_id", "l_ord", *[f"l_{n}" for n in names])
-            .agg(F.sum("r_weight").alias("score"))
-            .agg(F.max(F.struct("score", (-F.col("l_ord")).alias("neg_ord"), "l_id", "l_ord",
-                                *[f"l_{n}" for n in names])).alias("b"))
-            .first()["b"]
+    while len(picks) < k:
+        seen = Observation()
+        open_points = _uncovered(points, names, picks, cover_r).observe(
+            seen, F.coalesce(F.sum("weight"), F.lit(0)).alias("w")
         )
-        pick = Pick(len(picks), best["l_ord"], best["l_id"], [best[f"l_{n}"] for n in names],
-                    int(best["score"]), 0)
-        picks.append(pick)
-        remaining = _weight(_uncovered(points, names, picks, cover_r))
-        pick.uncovered_after = remaining
+        if use_pruning:
+            best = _best_by_pruning(points, open_points, names, score_r)
+        else:
+            best = _best_by_join(points, open_points, names, score_r)
+        open_weight = int(seen.get["w"])
+        if picks:
+            picks[-1].uncovered_after = open_weight
+        if open_weight == 0:
+            break
+        picks.append(Pick(len(picks), best["ord"], best["id"], [best[n] for n in names], int(best["score"]), 0))
+    if len(picks) == k:
+        picks[-1].uncovered_after = _weight(_uncovered(points, names, picks, cover_r))
     return picks
 
 

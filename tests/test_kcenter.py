@@ -215,3 +215,24 @@ def test_label_points_outliers(spark, sf0001, tmp_path):
     far = sorted(rows, key=lambda r: (-r.distance, r.point_id))[:4]
     assert all(r.is_outlier for r in far)
     assert len(rows) == S.site_points(spark, sf0001).count()
+
+
+@pytest.mark.parametrize("radius", [0.0, 4.0, 60.0, 400.0])
+def test_pruned_search_matches_full_join(spark, sf0001, radius):
+    pts = S.site_points(spark, sf0001).withColumn("ord", F.col("id")).persist()
+    pruned = K.greedy_trial(pts, 4, radius, 0.5, prune=True)
+    joined = K.greedy_trial(pts, 4, radius, 0.5, prune=False)
+    assert pruned == joined
+    pts.unpersist()
+
+
+def test_pruned_search_matches_brute_force(spark):
+    # Built points: tight clumps, a duplicate location and one far point.
+    coords = [(0, 0), (0.5, 0.2), (0.4, 0.4), (9, 9), (9.2, 9.1), (9, 9), (30, 1), (30.4, 1.3), (200, -50)]
+    weights = [1, 2, 1, 3, 1, 1, 2, 2, 5]
+    df = _frame(spark, coords, weights)
+    got = K.solve_distributed(df, 2, 1, 0.0)
+    picks = K.greedy_trial(df, 2, got["final_radius"], 0.0, prune=True)
+    got.pop("picks")
+    assert got == brute_search(coords, weights, 2, 1, 0.0)
+    assert [p.id for p in picks] == got["center_ids"]
