@@ -163,7 +163,7 @@ def kcenter_objective(points: DataFrame, sets: list[CenterSet], z: int) -> DataF
     )
     spark = points.sparkSession
     all_sets = spark.createDataFrame([(cs.set_id,) for cs in sets], "set_id string")
-    return all_sets.join(scored, "set_id", "left").select(
+    return all_sets.join(F.broadcast(scored), "set_id", "left").select(
         "set_id",
         F.when(F.col("kept") == z + 1, F.col("smallest")).otherwise(F.lit(0.0)).alias("objective"),
     )

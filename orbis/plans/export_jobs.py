@@ -34,7 +34,7 @@ def product_listing_from_exports(
 
 
 def export_ranking_counts(
-    spark: SparkSession, tables_dir: str, country: str = pop.ALL_COUNTRIES
+    spark: SparkSession, tables_dir: str, country: str = HOME_COUNTRY
 ) -> DataFrame:
     """One row with the counts the ranking job reports: input lines, purchases, pairs."""
     tx = ex.positional_transactions(ex.read_invoice_exports(spark, tables_dir))
@@ -96,6 +96,15 @@ FROM (SELECT DISTINCT product_id, customer_id FROM ({_POSITIONAL})
 GROUP BY product_id ORDER BY product_id
 """
 
+EXPORT_RANKING_COUNTS_SQL = f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS input_lines,
+  CAST(COUNT(*) FILTER (WHERE quantity > 0 AND customer_id IS NOT NULL AND country = 'United Kingdom') AS BIGINT)
+    AS purchases,
+  CAST(COUNT(DISTINCT (product_id, customer_id)) FILTER (
+    WHERE quantity > 0 AND customer_id IS NOT NULL AND country = 'United Kingdom') AS BIGINT) AS pairs
+FROM ({_POSITIONAL})
+"""
+
 EXPORT_PARSE_REPORT_SQL = f"""
 WITH classed AS (
   SELECT file_name,

@@ -12,6 +12,7 @@ CASES = [
     (jobs.top_products_from_exports, jobs.TOP_PRODUCTS_FROM_EXPORTS_SQL, True),
     (jobs.product_listing_from_exports, jobs.PRODUCT_LISTING_FROM_EXPORTS_SQL, True),
     (jobs.export_parse_report, jobs.EXPORT_PARSE_REPORT_SQL, False),
+    (jobs.export_ranking_counts, jobs.EXPORT_RANKING_COUNTS_SQL, False),
     (jobs.ingest_invoice_exports, jobs.INGEST_INVOICE_EXPORTS_SQL, False),
 ]
 
