@@ -217,17 +217,10 @@ SWEEP_K_SCHEMA = StructType([
 
 
 def _solve_many(spark: SparkSession, tables_dir: str, params: list[tuple[int, int, int]]) -> list[CS.CoresetRun]:
-    pts = S.site_points(spark, tables_dir).persist()
-    try:
-        runs = []
-        for k, z, num_shards in params:
-            run = CS.run_coreset_kcenter(pts, k, z, num_shards)
-            if run.coreset is not None:
-                run.coreset.unpersist()
-            runs.append(run)
-        return runs
-    finally:
-        pts.unpersist()
+    """All (k, z, L) runs with one traversal pass, one grouped second round and one scoring pass."""
+    from orbis.operators.sweep import sweep_coreset_kcenter
+
+    return sweep_coreset_kcenter(S.site_points(spark, tables_dir), params)
 
 
 def kcenter_k_sweep(

@@ -236,3 +236,31 @@ def test_pruned_search_matches_brute_force(spark):
     got.pop("picks")
     assert got == brute_search(coords, weights, 2, 1, 0.0)
     assert [p.id for p in picks] == got["center_ids"]
+
+
+def test_batched_sweep_equals_independent_runs(spark, sf0001):
+    from orbis.operators.sweep import sweep_coreset_kcenter
+
+    pts = S.site_points(spark, sf0001).persist()
+    params = [(1, 2, 4), (3, 2, 4), (3, 0, 4), (3, 5, 4), (2, 2, 1), (2, 2, 3)]
+    batched = sweep_coreset_kcenter(pts, params)
+    for (k, z, n), got in zip(params, batched):
+        want = CS.run_coreset_kcenter(pts, k, z, n)
+        want.coreset.unpersist()
+        assert got.row() == want.row(), (k, z, n)
+    pts.unpersist()
+
+
+def test_prefix_traversal_matches_separate_traversals():
+    from orbis.operators.sweep import traverse_prefixes
+
+    rng = np.random.default_rng(11)
+    X = np.round(rng.normal(size=(200, 2)) * 10, 2)
+    X[7] = X[3]
+    w = rng.integers(1, 5, size=200)
+    ids = np.arange(200)
+    picks, snaps = traverse_prefixes(X, w, [1, 4, 9, 400])
+    for m in (1, 4, 9, 400):
+        p, _, weights, _ = T.traverse_arrays(ids, X, w, m)
+        assert picks[: len(p)] == p
+        assert list(snaps[m]) == list(weights)
