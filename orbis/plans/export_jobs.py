@@ -7,7 +7,7 @@ and quarantines everything else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orbis.config import fresh_path
@@ -17,20 +17,57 @@ from orbis.sources import exports as ex
 HOME_COUNTRY = "United Kingdom"
 
 
+def _observed_ranking_input(spark: SparkSession, tables_dir: str, country: str):
+    """Positional transactions and distinct pairs, with their counts observed in the same job."""
+    lines_seen, pairs_seen = Observation(), Observation()
+    tx = ex.positional_transactions(ex.read_invoice_exports(spark, tables_dir)).observe(
+        lines_seen, F.count(F.lit(1)).alias("input_lines")
+    )
+    pairs = pop.distinct_pairs(tx, country).observe(pairs_seen, F.count(F.lit(1)).alias("pairs"))
+    return pairs, lines_seen, pairs_seen
+
+
+def _write_counts(spark: SparkSession, out: str, lines_seen: Observation, pairs_seen: Observation) -> None:
+    spark.createDataFrame(
+        [(int(lines_seen.get["input_lines"]), int(pairs_seen.get["pairs"]))], "input_lines bigint, pairs bigint"
+    ).write.mode("overwrite").parquet(f"{out}/counts")
+
+
 def top_products_from_exports(
-    spark: SparkSession, tables_dir: str, h: int = 10, country: str = HOME_COUNTRY
+    spark: SparkSession, tables_dir: str, h: int = 10, country: str = HOME_COUNTRY, output_dir: str | None = None
 ) -> DataFrame:
-    """Parse export lines positionally and rank the H products with most distinct buyers."""
-    tx = ex.positional_transactions(ex.read_invoice_exports(spark, tables_dir))
-    return pop.top_products(pop.product_popularity(tx, country), h)
+    """Parse export lines positionally and rank the H products with most distinct buyers.
+
+    The input line count and the distinct-pair count are observed on the same
+    plan as the ranking and written to ``<output_dir>/counts``; the ranking
+    itself (at most H rows) is written to ``<output_dir>/top``.
+    """
+    out = output_dir or fresh_path(spark, "export_ranking")
+    pairs, lines_seen, pairs_seen = _observed_ranking_input(spark, tables_dir, country)
+    popularity = pairs.groupBy("product_id").agg(F.count("*").alias("popularity"))
+    pop.top_products(popularity, h).write.mode("overwrite").parquet(f"{out}/top")
+    _write_counts(spark, out, lines_seen, pairs_seen)
+    return spark.read.parquet(f"{out}/top").orderBy(*pop.rank_order())
 
 
 def product_listing_from_exports(
-    spark: SparkSession, tables_dir: str, country: str = pop.ALL_COUNTRIES
+    spark: SparkSession, tables_dir: str, country: str = pop.ALL_COUNTRIES, output_dir: str | None = None
 ) -> DataFrame:
-    """Every purchased product of the exports with popularity and buyer-id sum, in code order."""
-    tx = ex.positional_transactions(ex.read_invoice_exports(spark, tables_dir))
-    return pop.product_listing(tx, country)
+    """Every purchased product of the exports with popularity and buyer-id sum, in code order.
+
+    Writes the ordered listing to ``<output_dir>/listing`` and the observed
+    input-line and pair counts to ``<output_dir>/counts``.
+    """
+    out = output_dir or fresh_path(spark, "export_listing")
+    pairs, lines_seen, pairs_seen = _observed_ranking_input(spark, tables_dir, country)
+    listing = (
+        pairs.groupBy("product_id")
+        .agg(F.count("*").alias("popularity"), F.sum("customer_id").cast("bigint").alias("customer_id_sum"))
+        .orderBy("product_id")
+    )
+    listing.write.mode("overwrite").parquet(f"{out}/listing")
+    _write_counts(spark, out, lines_seen, pairs_seen)
+    return spark.read.parquet(f"{out}/listing").orderBy("product_id")
 
 
 def export_ranking_counts(

@@ -79,3 +79,11 @@ def test_quote_aware_ingest(spark):
     reasons = [r.reason for r in ex.quarantined_lines(classified).orderBy("line_no").collect()]
     assert reasons == ["unbalanced_quotes", "bad_invoice_time", "bad_customer", "bad_unit_price",
                        "bad_quantity", "field_count"]
+
+
+def test_ranking_job_reports_counts(spark, sf001, tmp_path):
+    out = str(tmp_path / "ranking")
+    jobs.top_products_from_exports(spark, sf001, output_dir=out).collect()
+    counts = spark.read.parquet(f"{out}/counts").first()
+    expected = jobs.export_ranking_counts(spark, sf001).first()
+    assert (counts.input_lines, counts.pairs) == (expected.input_lines, expected.pairs)
