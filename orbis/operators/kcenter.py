@@ -372,6 +372,3 @@ def objective(points: DataFrame, centers: list[list[float]], z: int) -> DataFram
         F.when(F.count("*") == z + 1, F.min("distance")).otherwise(F.lit(0.0)).alias("objective")
     )
 
-
-def is_close(a: float, b: float) -> bool:
-    return math.isclose(a, b, rel_tol=1e-12, abs_tol=0.0)
