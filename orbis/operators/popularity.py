@@ -239,3 +239,22 @@ def approx_top_products(
 def dedupe_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
     """Keep each re-delivered line once; values pass through untouched."""
     return lines.dropDuplicates([key])
+
+
+def country_spelling_variants(lines: DataFrame) -> DataFrame:
+    """Recorded country spellings grouped by their trimmed lower-case form.
+
+    Country filters match byte for byte, so ``United Kingdom``, ``united
+    kingdom`` and ``United Kingdom `` are different countries to them.  One row
+    per spelling: its normalized form, the distinct lines recorded with it, and
+    how many spellings share the normalized form.
+    """
+    normalized = F.lower(F.trim(F.col("country")))
+    per_spelling = (
+        lines.where(F.col("country").isNotNull())
+        .select(normalized.alias("normalized_country"), "country", "line_id")
+        .groupBy("normalized_country", "country")
+        .agg(F.count_distinct("line_id").alias("lines"))
+    )
+    w = Window.partitionBy("normalized_country")
+    return per_spelling.withColumn("spellings", F.count("*").over(w))

@@ -117,6 +117,11 @@ def dedupe_invoice_lines(
 
 
 
+def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of each recorded country, grouped by trimmed lower-case form."""
+    return pop.country_spelling_variants(read_invoice_lines(spark, tables_dir))
+
+
 # SQL statements of the same results over tables registered under their own
 # names, with the jobs' default parameters; the test suite checks the jobs
 # against them on an independent engine.
@@ -204,3 +209,12 @@ FROM reasons r LEFT JOIN tagged t ON r.reason = t.reason GROUP BY r.reason
 """
 
 DEDUPE_INVOICE_LINES_SQL = "SELECT DISTINCT * FROM invoice_lines"
+
+COUNTRY_SPELLING_VARIANTS_SQL = """
+WITH s AS (
+  SELECT lower(trim(country)) AS normalized_country, country, CAST(COUNT(DISTINCT line_id) AS BIGINT) AS lines
+  FROM invoice_lines WHERE country IS NOT NULL GROUP BY 1, 2)
+SELECT normalized_country, country, lines,
+       CAST(COUNT(*) OVER (PARTITION BY normalized_country) AS BIGINT) AS spellings
+FROM s
+"""

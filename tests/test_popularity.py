@@ -23,6 +23,7 @@ CASES = [
     (jobs.purchase_counts, jobs.PURCHASE_COUNTS_SQL, False),
     (jobs.purchase_filter_report, jobs.PURCHASE_FILTER_REPORT_SQL, False),
     (jobs.dedupe_invoice_lines, jobs.DEDUPE_INVOICE_LINES_SQL, False),
+    (jobs.country_spelling_variants, jobs.COUNTRY_SPELLING_VARIANTS_SQL, False),
 ]
 
 
