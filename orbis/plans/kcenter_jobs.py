@@ -468,3 +468,69 @@ def direct_kcenter_from_exports(
         [(n, sol["initial_radius"], sol["final_radius"], sol["guesses"], float(obj), sol["center_ids"])],
         DIRECT_EXPORT_SCHEMA,
     )
+
+
+# SQL statements of the round-1 results with the jobs' default parameters.  The
+# traversal is a recursive query carrying each shard's picks as lists; the next
+# pick is the point farthest from its nearest pick, lowest id on ties.
+
+def _traversal_sql(num_shards: int, m: int) -> str:
+    near = ("list_min(list_transform(range(1, len(ff.xs) + 1), lambda i: "
+            "sqrt((p.x - ff.xs[i]) * (p.x - ff.xs[i]) + (p.y - ff.ys[i]) * (p.y - ff.ys[i]))))")
+    return f"""
+WITH RECURSIVE pts AS (
+  SELECT point_id AS id, coords[1] AS x, coords[2] AS y, weight, CAST(point_id % {num_shards} AS INTEGER) AS shard
+  FROM site_points
+  WHERE coords IS NOT NULL AND len(coords) = 2 AND isfinite(coords[1]) AND isfinite(coords[2])),
+firsts AS (SELECT shard, min(id) AS id FROM pts GROUP BY shard),
+ff(shard, step, ids, xs, ys, dists) AS (
+  SELECT f.shard, 1, [p.id], [p.x], [p.y], [NULL::DOUBLE] FROM firsts f JOIN pts p ON p.id = f.id
+  UNION ALL
+  SELECT ff.shard, ff.step + 1, list_append(ff.ids, nxt.id), list_append(ff.xs, nxt.x),
+         list_append(ff.ys, nxt.y), list_append(ff.dists, nxt.d)
+  FROM ff, LATERAL (
+    SELECT p.id, p.x, p.y, {near} AS d
+    FROM pts p WHERE p.shard = ff.shard ORDER BY d DESC, p.id LIMIT 1) nxt
+  WHERE ff.step < {m} AND nxt.d > 0),
+final AS (SELECT * FROM ff WHERE step = (SELECT max(step) FROM ff f2 WHERE f2.shard = ff.shard)),
+picks AS (
+  SELECT shard, CAST(generate_subscripts(ids, 1) - 1 AS INTEGER) AS rank, unnest(ids) AS point_id,
+         unnest(xs) AS x, unnest(ys) AS y, unnest(dists) AS pick_distance
+  FROM final),
+assigned AS (
+  SELECT p.shard, p.weight, list_transform(range(1, len(f.xs) + 1), lambda i:
+           sqrt((p.x - f.xs[i]) * (p.x - f.xs[i]) + (p.y - f.ys[i]) * (p.y - f.ys[i]))) AS ds
+  FROM pts p JOIN final f ON f.shard = p.shard),
+near AS (
+  SELECT shard, weight, CAST(list_position(ds, list_min(ds)) - 1 AS INTEGER) AS rank, list_min(ds) AS mind
+  FROM assigned)
+"""
+
+
+FARTHEST_FIRST_CENTERS_SQL = _traversal_sql(1, 10) + """
+SELECT rank, point_id, pick_distance FROM picks
+"""
+
+KCENTER_WITHOUT_OUTLIERS_SQL = _traversal_sql(1, 10) + """
+SELECT CAST(len(ids) AS INTEGER) AS centers, (SELECT max(mind) FROM near) AS objective, ids AS center_ids
+FROM final
+"""
+
+WEIGHTED_CORESET_SQL = _traversal_sql(4, 10) + """
+SELECT p.shard, p.rank, p.point_id, [p.x, p.y] AS coords, CAST(coalesce(SUM(n.weight), 0) AS BIGINT) AS weight
+FROM picks p LEFT JOIN near n ON n.shard = p.shard AND n.rank = p.rank
+GROUP BY p.shard, p.rank, p.point_id, p.x, p.y
+"""
+
+CORESET_COVERAGE_RADIUS_SQL = _traversal_sql(4, 10) + """
+SELECT f.shard, CAST(len(f.ids) AS INTEGER) AS picks, CAST(COUNT(*) AS BIGINT) AS points,
+       CAST(SUM(n.weight) AS BIGINT) AS weight, max(n.mind) AS coverage_radius
+FROM final f JOIN near n ON n.shard = f.shard GROUP BY f.shard, f.ids
+"""
+
+CORESET_DISTANCE_MATRIX_SQL = _traversal_sql(4, 10) + """
+SELECT a.point_id AS left_id, b.point_id AS right_id,
+       (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) AS sq_distance,
+       sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance
+FROM picks a, picks b
+"""
