@@ -474,14 +474,18 @@ def direct_kcenter_from_exports(
 # traversal is a recursive query carrying each shard's picks as lists; the next
 # pick is the point farthest from its nearest pick, lowest id on ties.
 
-def _traversal_sql(num_shards: int, m: int) -> str:
+_SITE_SOURCE = """
+SELECT point_id AS id, coords[1] AS x, coords[2] AS y, weight FROM site_points
+WHERE coords IS NOT NULL AND len(coords) = 2 AND isfinite(coords[1]) AND isfinite(coords[2])
+"""
+
+
+def _traversal_sql(num_shards: int, m: int, source: str = _SITE_SOURCE) -> str:
     near = ("list_min(list_transform(range(1, len(ff.xs) + 1), lambda i: "
             "sqrt((p.x - ff.xs[i]) * (p.x - ff.xs[i]) + (p.y - ff.ys[i]) * (p.y - ff.ys[i]))))")
     return f"""
 WITH RECURSIVE pts AS (
-  SELECT point_id AS id, coords[1] AS x, coords[2] AS y, weight, CAST(point_id % {num_shards} AS INTEGER) AS shard
-  FROM site_points
-  WHERE coords IS NOT NULL AND len(coords) = 2 AND isfinite(coords[1]) AND isfinite(coords[2])),
+  SELECT id, x, y, weight, CAST(id % {num_shards} AS INTEGER) AS shard FROM ({source})),
 firsts AS (SELECT shard, min(id) AS id FROM pts GROUP BY shard),
 ff(shard, step, ids, xs, ys, dists) AS (
   SELECT f.shard, 1, [p.id], [p.x], [p.y], [NULL::DOUBLE] FROM firsts f JOIN pts p ON p.id = f.id
@@ -534,3 +538,122 @@ SELECT a.point_id AS left_id, b.point_id AS right_id,
        sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance
 FROM picks a, picks b
 """
+
+
+def _dist_sql(a: str, b: str) -> str:
+    return (f"sqrt((c.xs[{a}] - c.xs[{b}]) * (c.xs[{a}] - c.xs[{b}]) "
+            f"+ (c.ys[{a}] - c.ys[{b}]) * (c.ys[{a}] - c.ys[{b}]))")
+
+
+def _solution_sql(k: int, z: int, num_shards: int, alpha: float = 2.0, source: str = _SITE_SOURCE) -> str:
+    """The two-round solver as SQL: round 1 as above, then a recursive radius search.
+
+    Each recursion step is one greedy pick, or the end of a trial: accept when
+    the open weight is at most z, else restart with the next radius.  The
+    coreset (at most L*m picks, in (shard, pick) order) travels as lists.
+    """
+    m = k + z + 1
+    score_r, cover_r = 1 + 2 * alpha, 3 + 4 * alpha
+    score = ("list_transform(range(1, c.t + 1), lambda j: list_sum(list_transform(range(1, c.t + 1), lambda i: "
+             f"CASE WHEN s.open[i] AND {_dist_sql('j', 'i')} <= {score_r} * s.r THEN c.ws[i] ELSE 0 END)))")
+    return _traversal_sql(num_shards, m, source) + f""",
+wpicks AS (
+  SELECT p.shard, p.rank, p.point_id, p.x, p.y, CAST(coalesce(SUM(n.weight), 0) AS BIGINT) AS weight
+  FROM picks p LEFT JOIN near n ON n.shard = p.shard AND n.rank = p.rank
+  GROUP BY p.shard, p.rank, p.point_id, p.x, p.y),
+core AS (
+  SELECT list(x ORDER BY shard, rank) AS xs, list(y ORDER BY shard, rank) AS ys,
+         list(weight ORDER BY shard, rank) AS ws, list(point_id ORDER BY shard, rank) AS ids, COUNT(*) AS t
+  FROM wpicks),
+firstm AS (SELECT * FROM wpicks ORDER BY shard, rank LIMIT {m}),
+distinctm AS (
+  SELECT x, y FROM (SELECT x, y, min(shard * {m} + rank) AS o FROM wpicks GROUP BY x, y) ORDER BY o LIMIT {m}),
+init AS (
+  SELECT coalesce((SELECT min(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) / 2
+                   FROM firstm a, firstm b WHERE (a.shard, a.rank) < (b.shard, b.rank)), 0.0) AS r0,
+         (SELECT min(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) / 2
+          FROM distinctm a, distinctm b WHERE (a.x, a.y) < (b.x, b.y)) AS rpos),
+search(guess, r, centers, open, done) AS (
+  SELECT 1, init.r0, []::INTEGER[], list_transform(range(1, c.t + 1), lambda i: true), false FROM core c, init
+  UNION ALL
+  SELECT
+    CASE WHEN st.stepping OR st.ok THEN s.guess ELSE s.guess + 1 END,
+    CASE WHEN st.stepping OR st.ok THEN s.r WHEN s.r = 0 THEN init.rpos ELSE 2 * s.r END,
+    CASE WHEN st.stepping THEN list_append(s.centers, st.best) WHEN st.ok THEN s.centers ELSE []::INTEGER[] END,
+    CASE WHEN st.stepping THEN list_transform(range(1, c.t + 1), lambda i:
+           s.open[i] AND NOT ({_dist_sql('st.best', 'i')} <= {cover_r} * s.r))
+         WHEN st.ok THEN s.open ELSE list_transform(range(1, c.t + 1), lambda i: true) END,
+    (NOT st.stepping) AND st.ok
+  FROM search s, core c, init, LATERAL (
+    SELECT len(s.centers) < {k} AND uw > 0 AS stepping, uw <= {z} AS ok,
+           CASE WHEN len(s.centers) < {k} AND uw > 0 THEN CAST(list_position(sc, list_max(sc)) AS INTEGER) END AS best
+    FROM (SELECT list_sum(list_transform(range(1, c.t + 1), lambda i: CASE WHEN s.open[i] THEN c.ws[i] ELSE 0 END))
+                   AS uw,
+                 CASE WHEN len(s.centers) < {k} THEN {score} END AS sc)) st
+  WHERE NOT s.done),
+answer AS (SELECT * FROM search WHERE done),
+chosen AS (
+  SELECT CAST(generate_subscripts(a.centers, 1) - 1 AS INTEGER) AS crank,
+         unnest(list_transform(a.centers, lambda j: c.ids[j])) AS cid,
+         unnest(list_transform(a.centers, lambda j: c.xs[j])) AS cx,
+         unnest(list_transform(a.centers, lambda j: c.ys[j])) AS cy
+  FROM answer a, core c),
+labels AS (
+  SELECT id, cid AS center_id, d AS distance FROM (
+    SELECT p.id, ch.cid, sqrt((p.x - ch.cx) * (p.x - ch.cx) + (p.y - ch.cy) * (p.y - ch.cy)) AS d,
+           ROW_NUMBER() OVER (PARTITION BY p.id
+             ORDER BY sqrt((p.x - ch.cx) * (p.x - ch.cx) + (p.y - ch.cy) * (p.y - ch.cy)), ch.crank) AS rn
+    FROM pts p, chosen ch)
+  WHERE rn = 1),
+obj AS (SELECT distance FROM labels ORDER BY distance DESC LIMIT 1 OFFSET {z}),
+result AS (
+  SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM pts) AS n_points, CAST(c.t AS BIGINT) AS coreset_points,
+         init.r0 AS initial_radius, a.r AS final_radius, CAST(a.guess AS INTEGER) AS guesses,
+         coalesce((SELECT distance FROM obj), 0.0) AS objective,
+         list_transform(a.centers, lambda j: c.ids[j]) AS center_ids
+  FROM answer a, core c, init)
+"""
+
+
+CORESET_KCENTER_OUTLIERS_SQL = _solution_sql(K_CENTERS, Z_OUTLIERS, SHARDS) + "SELECT * FROM result"
+
+KCENTER_K_SWEEP_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_solution_sql(k, Z_OUTLIERS, SHARDS)} "
+    f"SELECT CAST({k} AS INTEGER) AS k, final_radius, guesses, objective, center_ids FROM result)"
+    for k in range(1, 9)
+)
+
+KCENTER_Z_SWEEP_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_solution_sql(K_CENTERS, z, SHARDS)} "
+    f"SELECT CAST({z} AS INTEGER) AS z, final_radius, guesses, objective, center_ids FROM result)"
+    for z in range(0, 13)
+)
+
+CORESET_SHARD_SWEEP_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_solution_sql(K_CENTERS, Z_OUTLIERS, n)} "
+    f"SELECT CAST({n} AS INTEGER) AS num_shards, coreset_points, final_radius, guesses, objective FROM result)"
+    for n in (1, 2, 4, 8, 16)
+)
+
+LABEL_POINTS_AFTER_SOLVE_SQL = _solution_sql(K_CENTERS, Z_OUTLIERS, SHARDS) + f"""
+SELECT id AS point_id, center_id, distance,
+       ROW_NUMBER() OVER (ORDER BY distance DESC, id) <= {Z_OUTLIERS} AS is_outlier
+FROM labels
+"""
+
+_EXPORT_SOURCE = """
+SELECT id, coords[1] AS x, coords[2] AS y, weight FROM (
+  WITH parsed AS (
+    SELECT file_name, line_no,
+      list_transform(string_split(line, ','), lambda p: regexp_replace(p, '^\\s+|\\s+$', '', 'g')) AS pieces
+    FROM point_exports WHERE NOT regexp_full_match(line, '\\s*')),
+  ok AS (
+    SELECT file_name, line_no, list_transform(pieces, lambda p: CAST(p AS DOUBLE)) AS coords FROM parsed
+    WHERE len(pieces) = 2 AND list_bool_and(list_transform(pieces, lambda p:
+      regexp_full_match(p, '[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?'))))
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY file_name, line_no) - 1 AS BIGINT) AS id, coords, CAST(1 AS BIGINT) AS weight
+  FROM ok WHERE list_bool_and(list_transform(coords, lambda v: isfinite(v))))
+"""
+
+CORESET_KCENTER_FROM_EXPORTS_SQL = _solution_sql(K_CENTERS, Z_OUTLIERS, SHARDS, source=_EXPORT_SOURCE) + \
+    "SELECT * FROM result"

@@ -13,6 +13,12 @@ CASES = [
     (jobs.weighted_coreset, jobs.WEIGHTED_CORESET_SQL),
     (jobs.coreset_coverage_radius, jobs.CORESET_COVERAGE_RADIUS_SQL),
     (jobs.coreset_distance_matrix, jobs.CORESET_DISTANCE_MATRIX_SQL),
+    (jobs.coreset_kcenter_outliers, jobs.CORESET_KCENTER_OUTLIERS_SQL),
+    (jobs.kcenter_k_sweep, jobs.KCENTER_K_SWEEP_SQL),
+    (jobs.kcenter_z_sweep, jobs.KCENTER_Z_SWEEP_SQL),
+    (jobs.coreset_shard_sweep, jobs.CORESET_SHARD_SWEEP_SQL),
+    (jobs.label_points_after_solve, jobs.LABEL_POINTS_AFTER_SOLVE_SQL),
+    (jobs.coreset_kcenter_from_exports, jobs.CORESET_KCENTER_FROM_EXPORTS_SQL),
 ]
 
 
