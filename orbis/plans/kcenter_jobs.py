@@ -545,32 +545,29 @@ def _dist_sql(a: str, b: str) -> str:
             f"+ (c.ys[{a}] - c.ys[{b}]) * (c.ys[{a}] - c.ys[{b}]))")
 
 
-def _solution_sql(k: int, z: int, num_shards: int, alpha: float = 2.0, source: str = _SITE_SOURCE) -> str:
-    """The two-round solver as SQL: round 1 as above, then a recursive radius search.
+def _search_sql(k: int, z: int, alpha: float) -> str:
+    """Recursive radius search over a CTE ``ordered(o, point_id, x, y, weight)``.
 
     Each recursion step is one greedy pick, or the end of a trial: accept when
     the open weight is at most z, else restart with the next radius.  The
-    coreset (at most L*m picks, in (shard, pick) order) travels as lists.
+    points travel as lists in ``o`` order; ``labels`` assigns every row of
+    ``pts`` to its nearest center (earliest pick on ties) and ``obj`` is the
+    (z+1)-th largest of those distances.
     """
     m = k + z + 1
     score_r, cover_r = 1 + 2 * alpha, 3 + 4 * alpha
     score = ("list_transform(range(1, c.t + 1), lambda j: list_sum(list_transform(range(1, c.t + 1), lambda i: "
              f"CASE WHEN s.open[i] AND {_dist_sql('j', 'i')} <= {score_r} * s.r THEN c.ws[i] ELSE 0 END)))")
-    return _traversal_sql(num_shards, m, source) + f""",
-wpicks AS (
-  SELECT p.shard, p.rank, p.point_id, p.x, p.y, CAST(coalesce(SUM(n.weight), 0) AS BIGINT) AS weight
-  FROM picks p LEFT JOIN near n ON n.shard = p.shard AND n.rank = p.rank
-  GROUP BY p.shard, p.rank, p.point_id, p.x, p.y),
+    return f""",
 core AS (
-  SELECT list(x ORDER BY shard, rank) AS xs, list(y ORDER BY shard, rank) AS ys,
-         list(weight ORDER BY shard, rank) AS ws, list(point_id ORDER BY shard, rank) AS ids, COUNT(*) AS t
-  FROM wpicks),
-firstm AS (SELECT * FROM wpicks ORDER BY shard, rank LIMIT {m}),
-distinctm AS (
-  SELECT x, y FROM (SELECT x, y, min(shard * {m} + rank) AS o FROM wpicks GROUP BY x, y) ORDER BY o LIMIT {m}),
+  SELECT list(x ORDER BY o) AS xs, list(y ORDER BY o) AS ys, list(weight ORDER BY o) AS ws,
+         list(point_id ORDER BY o) AS ids, COUNT(*) AS t
+  FROM ordered),
+firstm AS (SELECT * FROM ordered ORDER BY o LIMIT {m}),
+distinctm AS (SELECT x, y FROM (SELECT x, y, min(o) AS o FROM ordered GROUP BY x, y) ORDER BY o LIMIT {m}),
 init AS (
   SELECT coalesce((SELECT min(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) / 2
-                   FROM firstm a, firstm b WHERE (a.shard, a.rank) < (b.shard, b.rank)), 0.0) AS r0,
+                   FROM firstm a, firstm b WHERE a.o < b.o), 0.0) AS r0,
          (SELECT min(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) / 2
           FROM distinctm a, distinctm b WHERE (a.x, a.y) < (b.x, b.y)) AS rpos),
 search(guess, r, centers, open, done) AS (
@@ -605,7 +602,18 @@ labels AS (
              ORDER BY sqrt((p.x - ch.cx) * (p.x - ch.cx) + (p.y - ch.cy) * (p.y - ch.cy)), ch.crank) AS rn
     FROM pts p, chosen ch)
   WHERE rn = 1),
-obj AS (SELECT distance FROM labels ORDER BY distance DESC LIMIT 1 OFFSET {z}),
+obj AS (SELECT distance FROM labels ORDER BY distance DESC LIMIT 1 OFFSET {z})"""
+
+
+def _solution_sql(k: int, z: int, num_shards: int, alpha: float = 2.0, source: str = _SITE_SOURCE) -> str:
+    """The two-round solver as SQL: round 1 as above, then the radius search on the picks."""
+    m = k + z + 1
+    return _traversal_sql(num_shards, m, source) + f""",
+wpicks AS (
+  SELECT p.shard, p.rank, p.point_id, p.x, p.y, CAST(coalesce(SUM(n.weight), 0) AS BIGINT) AS weight
+  FROM picks p LEFT JOIN near n ON n.shard = p.shard AND n.rank = p.rank
+  GROUP BY p.shard, p.rank, p.point_id, p.x, p.y),
+ordered AS (SELECT shard * {m} + rank AS o, point_id, x, y, weight FROM wpicks)""" + _search_sql(k, z, alpha) + """,
 result AS (
   SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM pts) AS n_points, CAST(c.t AS BIGINT) AS coreset_points,
          init.r0 AS initial_radius, a.r AS final_radius, CAST(a.guess AS INTEGER) AS guesses,
@@ -615,6 +623,19 @@ result AS (
 """
 
 
+def _direct_sql(k: int, z: int, source: str) -> str:
+    """The direct solver (alpha = 0) as SQL over every point, in id order."""
+    return f"""
+WITH RECURSIVE pts AS (SELECT id, x, y, weight FROM ({source})),
+ordered AS (SELECT id AS o, id AS point_id, x, y, weight FROM pts)""" + _search_sql(k, z, 0.0) + """,
+result AS (
+  SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM pts) AS n_points, init.r0 AS initial_radius, a.r AS final_radius,
+         CAST(a.guess AS INTEGER) AS guesses, coalesce((SELECT distance FROM obj), 0.0) AS objective,
+         list_transform(a.centers, lambda j: c.ids[j]) AS center_ids
+  FROM answer a, core c, init)
+"""
+
+
 CORESET_KCENTER_OUTLIERS_SQL = _solution_sql(K_CENTERS, Z_OUTLIERS, SHARDS) + "SELECT * FROM result"
 
 KCENTER_K_SWEEP_SQL = "\nUNION ALL\n".join(
@@ -657,3 +678,5 @@ SELECT id, coords[1] AS x, coords[2] AS y, weight FROM (
 
 CORESET_KCENTER_FROM_EXPORTS_SQL = _solution_sql(K_CENTERS, Z_OUTLIERS, SHARDS, source=_EXPORT_SOURCE) + \
     "SELECT * FROM result"
+
+DIRECT_KCENTER_FROM_EXPORTS_SQL = _direct_sql(K_CENTERS, Z_OUTLIERS, _EXPORT_SOURCE) + "SELECT * FROM result"
