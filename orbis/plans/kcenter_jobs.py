@@ -480,12 +480,12 @@ WHERE coords IS NOT NULL AND len(coords) = 2 AND isfinite(coords[1]) AND isfinit
 """
 
 
-def _traversal_sql(num_shards: int, m: int, source: str = _SITE_SOURCE) -> str:
+def _traversal_sql(num_shards: int, m: int, source: str = _SITE_SOURCE, shard_sql: str | None = None) -> str:
     near = ("list_min(list_transform(range(1, len(ff.xs) + 1), lambda i: "
             "sqrt((p.x - ff.xs[i]) * (p.x - ff.xs[i]) + (p.y - ff.ys[i]) * (p.y - ff.ys[i]))))")
     return f"""
 WITH RECURSIVE pts AS (
-  SELECT id, x, y, weight, CAST(id % {num_shards} AS INTEGER) AS shard FROM ({source})),
+  SELECT id, x, y, weight, {shard_sql or f"CAST(id % {num_shards} AS INTEGER)"} AS shard FROM ({source})),
 firsts AS (SELECT shard, min(id) AS id FROM pts GROUP BY shard),
 ff(shard, step, ids, xs, ys, dists) AS (
   SELECT f.shard, 1, [p.id], [p.x], [p.y], [NULL::DOUBLE] FROM firsts f JOIN pts p ON p.id = f.id
@@ -605,10 +605,12 @@ labels AS (
 obj AS (SELECT distance FROM labels ORDER BY distance DESC LIMIT 1 OFFSET {z})"""
 
 
-def _solution_sql(k: int, z: int, num_shards: int, alpha: float = 2.0, source: str = _SITE_SOURCE) -> str:
+def _solution_sql(
+    k: int, z: int, num_shards: int, alpha: float = 2.0, source: str = _SITE_SOURCE, shard_sql: str | None = None
+) -> str:
     """The two-round solver as SQL: round 1 as above, then the radius search on the picks."""
     m = k + z + 1
-    return _traversal_sql(num_shards, m, source) + f""",
+    return _traversal_sql(num_shards, m, source, shard_sql) + f""",
 wpicks AS (
   SELECT p.shard, p.rank, p.point_id, p.x, p.y, CAST(coalesce(SUM(n.weight), 0) AS BIGINT) AS weight
   FROM picks p LEFT JOIN near n ON n.shard = p.shard AND n.rank = p.rank
@@ -680,3 +682,14 @@ CORESET_KCENTER_FROM_EXPORTS_SQL = _solution_sql(K_CENTERS, Z_OUTLIERS, SHARDS,
     "SELECT * FROM result"
 
 DIRECT_KCENTER_FROM_EXPORTS_SQL = _direct_sql(K_CENTERS, Z_OUTLIERS, _EXPORT_SOURCE) + "SELECT * FROM result"
+
+_SITE_DAY_SOURCE = """
+SELECT point_id AS id, coords[1] AS x, coords[2] AS y, weight,
+       CAST(datediff('day', DATE '1970-01-01', CAST(observed_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS day
+FROM site_points
+WHERE coords IS NOT NULL AND len(coords) = 2 AND isfinite(coords[1]) AND isfinite(coords[2])
+"""
+
+DAILY_CORESET_ROLLUP_SQL = _solution_sql(K_CENTERS, Z_OUTLIERS, 1, source=_SITE_DAY_SOURCE, shard_sql="day") + """
+SELECT (SELECT CAST(COUNT(DISTINCT shard) AS INTEGER) FROM pts) AS num_shards, * FROM result
+"""

@@ -20,6 +20,7 @@ CASES = [
     (jobs.label_points_after_solve, jobs.LABEL_POINTS_AFTER_SOLVE_SQL),
     (jobs.coreset_kcenter_from_exports, jobs.CORESET_KCENTER_FROM_EXPORTS_SQL),
     (jobs.direct_kcenter_from_exports, jobs.DIRECT_KCENTER_FROM_EXPORTS_SQL),
+    (jobs.daily_coreset_rollup, jobs.DAILY_CORESET_ROLLUP_SQL),
 ]
 
 
