@@ -470,40 +470,85 @@ def direct_kcenter_from_exports(
     )
 
 
-# SQL statements of the round-1 results with the jobs' default parameters.  The
-# traversal is a recursive query carrying each shard's picks as lists; the next
-# pick is the point farthest from its nearest pick, lowest id on ties.
+# SQL statements of the same results with the jobs' default parameters, as
+# recursive queries.  The traversal carries each shard's picks as one list per
+# coordinate; the next pick is the point farthest from its nearest pick, lowest
+# id on ties.  The radius search then carries the chosen centers and the open
+# mask over the ordered picks.  Squared differences are added dimension by
+# dimension, in the same order as the jobs.
 
-_SITE_SOURCE = """
-SELECT point_id AS id, coords[1] AS x, coords[2] AS y, weight FROM site_points
-WHERE coords IS NOT NULL AND len(coords) = 2 AND isfinite(coords[1]) AND isfinite(coords[2])
+
+def _xs(d: int) -> list[str]:
+    return [f"x{i}" for i in range(d)]
+
+
+def _sq(pairs) -> str:
+    return " + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in pairs)
+
+
+def _valid_sql(d: int) -> str:
+    finite = " AND ".join(f"isfinite(coords[{i + 1}])" for i in range(d))
+    return f"coords IS NOT NULL AND len(coords) = {d} AND {finite}"
+
+
+_SITE_SOURCE = f"""
+SELECT point_id AS id, coords[1] AS x0, coords[2] AS x1, weight FROM site_points WHERE {_valid_sql(2)}
+"""
+
+_SITE_DAY_SOURCE = f"""
+SELECT point_id AS id, coords[1] AS x0, coords[2] AS x1, weight,
+       CAST(datediff('day', DATE '1970-01-01', CAST(observed_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS day
+FROM site_points WHERE {_valid_sql(2)}
 """
 
+_VECTOR_SOURCE = (
+    "SELECT vector_id AS id, " + ", ".join(f"coords[{i + 1}] AS x{i}" for i in range(8))
+    + f", CAST(1 AS BIGINT) AS weight FROM profile_vectors WHERE {_valid_sql(8)}"
+)
+
+_EXPORT_SOURCE = """
+SELECT id, coords[1] AS x0, coords[2] AS x1, weight FROM (
+  WITH parsed AS (
+    SELECT file_name, line_no,
+      list_transform(string_split(line, ','), lambda p: regexp_replace(p, '^\\s+|\\s+$', '', 'g')) AS pieces
+    FROM point_exports WHERE NOT regexp_full_match(line, '\\s*')),
+  ok AS (
+    SELECT file_name, line_no, list_transform(pieces, lambda p: CAST(p AS DOUBLE)) AS coords FROM parsed
+    WHERE len(pieces) = 2 AND list_bool_and(list_transform(pieces, lambda p:
+      regexp_full_match(p, '[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?'))))
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY file_name, line_no) - 1 AS BIGINT) AS id, coords, CAST(1 AS BIGINT) AS weight
+  FROM ok WHERE list_bool_and(list_transform(coords, lambda v: isfinite(v))))
+"""
 
-def _traversal_sql(num_shards: int, m: int, source: str = _SITE_SOURCE, shard_sql: str | None = None) -> str:
-    near = ("list_min(list_transform(range(1, len(ff.xs) + 1), lambda i: "
-            "sqrt((p.x - ff.xs[i]) * (p.x - ff.xs[i]) + (p.y - ff.ys[i]) * (p.y - ff.ys[i]))))")
+
+def _traversal_sql(
+    num_shards: int, m: int, source: str = _SITE_SOURCE, shard_sql: str | None = None, d: int = 2
+) -> str:
+    xs = _xs(d)
+    near = ("list_min(list_transform(range(1, len(ff.ids) + 1), lambda i: sqrt("
+            + _sq([(f"p.{x}", f"ff.l{j}[i]") for j, x in enumerate(xs)]) + ")))")
+    shard = shard_sql or f"CAST(id % {num_shards} AS INTEGER)"
     return f"""
-WITH RECURSIVE pts AS (
-  SELECT id, x, y, weight, {shard_sql or f"CAST(id % {num_shards} AS INTEGER)"} AS shard FROM ({source})),
+WITH RECURSIVE pts AS (SELECT id, {", ".join(xs)}, weight, {shard} AS shard FROM ({source})),
 firsts AS (SELECT shard, min(id) AS id FROM pts GROUP BY shard),
-ff(shard, step, ids, xs, ys, dists) AS (
-  SELECT f.shard, 1, [p.id], [p.x], [p.y], [NULL::DOUBLE] FROM firsts f JOIN pts p ON p.id = f.id
+ff(shard, step, ids, {", ".join(f"l{j}" for j in range(d))}, dists) AS (
+  SELECT f.shard, 1, [p.id], {", ".join(f"[p.{x}]" for x in xs)}, [NULL::DOUBLE]
+  FROM firsts f JOIN pts p ON p.id = f.id
   UNION ALL
-  SELECT ff.shard, ff.step + 1, list_append(ff.ids, nxt.id), list_append(ff.xs, nxt.x),
-         list_append(ff.ys, nxt.y), list_append(ff.dists, nxt.d)
+  SELECT ff.shard, ff.step + 1, list_append(ff.ids, nxt.id),
+         {", ".join(f"list_append(ff.l{j}, nxt.{x})" for j, x in enumerate(xs))}, list_append(ff.dists, nxt.d)
   FROM ff, LATERAL (
-    SELECT p.id, p.x, p.y, {near} AS d
+    SELECT p.id, {", ".join(f"p.{x}" for x in xs)}, {near} AS d
     FROM pts p WHERE p.shard = ff.shard ORDER BY d DESC, p.id LIMIT 1) nxt
   WHERE ff.step < {m} AND nxt.d > 0),
 final AS (SELECT * FROM ff WHERE step = (SELECT max(step) FROM ff f2 WHERE f2.shard = ff.shard)),
 picks AS (
   SELECT shard, CAST(generate_subscripts(ids, 1) - 1 AS INTEGER) AS rank, unnest(ids) AS point_id,
-         unnest(xs) AS x, unnest(ys) AS y, unnest(dists) AS pick_distance
+         {", ".join(f"unnest(l{j}) AS {x}" for j, x in enumerate(xs))}, unnest(dists) AS pick_distance
   FROM final),
 assigned AS (
-  SELECT p.shard, p.weight, list_transform(range(1, len(f.xs) + 1), lambda i:
-           sqrt((p.x - f.xs[i]) * (p.x - f.xs[i]) + (p.y - f.ys[i]) * (p.y - f.ys[i]))) AS ds
+  SELECT p.shard, p.weight, list_transform(range(1, len(f.ids) + 1), lambda i:
+           sqrt({_sq([(f"p.{x}", f"f.l{j}[i]") for j, x in enumerate(xs)])})) AS ds
   FROM pts p JOIN final f ON f.shard = p.shard),
 near AS (
   SELECT shard, weight, CAST(list_position(ds, list_min(ds)) - 1 AS INTEGER) AS rank, list_min(ds) AS mind
@@ -521,9 +566,9 @@ FROM final
 """
 
 WEIGHTED_CORESET_SQL = _traversal_sql(4, 10) + """
-SELECT p.shard, p.rank, p.point_id, [p.x, p.y] AS coords, CAST(coalesce(SUM(n.weight), 0) AS BIGINT) AS weight
+SELECT p.shard, p.rank, p.point_id, [p.x0, p.x1] AS coords, CAST(coalesce(SUM(n.weight), 0) AS BIGINT) AS weight
 FROM picks p LEFT JOIN near n ON n.shard = p.shard AND n.rank = p.rank
-GROUP BY p.shard, p.rank, p.point_id, p.x, p.y
+GROUP BY p.shard, p.rank, p.point_id, p.x0, p.x1
 """
 
 CORESET_COVERAGE_RADIUS_SQL = _traversal_sql(4, 10) + """
@@ -532,21 +577,16 @@ SELECT f.shard, CAST(len(f.ids) AS INTEGER) AS picks, CAST(COUNT(*) AS BIGINT) A
 FROM final f JOIN near n ON n.shard = f.shard GROUP BY f.shard, f.ids
 """
 
-CORESET_DISTANCE_MATRIX_SQL = _traversal_sql(4, 10) + """
+CORESET_DISTANCE_MATRIX_SQL = _traversal_sql(4, 10) + f"""
 SELECT a.point_id AS left_id, b.point_id AS right_id,
-       (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) AS sq_distance,
-       sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance
+       {_sq([("a.x0", "b.x0"), ("a.x1", "b.x1")])} AS sq_distance,
+       sqrt({_sq([("a.x0", "b.x0"), ("a.x1", "b.x1")])}) AS distance
 FROM picks a, picks b
 """
 
 
-def _dist_sql(a: str, b: str) -> str:
-    return (f"sqrt((c.xs[{a}] - c.xs[{b}]) * (c.xs[{a}] - c.xs[{b}]) "
-            f"+ (c.ys[{a}] - c.ys[{b}]) * (c.ys[{a}] - c.ys[{b}]))")
-
-
-def _search_sql(k: int, z: int, alpha: float) -> str:
-    """Recursive radius search over a CTE ``ordered(o, point_id, x, y, weight)``.
+def _search_sql(k: int, z: int, alpha: float, d: int = 2) -> str:
+    """Recursive radius search over a CTE ``ordered(o, point_id, x0.., weight)``.
 
     Each recursion step is one greedy pick, or the end of a trial: accept when
     the open weight is at most z, else restart with the next radius.  The
@@ -555,21 +595,28 @@ def _search_sql(k: int, z: int, alpha: float) -> str:
     (z+1)-th largest of those distances.
     """
     m = k + z + 1
+    xs = _xs(d)
     score_r, cover_r = 1 + 2 * alpha, 3 + 4 * alpha
+
+    def dist(a: str, b: str) -> str:
+        return "sqrt(" + _sq([(f"c.l{j}[{a}]", f"c.l{j}[{b}]") for j in range(d)]) + ")"
+
+    pair = "sqrt(" + _sq([(f"a.{x}", f"b.{x}") for x in xs]) + ")"
     score = ("list_transform(range(1, c.t + 1), lambda j: list_sum(list_transform(range(1, c.t + 1), lambda i: "
-             f"CASE WHEN s.open[i] AND {_dist_sql('j', 'i')} <= {score_r} * s.r THEN c.ws[i] ELSE 0 END)))")
+             f"CASE WHEN s.open[i] AND {dist('j', 'i')} <= {score_r} * s.r THEN c.ws[i] ELSE 0 END)))")
+    to_center = "sqrt(" + _sq([(f"p.{x}", f"ch.{x}") for x in xs]) + ")"
     return f""",
 core AS (
-  SELECT list(x ORDER BY o) AS xs, list(y ORDER BY o) AS ys, list(weight ORDER BY o) AS ws,
-         list(point_id ORDER BY o) AS ids, COUNT(*) AS t
+  SELECT {", ".join(f"list({x} ORDER BY o) AS l{j}" for j, x in enumerate(xs))},
+         list(weight ORDER BY o) AS ws, list(point_id ORDER BY o) AS ids, COUNT(*) AS t
   FROM ordered),
 firstm AS (SELECT * FROM ordered ORDER BY o LIMIT {m}),
-distinctm AS (SELECT x, y FROM (SELECT x, y, min(o) AS o FROM ordered GROUP BY x, y) ORDER BY o LIMIT {m}),
+distinctm AS (
+  SELECT {", ".join(xs)}, o FROM (SELECT {", ".join(xs)}, min(o) AS o FROM ordered GROUP BY {", ".join(xs)})
+  ORDER BY o LIMIT {m}),
 init AS (
-  SELECT coalesce((SELECT min(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) / 2
-                   FROM firstm a, firstm b WHERE a.o < b.o), 0.0) AS r0,
-         (SELECT min(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) / 2
-          FROM distinctm a, distinctm b WHERE (a.x, a.y) < (b.x, b.y)) AS rpos),
+  SELECT coalesce((SELECT min({pair}) / 2 FROM firstm a, firstm b WHERE a.o < b.o), 0.0) AS r0,
+         (SELECT min({pair}) / 2 FROM distinctm a, distinctm b WHERE a.o < b.o) AS rpos),
 search(guess, r, centers, open, done) AS (
   SELECT 1, init.r0, []::INTEGER[], list_transform(range(1, c.t + 1), lambda i: true), false FROM core c, init
   UNION ALL
@@ -578,7 +625,7 @@ search(guess, r, centers, open, done) AS (
     CASE WHEN st.stepping OR st.ok THEN s.r WHEN s.r = 0 THEN init.rpos ELSE 2 * s.r END,
     CASE WHEN st.stepping THEN list_append(s.centers, st.best) WHEN st.ok THEN s.centers ELSE []::INTEGER[] END,
     CASE WHEN st.stepping THEN list_transform(range(1, c.t + 1), lambda i:
-           s.open[i] AND NOT ({_dist_sql('st.best', 'i')} <= {cover_r} * s.r))
+           s.open[i] AND NOT ({dist('st.best', 'i')} <= {cover_r} * s.r))
          WHEN st.ok THEN s.open ELSE list_transform(range(1, c.t + 1), lambda i: true) END,
     (NOT st.stepping) AND st.ok
   FROM search s, core c, init, LATERAL (
@@ -592,30 +639,31 @@ answer AS (SELECT * FROM search WHERE done),
 chosen AS (
   SELECT CAST(generate_subscripts(a.centers, 1) - 1 AS INTEGER) AS crank,
          unnest(list_transform(a.centers, lambda j: c.ids[j])) AS cid,
-         unnest(list_transform(a.centers, lambda j: c.xs[j])) AS cx,
-         unnest(list_transform(a.centers, lambda j: c.ys[j])) AS cy
+         {", ".join(f"unnest(list_transform(a.centers, lambda j: c.l{j}[j])) AS {x}" for j, x in enumerate(xs))}
   FROM answer a, core c),
 labels AS (
   SELECT id, cid AS center_id, d AS distance FROM (
-    SELECT p.id, ch.cid, sqrt((p.x - ch.cx) * (p.x - ch.cx) + (p.y - ch.cy) * (p.y - ch.cy)) AS d,
-           ROW_NUMBER() OVER (PARTITION BY p.id
-             ORDER BY sqrt((p.x - ch.cx) * (p.x - ch.cx) + (p.y - ch.cy) * (p.y - ch.cy)), ch.crank) AS rn
+    SELECT p.id, ch.cid, {to_center} AS d,
+           ROW_NUMBER() OVER (PARTITION BY p.id ORDER BY {to_center}, ch.crank) AS rn
     FROM pts p, chosen ch)
   WHERE rn = 1),
 obj AS (SELECT distance FROM labels ORDER BY distance DESC LIMIT 1 OFFSET {z})"""
 
 
 def _solution_sql(
-    k: int, z: int, num_shards: int, alpha: float = 2.0, source: str = _SITE_SOURCE, shard_sql: str | None = None
+    k: int, z: int, num_shards: int, alpha: float = 2.0, source: str = _SITE_SOURCE,
+    shard_sql: str | None = None, d: int = 2,
 ) -> str:
     """The two-round solver as SQL: round 1 as above, then the radius search on the picks."""
     m = k + z + 1
-    return _traversal_sql(num_shards, m, source, shard_sql) + f""",
+    xs = ", ".join(_xs(d))
+    pxs = ", ".join(f"p.{x}" for x in _xs(d))
+    return _traversal_sql(num_shards, m, source, shard_sql, d) + f""",
 wpicks AS (
-  SELECT p.shard, p.rank, p.point_id, p.x, p.y, CAST(coalesce(SUM(n.weight), 0) AS BIGINT) AS weight
+  SELECT p.shard, p.rank, p.point_id, {pxs}, CAST(coalesce(SUM(n.weight), 0) AS BIGINT) AS weight
   FROM picks p LEFT JOIN near n ON n.shard = p.shard AND n.rank = p.rank
-  GROUP BY p.shard, p.rank, p.point_id, p.x, p.y),
-ordered AS (SELECT shard * {m} + rank AS o, point_id, x, y, weight FROM wpicks)""" + _search_sql(k, z, alpha) + """,
+  GROUP BY p.shard, p.rank, p.point_id, {pxs}),
+ordered AS (SELECT shard * {m} + rank AS o, point_id, {xs}, weight FROM wpicks)""" + _search_sql(k, z, alpha, d) + """,
 result AS (
   SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM pts) AS n_points, CAST(c.t AS BIGINT) AS coreset_points,
          init.r0 AS initial_radius, a.r AS final_radius, CAST(a.guess AS INTEGER) AS guesses,
@@ -628,8 +676,8 @@ result AS (
 def _direct_sql(k: int, z: int, source: str) -> str:
     """The direct solver (alpha = 0) as SQL over every point, in id order."""
     return f"""
-WITH RECURSIVE pts AS (SELECT id, x, y, weight FROM ({source})),
-ordered AS (SELECT id AS o, id AS point_id, x, y, weight FROM pts)""" + _search_sql(k, z, 0.0) + """,
+WITH RECURSIVE pts AS (SELECT id, x0, x1, weight FROM ({source})),
+ordered AS (SELECT id AS o, id AS point_id, x0, x1, weight FROM pts)""" + _search_sql(k, z, 0.0) + """,
 result AS (
   SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM pts) AS n_points, init.r0 AS initial_radius, a.r AS final_radius,
          CAST(a.guess AS INTEGER) AS guesses, coalesce((SELECT distance FROM obj), 0.0) AS objective,
@@ -640,6 +688,8 @@ result AS (
 
 CORESET_KCENTER_OUTLIERS_SQL = _solution_sql(K_CENTERS, Z_OUTLIERS, SHARDS) + "SELECT * FROM result"
 
+VECTOR_CORESET_KCENTER_SQL = _solution_sql(12, 10, 4, source=_VECTOR_SOURCE, d=8) + "SELECT * FROM result"
+
 KCENTER_K_SWEEP_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM ({_solution_sql(k, Z_OUTLIERS, SHARDS)} "
     f"SELECT CAST({k} AS INTEGER) AS k, final_radius, guesses, objective, center_ids FROM result)"
@@ -664,32 +714,11 @@ SELECT id AS point_id, center_id, distance,
 FROM labels
 """
 
-_EXPORT_SOURCE = """
-SELECT id, coords[1] AS x, coords[2] AS y, weight FROM (
-  WITH parsed AS (
-    SELECT file_name, line_no,
-      list_transform(string_split(line, ','), lambda p: regexp_replace(p, '^\\s+|\\s+$', '', 'g')) AS pieces
-    FROM point_exports WHERE NOT regexp_full_match(line, '\\s*')),
-  ok AS (
-    SELECT file_name, line_no, list_transform(pieces, lambda p: CAST(p AS DOUBLE)) AS coords FROM parsed
-    WHERE len(pieces) = 2 AND list_bool_and(list_transform(pieces, lambda p:
-      regexp_full_match(p, '[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?'))))
-  SELECT CAST(ROW_NUMBER() OVER (ORDER BY file_name, line_no) - 1 AS BIGINT) AS id, coords, CAST(1 AS BIGINT) AS weight
-  FROM ok WHERE list_bool_and(list_transform(coords, lambda v: isfinite(v))))
-"""
-
 CORESET_KCENTER_FROM_EXPORTS_SQL = _solution_sql(K_CENTERS, Z_OUTLIERS, SHARDS, source=_EXPORT_SOURCE) + \
     "SELECT * FROM result"
 
 DIRECT_KCENTER_FROM_EXPORTS_SQL = _direct_sql(K_CENTERS, Z_OUTLIERS, _EXPORT_SOURCE) + "SELECT * FROM result"
 
-_SITE_DAY_SOURCE = """
-SELECT point_id AS id, coords[1] AS x, coords[2] AS y, weight,
-       CAST(datediff('day', DATE '1970-01-01', CAST(observed_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS day
-FROM site_points
-WHERE coords IS NOT NULL AND len(coords) = 2 AND isfinite(coords[1]) AND isfinite(coords[2])
-"""
-
 DAILY_CORESET_ROLLUP_SQL = _solution_sql(K_CENTERS, Z_OUTLIERS, 1, source=_SITE_DAY_SOURCE, shard_sql="day") + """
 SELECT (SELECT CAST(COUNT(DISTINCT shard) AS INTEGER) FROM pts) AS num_shards, * FROM result
 """

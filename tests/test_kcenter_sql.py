@@ -21,6 +21,7 @@ CASES = [
     (jobs.coreset_kcenter_from_exports, jobs.CORESET_KCENTER_FROM_EXPORTS_SQL),
     (jobs.direct_kcenter_from_exports, jobs.DIRECT_KCENTER_FROM_EXPORTS_SQL),
     (jobs.daily_coreset_rollup, jobs.DAILY_CORESET_ROLLUP_SQL),
+    (jobs.vector_coreset_kcenter, jobs.VECTOR_CORESET_KCENTER_SQL),
 ]
 
 
