@@ -722,3 +722,35 @@ DIRECT_KCENTER_FROM_EXPORTS_SQL = _direct_sql(K_CENTERS, Z_OUTLIERS, _EXPORT_SOU
 DAILY_CORESET_ROLLUP_SQL = _solution_sql(K_CENTERS, Z_OUTLIERS, 1, source=_SITE_DAY_SOURCE, shard_sql="day") + """
 SELECT (SELECT CAST(COUNT(DISTINCT shard) AS INTEGER) FROM pts) AS num_shards, * FROM result
 """
+
+
+def _greedy_cover_sql(k: int, radius: float, alpha: float) -> str:
+    """One greedy trial over all valid site points: neighbour pairs within the
+    scoring radius once, then one recursion step per pick."""
+    score_r, cover_r = (1 + 2 * alpha) * radius, (3 + 4 * alpha) * radius
+    uncovered = ("coalesce(list_bool_and(list_transform(range(1, len(g.cx0) + 1), lambda i: "
+                 f"sqrt({_sq([('q.x0', 'g.cx0[i]'), ('q.x1', 'g.cx1[i]')])}) > {cover_r})), true)")
+    return f"""
+WITH RECURSIVE pts AS ({_SITE_SOURCE}),
+pairs AS (
+  SELECT p.id AS pid, p.x0 AS px0, p.x1 AS px1, q.x0, q.x1, q.weight FROM pts p JOIN pts q
+    ON q.x0 BETWEEN p.x0 - {score_r} AND p.x0 + {score_r} AND q.x1 BETWEEN p.x1 - {score_r} AND p.x1 + {score_r}
+  WHERE sqrt({_sq([('p.x0', 'q.x0'), ('p.x1', 'q.x1')])}) <= {score_r}),
+g(step, ids, cx0, cx1, scores, afters) AS (
+  SELECT 0, []::BIGINT[], []::DOUBLE[], []::DOUBLE[], []::BIGINT[], []::BIGINT[]
+  UNION ALL
+  SELECT g.step + 1, list_append(g.ids, b.pid), list_append(g.cx0, b.px0), list_append(g.cx1, b.px1),
+         list_append(g.scores, b.score),
+         list_append(g.afters, (SELECT CAST(coalesce(SUM(q.weight), 0) AS BIGINT) FROM pts q
+            WHERE sqrt({_sq([('q.x0', 'b.px0'), ('q.x1', 'b.px1')])}) > {cover_r} AND {uncovered}))
+  FROM g, LATERAL (
+    SELECT pid, px0, px1, CAST(SUM(weight) AS BIGINT) AS score FROM pairs q WHERE {uncovered}
+    GROUP BY pid, px0, px1 ORDER BY score DESC, pid LIMIT 1) b
+  WHERE g.step < {k} AND (g.step = 0 OR g.afters[g.step] > 0))
+SELECT CAST(generate_subscripts(ids, 1) - 1 AS INTEGER) AS rank, unnest(ids) AS point_id,
+       unnest(scores) AS score, unnest(afters) AS uncovered_after
+FROM g WHERE step = (SELECT max(step) FROM g)
+"""
+
+
+GREEDY_COVER_SQL = _greedy_cover_sql(K_CENTERS, 25.0, 0.0)

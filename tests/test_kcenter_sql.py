@@ -22,6 +22,7 @@ CASES = [
     (jobs.direct_kcenter_from_exports, jobs.DIRECT_KCENTER_FROM_EXPORTS_SQL),
     (jobs.daily_coreset_rollup, jobs.DAILY_CORESET_ROLLUP_SQL),
     (jobs.vector_coreset_kcenter, jobs.VECTOR_CORESET_KCENTER_SQL),
+    (jobs.greedy_cover, jobs.GREEDY_COVER_SQL),
 ]
 
 
