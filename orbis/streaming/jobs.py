@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orbis.config import fresh_path
 from orbis.functions import geometry as G
-from orbis.functions.timeparts import MICROS_PER_HOUR, utc_hour_start
+from orbis.functions.timeparts import MICROS_PER_HOUR, utc_date, utc_hour_start
 from orbis.operators.popularity import purchase_condition
 from orbis.sources import exports as ex
 from orbis.streaming.versioned import VersionedTable
@@ -100,12 +100,15 @@ def hourly_buyers_stream(lines: DataFrame, work_dir: str) -> VersionedTable:
     on arrival order.  The de-duplication state carries the hour's deadline as
     its event time with a 49-hour watermark: when lines arrive in loading
     order, state for an hour is dropped once no line can still count for it.
+    The result table is partitioned by UTC day, so a batch rewrites only the
+    days it changes.
     """
     spark = lines.sparkSession
     table = VersionedTable(
         spark, f"{work_dir}/hourly",
         "window_start timestamp, window_end timestamp, product_id string, buyers bigint",
         ["window_start", "product_id"],
+        partition=F.unix_date(utc_date(F.col("window_start"))),
     )
     start = utc_hour_start(F.col("invoice_ts"))
     end = F.timestamp_micros(F.unix_micros(start) + F.lit(MICROS_PER_HOUR))

@@ -7,14 +7,21 @@ A version is visible once Spark's ``_SUCCESS`` marker is written.
 
 Replays are harmless: Structured Streaming re-runs an unfinished batch with the
 same id, which rewrites the same version folder from the same previous version.
-Only the batch's changed keys travel through the merge; the previous version
-is read once per batch, so the table should be keyed by something bounded (a
-product catalog, hour-by-product counts), not by raw events.
+
+An unpartitioned table is rewritten whole by every batch, which suits tables
+bounded by a catalog (one row per product).  A table that grows with time
+(hour-by-product counts) is given a partition expression: a batch then writes
+new versions only of the partitions its changes touch, and a read takes each
+partition from its latest complete version, so the work per batch follows
+the batch, not the history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+MAX_TOUCHED_PARTITIONS = 100_000
+PART = "_part"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,13 +46,15 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 class VersionedTable:
-    """A keyed table stored as one folder per applied batch id."""
+    """A keyed table stored as one folder per applied batch id, optionally partitioned."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str],
+                 partition: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = keys
+        self.partition = partition
 
     def _read(self, version: int | None) -> DataFrame:
         if version is None:
@@ -56,15 +65,64 @@ class VersionedTable:
         earlier = [v for v in complete_versions(self.spark, self.root) if v < batch_id]
         return earlier[-1] if earlier else None
 
+    def _partition_paths(self, before: int | None = None, only: set | None = None) -> list[str]:
+        """Latest complete version folder of every partition (or of ``only``)."""
+        fs, _ = _fs(self.spark, self.root)
+        jvm = self.spark.sparkContext._jvm
+        newest: dict[str, int] = {}
+        for v in complete_versions(self.spark, self.root):
+            if before is not None and v >= before:
+                continue
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={v}")):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{PART}="):
+                    value = name[len(PART) + 1:]
+                    if only is None or value in only:
+                        newest[value] = max(v, newest.get(value, v))
+        return [f"{self.root}/v={v}/{PART}={value}" for value, v in sorted(newest.items())]
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def latest(self) -> DataFrame:
+        if self.partition is not None:
+            return self._read_paths(self._partition_paths())
         versions = complete_versions(self.spark, self.root)
         return self._read(versions[-1] if versions else None)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id``: the previous version with ``changes`` applied."""
+        """Write version ``batch_id``: the previous version with ``changes`` applied.
+
+        Batches without changes -- Structured Streaming runs some just to move
+        the watermark -- write nothing; reads fall back to earlier versions.
+        """
+        if changes.isEmpty():
+            return
+        if self.partition is not None:
+            self._upsert_partitions(changes, batch_id)
+            return
         previous = self._read(self.version_before(batch_id))
         columns = [f.name for f in previous.schema.fields]
         merged = previous.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(
             changes.select(*columns)
         )
         merged.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+
+    def _upsert_partitions(self, changes: DataFrame, batch_id: int) -> None:
+        from orbis.config import collect_bounded
+
+        tagged = changes.withColumn(PART, self.partition.cast("string")).persist()
+        try:
+            touched = {r[0] for r in collect_bounded(
+                tagged.select(PART).distinct(), MAX_TOUCHED_PARTITIONS, "touched partitions")}
+            previous = self._read_paths(self._partition_paths(before=batch_id, only=touched))
+            columns = [f.name for f in previous.schema.fields]
+            merged = previous.join(tagged.select(*self.keys), self.keys, "left_anti").unionByName(
+                tagged.select(*columns)
+            )
+            (merged.withColumn(PART, self.partition.cast("string"))
+             .write.mode("overwrite").partitionBy(PART).parquet(f"{self.root}/v={batch_id}"))
+        finally:
+            tagged.unpersist()

@@ -43,6 +43,13 @@ def _land(spark, lines, folder, name, days):
     os.rename(os.path.join(tmp, src), os.path.join(folder, name))
 
 
+def _land_where(lines, folder, name, condition):
+    tmp = os.path.join(folder, "_tmp_" + name)
+    lines.where(condition).coalesce(1).write.parquet(tmp)
+    (src,) = [f for f in os.listdir(tmp) if f.endswith(".parquet")]
+    os.rename(os.path.join(tmp, src), os.path.join(folder, name))
+
+
 def _batch_popularity(lines):
     return {
         (r.stock_code, r.popularity)
@@ -123,3 +130,32 @@ def test_streaming_kcenter_summary_stays_bounded(spark, sf0001, tmp_path):
     ).agg(F.sum("weight")).first()[0]
     assert sols[-1].points_seen == valid_weight
     assert all(s.uncovered_weight <= 2 for s in sols)
+
+
+def test_hourly_stream_rewrites_only_touched_days(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/invoice_lines.parquet")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    work = str(tmp_path / "work")
+    # Files land in loading order, as the late-line watermark expects.
+    _land_where(lines, str(landing), "a.parquet", F.col("loaded_at") < F.lit("2026-07-01").cast("timestamp"))
+    sj.hourly_buyers_stream(sj.table_stream(spark, str(landing)), work)
+    _land_where(lines, str(landing), "b.parquet", F.col("loaded_at") >= F.lit("2026-07-01").cast("timestamp"))
+    table = sj.hourly_buyers_stream(sj.table_stream(spark, str(landing)), work)
+    root = os.path.join(work, "hourly")
+    written = [
+        {d for d in os.listdir(os.path.join(root, v)) if d.startswith("_part=")}
+        for v in sorted(os.listdir(root), key=lambda v: int(v[2:])) if v.startswith("v=")
+    ]
+    assert len(written) >= 2 and all(written)
+    assert len(written[-1]) < len(set().union(*written))
+    sql_rows = duckdb_hourly(sf0001)
+    got = {(r.window_start, r.product_id, r.buyers) for r in table.latest().collect()}
+    assert got == sql_rows
+
+
+def duckdb_hourly(tables_dir):
+    from tests.oracle import duckdb_rows
+
+    _, rows = duckdb_rows(tables_dir, sj.HOURLY_PRODUCT_BUYERS_SQL)
+    return {(r[0], r[2], r[3]) for r in rows}
