@@ -192,48 +192,33 @@ def streaming_point_ingest(spark: SparkSession, tables_dir: str, work_dir: str |
 def export_ingest_stream(lines: DataFrame, work_dir: str) -> None:
     """Ingest export lines as their files land, exactly once per (file_name, line_no).
 
-    Each batch is parsed with the strict quote-aware reader; accepted lines are
-    appended to ``typed`` and rejected ones to ``quarantine`` with a reason.
-    Lines whose (file_name, line_no) an earlier batch already stored -- a file
-    delivered twice -- are skipped, so the typed table equals a one-shot load.
+    Streaming de-duplication on (file_name, line_no) drops lines an earlier
+    batch already took -- a file delivered twice -- with one state-store lookup
+    per line, so a batch costs its own size, not the history's.  Each batch is
+    parsed with the strict quote-aware reader; accepted lines are appended to
+    ``typed`` and rejected ones to ``quarantine`` with a reason, in folders
+    named after the batch id, so a replayed batch overwrites its own attempt.
+    On a cluster the state store should be RocksDB.
     """
-    spark = lines.sparkSession
-    key_schema = "file_name string, line_no bigint"
+    fresh_lines = lines.dropDuplicates(["file_name", "line_no"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        classified = ex.classify_export_lines(batch.dropDuplicates(["file_name", "line_no"])).persist()
+        classified = ex.classify_export_lines(batch).persist()
         try:
-            seen = _seen_keys(spark, work_dir, batch_id, key_schema)
-            fresh = classified.join(seen, ["file_name", "line_no"], "left_anti")
             _append_per_batch({
-                "typed": ex.typed_invoice_lines(fresh),
-                "quarantine": ex.quarantined_lines(fresh),
-                "counts": ex.ingest_counts(fresh),
+                "typed": ex.typed_invoice_lines(classified),
+                "quarantine": ex.quarantined_lines(classified),
+                "counts": ex.ingest_counts(classified),
             }, work_dir, batch_id)
         finally:
             classified.unpersist()
 
     _run(
-        lines.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work_dir}/checkpoint/exports")
+        fresh_lines.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", f"{work_dir}/checkpoint/exports")
     )
 
 
-def _seen_keys(spark: SparkSession, work_dir: str, batch_id: int, key_schema: str) -> DataFrame:
-    keys = []
-    for name in ("typed", "quarantine"):
-        try:
-            df = spark.read.parquet(f"{work_dir}/{name}")
-        except Exception:
-            continue
-        keys.append(df.where(F.col("batch") < batch_id).select("file_name", "line_no"))
-    if not keys:
-        return spark.createDataFrame([], key_schema)
-    out = keys[0]
-    for k in keys[1:]:
-        out = out.unionByName(k)
-    return out
-
-
 def incremental_export_ingest(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
