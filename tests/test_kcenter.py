@@ -1,6 +1,6 @@
-"""k-center operators against brute-force NumPy references and built cases.
+"""k-center operators against brute-force versions and built cases.
 
-The references here are written independently of the library's kernels: plain
+The brute-force versions here are written independently of the library's kernels: plain
 loops over small inputs, exact by construction.
 """
 
@@ -38,7 +38,7 @@ def _dist(a, b):
 
 
 def brute_search(coords, weights, k, z, alpha):
-    """Reference radius search with plain loops."""
+    """Brute-force radius search with plain loops."""
     n = len(coords)
     m = k + z + 1
 
