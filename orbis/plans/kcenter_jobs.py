@@ -199,6 +199,25 @@ def _write_run(spark: SparkSession, run: CS.CoresetRun, k: int, z: int, num_shar
         run.coreset.unpersist()
 
 
+def coreset_run_report(
+    spark: SparkSession, tables_dir: str, k: int = K_CENTERS, z: int = Z_OUTLIERS, num_shards: int = SHARDS
+) -> DataFrame:
+    """One row: the two-round solver's parameters, sizes, radii, objective and phase times.
+
+    The phases are reading and validating the points (load), building the
+    coresets (round 1), the radius search on their union (round 2) and
+    scoring every point (objective), each in milliseconds of wall time.
+    """
+    run = run_site_coreset(spark, tables_dir, k, z, num_shards)
+    if run.coreset is not None:
+        run.coreset.unpersist()
+    t = run.timings_ms
+    row = (k, z, num_shards, run.n_points, run.coreset_points, len(run.center_ids), run.initial_radius,
+           run.final_radius, run.guesses, run.objective, t.get("load_ms"), t.get("round1_ms"),
+           t.get("round2_ms"), t.get("objective_ms"))
+    return spark.createDataFrame([row], REPORT_SCHEMA)
+
+
 def vector_coreset_kcenter(
     spark: SparkSession, tables_dir: str, k: int = 12, z: int = 10, num_shards: int = 4
 ) -> DataFrame:

@@ -264,3 +264,12 @@ def test_prefix_traversal_matches_separate_traversals():
         p, _, weights, _ = T.traverse_arrays(ids, X, w, m)
         assert picks[: len(p)] == p
         assert list(snaps[m]) == list(weights)
+
+
+def test_run_report_matches_the_solver(spark, sf0001):
+    report = jobs.coreset_run_report(spark, sf0001, 3, 2, 4).first()
+    result = jobs.coreset_kcenter_outliers(spark, sf0001, 3, 2, 4).first()
+    assert (report.n_points, report.coreset_points, report.final_radius, report.guesses, report.objective) == (
+        result.n_points, result.coreset_points, result.final_radius, result.guesses, result.objective)
+    assert report.centers == len(result.center_ids)
+    assert all(t >= 0 for t in (report.load_ms, report.round1_ms, report.round2_ms, report.objective_ms))
