@@ -96,3 +96,39 @@ def test_radius_guesses_edge_cases(spark):
     q = _points(spark, [0, 100, 101])
     assert R.anchor_radius(q, 1, 1).first().radius is None
     assert R.prefix_radius(q, 3).first().radius == 0.5
+
+
+def test_point_text_edge_cases(spark):
+    from orbis.sources import points as S
+
+    # Made-up point lines covering every malformed form the point files may hold.
+    lines = [
+        "x,y", "", "   ", " 1.5 , 2.25 ", "1e2,-3E-1", "445.02699999999999,672.90300000000002",
+        "NaN,1", "inf,2", "7", "1,2,3", "4;5", "6,7,", "+8,.5", "1e999,1",
+    ]
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file_name string, line_no bigint, line string")
+    classified = S.classify_point_lines(df, 2)
+    typed = S.typed_points_from_lines(classified).orderBy("id").collect()
+    assert [(r.id, r.line_no, list(r.coords)) for r in typed] == [
+        (0, 3, [1.5, 2.25]), (1, 4, [100.0, -0.3]), (2, 5, [445.027, 672.903]), (3, 12, [8.0, 0.5]),
+    ]
+    reasons = {r.line_no: r.reason for r in classified.where("reason IS NOT NULL").collect()}
+    assert reasons == {
+        0: "not_a_finite_number", 1: "blank", 2: "blank", 6: "not_a_finite_number", 7: "not_a_finite_number",
+        8: "wrong_piece_count", 9: "wrong_piece_count", 10: "wrong_piece_count", 11: "wrong_piece_count",
+        13: "not_a_finite_number",
+    }
+
+
+def test_point_validity_classes(spark):
+    from orbis.functions import geometry as G
+
+    # Made-up coordinate arrays: valid, null, short, long, NaN, infinite and a null element.
+    rows = [([1.0, 2.0],), (None,), ([1.0],), ([1.0, 2.0, 3.0],), ([float("nan"), 1.0],),
+            ([1.0, float("inf")],), ([None, 1.0],)]
+    df = spark.createDataFrame(rows, "coords array<double>")
+    got = [(r.ok, r.reason) for r in df.select(
+        G.has_valid_coords(F.col("coords"), 2).alias("ok"), G.invalid_reason(F.col("coords"), 2).alias("reason")
+    ).collect()]
+    assert got == [(True, None), (False, "null_coords"), (False, "wrong_dimension"), (False, "wrong_dimension"),
+                   (False, "non_finite"), (False, "non_finite"), (False, "non_finite")]
