@@ -239,16 +239,41 @@ def _first_gap(points: DataFrame, m: int, distinct: bool) -> float | None:
     return _half_min_gap(np.array(pts, dtype=np.float64).reshape(len(pts), len(names)))
 
 
-def solve_distributed(points: DataFrame, k: int, z: int, alpha: float = 0.0, m: int | None = None) -> dict:
-    """The full search on distributed points; returns the solution as a dict."""
+def _anchor_gap(points: DataFrame, limit: float) -> float | None:
+    """Half the least distance from the first point (lowest ord) to another within ``limit``."""
+    names = G.coord_names(G.dims_of(points.columns))
+    first = points.orderBy("ord").limit(1).first()
+    d = G.distance(G.cols(names), G.lits([first[n] for n in names]))
+    return points.where(F.col("ord") != F.lit(first["ord"])).select(d.alias("d")).where(
+        F.col("d") <= F.lit(float(limit))
+    ).agg((F.min("d") / 2).alias("r")).first()["r"]
+
+
+def solve_distributed(
+    points: DataFrame, k: int, z: int, alpha: float = 0.0, m: int | None = None, init: str = "prefix"
+) -> dict:
+    """The full search on distributed points; returns the solution as a dict.
+
+    ``init`` picks the first radius: ``prefix`` (half the least gap among the
+    first k+z+1 points) or ``anchor`` (half the gap from the first point to
+    its nearest neighbour among those within the count k+z+1 used as a
+    distance); an anchor with no such neighbour is rejected.
+    """
     _check(k, z, alpha)
+    if init not in ("prefix", "anchor"):
+        raise ValueError(f"unknown first-radius rule {init!r}")
     m = m or k + z + 1
     names = G.coord_names(G.dims_of(points.columns))
     cached = spread(points.select("id", "ord", *names, "weight")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if cached.isEmpty():
             raise ValueError("no points to cluster")
-        r = _first_gap(cached, m, distinct=False) or 0.0
+        if init == "anchor":
+            r = _anchor_gap(cached, k + z + 1)
+            if r is None:
+                raise ValueError("no point lies within k+z+1 of the first point")
+        else:
+            r = _first_gap(cached, m, distinct=False) or 0.0
         initial = r
         for guess in range(1, MAX_GUESSES + 1):
             picks = greedy_trial(cached, k, r, alpha)

@@ -139,15 +139,19 @@ DIRECT_SCHEMA = StructType([
 ])
 
 
-def _direct(points: DataFrame, k: int, z: int, alpha: float) -> dict:
-    return K.solve_distributed(points.withColumn("ord", F.col("id")), k, z, alpha)
+def _direct(points: DataFrame, k: int, z: int, alpha: float, init: str = "prefix") -> dict:
+    return K.solve_distributed(points.withColumn("ord", F.col("id")), k, z, alpha, init=init)
 
 
 def weighted_kcenter_outliers(
-    spark: SparkSession, tables_dir: str, k: int = K_CENTERS, z: int = Z_OUTLIERS, alpha: float = 0.0
+    spark: SparkSession, tables_dir: str, k: int = K_CENTERS, z: int = Z_OUTLIERS, alpha: float = 0.0,
+    init: str = "prefix",
 ) -> DataFrame:
-    """The direct solver on all valid, weighted site points."""
-    sol = _direct(S.site_points(spark, tables_dir), k, z, alpha)
+    """The direct solver on all valid, weighted site points.
+
+    ``init='anchor'`` starts from the anchor radius instead of the prefix radius.
+    """
+    sol = _direct(S.site_points(spark, tables_dir), k, z, alpha, init)
     return spark.createDataFrame(
         [(sol["initial_radius"], sol["final_radius"], sol["guesses"], sol["uncovered_weight"], sol["center_ids"])],
         DIRECT_SCHEMA,

@@ -273,3 +273,21 @@ def test_run_report_matches_the_solver(spark, sf0001):
         result.n_points, result.coreset_points, result.final_radius, result.guesses, result.objective)
     assert report.centers == len(result.center_ids)
     assert all(t >= 0 for t in (report.load_ms, report.round1_ms, report.round2_ms, report.objective_ms))
+
+
+def test_anchor_first_radius(spark):
+    # Built points: the first point has neighbours at 1.0 and 3.0 within k+z+1 = 4.
+    coords = [(0, 0), (1, 0), (3, 0), (50, 0), (52, 0), (400, 0)]
+    df = _frame(spark, coords)
+    sol = K.solve_distributed(df, 2, 1, 0.0, init="anchor")
+    assert sol["initial_radius"] == 0.5
+    r, guesses = 0.5, 1
+    while True:
+        picks = K.greedy_trial(df, 2, r, 0.0, prune=False)
+        if picks[-1].uncovered_after <= 1:
+            break
+        r, guesses = 2 * r, guesses + 1
+    assert (sol["final_radius"], sol["guesses"], sol["center_ids"]) == (r, guesses, [p.id for p in picks])
+    lonely = _frame(spark, [(0, 0), (100, 0), (101, 0)])
+    with pytest.raises(ValueError):
+        K.solve_distributed(lonely, 1, 1, 0.0, init="anchor")
