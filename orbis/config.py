@@ -64,3 +64,45 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def run_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """A folder that this run creates for its output.
+
+    Under the shared folder when no ``output_dir`` is given, else a new
+    sub-folder of ``output_dir``.  Jobs never delete or replace a folder they
+    were given: every run writes beside the earlier ones.
+    """
+    if output_dir is None:
+        return fresh_path(spark, name)
+    return f"{output_dir.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_new(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``df`` to a folder that must not exist yet; nothing is ever removed."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_once(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write one micro-batch's output exactly once, without removing anything.
+
+    A replayed batch whose output is complete (Spark's ``_SUCCESS`` marker is
+    present) is skipped; otherwise the output is appended.  An attempt that
+    failed before its job committed left only hidden temporary files, which
+    readers ignore, so appending never doubles rows.
+    """
+    if _exists(df.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)

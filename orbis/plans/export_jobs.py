@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orbis.config import fresh_path
+from orbis.config import run_folder, write_new
 from orbis.operators import popularity as pop
 from orbis.sources import exports as ex
 
@@ -28,9 +28,9 @@ def _observed_ranking_input(spark: SparkSession, tables_dir: str, country: str):
 
 
 def _write_counts(spark: SparkSession, out: str, lines_seen: Observation, pairs_seen: Observation) -> None:
-    spark.createDataFrame(
+    write_new(spark.createDataFrame(
         [(int(lines_seen.get["input_lines"]), int(pairs_seen.get["pairs"]))], "input_lines bigint, pairs bigint"
-    ).write.mode("overwrite").parquet(f"{out}/counts")
+    ), f"{out}/counts")
 
 
 def top_products_from_exports(
@@ -42,10 +42,10 @@ def top_products_from_exports(
     plan as the ranking and written to ``<output_dir>/counts``; the ranking
     itself (at most H rows) is written to ``<output_dir>/top``.
     """
-    out = output_dir or fresh_path(spark, "export_ranking")
+    out = run_folder(spark, output_dir, "export_ranking")
     pairs, lines_seen, pairs_seen = _observed_ranking_input(spark, tables_dir, country)
     popularity = pairs.groupBy("product_id").agg(F.count("*").alias("popularity"))
-    pop.top_products(popularity, h).write.mode("overwrite").parquet(f"{out}/top")
+    write_new(pop.top_products(popularity, h), f"{out}/top")
     _write_counts(spark, out, lines_seen, pairs_seen)
     return spark.read.parquet(f"{out}/top").orderBy(*pop.rank_order())
 
@@ -58,14 +58,14 @@ def product_listing_from_exports(
     Writes the ordered listing to ``<output_dir>/listing`` and the observed
     input-line and pair counts to ``<output_dir>/counts``.
     """
-    out = output_dir or fresh_path(spark, "export_listing")
+    out = run_folder(spark, output_dir, "export_listing")
     pairs, lines_seen, pairs_seen = _observed_ranking_input(spark, tables_dir, country)
     listing = (
         pairs.groupBy("product_id")
         .agg(F.count("*").alias("popularity"), F.sum("customer_id").cast("bigint").alias("customer_id_sum"))
         .orderBy("product_id")
     )
-    listing.write.mode("overwrite").parquet(f"{out}/listing")
+    write_new(listing, f"{out}/listing")
     _write_counts(spark, out, lines_seen, pairs_seen)
     return spark.read.parquet(f"{out}/listing").orderBy("product_id")
 
@@ -98,12 +98,12 @@ def ingest_invoice_exports(
     and rejected lines per file).  The classification is computed once and
     persisted, so the three writes share one parse of the text.
     """
-    out = output_dir or fresh_path(spark, "invoice_ingest")
+    out = run_folder(spark, output_dir, "invoice_ingest")
     classified = ex.classify_export_lines(ex.read_invoice_exports(spark, tables_dir)).persist()
     try:
-        ex.typed_invoice_lines(classified).write.mode("overwrite").parquet(f"{out}/typed")
-        ex.quarantined_lines(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
-        ex.ingest_counts(classified).write.mode("overwrite").parquet(f"{out}/counts")
+        write_new(ex.typed_invoice_lines(classified), f"{out}/typed")
+        write_new(ex.quarantined_lines(classified), f"{out}/quarantine")
+        write_new(ex.ingest_counts(classified), f"{out}/counts")
     finally:
         classified.unpersist()
     return spark.read.parquet(f"{out}/typed")

@@ -18,7 +18,7 @@ from pyspark.sql.types import (
     ArrayType, DoubleType, IntegerType, LongType, StructField, StructType,
 )
 
-from orbis.config import fresh_path
+from orbis.config import fresh_path, run_folder, write_new
 from orbis.operators import coreset as CS
 from orbis.operators import kcenter as K
 from orbis.operators.sharding import assign_shards
@@ -36,8 +36,8 @@ MAX_MATRIX_PICKS = 20_000
 
 def _materialize(df: DataFrame, name: str, output_path: str | None = None) -> DataFrame:
     spark = df.sparkSession
-    path = output_path or fresh_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    path = run_folder(spark, output_path, name)
+    write_new(df, path)
     return spark.read.parquet(path)
 
 
@@ -168,7 +168,7 @@ def coreset_kcenter_outliers(
 ) -> DataFrame:
     """The two-round solver on the site points; writes the centers and a run report."""
     run = run_site_coreset(spark, tables_dir, k, z, num_shards)
-    out = output_dir or fresh_path(spark, "coreset_kcenter")
+    out = run_folder(spark, output_dir, "coreset_kcenter")
     _write_run(spark, run, k, z, num_shards, out)
     return CS.result_frame(spark, [run])
 
@@ -194,11 +194,11 @@ def _write_run(spark: SparkSession, run: CS.CoresetRun, k: int, z: int, num_shar
     report = (k, z, num_shards, run.n_points, run.coreset_points, len(run.center_ids), run.initial_radius,
               run.final_radius, run.guesses, run.objective, t.get("load_ms"), t.get("round1_ms"),
               t.get("round2_ms"), t.get("objective_ms"))
-    spark.createDataFrame([report], REPORT_SCHEMA).write.mode("overwrite").parquet(f"{out}/report")
-    spark.createDataFrame(
+    write_new(spark.createDataFrame([report], REPORT_SCHEMA), f"{out}/report")
+    write_new(spark.createDataFrame(
         [(i, cid, [float(v) for v in c]) for i, (cid, c) in enumerate(zip(run.center_ids, run.centers))],
         CENTERS_SCHEMA,
-    ).write.mode("overwrite").parquet(f"{out}/centers")
+    ), f"{out}/centers")
     if run.coreset is not None:
         run.coreset.unpersist()
 
@@ -353,10 +353,10 @@ def label_points_after_solve(
             F.col("id").alias("point_id"), "center_id", "distance",
             F.coalesce("flag", F.lit(False)).alias("is_outlier"),
         )
-        out = output_dir or fresh_path(spark, "labeled_points")
-        labeled.write.mode("overwrite").partitionBy("center_id").parquet(f"{out}/labeled")
+        out = run_folder(spark, output_dir, "labeled_points")
+        write_new(labeled, f"{out}/labeled", partition_by="center_id")
         result = spark.read.parquet(f"{out}/labeled")
-        result.where("is_outlier").write.mode("overwrite").parquet(f"{out}/outliers")
+        write_new(result.where("is_outlier"), f"{out}/outliers")
     finally:
         pts.unpersist()
     return result.select(*LABEL_SCHEMA_COLUMNS)
@@ -454,7 +454,7 @@ def coreset_kcenter_from_exports(
     finally:
         pts.unpersist()
     run.timings_ms["load_ms"] = run.timings_ms.get("load_ms", 0.0) + parse_ms
-    out = output_dir or fresh_path(spark, "coreset_from_exports")
+    out = run_folder(spark, output_dir, "coreset_from_exports")
     _write_run(spark, run, k, z, num_shards, out)
     return CS.result_frame(spark, [run])
 
@@ -483,10 +483,9 @@ def direct_kcenter_from_exports(
         obj = K.objective(pts, [coords[i] for i in sol["center_ids"]], z).first()["objective"]
     finally:
         pts.unpersist()
-    out = output_dir or fresh_path(spark, "direct_from_exports")
-    spark.createDataFrame([(n, len(sol["center_ids"]), sol["guesses"], solver_ms)],
-                          "n_points bigint, centers int, guesses int, solver_ms double") \
-        .write.mode("overwrite").parquet(f"{out}/report")
+    out = run_folder(spark, output_dir, "direct_from_exports")
+    write_new(spark.createDataFrame([(n, len(sol["center_ids"]), sol["guesses"], solver_ms)],
+                                    "n_points bigint, centers int, guesses int, solver_ms double"), f"{out}/report")
     return spark.createDataFrame(
         [(n, sol["initial_radius"], sol["final_radius"], sol["guesses"], float(obj), sol["center_ids"])],
         DIRECT_EXPORT_SCHEMA,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbis.config import fresh_path
+from orbis.config import run_folder, write_new
 from orbis.functions import geometry as G
 from orbis.operators import centers as C
 from orbis.operators import neighbors as NB
@@ -145,17 +145,17 @@ def ingest_point_exports(
     (file_name, line_no, line, reason) and ``counts`` (accepted and rejected
     lines) under ``output_dir`` and returns the written point table.
     """
-    out = output_dir or fresh_path(spark, "point_ingest")
+    out = run_folder(spark, output_dir, "point_ingest")
     lines = spark.read.parquet(f"{tables_dir.rstrip('/')}/point_exports.parquet")
     classified = S.classify_point_lines(lines, d).persist()
     try:
-        S.typed_points_from_lines(classified).write.mode("overwrite").parquet(f"{out}/points")
-        classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason") \
-            .write.mode("overwrite").parquet(f"{out}/quarantine")
-        classified.agg(
+        write_new(S.typed_points_from_lines(classified), f"{out}/points")
+        write_new(classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
+                  f"{out}/quarantine")
+        write_new(classified.agg(
             F.count(F.when(F.col("reason").isNull(), True)).alias("accepted"),
             F.count("reason").alias("rejected"),
-        ).write.mode("overwrite").parquet(f"{out}/counts")
+        ), f"{out}/counts")
     finally:
         classified.unpersist()
     return spark.read.parquet(f"{out}/points")

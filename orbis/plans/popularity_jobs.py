@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbis.config import fresh_path
+from orbis.config import run_folder, write_new
 from orbis.operators import popularity as pop
 from orbis.sources.invoices import read_invoice_lines, read_transactions
 
@@ -45,8 +45,8 @@ def product_listing(
     product ranges in file order; the returned frame reads the listing back.
     """
     listing = pop.product_listing(read_transactions(spark, tables_dir), country)
-    path = output_path or fresh_path(spark, "product_listing")
-    listing.write.mode("overwrite").parquet(path)
+    path = run_folder(spark, output_path, "product_listing")
+    write_new(listing, path)
     return spark.read.parquet(path).orderBy("product_id")
 
 
@@ -106,13 +106,13 @@ def dedupe_invoice_lines(
 ) -> DataFrame:
     """Write the invoice log with each re-delivered line kept once.
 
-    The write replaces any earlier output at ``output_path``; the de-duplication
-    is a hash shuffle on ``line_id``, which spreads evenly because ids are
-    unique per delivered line.
+    Each run writes a new table (inside ``output_path`` when given) and never
+    removes earlier output; the de-duplication is a hash shuffle on
+    ``line_id``, which spreads evenly because ids are unique per delivered line.
     """
     clean = pop.dedupe_lines(read_invoice_lines(spark, tables_dir))
-    path = output_path or fresh_path(spark, "invoice_lines_clean")
-    clean.write.mode("overwrite").parquet(path)
+    path = run_folder(spark, output_path, "invoice_lines_clean")
+    write_new(clean, path)
     return spark.read.parquet(path)
 
 

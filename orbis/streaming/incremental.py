@@ -3,7 +3,7 @@
 Batches are the UTC loading days of ``invoice_lines``, applied in date order.
 The store under ``store_dir`` holds
 
-* ``pairs/day=<d>``: the (product, customer) pairs first seen on day d;
+* ``pairs/run=<id>/day=<d>``: the (product, customer) pairs first seen on day d;
 * ``popularity/v=<d>``: the popularity table after applying day d
   (a ``VersionedTable``);
 * ``applied/day=<d>``: one marker row per applied day -- the applied log.
@@ -12,16 +12,20 @@ A run applies every day not yet in the log, in order.  Pending days are
 applied together as one set of Spark jobs -- the pairs of each day are the
 pairs whose *first* day it is, and popularity grows by the new pairs per
 product -- which gives exactly the table that applying them one by one would.
-The log is written last: after a crash the unlogged days are recomputed and
-their pair folders overwritten, and a day already in the log is a no-op.
+Each run writes its pairs to a new ``pairs/run=<id>`` folder and the log is
+written last: after a crash the unlogged days are recomputed (pairs from the
+crashed run are ignored, as only logged days are read back), a day already in
+the log is a no-op, and nothing is ever removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbis.config import fresh_path
+from orbis.config import fresh_path, write_new
 from orbis.functions.timeparts import utc_date
 from orbis.operators.popularity import purchase_condition
 from orbis.sources.invoices import read_invoice_lines
@@ -57,8 +61,8 @@ def merge_daily(lines: DataFrame, store_dir: str, days: list[int] | None = None)
         .persist()
     )
     try:
-        (first_seen.repartition("day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{store_dir}/pairs"))
+        write_new(first_seen.repartition("day"), f"{store_dir}/pairs/run={uuid.uuid4().hex[:12]}",
+                  partition_by="day")
         gained = first_seen.groupBy("product_id").agg(F.count("*").alias("gained"))
         previous = table.latest()
         changes = (

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbis.config import fresh_path
+from orbis.config import fresh_path, write_once
 from orbis.functions import geometry as G
 from orbis.functions.timeparts import MICROS_PER_HOUR, utc_date, utc_hour_start
 from orbis.operators.popularity import purchase_condition
@@ -147,9 +147,9 @@ def hourly_product_buyers(spark: SparkSession, tables_dir: str, work_dir: str |
 
 
 def _append_per_batch(frames: dict[str, DataFrame], root: str, batch_id: int) -> None:
-    """Write each frame to ``<root>/<name>/batch=<id>``, replacing an earlier attempt."""
+    """Write each frame to ``<root>/<name>/batch=<id>`` once; a replay of a written batch is skipped."""
     for name, df in frames.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+        write_once(df, f"{root}/{name}/batch={batch_id}")
 
 
 def _read_appended(spark: SparkSession, root: str, name: str, schema) -> DataFrame:

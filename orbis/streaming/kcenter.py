@@ -9,8 +9,8 @@ stored summary is all the state, so memory does not grow with the stream.
 After each batch the weighted k-center-with-outliers search runs on the
 summary and its solution is stored with the batch id.
 
-Summaries and solutions are written per batch id, so a replayed batch rewrites
-its own folders from the previous batch's summary.
+Summaries and solutions are written once per batch id; a replayed batch whose
+output is complete is skipped.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbis.config import collect_bounded, fresh_path
+from orbis.config import collect_bounded, fresh_path, write_once
 from orbis.functions import geometry as G
 from orbis.operators import kcenter as K
 from orbis.operators.sharding import assign_shards
@@ -73,16 +73,16 @@ def kcenter_stream(
         for p in parts[1:]:
             union = union.unionByName(p)
         summary = _weighted_reduce(union, size)
-        summary.write.mode("overwrite").parquet(f"{work_dir}/summary/v={batch_id}")
+        write_once(summary, f"{work_dir}/summary/v={batch_id}")
         summary = spark.read.parquet(f"{work_dir}/summary/v={batch_id}")
         ordered = summary.withColumn("ord", F.col("id"))
         sol = K.solve_bounded(ordered, k, z, 0.0).first()
         seen = summary.agg(F.sum("weight")).first()[0]
-        spark.createDataFrame(
+        write_once(spark.createDataFrame(
             [(batch_id, seen, summary.count(), sol.initial_radius, sol.final_radius, sol.guesses,
               sol.uncovered_weight, list(sol.center_ids))],
             SOLUTION_COLUMNS,
-        ).write.mode("overwrite").parquet(f"{work_dir}/solutions/batch={batch_id}")
+        ), f"{work_dir}/solutions/batch={batch_id}")
 
     _run(points.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work_dir}/checkpoint/kcenter"))
 

@@ -6,7 +6,8 @@ batch id: the previous version with the batch's rows replacing or adding keys.
 A version is visible once Spark's ``_SUCCESS`` marker is written.
 
 Replays are harmless: Structured Streaming re-runs an unfinished batch with the
-same id, which rewrites the same version folder from the same previous version.
+same id; a version it already completed is kept, an incomplete one is written.
+Nothing is ever removed.
 
 An unpartitioned table is rewritten whole by every batch, which suits tables
 bounded by a catalog (one row per product).  A table that grows with time
@@ -20,6 +21,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from orbis.config import write_once
+
 MAX_TOUCHED_PARTITIONS = 100_000
 PART = "_part"
 
@@ -108,7 +111,7 @@ class VersionedTable:
         merged = previous.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(
             changes.select(*columns)
         )
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        write_once(merged, f"{self.root}/v={batch_id}")
 
     def _upsert_partitions(self, changes: DataFrame, batch_id: int) -> None:
         from orbis.config import collect_bounded
@@ -122,7 +125,7 @@ class VersionedTable:
             merged = previous.join(tagged.select(*self.keys), self.keys, "left_anti").unionByName(
                 tagged.select(*columns)
             )
-            (merged.withColumn(PART, self.partition.cast("string"))
-             .write.mode("overwrite").partitionBy(PART).parquet(f"{self.root}/v={batch_id}"))
+            write_once(merged.withColumn(PART, self.partition.cast("string")), f"{self.root}/v={batch_id}",
+                       partition_by=PART)
         finally:
             tagged.unpersist()

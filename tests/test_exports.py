@@ -82,8 +82,9 @@ def test_quote_aware_ingest(spark):
 
 
 def test_ranking_job_reports_counts(spark, sf001, tmp_path):
-    out = str(tmp_path / "ranking")
-    jobs.top_products_from_exports(spark, sf001, output_dir=out).collect()
-    counts = spark.read.parquet(f"{out}/counts").first()
+    out = tmp_path / "ranking"
+    jobs.top_products_from_exports(spark, sf001, output_dir=str(out)).collect()
+    (run,) = [p for p in out.iterdir() if p.is_dir()]
+    counts = spark.read.parquet(str(run / "counts")).first()
     expected = jobs.export_ranking_counts(spark, sf001).first()
     assert (counts.input_lines, counts.pairs) == (expected.input_lines, expected.pairs)
