@@ -15,10 +15,12 @@ leaves at most z weight uncovered.
 
 Two executions of the same definition:
 
-* ``solve_distributed`` keeps the points distributed.  Each greedy step is a
-  grid radius join of every point against the still-uncovered points
-  (``operators.neighbors``) plus a global arg-max; the chosen centers travel
-  back into the plan as literals, so "uncovered" is a projection, not a join.
+* ``solve_distributed`` keeps the points distributed.  A trial scores every
+  point once with a grid radius join (``operators.neighbors``); each pick then
+  joins all points only with the points it newly covers and subtracts their
+  weight, so a trial costs about two full joins rather than one per step.  The
+  chosen centers travel back into the plan as literals, so "uncovered" is a
+  projection, not a join.
 * ``solve_bounded`` runs the same search in one task with NumPy, for inputs
   whose size is checked to be at most ``MAX_LOCAL_POINTS`` -- the weighted
   coreset of the two-round solver, whose size is L*(k+z+1) by construction.
@@ -176,8 +178,8 @@ def _best_by_pruning(points: DataFrame, open_points: DataFrame, names: list[str]
         bounds.unpersist()
 
 
-def _best_by_join(points: DataFrame, open_points: DataFrame, names: list[str], score_r: float) -> Row:
-    """Exact arg-max through a full radius join of all points against the open ones."""
+def _best_by_join(points: DataFrame, open_points: DataFrame, names: list[str], score_r: float) -> Row | None:
+    """Exact arg-max through a full radius join of all points against the open ones; None when none is open."""
     pairs = NB.radius_pairs(points.select("id", "ord", *names), open_points.select("id", *names, "weight"), score_r)
     best = (
         pairs.groupBy("l_id", "l_ord", *[f"l_{n}" for n in names])
@@ -186,25 +188,96 @@ def _best_by_join(points: DataFrame, open_points: DataFrame, names: list[str], s
                             *[f"l_{n}" for n in names])).alias("b"))
         .first()["b"]
     )
+    if best is None:
+        return None
     return Row(score=best["score"], id=best["l_id"], ord=best["l_ord"], **{n: best[f"l_{n}"] for n in names})
 
 
+def _ball_scores(points: DataFrame, open_points: DataFrame, names: list[str], score_r: float) -> DataFrame:
+    """Per point (id, ord, c0..), the open weight within ``score_r``; points with none are left out."""
+    pairs = NB.radius_pairs(points.select("id", "ord", *names), open_points.select("id", *names, "weight"), score_r)
+    return pairs.groupBy(
+        F.col("l_id").alias("id"), F.col("l_ord").alias("ord"), *[F.col(f"l_{n}").alias(n) for n in names]
+    ).agg(F.sum("r_weight").alias("score"))
+
+
+def _best_score(scores: DataFrame, names: list[str]) -> Row | None:
+    """Highest score, lowest ``ord`` on ties."""
+    return scores.agg(
+        F.max(F.struct("score", (-F.col("ord")).alias("neg_ord"), "id", "ord", *names)).alias("b")
+    ).first()["b"]
+
+
+def _incremental_trial(points: DataFrame, k: int, names: list[str], score_r: float, cover_r: float) -> list[Pick]:
+    """The greedy steps with scores kept up to date instead of recomputed.
+
+    Every point is scored once against all points.  A pick covers a set R of
+    open points; the only scores that change are those of points within
+    ``score_r`` of R, and each drops by exactly the weight of R within its
+    ball.  So each step joins all points with R alone, and since every point
+    is covered at most once, the joins of a whole trial add up to one more
+    full radius join instead of one per step.  Score tables are persisted one
+    step at a time; a lost partition is rebuilt from at most k steps of
+    lineage.
+    """
+    open_weight = _weight(points)
+    picks: list[Pick] = []
+    scores = _ball_scores(points, points, names, score_r).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        while len(picks) < k and open_weight > 0:
+            best = _best_score(scores, names)
+            pick = Pick(len(picks), best["ord"], best["id"], [best[n] for n in names], int(best["score"]), 0)
+            newly = _uncovered(points, names, picks, cover_r).where(
+                G.distance(G.cols(names), G.lits(pick.coords)) <= F.lit(cover_r)
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+            open_weight -= _weight(newly)
+            pick.uncovered_after = open_weight
+            picks.append(pick)
+            if len(picks) < k and open_weight > 0:
+                drop = _ball_scores(points, newly, names, score_r).select("id", F.col("score").alias("drop"))
+                updated = (
+                    scores.join(drop, "id", "left")
+                    .select("id", "ord", *names, (F.col("score") - F.coalesce("drop", F.lit(0))).alias("score"))
+                    .where(F.col("score") > 0)
+                    .persist(StorageLevel.MEMORY_AND_DISK)
+                )
+                updated.count()
+                scores.unpersist()
+                scores = updated
+            newly.unpersist()
+    finally:
+        scores.unpersist()
+    return picks
+
+
 # Below this many points the plain radius join beats the pruned search, whose
 # bound computation costs a few extra small jobs per greedy step.
 PRUNE_MIN_POINTS = 500_000
 
 
-def greedy_trial(points: DataFrame, k: int, r: float, alpha: float = 0.0, prune: bool | None = None) -> list[Pick]:
+def greedy_trial(
+    points: DataFrame, k: int, r: float, alpha: float = 0.0, prune: bool | None = None,
+    incremental: bool | None = None,
+) -> list[Pick]:
     """One trial at radius ``r`` on distributed points (id, ord, c0.., weight).
 
     Each greedy step is one Spark job: the open weight before the step is an
     ``Observation`` on the same plan that finds the best center, so it needs
     no pass of its own.  ``prune`` forces (True) or disables (False) the
     cell-bound search; by default it is used for large inputs.
+    ``incremental`` keeps the scores between steps and updates them by the
+    points each pick covers (see ``_incremental_trial``); by default it is
+    used when neither search is forced and the input is below the pruning
+    bound.  All three ways give the same picks.
     """
     _check(k, 0, alpha)
     names = G.coord_names(G.dims_of(points.columns))
     score_r, cover_r = radii(r, alpha)
+    if prune is None and incremental is not False:
+        prune = points.count() >= PRUNE_MIN_POINTS
+        incremental = not prune
+    if incremental:
+        return _incremental_trial(points, k, names, score_r, cover_r)
     if prune is None:
         prune = points.count() >= PRUNE_MIN_POINTS
     use_pruning = prune and score_r > 0 and len(names) in PRUNE_CELLS
@@ -218,7 +291,8 @@ def greedy_trial(points: DataFrame, k: int, r: float, alpha: float = 0.0, prune:
             best = _best_by_pruning(points, open_points, names, score_r)
         else:
             best = _best_by_join(points, open_points, names, score_r)
-        open_weight = int(seen.get["w"])
+        # With no open point the observed plan may never run; nothing is open then.
+        open_weight = 0 if best is None else int(seen.get["w"])
         if picks:
             picks[-1].uncovered_after = open_weight
         if open_weight == 0:

@@ -226,6 +226,28 @@ def test_pruned_search_matches_full_join(spark, sf0001, radius):
     pts.unpersist()
 
 
+@pytest.mark.parametrize("radius", [0.0, 4.0, 60.0, 400.0, 900.0])
+def test_incremental_scores_match_full_join(spark, sf0001, radius):
+    pts = S.site_points(spark, sf0001).withColumn("ord", F.col("id")).persist()
+    updated = K.greedy_trial(pts, 5, radius, 0.0, incremental=True)
+    joined = K.greedy_trial(pts, 5, radius, 0.0, prune=False)
+    assert updated == joined
+    pts.unpersist()
+
+
+def test_incremental_scores_match_brute_force(spark):
+    # Built points: weighted clumps, a repeated location, and points that one
+    # wide pick covers entirely, so the trial stops before k picks.
+    coords = [(0, 0), (0.5, 0.2), (0.4, 0.4), (9, 9), (9.2, 9.1), (9, 9), (30, 1), (30.4, 1.3), (200, -50)]
+    weights = [1, 2, 1, 3, 1, 1, 2, 2, 5]
+    df = _frame(spark, coords, weights)
+    for r in (0.5, 5.0, 100.0):
+        assert K.greedy_trial(df, 3, r, 0.0, incremental=True) == K.greedy_trial(df, 3, r, 0.0, prune=False)
+    got = K.solve_distributed(df, 2, 1, 0.0)
+    got.pop("picks")
+    assert got == brute_search(coords, weights, 2, 1, 0.0)
+
+
 def test_pruned_search_matches_brute_force(spark):
     # Built points: tight clumps, a duplicate location and one far point.
     coords = [(0, 0), (0.5, 0.2), (0.4, 0.4), (9, 9), (9.2, 9.1), (9, 9), (30, 1), (30.4, 1.3), (200, -50)]
