@@ -16,10 +16,11 @@ leaves at most z weight uncovered.
 Two executions of the same definition:
 
 * ``solve_distributed`` keeps the points distributed.  A trial scores every
-  point once with a grid radius join (``operators.neighbors``); each pick then
-  joins all points only with the points it newly covers and subtracts their
-  weight, so a trial costs about two full joins rather than one per step.  The
-  chosen centers travel back into the plan as literals, so "uncovered" is a
+  point with a grid radius join (``operators.neighbors``) against the still
+  uncovered points, per step on small inputs; on larger ones each pick joins
+  all points only with the points it newly covers and subtracts their weight,
+  so a trial costs about two full joins rather than one per step.  The chosen
+  centers travel back into the plan as literals, so "uncovered" is a
   projection, not a join.
 * ``solve_bounded`` runs the same search in one task with NumPy, for inputs
   whose size is checked to be at most ``MAX_LOCAL_POINTS`` -- the weighted
@@ -253,6 +254,12 @@ def _incremental_trial(points: DataFrame, k: int, names: list[str], score_r: flo
 # Below this many points the plain radius join beats the pruned search, whose
 # bound computation costs a few extra small jobs per greedy step.
 PRUNE_MIN_POINTS = 500_000
+# From this many points the incremental scores are used instead of a full join
+# per step.  They run three small jobs per step instead of one, which pays off
+# only once the radius joins are large: on a local master at 16k points a
+# single trial at a wide radius ran 2.4-3.8 times faster, but a whole search,
+# whose early guesses are small joins, ran about as fast as before.
+INCREMENTAL_MIN_POINTS = 50_000
 
 
 def greedy_trial(
@@ -267,15 +274,17 @@ def greedy_trial(
     cell-bound search; by default it is used for large inputs.
     ``incremental`` keeps the scores between steps and updates them by the
     points each pick covers (see ``_incremental_trial``); by default it is
-    used when neither search is forced and the input is below the pruning
-    bound.  All three ways give the same picks.
+    used when neither search is forced and the input lies between
+    ``INCREMENTAL_MIN_POINTS`` and the pruning bound.  All three ways give the
+    same picks.
     """
     _check(k, 0, alpha)
     names = G.coord_names(G.dims_of(points.columns))
     score_r, cover_r = radii(r, alpha)
-    if prune is None and incremental is not False:
-        prune = points.count() >= PRUNE_MIN_POINTS
-        incremental = not prune
+    if prune is None and incremental is None:
+        n = points.count()
+        prune = n >= PRUNE_MIN_POINTS
+        incremental = INCREMENTAL_MIN_POINTS <= n < PRUNE_MIN_POINTS
     if incremental:
         return _incremental_trial(points, k, names, score_r, cover_r)
     if prune is None:
