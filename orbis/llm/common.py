@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
@@ -47,3 +48,46 @@ def unit_hash(*columns: Column) -> Column:
 def same(left: DataFrame, right: DataFrame, column: str) -> Column:
     """Equality of one column on both sides, with null equal to null."""
     return left[column].eqNullSafe(right[column])
+
+
+def pair_cells(members: DataFrame, key: str, member: str, piece_rows: int = 128) -> DataFrame:
+    """Deals the rows of each group out so that any two meet in exactly one small cell.
+
+    A group is cut into pieces of about ``piece_rows`` rows by a hash of
+    ``member``, and each pair of pieces forms a cell (``low``, ``high``) of its
+    group: a large group becomes many tasks.  Rows of a cell are to be compared
+    if they lie in different pieces, or all of them where low = high.  Groups of
+    one row are left out, since nothing meets there.
+    """
+    sizes = members.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n")).where("_n > 1")
+    pieces = F.ceil(F.col("_n") / piece_rows).cast("int")
+    dealt = members.join(sizes, F.col(key) == F.col("_key")).drop("_key")
+    dealt = dealt.withColumn("piece", F.pmod(F.xxhash64(member, F.lit(7)), pieces).cast("int"))
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.withColumns({"low": F.least("piece", "_other"), "high": F.greatest("piece", "_other")}) \
+        .drop("_n", "_other")
+
+
+def groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
+    """The runs of rows with equal ``key`` in a sorted stream, also across batches."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = [batch[k].to_numpy(zero_copy_only=False) for k in key]
+        changed = np.zeros(batch.num_rows, bool)
+        for values in keys:
+            changed[1:] |= values[1:] != values[:-1]
+        changed[0] = last is not None and last != tuple(values[0] for values in keys)
+        start = 0
+        for end in [*np.flatnonzero(changed), batch.num_rows]:
+            if end > start:
+                held.append(batch.slice(start, end - start))
+            if end < batch.num_rows and held:
+                yield pa.Table.from_batches(held)
+                held = []
+            start = end
+        last = tuple(values[-1] for values in keys)
+    if held:
+        yield pa.Table.from_batches(held)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orbis.config import fresh_path
-from orbis.llm import mixing, sharding, token_files, vector_search
+from orbis.llm import fingerprints, mixing, quality, repeated_spans, sharding, token_files, vector_search
 from orbis.llm.common import saved
 from orbis.llm.tokens import default_tokenizer
 
@@ -14,6 +14,15 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, from trees that never saw the held-out quarter of the labels."""
+    docs = table(spark, tables_dir, "documents")
+    labels = table(spark, tables_dir, "labels").where(~quality.held_out())
+    scored = docs.select("doc_id", quality.held_out().alias("held_out"),
+                         quality.quality_score(quality.fit_quality(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place among all token ids and a checksum of its own, read back from token files."""
     path = fresh_path(spark, "token-files")
@@ -45,3 +54,15 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = saved(docs.select("doc_id", "source", "lang", mixing.dominant_word_topic(F.col("words")).alias("topic"),
                              F.size("words").alias("tokens")), "document-topics")
     return mixing.mix(docs, ["source", "lang", "topic"])
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the passages removed that already stand in an earlier one."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_spans.remove_repeated_spans(docs)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, its likeness to an edited copy and to the next document, and how many are near it."""
+    compared = saved(fingerprints.compare_with_edits(table(spark, tables_dir, "documents")), "document-fingerprints")
+    return compared.join(fingerprints.count_within(compared), "fingerprint").select(*compared.columns, "n_within")
