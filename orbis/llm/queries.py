@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orbis.config import fresh_path
-from orbis.llm import fingerprints, mixing, quality, repeated_spans, sharding, token_files, vector_search
+from orbis.llm import fingerprints, mixing, quality, repeated_spans, sharding, similarity_join, token_files, vector_search
 from orbis.llm.common import saved
 from orbis.llm.tokens import default_tokenizer
 
@@ -66,3 +66,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, its likeness to an edited copy and to the next document, and how many are near it."""
     compared = saved(fingerprints.compare_with_edits(table(spark, tables_dir, "documents")), "document-fingerprints")
     return compared.join(fingerprints.count_within(compared), "fingerprint").select(*compared.columns, "n_within")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near copies and how many others share four fifths of its five-word runs."""
+    return similarity_join.similar_documents(table(spark, tables_dir, "documents"))
