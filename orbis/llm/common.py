@@ -40,6 +40,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 <<
             yield batch.slice(start)
 
 
+def word_hashes(words: list[str]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    import xxhash
+
+    known = {w: xxhash.xxh3_64_intdigest(w) for w in set(words)}
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+
 def unit_hash(*columns: Column) -> Column:
     """A number in [0, 1) that depends on the columns' values alone, so a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))

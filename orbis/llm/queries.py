@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orbis.config import fresh_path
-from orbis.llm import fingerprints, mixing, quality, repeated_spans, sharding, similarity_join, token_files, vector_search
+from orbis.llm import (
+    fingerprints, language_model, mixing, packing, quality, repeated_spans, sharding, similarity_join, token_files,
+    vector_search,
+)
 from orbis.llm.common import saved
 from orbis.llm.tokens import default_tokenizer
 
@@ -71,3 +74,15 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near copies and how many others share four fifths of its five-word runs."""
     return similarity_join.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every document in sequences of 2,048 token ids, with a checksum of its ids."""
+    pieces = packing.pack_documents(table(spark, tables_dir, "documents"), default_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log score under a language model of all others."""
+    return language_model.score_documents(table(spark, tables_dir, "documents"))

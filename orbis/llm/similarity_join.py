@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orbis.llm.common import groups, pair_cells, saved, slices
+from orbis.llm.common import groups, pair_cells, saved, slices, word_hashes
 from orbis.llm.components import components
 
 MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -19,13 +19,10 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 
 def shingles(text: str | None, size: int = 5) -> np.ndarray:
     """Hashes of the distinct runs of ``size`` words; of all words together if there are fewer, none without words."""
-    import xxhash
-
     words = (text or "").split()
     if not words:
         return np.zeros(0, np.uint64)
-    known = {w: xxhash.xxh3_64_intdigest(w) for w in set(words)}
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    hashes = word_hashes(words)
     size = min(size, len(words))
     runs = hashes[: len(words) - size + 1].copy()
     for i in range(1, size):
