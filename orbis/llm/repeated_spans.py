@@ -10,10 +10,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orbis.llm.common import slices
+from orbis.llm.common import saved, slices
 
 #: Where a sentence ends: closing marks before white space, or a line's end.
 SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
+#: Where a sentence of more than LONG_SENTENCE words is cut too, so that one long sentence can form a run.
+CLAUSE_END = re.compile(r"[,;:]\s+")
+LONG_SENTENCE = 24
 #: Odd base of the polynomial that hashes a run from its sentences' hashes, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -25,13 +28,19 @@ def sentence_spans(text: str, sentences: int, words: int) -> tuple[np.ndarray, .
 
     A run is the shortest one of at least ``sentences`` consecutive sentences
     and ``words`` words that begins or that ends at a sentence.  Taking both
-    covers a repeated passage up to its last sentence.
+    covers a repeated passage up to its last sentence.  The clauses of a long
+    sentence count as sentences.
     """
     import xxhash
 
     ends = [m.end() for m in SENTENCE_END.finditer(text)]
     bounds = np.array([0, *ends] if ends and ends[-1] == len(text) else [0, *ends, len(text)])
     parts = [text[a:b].split() for a, b in zip(bounds, bounds[1:])]
+    if max(map(len, parts)) > LONG_SENTENCE:
+        clauses = [m.end() for a, b, words_in in zip(bounds, bounds[1:], parts) if len(words_in) > LONG_SENTENCE
+                   for m in CLAUSE_END.finditer(text, a, b)]
+        bounds = np.union1d(bounds, np.array(clauses, int))
+        parts = [text[a:b].split() for a, b in zip(bounds, bounds[1:])]
     n = len(parts)
     before = np.cumsum([0, *map(len, parts)])
     if n < sentences or before[-1] < words:
@@ -92,7 +101,8 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = 2, words: int = 12)
     key = ["span_hash", "n_words"]
     shared = spans.groupBy(*key).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
                                      F.max("again").alias("any_again"))
-    shared = shared.where("first_doc < last_doc OR any_again").select(*key, "first_doc")
+    # Written out, so that the join can split a passage that very many documents share.
+    shared = saved(shared.where("first_doc < last_doc OR any_again").select(*key, "first_doc"), "shared-runs")
     repeated = spans.join(shared, key).where("doc_id > first_doc OR again")
     repeated = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
 
