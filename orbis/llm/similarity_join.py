@@ -130,7 +130,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5, r
     every_run = F.array(*[F.max(F.when(F.col("run") == r, F.col("key"))) for r in range(n_runs)])
     seen = buckets.groupBy("first_id").agg(every_run.alias("keys"))
 
-    cells = pair_cells(buckets, "key", "first_id").join(seen, "first_id")
+    cells = pair_cells(buckets.join(seen, "first_id"), "key", "first_id", piece_rows=256)
     own_text = texts.select(F.col("doc_id").alias("first_id"), "text")
     cells = cells.join(own_text, "first_id").repartition("key", "low", "high") \
         .sortWithinPartitions("key", "low", "high", "first_id")
