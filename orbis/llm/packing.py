@@ -21,24 +21,25 @@ class Index:
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float, k1: float = 1.2, b: float = 0.75):
         lengths = np.array([len(x) for x in docs])
-        pair = np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), lengths)
+        small = np.uint32 if len(idf) * len(docs) < 1 << 32 else np.int64
+        pair = np.concatenate(docs).astype(small) * small(len(docs)) + np.repeat(np.arange(len(docs), dtype=small), lengths)
         pair, count = np.unique(pair, return_counts=True)
-        term, self.doc = np.divmod(pair, len(docs))
-        norm = k1 * (1 - b + b * lengths[self.doc] / mean_length)
-        self.weight = idf[term] * count * (k1 + 1) / (count + norm)
+        term, self.doc = np.divmod(pair, small(len(docs)))
+        norm = k1 * (1 - b + b * lengths / mean_length)
+        self.weight = (idf[term] * count * (k1 + 1) / (count + norm[self.doc])).astype(np.float32)
         self.bounds = np.searchsorted(term, np.arange(len(idf) + 1))
-        by_doc = np.lexsort((-self.weight, self.doc))
-        self.terms = term[by_doc]
-        self.terms_of = np.searchsorted(self.doc[by_doc], np.arange(len(docs) + 1))
+        self.docs, self.idf, self.norm = docs, idf, norm
 
     def neighbours(self, doc: int, unused: np.ndarray, query_terms: int = 24, most: int = 16) -> list[int]:
         """Unused documents that share the document's heaviest terms, the closest last."""
-        own = self.terms[self.terms_of[doc]:self.terms_of[doc + 1]][:query_terms]
+        own, count = np.unique(self.docs[doc], return_counts=True)
+        own = own[np.argsort(-self.idf[own] * count / (count + self.norm[doc]), kind="stable")[:query_terms]]
         rows = [slice(self.bounds[t], self.bounds[t + 1]) for t in own]
         score = np.bincount(np.concatenate([self.doc[r] for r in rows]),
                             np.concatenate([self.weight[r] for r in rows]), len(unused)) * unused
         best = np.argpartition(-score, most)[:most] if len(score) > most else np.arange(len(score))
-        return best[np.lexsort((-best, score[best]))][np.sort(score[best]) > 0].tolist()
+        best = best[np.lexsort((-best, score[best]))]
+        return best[score[best] > 0].tolist()
 
 
 def pack_shard(docs: list[np.ndarray], idf: np.ndarray, mean_length: float, window: int) -> Iterator[tuple[int, ...]]:
@@ -76,7 +77,7 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, mean_length: float, wind
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
-                   shard_tokens: int = 4_000_000) -> DataFrame:
+                   shard_tokens: int = 2_000_000) -> DataFrame:
     """Packs the ids of all texts (null: empty), each closed by ``end_id``, into sequences of ``window`` ids.
 
     Returns one row per piece of a document: doc_id, start (its place in the

@@ -58,7 +58,7 @@ def test_empty_tables_give_empty_results(spark):
     assert packing.pack_documents(no_documents(spark), default_tokenizer()).count() == 0
 
 
-@pytest.mark.parametrize("shard_tokens", [4_000_000, 3_000])
+@pytest.mark.parametrize("shard_tokens", [2_000_000, 3_000])
 def test_packing_keeps_every_id_once(spark, shard_tokens):
     docs = odd_documents(spark).union(odd_documents(spark).withColumn("doc_id", packing.F.col("doc_id") + 100))
     pieces = packing.pack_documents(docs, default_tokenizer(), window=64, shard_tokens=shard_tokens).collect()
