@@ -84,25 +84,3 @@ def write_new(df: DataFrame, path: str, partition_by: str | None = None) -> None
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def write_once(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write one micro-batch's output exactly once, without removing anything.
-
-    A replayed batch whose output is complete (Spark's ``_SUCCESS`` marker is
-    present) is skipped; otherwise the output is appended.  An attempt that
-    failed before its job committed left only hidden temporary files, which
-    readers ignore, so appending never doubles rows.
-    """
-    if _exists(df.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)

@@ -55,9 +55,9 @@ class CoresetRun:
                 self.guesses, self.objective, self.center_ids)
 
 
-def coreset_from_shards(points: DataFrame, m: int, num_shards: int) -> tuple[DataFrame, object]:
+def coreset_from_shards(points: DataFrame, m: int, first: dict | None = None) -> tuple[DataFrame, object]:
     """Round 1 on points that already carry ``shard``: the weighted coreset with ``ord``."""
-    trav = farthest_first(points, m, num_shards)
+    trav = farthest_first(points, m, first)
     core = weighted_coreset(trav).withColumn(
         "ord", (F.col("shard").cast("bigint") * F.lit(m) + F.col("rank")).cast("bigint")
     )
@@ -72,12 +72,13 @@ def solve_coreset(core: DataFrame, k: int, z: int, alpha: float, m: int) -> dict
 
 def run_coreset_kcenter(
     points: DataFrame, k: int, z: int, num_shards: int, alpha: float = 2.0,
-    shards: DataFrame | None = None,
+    shards: DataFrame | None = None, first: dict | None = None,
 ) -> CoresetRun:
     """Both rounds and the objective on valid points (id, c0.., weight).
 
     ``shards`` may supply points that already carry a ``shard`` column (for a
     shard rule other than ``id mod L``); ``num_shards`` then bounds its values.
+    ``first`` names another first pick for some shards, as in ``farthest_first``.
     """
     K._check(k, z, alpha)
     m = k + z + 1
@@ -94,7 +95,7 @@ def run_coreset_kcenter(
     timings["load_ms"] = (time.perf_counter() - t0) * 1000
 
     t0 = time.perf_counter()
-    core, trav = coreset_from_shards(sharded, m, num_shards)
+    core, trav = coreset_from_shards(sharded, m, first)
     core = core.persist()
     coreset_points = core.count()
     trav.release()

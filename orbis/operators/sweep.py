@@ -7,7 +7,7 @@ of a longer traversal are exactly the picks of a traversal stopped at m --
 so one traversal per shard layout, run to the largest m, yields every
 coreset: only the weights differ, and they are snapshotted whenever the
 traversal passes a requested m.  All layouts are traversed in the same
-grouped pass (each point appears once per layout), all second rounds run as
+rounds (each point appears once per layout), all second rounds run as
 one grouped job over their bounded coresets, and all objectives come from one
 scoring pass.  Each result equals the result of its own independent run.
 """
@@ -15,6 +15,7 @@ scoring pass.  Each result equals the result of its own independent run.
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,90 +29,32 @@ from orbis.functions import geometry as G
 from orbis.operators import kcenter as K
 from orbis.operators.centers import CenterSet, nearest_center
 from orbis.operators.coreset import CoresetRun, run_coreset_kcenter
-from orbis.operators.traversal import MAX_LOCAL_SHARD_POINTS
+from orbis.operators.traversal import farthest_first
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def traverse_prefixes(X: np.ndarray, w: np.ndarray, ms: list[int]):
-    """Farthest-first to max(ms) on one shard sorted by id; weights for every m in ms.
-
-    Returns (pick indexes, {m: weights of the first min(m, picks) picks}).
-    """
-    def dist_to(j: int) -> np.ndarray:
-        sq = np.zeros(X.shape[0], dtype=np.float64)
-        for i in range(X.shape[1]):
-            diff = X[:, i] - X[j, i]
-            sq = sq + diff * diff
-        return np.sqrt(sq)
-
-    wanted = sorted(set(ms))
-    wf = w.astype(np.float64)
-    picks = [0]
-    mind = dist_to(0)
-    near = np.zeros(X.shape[0], dtype=np.int64)
-    snaps: dict[int, np.ndarray] = {}
-
-    def snap(n: int) -> None:
-        snaps[n] = np.bincount(near, weights=wf, minlength=len(picks)).astype(np.int64)
-
-    if 1 in wanted:
-        snap(1)
-    while len(picks) < wanted[-1]:
-        j = int(np.argmax(mind))
-        if not mind[j] > 0:
-            break
-        picks.append(j)
-        dj = dist_to(j)
-        closer = dj < mind
-        near[closer] = len(picks) - 1
-        mind = np.where(closer, dj, mind)
-        if len(picks) in wanted:
-            snap(len(picks))
-    for m in wanted:
-        if m not in snaps:
-            snaps[m] = snaps.get(len(picks)) if len(picks) in snaps else np.bincount(
-                near, weights=wf, minlength=len(picks)).astype(np.int64)
-    return picks, snaps
-
-
 def _coresets(points: DataFrame, names: list[str], layouts: dict[int, list[int]]) -> DataFrame:
     """Weighted coresets for every (layout L, m): layout, m, shard, rank, id, c0.., weight."""
-    parts = []
-    base = 0
+    first_shard, parts, base = {}, [], 0
     for num_shards in sorted(layouts):
-        parts.append(points.select(
-            F.lit(num_shards).alias("layout"),
-            (F.lit(base) + F.pmod(F.col("id"), F.lit(num_shards))).cast("int").alias("group"),
-            F.pmod(F.col("id"), F.lit(num_shards)).cast("int").alias("shard"),
-            "id", *names, "weight",
-        ))
+        first_shard[num_shards] = base
+        shard = F.lit(base) + F.pmod(F.col("id"), F.lit(num_shards))
+        parts.append(points.select(shard.cast("int").alias("shard"), "id", *names, "weight"))
         base += num_shards
-    grouped = parts[0]
-    for p in parts[1:]:
-        grouped = grouped.unionByName(p)
-    schema = StructType(
-        [StructField("layout", IntegerType()), StructField("m", IntegerType()), StructField("shard", IntegerType()),
-         StructField("rank", IntegerType()), StructField("id", LongType())]
-        + [StructField(n, DoubleType()) for n in names] + [StructField("weight", LongType())]
-    )
-    wanted = {k: list(v) for k, v in layouts.items()}
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("id", kind="stable").reset_index(drop=True)
-        layout = int(pdf["layout"].iloc[0])
-        shard = int(pdf["shard"].iloc[0])
-        X = pdf[names].to_numpy(np.float64)
-        picks, snaps = traverse_prefixes(X, pdf["weight"].to_numpy(np.int64), wanted[layout])
-        rows = []
-        for m, weights in snaps.items():
-            for rank in range(min(m, len(picks))):
-                j = picks[rank]
-                rows.append((layout, m, shard, rank, int(pdf["id"].iloc[j]), *[float(v) for v in X[j]],
-                             int(weights[rank])))
-        return pd.DataFrame(rows, columns=schema.fieldNames())
-
-    return grouped.groupBy("group").applyInPandas(kernel, schema)
+    sizes = sorted({m for ms in layouts.values() for m in ms})
+    traversal = farthest_first(reduce(DataFrame.unionByName, parts), sizes[-1], sizes=sizes)
+    picks = traversal.picks.select("shard", "rank", "id", *names).collect()
+    traversal.release()
+    rows = [
+        (layout, m, p["shard"] - start, p["rank"], p["id"], *[p[n] for n in names],
+         traversal.weights_at[m].get((p["shard"], p["rank"]), 0))
+        for layout, start in first_shard.items() for m in sorted(set(layouts[layout]))
+        for p in picks if start <= p["shard"] < start + layout and p["rank"] < m
+    ]
+    coordinates = ", ".join(f"{n} double" for n in names)
+    return points.sparkSession.createDataFrame(
+        rows, f"layout int, m int, shard int, rank int, id long, {coordinates}, weight long")
 
 
 SOLUTION = StructType([
@@ -175,13 +118,8 @@ def sweep_coreset_kcenter(
         n_points = pts.count()
         if n_points == 0:
             raise ValueError("no points to cluster")
-        largest = max(
-            (r["n"] for num_shards in layouts
-             for r in pts.groupBy(F.pmod("id", F.lit(num_shards))).agg(F.count("*").alias("n")).collect()),
-            default=0,
-        )
         bounded = all(num_shards * (k + z + 1) <= K.MAX_LOCAL_POINTS for k, z, num_shards in params)
-        if largest > MAX_LOCAL_SHARD_POINTS or not bounded:
+        if not bounded:
             return [run_coreset_kcenter(pts, k, z, num_shards, alpha) for k, z, num_shards in params]
         core = _coresets(pts, names, layouts).persist()
         sizes = {(r["layout"], r["m"]): r["n"] for r in core.groupBy("layout", "m").agg(F.count("*").alias("n")).collect()}

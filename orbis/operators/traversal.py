@@ -1,51 +1,39 @@
 """Farthest-first traversal per shard, and the weighted coreset built from it.
 
-In every shard the first pick is the point with the lowest id; each next pick
-is the point farthest from its nearest earlier pick (lowest id on ties), and
-picking stops after ``m`` picks or when that distance is 0.
-
-The distributed form runs all shards at once in DataFrame rounds, never one
-task per shard.  A round computes, for every point, the distance to its
-nearest pick so far and reduces it per shard with combinable aggregates, so a
-shard holding a third of all points is still reduced map-side and only one
-row per shard and partition is shuffled.
-
-No per-point state is stored between rounds: the picks so far (at most
-``m`` per shard, a checked bound) are written into the next round's plan and
-every point's nearest pick is recomputed from the one cached input.  The
-lineage of every round is therefore the input plus one projection; a lost
-executor recomputes a partition from the input, not through earlier rounds.
-With few shards the picks are literal arrays indexed by shard (pure codegen);
-with many, one row per shard is broadcast-joined onto the points.  Each round
-is two hash aggregates -- the largest distance per shard, then the lowest id
-at that distance -- rather than one ``max(struct)``, which Spark can only plan
-as a sort-based aggregate.
-
-When a per-shard count shows every shard within ``MAX_LOCAL_SHARD_POINTS``,
-the same traversal instead runs inside one grouped-Arrow pass: Spark shuffles
-the points by shard and each shard's picks are computed with NumPy in its
-task.  Both paths give identical picks, weights and distances.
+In every shard the first pick is the point with the lowest id, or a given one;
+each next pick is the point farthest from its nearest earlier pick (lowest id on
+ties), and picking stops after ``m`` picks or when that distance is 0.
+
+All shards are traversed together, and no shard is ever gathered in one task.
+The points are packed into blocks of bounded size.  Each round is one Spark job
+over the blocks: a block takes its shard's newest pick, updates how far each of
+its points is from the nearest pick so far, and reports its farthest point.  The
+farthest of each shard is the next pick, so a round moves one row per block and
+gathers one per shard.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Collection, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from orbis.config import collect_bounded
+from orbis.config import fresh_path, spread
 from orbis.functions import geometry as G
 
-MAX_LITERAL_SHARDS = 64
-MAX_PICK_ROWS = 2_000_000
-MAX_LOCAL_SHARD_POINTS = 2_000_000
+BLOCK_POINTS = 65_536
+#: After so many rounds the blocks are written out, so that a lost executor never repeats more of them.
+ROUNDS_KEPT = 25
+BLOCKS = """shard int, ids binary, coords binary, weights binary, near binary, near_rank binary,
+    far double, far_id long, far_coords array<double>"""
 
-# The per-shard kernel is shipped to executors by value.
+# The per-block steps are shipped to executors by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -65,10 +53,14 @@ class Traversal:
     (the earliest pick on ties).
     ``coverage``: per shard, picks, points, weight and coverage_radius, the
     largest distance from a shard point to its nearest pick.
+    ``weights_at``: for each requested size, the pick weights that a traversal
+    stopped at that size has, by (shard, rank).
     """
 
-    def __init__(self, picks: DataFrame, coverage: DataFrame, cached: list[DataFrame]):
+    def __init__(self, picks: DataFrame, coverage: DataFrame, cached: list[DataFrame],
+                 weights_at: dict[int, dict[tuple[int, int], int]]):
         self.picks = picks
+        self.weights_at = weights_at
         self.coverage = coverage
         self._cached = cached
 
@@ -78,177 +70,147 @@ class Traversal:
         self._cached = []
 
 
-def _nearest_literal(names: list[str], rounds: list[dict[int, list]]) -> Column:
-    """struct(mind, near_rank) with the picks as literal arrays indexed by shard."""
-    shard = F.col("shard")
-    options = []
-    for rank, by_shard in enumerate(rounds):
-        top = max(by_shard) + 1
-        coords = []
-        for i in range(len(names)):
-            values = [by_shard[s][i] if s in by_shard else None for s in range(top)]
-            arr = F.array(*[F.lit(v).cast("double") for v in values])
-            coords.append(F.when(shard < top, F.element_at(arr, shard + 1)))
-        d = G.distance(G.cols(names), coords)
-        options.append(F.struct(F.coalesce(d, F.lit(G.INF)).alias("mind"), F.lit(rank).alias("near_rank")))
-    return options[0] if len(options) == 1 else F.least(*options)
-
-
-def _with_nearest(base: DataFrame, names: list[str], rounds: list[dict[int, list]], picks: DataFrame) -> DataFrame:
-    num = max((max(r) for r in rounds if r), default=0) + 1
-    if num <= MAX_LITERAL_SHARDS:
-        near = _nearest_literal(names, rounds)
-        return base.select("*", near.alias("n")).select(
-            *base.columns, F.col("n.mind").alias("mind"), F.col("n.near_rank").alias("near_rank")
-        )
-    per_shard = picks.groupBy("shard").agg(
-        F.collect_list(F.struct("rank", *names)).alias("ps")
-    )
-    point = G.cols(names)
-    near = F.array_min(F.transform(
-        F.col("ps"),
-        lambda p: F.struct(G.distance(point, [p[n] for n in names]).alias("mind"), p["rank"].alias("near_rank")),
-    ))
-    return base.join(F.broadcast(per_shard), "shard").select(
-        *base.columns, near["mind"].alias("mind"), near["near_rank"].alias("near_rank")
-    )
-
-
-def _next_picks(state: DataFrame, names: list[str], rank: int, num_shards: int) -> list[tuple]:
-    far = state.groupBy("shard").agg(F.max("mind").alias("far")).where(F.col("far") > 0)
-    far_rows = collect_bounded(far, num_shards, "farthest distances")
-    if not far_rows:
-        return []
-    far_side = state.sparkSession.createDataFrame(
-        [(r["shard"], r["far"]) for r in far_rows], "shard int, far double"
-    )
-    lowest = (
-        state.join(F.broadcast(far_side), "shard")
-        .where(F.col("mind") == F.col("far"))
-        .groupBy("shard")
-        .agg(F.min("id").alias("id"), F.first("far").alias("far"))
-    )
-    chosen = state.join(F.broadcast(lowest.select("shard", "id")), ["shard", "id"])
-    return [(r["shard"], rank, r["id"], *[r[n] for n in names], r["mind"])
-            for r in collect_bounded(chosen, num_shards, "picks of one round")]
-
-
-def _traverse_distributed(base: DataFrame, names: list[str], m: int, num_shards: int) -> Traversal:
-    spark = base.sparkSession
-    first = base.groupBy("shard").agg(F.min("id").alias("id"))
-    chosen = base.join(F.broadcast(first), ["shard", "id"])
-    rows = [(r["shard"], 0, r["id"], *[r[n] for n in names], None)
-            for r in collect_bounded(chosen, num_shards, "first picks")]
-    all_rows = list(rows)
-    rounds = [{r[0]: list(r[3:3 + len(names)]) for r in rows}]
-    schema = _picks_schema(names)
-    for rank in range(1, m):
-        picks_df = spark.createDataFrame(all_rows, schema)
-        state = _with_nearest(base, names, rounds, picks_df)
-        new = _next_picks(state, names, rank, num_shards)
-        if not new:
-            break
-        all_rows.extend(new)
-        rounds.append({r[0]: list(r[3:3 + len(names)]) for r in new})
-    picks = spark.createDataFrame(all_rows, schema)
-    state = _with_nearest(base, names, rounds, picks)
-    served = state.groupBy("shard", F.col("near_rank").alias("rank")).agg(F.sum("weight").alias("weight"))
-    weighted = picks.join(served, ["shard", "rank"], "left").select(
-        *picks.columns, F.coalesce("weight", F.lit(0)).cast("bigint").alias("weight")
-    )
-    per_shard = state.groupBy("shard").agg(
-        F.count("*").alias("points"), F.sum("weight").cast("bigint").alias("weight"),
-        F.max("mind").alias("coverage_radius"),
-    )
-    counts = picks.groupBy("shard").agg(F.count("*").cast("int").alias("picks"))
-    coverage = counts.join(per_shard, "shard").select("shard", "picks", "points", "weight", "coverage_radius")
-    return Traversal(weighted, coverage, [base])
-
-
-def traverse_arrays(ids: np.ndarray, X: np.ndarray, w: np.ndarray, m: int):
-    """Farthest-first on one shard's arrays sorted by id.
-
-    Returns (pick indexes, pick distances, pick weights, coverage radius).
-    Distances add squared differences dimension by dimension, as the
-    DataFrame expressions do, so both paths agree bit for bit.
-    """
-    def dist_to(j: int) -> np.ndarray:
-        sq = np.zeros(len(ids), dtype=np.float64)
-        for i in range(X.shape[1]):
-            diff = X[:, i] - X[j, i]
-            sq = sq + diff * diff
-        return np.sqrt(sq)
-
-    picks, pick_dist = [0], [None]
-    mind = dist_to(0)
-    near = np.zeros(len(ids), dtype=np.int64)
-    while len(picks) < m:
-        j = int(np.argmax(mind))
-        if not mind[j] > 0:
-            break
-        picks.append(j)
-        pick_dist.append(float(mind[j]))
-        dj = dist_to(j)
-        closer = dj < mind
-        near[closer] = len(picks) - 1
-        mind = np.where(closer, dj, mind)
-    weights = np.bincount(near, weights=w.astype(np.float64), minlength=len(picks)).astype(np.int64)
-    return picks, pick_dist, weights, float(mind.max())
-
-
-def _traverse_local(base: DataFrame, names: list[str], m: int) -> Traversal:
-    schema = StructType(
-        _picks_schema(names).fields
-        + [StructField("weight", LongType()), StructField("shard_points", LongType()),
-           StructField("shard_weight", LongType()), StructField("coverage_radius", DoubleType())]
-    )
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("id", kind="stable").reset_index(drop=True)
-        ids = pdf["id"].to_numpy(np.int64)
-        X = pdf[names].to_numpy(np.float64)
-        w = pdf["weight"].to_numpy(np.int64)
-        picks, pick_dist, weights, radius = traverse_arrays(ids, X, w, m)
-        out = {"shard": [int(pdf["shard"].iloc[0])] * len(picks), "rank": list(range(len(picks))),
-               "id": [int(ids[j]) for j in picks]}
-        for i, n in enumerate(names):
-            out[n] = [float(X[j, i]) for j in picks]
-        out["pick_distance"] = pick_dist
-        out["weight"] = [int(v) for v in weights]
-        out["shard_points"] = [len(ids)] * len(picks)
-        out["shard_weight"] = [int(w.sum())] * len(picks)
-        out["coverage_radius"] = [radius] * len(picks)
-        return pd.DataFrame(out)
-
-    result = base.groupBy("shard").applyInPandas(kernel, schema).persist()
-    picks = result.select("shard", "rank", "id", *names, "pick_distance", "weight")
-    coverage = result.groupBy("shard").agg(
-        F.count("*").cast("int").alias("picks"), F.first("shard_points").alias("points"),
-        F.first("shard_weight").alias("weight"), F.first("coverage_radius").alias("coverage_radius"),
-    )
-    return Traversal(picks, coverage, [result, base])
-
-
-def farthest_first(points: DataFrame, m: int, num_shards: int, local: bool | None = None) -> Traversal:
+def _row(shard: int, ids: np.ndarray, coords: np.ndarray, weights: np.ndarray, near: np.ndarray,
+         rank: np.ndarray) -> dict:
+    """A block with its farthest point, the lowest id on ties."""
+    far = near.max()
+    at = np.flatnonzero(near == far)
+    at = at[ids[at].argmin()]
+    return {"shard": shard, "ids": ids.tobytes(), "coords": coords.tobytes(), "weights": weights.tobytes(),
+            "near": near.tobytes(), "near_rank": rank.tobytes(), "far": float(far), "far_id": int(ids[at]),
+            "far_coords": coords[:, at].tolist()}
+
+
+def _schema() -> pa.Schema:
+    binary = [(n, pa.binary()) for n in ("ids", "coords", "weights", "near", "near_rank")]
+    return pa.schema([("shard", pa.int32()), *binary, ("far", pa.float64()), ("far_id", pa.int64()),
+                      ("far_coords", pa.list_(pa.float64()))])
+
+
+def _pack(points: DataFrame, names: list[str]) -> DataFrame:
+    """The points as blocks whose points are infinitely far from any pick."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard = batch["shard"].to_numpy(zero_copy_only=False)
+            order = np.argsort(shard, kind="stable")
+            columns = {n: batch[n].to_numpy(zero_copy_only=False)[order] for n in ("id", "weight", *names)}
+            shards, starts = np.unique(shard[order], return_index=True)
+            rows = []
+            for s, a, b in zip(shards, starts, [*starts[1:], len(order)]):
+                for i in range(a, b, BLOCK_POINTS):
+                    part = slice(i, min(b, i + BLOCK_POINTS))
+                    ids = columns["id"][part].astype(np.int64)
+                    coords = np.stack([columns[n][part].astype(np.float64) for n in names])
+                    rows.append(_row(int(s), ids, coords, columns["weight"][part].astype(np.int64),
+                                     np.full(len(ids), np.inf), np.zeros(len(ids), np.int32)))
+            yield pa.RecordBatch.from_pylist(rows, _schema())
+
+    return points.mapInArrow(pack, BLOCKS)
+
+
+def _arrays(block: dict, d: int) -> tuple[np.ndarray, ...]:
+    kinds = (("ids", np.int64), ("coords", np.float64), ("weights", np.int64), ("near", np.float64),
+             ("near_rank", np.int32))
+    ids, coords, weights, near, rank = (np.frombuffer(block[n], kind) for n, kind in kinds)
+    return ids, coords.reshape(d, -1), weights, near, rank
+
+
+def _after_picks(blocks: DataFrame, picks: dict[int, list[float]], rank: int, d: int) -> DataFrame:
+    """The blocks once each shard in ``picks`` has gained that pick."""
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for block in batch.to_pylist():
+                pick = picks.get(block["shard"])
+                if pick is None:
+                    rows.append(block)
+                    continue
+                ids, coords, weights, near, near_rank = _arrays(block, d)
+                square = np.zeros(len(ids))
+                for axis, value in zip(coords, pick):
+                    square = square + (axis - value) * (axis - value)
+                distance = np.sqrt(square)
+                closer = distance < near
+                rows.append(_row(block["shard"], ids, coords, weights, np.where(closer, distance, near),
+                                 np.where(closer, np.int32(rank), near_rank)))
+            yield pa.RecordBatch.from_pylist(rows, _schema())
+
+    return blocks.mapInArrow(update, BLOCKS)
+
+
+def _served(blocks: DataFrame, d: int) -> DataFrame:
+    """Per shard and pick: the points it is nearest to, their weight and the farthest of them."""
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for block in batch.to_pylist():
+                _, _, weights, near, rank = _arrays(block, d)
+                for r in np.unique(rank):
+                    own = rank == r
+                    rows.append({"shard": block["shard"], "rank": int(r), "points": int(own.sum()),
+                                 "weight": int(weights[own].sum()), "far": float(near[own].max())})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                ("shard", pa.int32()), ("rank", pa.int32()), ("points", pa.int64()), ("weight", pa.int64()),
+                ("far", pa.float64())]))
+
+    return blocks.mapInArrow(serve, "shard int, rank int, points long, weight long, far double") \
+        .groupBy("shard", "rank").agg(F.sum("points").alias("points"), F.sum("weight").alias("weight"),
+                                      F.max("far").alias("far"))
+
+
+def farthest_first(points: DataFrame, m: int, first: dict[int, tuple[int, list[float]]] | None = None,
+                   sizes: Collection[int] = ()) -> Traversal:
     """Run the traversal in every shard of ``points`` (id, c0.., weight, shard).
 
-    ``local`` forces the per-shard NumPy path (True) or the distributed rounds
-    (False); by default the per-shard counts decide.
+    ``first`` names another first pick for some shards, as id and coordinates.
+    The first picks of a traversal are those of a shorter one; ``sizes`` asks for
+    the weights of such shorter ones too.
     """
     if m < 1:
         raise ValueError("m must be at least 1")
-    if num_shards * m > MAX_PICK_ROWS:
-        raise ValueError("too many picks for one traversal")
     names = G.coord_names(G.dims_of(points.columns))
-    base = points.select(F.col("shard").cast("int").alias("shard"), "id", *names, "weight").persist(
-        StorageLevel.MEMORY_AND_DISK
+    spark = points.sparkSession
+    base = spread(points.select(F.col("shard").cast("int").alias("shard"), "id", *names, "weight"))
+    blocks = _pack(base, names).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, earlier, weights_at = [], [], {}
+    for rank in range(m):
+        farthest = F.min(F.struct((-F.col("far")).alias("far"), "far_id", "far_coords")).alias("p")
+        found = blocks.where("far > 0").groupBy("shard").agg(farthest).select("shard", "p.*").collect()
+        # That job filled the cache of these blocks, so the ones they came from can go.
+        while earlier:
+            earlier.pop().unpersist()
+        if not found:
+            break
+        picks = {r["shard"]: (r["far_id"], r["far_coords"]) for r in found}
+        if rank == 0:
+            picks |= first or {}
+        distances = {r["shard"]: None if rank == 0 else -r["far"] for r in found}
+        rows += [(s, rank, i, *coords, distances[s]) for s, (i, coords) in picks.items()]
+        later = _after_picks(blocks, {s: coords for s, (_, coords) in picks.items()}, rank, len(names))
+        if rank % ROUNDS_KEPT == ROUNDS_KEPT - 1:
+            path = fresh_path(spark, "traversal-blocks")
+            later.write.parquet(path)
+            later = spark.read.schema(BLOCKS).parquet(path)
+        earlier.append(blocks)
+        blocks = later.persist(StorageLevel.MEMORY_AND_DISK)
+        if rank + 1 in sizes:
+            weights_at[rank + 1] = {(r["shard"], r["rank"]): r["weight"] for r in _served(blocks, len(names)).collect()}
+    picks = spark.createDataFrame(rows, _picks_schema(names))
+    served = _served(blocks, len(names)).persist()
+    if any(n not in weights_at for n in sizes):
+        final = {(r["shard"], r["rank"]): r["weight"] for r in served.collect()}
+        weights_at |= {n: final for n in sizes if n not in weights_at}
+    weighted = picks.join(served.select("shard", "rank", "weight"), ["shard", "rank"], "left").select(
+        *picks.columns, F.coalesce("weight", F.lit(0)).cast("bigint").alias("weight")
     )
-    if local is None:
-        sizes = collect_bounded(base.groupBy("shard").count(), num_shards, "shard sizes")
-        local = max((r["count"] for r in sizes), default=0) <= MAX_LOCAL_SHARD_POINTS
-    if local:
-        return _traverse_local(base, names, m)
-    return _traverse_distributed(base, names, m, num_shards)
+    counts = picks.groupBy("shard").agg(F.count("*").cast("int").alias("picks"))
+    per_shard = served.groupBy("shard").agg(
+        F.sum("points").alias("points"), F.sum("weight").alias("weight"), F.max("far").alias("coverage_radius"))
+    coverage = counts.join(per_shard, "shard").select("shard", "picks", "points", "weight", "coverage_radius")
+    return Traversal(weighted, coverage, [served, blocks, *earlier], weights_at)
 
 
 def weighted_coreset(traversal: Traversal) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 from orbis.config import fresh_path, run_folder, write_new
+from orbis.ledger import Ledger
 from orbis.operators import coreset as CS
 from orbis.operators import kcenter as K
 from orbis.operators.sharding import assign_shards
@@ -43,7 +44,7 @@ def _materialize(df: DataFrame, name: str, output_path: str | None = None) -> Da
 
 def _site_traversal(spark: SparkSession, tables_dir: str, num_shards: int, m: int):
     pts = assign_shards(S.site_points(spark, tables_dir), num_shards, method="mod")
-    return farthest_first(pts, m, num_shards)
+    return farthest_first(pts, m)
 
 
 def _coreset_columns(core: DataFrame) -> DataFrame:
@@ -320,7 +321,7 @@ def coreset_vs_direct_gap(
     return spark.createDataFrame([(run.objective, float(direct), ratio)], GAP_SCHEMA)
 
 
-LABEL_SCHEMA_COLUMNS = ["point_id", "center_id", "distance", "is_outlier"]
+LABELS = "point_id bigint, center_id bigint, distance double, is_outlier boolean"
 
 
 def label_points_after_solve(
@@ -343,25 +344,24 @@ def label_points_after_solve(
             run.coreset.unpersist()
         cs = CenterSet("solution", list(range(len(run.center_ids))), run.centers, run.center_ids)
         near = nearest_center_id(pts, cs)
-        top = (
-            near.select("id", "distance")
-            .orderBy(F.col("distance").desc(), F.col("id").asc())
-            .limit(z)
-            .select("id", F.lit(True).alias("flag"))
-        )
-        labeled = near.join(F.broadcast(top), "id", "left").select(
-            F.col("id").alias("point_id"), "center_id", "distance",
-            F.coalesce("flag", F.lit(False)).alias("is_outlier"),
-        )
+        # The z-th farthest point; every point is compared with it, however large z is.
+        last = near.select("distance", "id").orderBy(F.col("distance").desc(), "id").offset(z - 1).limit(1).first() \
+            if z else None
+        outlier = F.lit(z > 0) if last is None else (
+            (F.col("distance") > last["distance"]) | ((F.col("distance") == last["distance"]) & (F.col("id") <= last["id"])))
+        labeled = near.select(F.col("id").alias("point_id"), "center_id", "distance", outlier.alias("is_outlier"))
         out = run_folder(spark, output_dir, "labeled_points")
         write_new(labeled, f"{out}/labeled", partition_by="center_id")
-        result = spark.read.parquet(f"{out}/labeled")
+        result = spark.read.schema(LABELS).parquet(f"{out}/labeled")
         write_new(result.where("is_outlier"), f"{out}/outliers")
     finally:
         pts.unpersist()
-    return result.select(*LABEL_SCHEMA_COLUMNS)
+    return result.select("point_id", "center_id", "distance", "is_outlier")
 
 
+DAY_MARKS = "day int, m int, n bigint, mark bigint, run int"
+DAY_CORESETS = "day int, run int, rank int, id bigint, c0 double, c1 double, weight bigint"
+DAY_CORESETS_COLUMNS = ["day", "run", "rank", "id", "c0", "c1", "weight"]
 DAILY_SCHEMA = StructType([StructField("num_shards", IntegerType())] + list(CS.RESULT_SCHEMA.fields))
 
 
@@ -371,31 +371,38 @@ def daily_coreset_rollup(
 ) -> DataFrame:
     """One coreset per UTC observation day, solved together.
 
-    Day coresets are stored under ``store_dir`` partitioned by day; days
-    already stored are reused and only new days are traversed.  A day is the
-    UTC date of ``observed_at``, so late observations land in their own day.
-    The second round orders picks by (day, pick).
+    Day coresets are stored under ``store_dir`` with the coreset size and a
+    checksum of the day's points.  A stored one is used only while both still
+    hold, so late points and other parameters rebuild just the days they touch.
+    A day is the UTC date of ``observed_at``.  The second round orders picks by
+    (day, pick).
     """
-    from orbis.operators.traversal import farthest_first
-
     m = k + z + 1
-    store = store_dir or fresh_path(spark, "daily_coresets")
+    store = Ledger(spark, store_dir or fresh_path(spark, "daily_coresets"))
     pts = S.site_points(spark, tables_dir, keep=("observed_at",)).withColumn(
         "day", F.unix_date(utc_date(F.col("observed_at")))
     ).drop("observed_at").persist()
     try:
-        days = [r["day"] for r in pts.select("day").distinct().collect()]
-        stored = _stored_days(spark, store)
-        todo = sorted(set(days) - stored)
+        marks = {r["day"]: (r["n"], r["mark"]) for r in pts.groupBy("day").agg(
+            F.count("*").alias("n"), F.expr("bit_xor(xxhash64(id, c0, c1, weight))").alias("mark")).collect()}
+        days = sorted(marks)
+        held = {}
+        for r in store.read("days", DAY_MARKS).where(F.col("m") == m).collect():
+            if marks.get(r["day"]) == (r["n"], r["mark"]):
+                held[r["day"]] = r["run"]
+        todo = [d for d in days if d not in held]
         if todo:
-            fresh = pts.where(F.col("day").isin(todo))
-            trav = farthest_first(fresh.withColumn("shard", F.col("day")), m, len(todo))
+            number = max(store.runs(), default=-1) + 1
+            trav = farthest_first(pts.where(F.col("day").isin(todo)).withColumn("shard", F.col("day")), m)
             try:
-                core = build_coreset(trav).withColumnRenamed("shard", "day")
-                core.write.mode("append").partitionBy("day").parquet(store)
+                core = build_coreset(trav).withColumnRenamed("shard", "day").withColumn("run", F.lit(number))
+                rebuilt = spark.createDataFrame([(d, m, *marks[d], number) for d in todo], DAY_MARKS)
+                store.record({"coresets": core.select(*DAY_CORESETS_COLUMNS), "days": rebuilt}, number)
             finally:
                 trav.release()
-        core = spark.read.parquet(store).where(F.col("day").isin(days))
+            held |= {d: number for d in todo}
+        wanted = spark.createDataFrame(list(held.items()), "day int, run int")
+        core = store.read("coresets", DAY_CORESETS, sorted(set(held.values()))).join(F.broadcast(wanted), ["day", "run"])
         core = core.withColumn("ord", (F.col("day").cast("bigint") * F.lit(m) + F.col("rank")).cast("bigint"))
         core = core.persist()
         coreset_points = core.count()
@@ -416,21 +423,6 @@ def daily_coreset_rollup(
     )
 
 
-def _stored_days(spark: SparkSession, store: str) -> set[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return set()
-    days = set()
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("day="):
-            days.add(int(name[4:]))
-    return days
-
-
 def _ingested_points(spark: SparkSession, tables_dir: str, d: int = 2) -> DataFrame:
     from orbis.plans.point_jobs import ingest_point_exports
 

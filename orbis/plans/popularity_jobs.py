@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbis.config import run_folder, write_new
+from orbis.config import fresh_path, run_folder, write_new
+from orbis.ledger import Ledger
 from orbis.operators import popularity as pop
-from orbis.sources.invoices import read_invoice_lines, read_transactions
+from orbis.sources.invoices import INVOICE_LINES, read_invoice_lines, read_transactions
 
 HOME_COUNTRY = "United Kingdom"
 
@@ -106,16 +107,21 @@ def dedupe_invoice_lines(
 ) -> DataFrame:
     """Write the invoice log with each re-delivered line kept once.
 
-    Each run writes a new table (inside ``output_path`` when given) and never
-    removes earlier output; the de-duplication is a hash shuffle on
-    ``line_id``, which spreads evenly because ids are unique per delivered line.
+    Each run writes a new table and then records it as the current one, which
+    :func:`clean_invoice_lines` reads; earlier output is left in place.  The
+    de-duplication is a hash shuffle on ``line_id``, which spreads evenly because
+    ids are unique per delivered line.
     """
     clean = pop.dedupe_lines(read_invoice_lines(spark, tables_dir))
-    path = run_folder(spark, output_path, "invoice_lines_clean")
-    write_new(clean, path)
-    return spark.read.parquet(path)
+    root = output_path or fresh_path(spark, "invoice_lines_clean")
+    Ledger(spark, root).record({"lines": clean})
+    return clean_invoice_lines(spark, root)
 
 
+def clean_invoice_lines(spark: SparkSession, output_path: str) -> DataFrame:
+    """The table that the last complete run of :func:`dedupe_invoice_lines` wrote."""
+    return Ledger(spark, output_path).latest("lines", INVOICE_LINES)
+
 
 def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spellings of each recorded country, grouped by trimmed lower-case form."""

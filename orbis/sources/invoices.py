@@ -17,6 +17,8 @@ INVOICE_COLUMNS = [
     "line_id", "invoice_no", "stock_code", "description", "quantity",
     "invoice_ts", "unit_price", "customer_id", "country", "loaded_at",
 ]
+INVOICE_LINES = """line_id bigint, invoice_no string, stock_code string, description string, quantity int,
+    invoice_ts timestamp, unit_price double, customer_id bigint, country string, loaded_at timestamp"""
 
 
 def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

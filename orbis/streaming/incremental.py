@@ -1,86 +1,64 @@
 """Daily incremental merge of invoice lines into a stored popularity table.
 
-Batches are the UTC loading days of ``invoice_lines``, applied in date order.
-The store under ``store_dir`` holds
+Batches are the UTC loading days of ``invoice_lines``.  The store is a
+:class:`~orbis.ledger.Ledger`; each run records together
 
-* ``pairs/run=<id>/day=<d>``: the (product, customer) pairs first seen on day d;
-* ``popularity/v=<d>``: the popularity table after applying day d
-  (a ``VersionedTable``);
-* ``applied/day=<d>``: one marker row per applied day -- the applied log.
+* ``pairs``: the (product, customer) pairs that no earlier run had seen;
+* ``popularity``: the popularity table after the run;
+* ``applied``: the days it applied, with their number of lines.
 
-A run applies every day not yet in the log, in order.  Pending days are
-applied together as one set of Spark jobs -- the pairs of each day are the
-pairs whose *first* day it is, and popularity grows by the new pairs per
-product -- which gives exactly the table that applying them one by one would.
-Each run writes its pairs to a new ``pairs/run=<id>`` folder and the log is
-written last: after a crash the unlogged days are recomputed (pairs from the
-crashed run are ignored, as only logged days are read back), a day already in
-the log is a no-op, and nothing is ever removed.
+A day is never closed.  A run applies every day whose number of lines differs
+from what was last recorded, so a day that was loaded in part, or that late
+lines reached, is applied again.  Applying a day twice changes nothing, because
+only pairs not seen before count, and neither does the order of the days.  A
+run that stops before it is recorded leaves nothing that a later run reads.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbis.config import fresh_path, write_new
+from orbis.config import fresh_path
 from orbis.functions.timeparts import utc_date
+from orbis.ledger import Ledger
 from orbis.operators.popularity import purchase_condition
 from orbis.sources.invoices import read_invoice_lines
-from orbis.streaming.versioned import VersionedTable
-
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+PAIRS = "product_id string, customer_id bigint"
+POPULARITY = "product_id string, popularity bigint"
+APPLIED = "day int, lines bigint"
 
 
-def merge_daily(lines: DataFrame, store_dir: str, days: list[int] | None = None) -> VersionedTable:
-    """Apply the pending loading days of ``lines`` (or only ``days``) to the store."""
-    spark = lines.sparkSession
-    table = VersionedTable(spark, f"{store_dir}/popularity", "product_id string, popularity bigint", ["product_id"])
-    purchases = lines.where(purchase_condition()).select(
-        F.unix_date(utc_date(F.col("loaded_at"))).alias("day"),
-        F.col("stock_code").alias("product_id"), "customer_id",
-    )
-    applied = {r["day"] for r in _read_or_empty(spark, f"{store_dir}/applied", "day int").select("day").collect()}
-    available = sorted(r["day"] for r in purchases.select("day").distinct().collect())
-    pending = [d for d in available if d not in applied and (days is None or d in days)]
-    if not pending:
-        return table
-    batch = purchases.where(F.col("day").isin(pending))
-    known = _read_or_empty(spark, f"{store_dir}/pairs", "product_id string, customer_id bigint, day int")
-    known = known.where(F.col("day").isin(sorted(applied))) if applied else known.limit(0)
-    first_seen = (
-        batch.groupBy("product_id", "customer_id").agg(F.min("day").alias("day"))
-        .join(known.select("product_id", "customer_id"), ["product_id", "customer_id"], "left_anti")
-        .persist()
-    )
+def merge_daily(lines: DataFrame, store_dir: str, days: list[int] | None = None) -> DataFrame:
+    """Apply the new and changed loading days of ``lines`` (or only ``days``); the popularity table after it."""
+    store = Ledger(lines.sparkSession, store_dir)
+    dated = lines.withColumn("day", F.unix_date(utc_date(F.col("loaded_at"))))
+    if days is not None:
+        dated = dated.where(F.col("day").isin(days))
+    applied = store.read("applied", APPLIED).groupBy("day").agg(F.max("lines").alias("known"))
+    changed = dated.groupBy("day").agg(F.count("*").alias("lines")).join(applied, "day", "left") \
+        .where(F.col("known").isNull() | (F.col("lines") > F.col("known"))).select("day", "lines").persist()
     try:
-        write_new(first_seen.repartition("day"), f"{store_dir}/pairs/run={uuid.uuid4().hex[:12]}",
-                  partition_by="day")
-        gained = first_seen.groupBy("product_id").agg(F.count("*").alias("gained"))
-        previous = table.latest()
-        changes = (
-            gained.join(previous, "product_id", "left")
-            .select("product_id", (F.coalesce("popularity", F.lit(0)) + F.col("gained")).alias("popularity"))
-        )
-        table.upsert(changes, pending[-1])
+        if changed.isEmpty():
+            return store.latest("popularity", POPULARITY)
+        bought = dated.where(purchase_condition()).join(changed.select("day"), "day", "left_semi")
+        pairs = bought.select(F.col("stock_code").alias("product_id"), "customer_id").distinct() \
+            .join(store.read("pairs", PAIRS), ["product_id", "customer_id"], "left_anti").persist()
+        gained = pairs.groupBy("product_id").agg(F.count("*").alias("popularity"))
+        popularity = store.latest("popularity", POPULARITY).unionByName(gained) \
+            .groupBy("product_id").agg(F.sum("popularity").alias("popularity"))
+        store.record({"pairs": pairs, "popularity": popularity, "applied": changed})
+        pairs.unpersist()
     finally:
-        first_seen.unpersist()
-    (spark.createDataFrame([(d,) for d in pending], "day int")
-     .write.mode("append").parquet(f"{store_dir}/applied"))
-    return table
+        changed.unpersist()
+    return store.latest("popularity", POPULARITY)
 
 
 def incremental_popularity_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored popularity table after merging every loading day of the invoice log."""
     store = store_dir or fresh_path(spark, "popularity_store")
-    return merge_daily(read_invoice_lines(spark, tables_dir), store).latest()
+    return merge_daily(read_invoice_lines(spark, tables_dir), store)
 
 
 INCREMENTAL_POPULARITY_MERGE_SQL = """

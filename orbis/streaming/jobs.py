@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbis.config import fresh_path, write_once
+from orbis.config import fresh_path
 from orbis.functions import geometry as G
 from orbis.functions.timeparts import MICROS_PER_HOUR, utc_date, utc_hour_start
 from orbis.operators.popularity import purchase_condition
+from orbis.ledger import Ledger
 from orbis.sources import exports as ex
 from orbis.streaming.versioned import VersionedTable
 
@@ -146,34 +147,20 @@ def hourly_product_buyers(spark: SparkSession, tables_dir: str, work_dir: str |
 # ------------------------------------------------------------- appending ingests
 
 
-def _append_per_batch(frames: dict[str, DataFrame], root: str, batch_id: int) -> None:
-    """Write each frame to ``<root>/<name>/batch=<id>`` once; a replay of a written batch is skipped."""
-    for name, df in frames.items():
-        write_once(df, f"{root}/{name}/batch={batch_id}")
-
-
-def _read_appended(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(f"{root}/{name}").drop("batch")
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def point_ingest_stream(points: DataFrame, work_dir: str, d: int = 2) -> None:
     """Validate streamed site points; append valid rows, quarantine the rest with a reason.
 
-    Each micro-batch writes its own ``batch=<id>`` folder, so a replayed batch
-    overwrites its earlier attempt and rows are never doubled or lost.
+    Each micro-batch is one recorded run, so a replay neither doubles nor loses rows.
     """
     reason = G.invalid_reason(F.col("coords"), d)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("reason", reason).persist()
         try:
-            _append_per_batch({
+            Ledger(batch.sparkSession, work_dir).record({
                 "clean": tagged.where(F.col("reason").isNull()).select("point_id", "coords", "weight", "observed_at"),
                 "quarantine": tagged.where(F.col("reason").isNotNull()),
-            }, work_dir, batch_id)
+            }, batch_id)
         finally:
             tagged.unpersist()
 
@@ -186,7 +173,7 @@ def streaming_point_ingest(spark: SparkSession, tables_dir: str, work_dir: str |
     """The clean point table built from site points read as a stream."""
     work = work_dir or fresh_path(spark, "point_stream")
     point_ingest_stream(table_stream(spark, tables_dir, "site_points.parquet"), work)
-    return spark.read.parquet(f"{work}/clean").drop("batch")
+    return Ledger(spark, work).read("clean", "point_id bigint, coords array<double>, weight bigint, observed_at timestamp")
 
 
 def export_ingest_stream(lines: DataFrame, work_dir: str) -> None:
@@ -196,8 +183,8 @@ def export_ingest_stream(lines: DataFrame, work_dir: str) -> None:
     batch already took -- a file delivered twice -- with one state-store lookup
     per line, so a batch costs its own size, not the history's.  Each batch is
     parsed with the strict quote-aware reader; accepted lines are appended to
-    ``typed`` and rejected ones to ``quarantine`` with a reason, in folders
-    named after the batch id, so a replayed batch overwrites its own attempt.
+    ``typed`` and rejected ones to ``quarantine`` with a reason, as one recorded
+    run, so a replayed batch adds nothing.
     On a cluster the state store should be RocksDB.
     """
     fresh_lines = lines.dropDuplicates(["file_name", "line_no"])
@@ -205,11 +192,11 @@ def export_ingest_stream(lines: DataFrame, work_dir: str) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
         classified = ex.classify_export_lines(batch).persist()
         try:
-            _append_per_batch({
+            Ledger(batch.sparkSession, work_dir).record({
                 "typed": ex.typed_invoice_lines(classified),
                 "quarantine": ex.quarantined_lines(classified),
                 "counts": ex.ingest_counts(classified),
-            }, work_dir, batch_id)
+            }, batch_id)
         finally:
             classified.unpersist()
 
@@ -225,7 +212,7 @@ def incremental_export_ingest(
     """The typed invoice table built from export lines read as a stream."""
     work = work_dir or fresh_path(spark, "export_stream")
     export_ingest_stream(table_stream(spark, tables_dir, "invoice_exports.parquet", files_per_batch), work)
-    return _read_appended(spark, work, "typed", ex.TYPED_INVOICE_SCHEMA)
+    return Ledger(spark, work).read("typed", ex.TYPED_INVOICE_SCHEMA)
 
 
 # SQL statements of the final results, over the stored tables.

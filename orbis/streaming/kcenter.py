@@ -9,8 +9,8 @@ stored summary is all the state, so memory does not grow with the stream.
 After each batch the weighted k-center-with-outliers search runs on the
 summary and its solution is stored with the batch id.
 
-Summaries and solutions are written once per batch id; a replayed batch whose
-output is complete is skipped.
+Summary and solution of a batch are recorded together; a replayed batch that is
+recorded already is skipped.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbis.config import collect_bounded, fresh_path, write_once
+from orbis.config import collect_bounded, fresh_path
 from orbis.functions import geometry as G
+from orbis.ledger import Ledger
 from orbis.operators import kcenter as K
 from orbis.operators.sharding import assign_shards
 from orbis.operators.traversal import farthest_first, weighted_coreset
 from orbis.sources import points as S
 from orbis.streaming.jobs import _run, table_stream
-from orbis.streaming.versioned import complete_versions
 
 SOLUTION_COLUMNS = "batch_id bigint, points_seen bigint, summary_points bigint, initial_radius double, " \
     "final_radius double, guesses int, uncovered_weight bigint, center_ids array<bigint>"
@@ -33,7 +33,7 @@ SOLUTION_COLUMNS = "batch_id bigint, points_seen bigint, summary_points bigint,
 
 def _weighted_reduce(points: DataFrame, size: int) -> DataFrame:
     """Weighted farthest-first summary of at most ``size`` points (one shard)."""
-    trav = farthest_first(points.withColumn("shard", F.lit(0)), size, 1)
+    trav = farthest_first(points.withColumn("shard", F.lit(0)), size)
     try:
         names = G.coord_names(G.dims_of(points.columns))
         rows = collect_bounded(weighted_coreset(trav).select("id", *names, "weight"), size, "summary")
@@ -55,14 +55,15 @@ def kcenter_stream(
     spark = points.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        ledger = Ledger(spark, work_dir)
+        if batch_id in ledger.runs():
+            return
         pts = S.valid_points(batch, d)
         sharded = assign_shards(pts, shards, method="hash")
-        previous = [v for v in complete_versions(spark, f"{work_dir}/summary") if v < batch_id]
-        parts = []
-        if previous:
-            parts.append(spark.read.parquet(f"{work_dir}/summary/v={previous[-1]}"))
+        folders = list(ledger.runs().values())
+        parts = [spark.read.parquet(f"{folder}/summary") for folder in folders[-1:]]
         if not sharded.isEmpty():
-            trav = farthest_first(sharded, m, shards)
+            trav = farthest_first(sharded, m)
             try:
                 parts.append(_localize(weighted_coreset(trav).drop("shard", "rank"), shards * m))
             finally:
@@ -73,16 +74,15 @@ def kcenter_stream(
         for p in parts[1:]:
             union = union.unionByName(p)
         summary = _weighted_reduce(union, size)
-        write_once(summary, f"{work_dir}/summary/v={batch_id}")
-        summary = spark.read.parquet(f"{work_dir}/summary/v={batch_id}")
         ordered = summary.withColumn("ord", F.col("id"))
         sol = K.solve_bounded(ordered, k, z, 0.0).first()
         seen = summary.agg(F.sum("weight")).first()[0]
-        write_once(spark.createDataFrame(
+        solution = spark.createDataFrame(
             [(batch_id, seen, summary.count(), sol.initial_radius, sol.final_radius, sol.guesses,
               sol.uncovered_weight, list(sol.center_ids))],
             SOLUTION_COLUMNS,
-        ), f"{work_dir}/solutions/batch={batch_id}")
+        )
+        ledger.record({"summary": summary, "solutions": solution}, batch_id)
 
     _run(points.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work_dir}/checkpoint/kcenter"))
 
@@ -99,4 +99,4 @@ def streaming_kcenter_outliers(
     """Per micro-batch of the site point stream, the solution on the running summary."""
     work = work_dir or fresh_path(spark, "kcenter_stream")
     kcenter_stream(table_stream(spark, tables_dir, "site_points.parquet"), work, k, z)
-    return spark.read.parquet(f"{work}/solutions").drop("batch")
+    return Ledger(spark, work).read("solutions", SOLUTION_COLUMNS)

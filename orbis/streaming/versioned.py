@@ -1,99 +1,51 @@
-"""A keyed table updated in place by streaming micro-batches, exactly once.
+"""A keyed table updated by streaming micro-batches, exactly once.
 
 File formats without transactions cannot update rows, so each micro-batch
-writes a complete new *version* of the table, in a folder named after the
-batch id: the previous version with the batch's rows replacing or adding keys.
-A version is visible once Spark's ``_SUCCESS`` marker is written.
-
-Replays are harmless: Structured Streaming re-runs an unfinished batch with the
-same id; a version it already completed is kept, an incomplete one is written.
-Nothing is ever removed.
+writes a new version of the table as one run of a :class:`~orbis.ledger.Ledger`:
+the previous version with the batch's rows replacing or adding keys.  A
+replayed batch has the same number: once recorded it is skipped, and what an
+unfinished attempt left is never read.
 
 An unpartitioned table is rewritten whole by every batch, which suits tables
 bounded by a catalog (one row per product).  A table that grows with time
 (hour-by-product counts) is given a partition expression: a batch then writes
-new versions only of the partitions its changes touch, and a read takes each
-partition from its latest complete version, so the work per batch follows
-the batch, not the history.
+only the partitions its changes touch, and a read takes each partition from
+its latest version, so the work per batch follows the batch, not the history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from orbis.config import write_once
+from orbis.ledger import Ledger
 
-MAX_TOUCHED_PARTITIONS = 100_000
 PART = "_part"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids whose version folder is complete, ascending."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
 class VersionedTable:
-    """A keyed table stored as one folder per applied batch id, optionally partitioned."""
+    """A keyed table stored as one run per applied batch, optionally partitioned."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str],
                  partition: Column | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.ledger = Ledger(spark, root)
         self.schema = schema
         self.keys = keys
         self.partition = partition
 
-    def _read(self, version: int | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
-
-    def version_before(self, batch_id: int) -> int | None:
-        earlier = [v for v in complete_versions(self.spark, self.root) if v < batch_id]
-        return earlier[-1] if earlier else None
-
-    def _partition_paths(self, before: int | None = None, only: set | None = None) -> list[str]:
-        """Latest complete version folder of every partition (or of ``only``)."""
-        fs, _ = _fs(self.spark, self.root)
-        jvm = self.spark.sparkContext._jvm
-        newest: dict[str, int] = {}
-        for v in complete_versions(self.spark, self.root):
-            if before is not None and v >= before:
-                continue
-            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={v}")):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith(f"{PART}="):
-                    value = name[len(PART) + 1:]
-                    if only is None or value in only:
-                        newest[value] = max(v, newest.get(value, v))
-        return [f"{self.root}/v={v}/{PART}={value}" for value, v in sorted(newest.items())]
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
+    def _before(self, number: int | None) -> DataFrame:
+        runs = self.ledger.runs()
+        earlier = [n for n in runs if number is None or n < number]
+        if self.partition is None:
+            return self.ledger.read("table", self.schema, earlier[-1:])
+        newest = {part: n for n in earlier for part in self.ledger.partitions(n, "table")}
+        paths = [f"{runs[n]}/table/{part}" for part, n in sorted(newest.items())]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def latest(self) -> DataFrame:
-        if self.partition is not None:
-            return self._read_paths(self._partition_paths())
-        versions = complete_versions(self.spark, self.root)
-        return self._read(versions[-1] if versions else None)
+        return self._before(None)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Write version ``batch_id``: the previous version with ``changes`` applied.
@@ -101,31 +53,19 @@ class VersionedTable:
         Batches without changes -- Structured Streaming runs some just to move
         the watermark -- write nothing; reads fall back to earlier versions.
         """
-        if changes.isEmpty():
-            return
-        if self.partition is not None:
-            self._upsert_partitions(changes, batch_id)
-            return
-        previous = self._read(self.version_before(batch_id))
-        columns = [f.name for f in previous.schema.fields]
-        merged = previous.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(
-            changes.select(*columns)
-        )
-        write_once(merged, f"{self.root}/v={batch_id}")
-
-    def _upsert_partitions(self, changes: DataFrame, batch_id: int) -> None:
-        from orbis.config import collect_bounded
-
-        tagged = changes.withColumn(PART, self.partition.cast("string")).persist()
+        changes = changes.persist()
         try:
-            touched = {r[0] for r in collect_bounded(
-                tagged.select(PART).distinct(), MAX_TOUCHED_PARTITIONS, "touched partitions")}
-            previous = self._read_paths(self._partition_paths(before=batch_id, only=touched))
-            columns = [f.name for f in previous.schema.fields]
-            merged = previous.join(tagged.select(*self.keys), self.keys, "left_anti").unionByName(
-                tagged.select(*columns)
-            )
-            write_once(merged.withColumn(PART, self.partition.cast("string")), f"{self.root}/v={batch_id}",
-                       partition_by=PART)
+            if changes.isEmpty():
+                return
+            previous = self._before(batch_id)
+            columns = previous.columns
+            if self.partition is not None:
+                touched = changes.select(self.partition.alias(PART)).distinct()
+                previous = previous.withColumn(PART, self.partition).join(touched, PART, "left_semi")
+            merged = previous.select(*columns).join(changes.select(*self.keys), self.keys, "left_anti") \
+                .unionByName(changes.select(*columns))
+            if self.partition is not None:
+                merged = merged.withColumn(PART, self.partition)
+            self.ledger.record({"table": merged}, batch_id, PART if self.partition is not None else None)
         finally:
-            tagged.unpersist()
+            changes.unpersist()

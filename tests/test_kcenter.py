@@ -145,10 +145,12 @@ def brute_traversal(ids, coords, weights, m):
     return [ids[p] for p in picks], pick_dist, w, max(mind)
 
 
-@pytest.mark.parametrize("local", [True, False])
-def test_traversal_matches_brute_force(spark, sf0001, local):
+@pytest.mark.parametrize("block_points", [65_536, 40])
+def test_traversal_matches_brute_force(spark, sf0001, block_points, monkeypatch):
+    monkeypatch.setattr(T, "BLOCK_POINTS", block_points)
+    monkeypatch.setattr(T, "ROUNDS_KEPT", 3)
     pts = assign_shards(S.site_points(spark, sf0001), 3).persist()
-    trav = T.farthest_first(pts, 6, 3, local=local)
+    trav = T.farthest_first(pts, 6)
     picks = {(r.shard, r.rank): r for r in trav.picks.collect()}
     cover = {r.shard: r for r in trav.coverage.collect()}
     rows = sorted(pts.collect(), key=lambda r: r.id)
@@ -185,7 +187,7 @@ def test_coreset_finds_planted_outliers(spark):
 
 def test_single_shard_coreset_equals_traversal(spark, sf0001):
     pts = assign_shards(S.site_points(spark, sf0001), 1)
-    core = sorted(T.weighted_coreset(T.farthest_first(pts, 8, 1)).collect(), key=lambda r: r.rank)
+    core = sorted(T.weighted_coreset(T.farthest_first(pts, 8)).collect(), key=lambda r: r.rank)
     ff = sorted(jobs.farthest_first_centers(spark, sf0001, 8).collect(), key=lambda r: r["rank"])
     assert [r.id for r in core] == [r.point_id for r in ff]
 
@@ -273,19 +275,26 @@ def test_batched_sweep_equals_independent_runs(spark, sf0001):
     pts.unpersist()
 
 
-def test_prefix_traversal_matches_separate_traversals():
-    from orbis.operators.sweep import traverse_prefixes
+def test_shorter_traversals_share_picks_and_have_their_own_weights(spark, sf0001):
+    pts = assign_shards(S.site_points(spark, sf0001), 3).persist()
+    longest = T.farthest_first(pts, 9, sizes=[1, 4])
+    for m in (1, 4):
+        short = T.farthest_first(pts, m)
+        assert {(r["shard"], r["rank"]): r["weight"] for r in short.picks.collect()} == longest.weights_at[m]
+        short.release()
+    longest.release()
+    pts.unpersist()
+
 
-    rng = np.random.default_rng(11)
-    X = np.round(rng.normal(size=(200, 2)) * 10, 2)
-    X[7] = X[3]
-    w = rng.integers(1, 5, size=200)
-    ids = np.arange(200)
-    picks, snaps = traverse_prefixes(X, w, [1, 4, 9, 400])
-    for m in (1, 4, 9, 400):
-        p, _, weights, _ = T.traverse_arrays(ids, X, w, m)
-        assert picks[: len(p)] == p
-        assert list(snaps[m]) == list(weights)
+def test_day_coresets_follow_late_points_and_parameters(spark, sf0001, tmp_path):
+    points = spark.read.parquet(f"{sf0001}/site_points.parquet")
+    early, whole, store = str(tmp_path / "early"), str(tmp_path / "whole"), str(tmp_path / "store")
+    points.where("point_id % 7 <> 3").write.parquet(f"{early}/site_points.parquet")
+    points.write.parquet(f"{whole}/site_points.parquet")
+    jobs.daily_coreset_rollup(spark, early, 1, 0, store_dir=store)
+    jobs.daily_coreset_rollup(spark, early, 3, 2, store_dir=store)
+    again = jobs.daily_coreset_rollup(spark, whole, 3, 2, store_dir=store).first()
+    assert again == jobs.daily_coreset_rollup(spark, whole, 3, 2).first()
 
 
 def test_run_report_matches_the_solver(spark, sf0001):

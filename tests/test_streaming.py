@@ -8,11 +8,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from orbis.ledger import Ledger
 from orbis.plans import export_jobs
+from orbis.sources import exports as ex
 from orbis.streaming import incremental as inc
 from orbis.streaming import jobs as sj
-from orbis.streaming.kcenter import kcenter_stream
-from orbis.streaming.versioned import complete_versions
+from orbis.streaming.kcenter import SOLUTION_COLUMNS, kcenter_stream
 from tests.oracle import assert_same
 
 CASES = [
@@ -72,9 +73,9 @@ def test_popularity_stream_restarts_without_double_counting(spark, sf0001, tmp_p
     _land(spark, lines, str(landing), "c.parquet", list(range(100, 200)))
     table = sj.popularity_stream(sj.table_stream(spark, str(landing)), work)
     assert {tuple(r) for r in table.latest().collect()} == _batch_popularity(lines)
-    versions = complete_versions(spark, f"{work}/popularity")
+    versions = table.ledger.runs()
     table = sj.popularity_stream(sj.table_stream(spark, str(landing)), work)
-    assert complete_versions(spark, f"{work}/popularity") == versions
+    assert table.ledger.runs() == versions
 
 
 def test_export_stream_ignores_a_file_delivered_twice(spark, sf0001, tmp_path):
@@ -90,7 +91,7 @@ def test_export_stream_ignores_a_file_delivered_twice(spark, sf0001, tmp_path):
         os.rename(os.path.join(tmp, src), str(landing / f"part{i}.parquet"))
     work = str(tmp_path / "work")
     sj.export_ingest_stream(sj.table_stream(spark, str(landing), max_files_per_trigger=1), work)
-    typed = spark.read.parquet(f"{work}/typed").drop("batch")
+    typed = Ledger(spark, work).read("typed", ex.TYPED_INVOICE_SCHEMA)
     assert typed.count() == typed.select("file_name", "line_no").distinct().count()
     one_shot = export_jobs.ingest_invoice_exports(spark, sf0001)
     assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, one_shot.collect()))
@@ -102,12 +103,54 @@ def test_incremental_merge_in_steps_and_reapplied(spark, sf0001, tmp_path):
     days = sorted(r[0] for r in lines.select(F.unix_date(F.to_date("loaded_at"))).distinct().collect())
     inc.merge_daily(lines, store, days[: len(days) // 3])
     table = inc.merge_daily(lines, store)
-    final = {tuple(r) for r in table.latest().collect()}
+    final = {tuple(r) for r in table.collect()}
     assert final == _batch_popularity(lines)
-    before = complete_versions(spark, f"{store}/popularity")
-    inc.merge_daily(lines, store, days[:5])
-    assert complete_versions(spark, f"{store}/popularity") == before
-    assert {tuple(r) for r in table.latest().collect()} == final
+    before = Ledger(spark, store).runs()
+    assert {tuple(r) for r in inc.merge_daily(lines, store, days[:5]).collect()} == final
+    assert Ledger(spark, store).runs() == before
+
+
+def test_incremental_merge_after_stops_and_late_lines(spark, sf0001, tmp_path, monkeypatch):
+    lines = spark.read.parquet(f"{sf0001}/invoice_lines.parquet")
+    store = str(tmp_path / "store")
+    days = sorted(r[0] for r in lines.select(F.unix_date(F.to_date("loaded_at"))).distinct().collect())
+    half = len(days) // 2
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Ledger, "_publish", _stop)
+        with pytest.raises(InterruptedError):
+            inc.merge_daily(lines, store, days[:half])
+    # A newer day comes first, the others half loaded.
+    inc.merge_daily(lines, store, days[-1:])
+    inc.merge_daily(lines.where("line_id % 2 = 0"), store, days[:half])
+    assert {tuple(r) for r in inc.merge_daily(lines, store).collect()} == _batch_popularity(lines)
+
+
+def _stop(*_):
+    raise InterruptedError
+
+
+def test_a_run_that_stopped_before_its_record_is_never_read(spark, tmp_path, monkeypatch):
+    ledger, rows = Ledger(spark, str(tmp_path)), spark.range(10)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Ledger, "_publish", _stop)
+        with pytest.raises(InterruptedError):
+            ledger.record({"t": rows}, 4)
+    assert ledger.read("t", "id long").count() == 0
+    for _ in range(2):
+        ledger.record({"t": rows}, 4)
+        assert ledger.read("t", "id long").count() == 10
+    assert ledger.record({"t": spark.range(3)}) == 5 and ledger.latest("t", "id long").count() == 3
+
+
+def test_point_stream_replays_a_batch_that_stopped(spark, sf0001, tmp_path, monkeypatch):
+    work = str(tmp_path / "work")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Ledger, "_publish", _stop)
+        with pytest.raises(Exception):
+            sj.streaming_point_ingest(spark, sf0001, work)
+    found = sj.streaming_point_ingest(spark, sf0001, work)
+    once = sj.streaming_point_ingest(spark, sf0001)
+    assert found.count() == once.count() == found.select("point_id").distinct().count()
 
 
 def test_streaming_kcenter_summary_stays_bounded(spark, sf0001, tmp_path):
@@ -121,7 +164,7 @@ def test_streaming_kcenter_summary_stays_bounded(spark, sf0001, tmp_path):
         os.rename(os.path.join(tmp, src), str(landing / f"p{i}.parquet"))
     work = str(tmp_path / "work")
     kcenter_stream(sj.table_stream(spark, str(landing), max_files_per_trigger=1), work, 3, 2, summary_size=24)
-    sols = spark.read.parquet(f"{work}/solutions").orderBy("batch_id").collect()
+    sols = Ledger(spark, work).read("solutions", SOLUTION_COLUMNS).orderBy("batch_id").collect()
     assert [s.batch_id for s in sols] == [0, 1, 2]
     assert all(s.summary_points <= 24 and len(s.center_ids) <= 3 for s in sols)
     valid_weight = points.where("coords IS NOT NULL AND size(coords) = 2").where(
@@ -142,11 +185,7 @@ def test_hourly_stream_rewrites_only_touched_days(spark, sf0001, tmp_path):
     sj.hourly_buyers_stream(sj.table_stream(spark, str(landing)), work)
     _land_where(lines, str(landing), "b.parquet", F.col("loaded_at") >= F.lit("2026-07-01").cast("timestamp"))
     table = sj.hourly_buyers_stream(sj.table_stream(spark, str(landing)), work)
-    root = os.path.join(work, "hourly")
-    written = [
-        {d for d in os.listdir(os.path.join(root, v)) if d.startswith("_part=")}
-        for v in sorted(os.listdir(root), key=lambda v: int(v[2:])) if v.startswith("v=")
-    ]
+    written = [set(table.ledger.partitions(n, "table")) for n in table.ledger.runs()]
     assert len(written) >= 2 and all(written)
     assert len(written[-1]) < len(set().union(*written))
     sql_rows = duckdb_hourly(sf0001)
