@@ -32,18 +32,19 @@ def _block_grams(texts: list[str | None], order: int) -> tuple[np.ndarray, list[
     return bounds, grams
 
 
-def backoff_scores(texts: list[str | None], elsewhere: list[tuple[np.ndarray, np.ndarray]], n_words: int,
-                   order: int, discount: float = 0.4) -> list[tuple[int, float]]:
+def backoff_scores(texts: list[str | None], elsewhere: list[np.ndarray], n_words: int, order: int,
+                   discount: float = 0.4) -> list[tuple[int, float]]:
     """Each text's number of words and its sum of log scores.
 
-    ``elsewhere`` has, for each n, n-grams and their counts beyond these texts;
-    ``n_words`` counts the words of the whole corpus.
+    ``elsewhere`` has, for each n, the counts beyond these texts of their
+    distinct n-grams, in the order of the hashes; ``n_words`` counts the words
+    of the whole corpus.
     """
     bounds, grams = _block_grams(texts, order)
     indexed = []
-    for own, (found, count) in zip(grams, elsewhere):
+    for own, count in zip(grams, elsewhere):
         values, place, total = np.unique(own, return_inverse=True, return_counts=True)
-        np.add.at(total, np.searchsorted(values, found), count)
+        total[len(values) - len(count):] += count  # the hash 0 of places without an n-gram comes first
         indexed.append((place, total))
     scores = []
     for start, end in zip(bounds, bounds[1:]):
@@ -75,8 +76,8 @@ def score_documents(docs: DataFrame, order: int = 2, block_bytes: int = 16 << 20
 
     Documents are dealt into blocks.  Each block counts its n-grams and sends
     them to the count tables, which are partitioned by n-gram hash.  There the
-    counts of all blocks are joined, and every block gets back those of its
-    n-grams that others hold as well.  A block then looks up its documents'
+    counts of all blocks are joined, and every block gets back how often the
+    others hold each of its n-grams.  A block then looks up its documents'
     n-grams and sums their scores.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -93,33 +94,29 @@ def score_documents(docs: DataFrame, order: int = 2, block_bytes: int = 16 << 20
             buckets = ((values >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32)).astype(np.int64)
             edges = np.searchsorted(buckets, np.arange(n_blocks + 1))
             rows += [{"bucket": b, "block": number, "size": n, "grams": values[i:j].tobytes(),
-                      "counts": counts[i:j].astype(np.int64).tobytes()}
+                      "counts": counts[i:j].astype(np.uint32).tobytes()}
                      for b, (i, j) in enumerate(zip(edges, edges[1:])) if i < j]
         return pa.Table.from_pylist(rows, _schema())
 
     def join_counts(bucket: pa.Table) -> pa.Table:
-        rows = []
+        rows = bucket.to_pylist()
         for n in range(order):
-            own = [x for x in bucket.to_pylist() if x["size"] == n]
-            if len(own) < 2:
+            own = [x for x in rows if x["size"] == n]
+            if not own:
                 continue
-            grams = [np.frombuffer(x["grams"], np.uint64) for x in own]
-            counts = [np.frombuffer(x["counts"], np.int64) for x in own]
-            _, place = np.unique(np.concatenate(grams), return_inverse=True)
-            total = np.bincount(place, np.concatenate(counts)).astype(np.int64)[place]
-            for x, gram, mine, all_of in zip(own, grams, counts, np.split(total, np.cumsum([len(g) for g in grams])[:-1])):
-                more = all_of > mine
-                rows.append(x | {"grams": gram[more].tobytes(), "counts": (all_of - mine)[more].tobytes()})
+            counts = [np.frombuffer(x["counts"], np.uint32) for x in own]
+            _, place = np.unique(np.frombuffer(b"".join(x["grams"] for x in own), np.uint64), return_inverse=True)
+            joined = np.concatenate(counts).astype(np.int64)
+            others = np.bincount(place, joined).astype(np.int64)[place] - joined
+            for x, part in zip(own, np.split(others, np.cumsum([len(c) for c in counts])[:-1])):
+                x["grams"], x["counts"] = None, part.tobytes()
         return pa.Table.from_pylist(rows, _schema())
 
     corpus_words = size["words"] or 0
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        found, elsewhere = found.to_pylist(), []
-        for n in range(order):
-            own = [x for x in found if x["size"] == n]
-            elsewhere.append((np.frombuffer(b"".join(x["grams"] for x in own), np.uint64),
-                              np.frombuffer(b"".join(x["counts"] for x in own), np.int64)))
+        found = sorted(found.to_pylist(), key=lambda x: x["bucket"])
+        elsewhere = [np.frombuffer(b"".join(x["counts"] for x in found if x["size"] == n), np.int64) for n in range(order)]
         scores = backoff_scores(block["text"].to_pylist(), elsewhere, corpus_words, order)
         return pa.table({"doc_id": block["doc_id"], "n_words": pa.array([x[0] for x in scores], pa.int64()),
                          "log_score": pa.array([x[1] for x in scores], pa.float64())})
