@@ -1,23 +1,31 @@
 """Point-to-center operators.
 
-Center sets are small by nature (at most k centers each), so they are
-gathered with a checked bound and written into the plan as literals: every
-point row then computes its distances in one projection, with no join and no
-shuffle of the points.  Ties between centers at the same distance go to the
-lowest rank (the earliest center), because structs compare field by field.
+Center sets are small by nature (at most k centers each), so they are gathered
+with a checked bound and sent along with the tasks: every batch of points is
+compared with all centers where it lies, with no join and no shuffle of the
+points.  Ties between centers at the same distance go to the lowest rank (the
+earliest center).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from orbis.config import collect_bounded, spread
 from orbis.functions import geometry as G
 
-MAX_LITERAL_CENTERS = 4096
+MAX_CENTERS = 1_000_000
+
+# The per-batch step is shipped to executors by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class CenterSet:
@@ -38,7 +46,7 @@ def gather_center_sets(centers: DataFrame, d: int) -> list[CenterSet]:
     names = G.coord_names(d)
     extra = ["id"] if "id" in centers.columns else []
     rows = collect_bounded(
-        centers.select("set_id", "rank", *names, *extra), MAX_LITERAL_CENTERS, "center sets"
+        centers.select("set_id", "rank", *names, *extra), MAX_CENTERS, "center sets"
     )
     by_set: dict[str, list] = {}
     for r in rows:
@@ -56,35 +64,36 @@ def gather_center_sets(centers: DataFrame, d: int) -> list[CenterSet]:
 def nearest_center(points: DataFrame, sets: list[CenterSet], keep: Sequence[str] = ()) -> DataFrame:
     """One row per (set, point): ``set_id, id, center_rank, distance`` (+ ``keep`` columns).
 
-    Every distance is a plain double column; the nearest is their ``least``,
-    computed once per set, and its rank the first center (in rank order) at
-    that distance.  All of it stays in primitive generated code -- no per-row
-    structs or arrays until the final (set, nearest) pairs are emitted.
+    Each batch of points is compared with one center after the other, and a
+    later center wins only if it is closer.  Squared differences are added
+    dimension by dimension, as the column expressions of ``functions.geometry`` do.
     """
     names = G.coord_names(G.dims_of(points.columns))
-    dist_cols, per_set = [], []
-    for si, cs in enumerate(sets):
-        cols = [f"_d{si}_{j}" for j in range(len(cs))]
-        dist_cols += [F.expr(G.distance_sql(names, c)).alias(n) for n, c in zip(cols, cs.coords)]
-        per_set.append((cs, cols))
-    wide = spread(points).select("id", *keep, *dist_cols)
-    bests = [
-        (F.col(cols[0]) if len(cols) == 1 else F.least(*[F.col(n) for n in cols])).alias(f"_best{si}")
-        for si, (cs, cols) in enumerate(per_set)
-    ]
-    wide = wide.select("*", *bests)
-    structs = []
-    for si, (cs, cols) in enumerate(per_set):
-        best = F.col(f"_best{si}")
-        rank = None
-        for n, r in zip(cols, cs.ranks):
-            rank = F.when(F.col(n) == best, F.lit(r)) if rank is None else rank.when(F.col(n) == best, F.lit(r))
-        structs.append(F.struct(
-            F.lit(cs.set_id).alias("set_id"), rank.cast("int").alias("center_rank"), best.alias("distance")
-        ))
-    return wide.select("id", *keep, F.inline(F.array(*structs))).select(
-        "set_id", "id", "center_rank", "distance", *keep
-    )
+    centers = [(s.set_id, s.ranks, np.array(s.coords, dtype=np.float64)) for s in sets]
+    points = spread(points).select("id", *keep, *names)
+    kept = [f for f in points.schema.fields if f.name == "id" or f.name in keep]
+    schema = StructType([StructField("set_id", StringType()), kept[0], StructField("center_rank", IntegerType()),
+                         StructField("distance", DoubleType()), *kept[1:]])
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            axes = [batch[n].to_numpy(zero_copy_only=False) for n in names]
+            for set_id, ranks, coords in centers:
+                distance = np.full(batch.num_rows, np.inf)
+                rank = np.zeros(batch.num_rows, np.int32)
+                for r, center in zip(ranks, coords):
+                    square = np.zeros(batch.num_rows)
+                    for axis, value in zip(axes, center):
+                        square += (axis - value) * (axis - value)
+                    root = np.sqrt(square)
+                    closer = root < distance
+                    rank[closer] = r
+                    distance = np.where(closer, root, distance)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(pa.scalar(set_id, pa.string()), batch.num_rows), batch["id"], pa.array(rank),
+                     pa.array(distance), *[batch[f.name] for f in kept[1:]]], schema.fieldNames())
+
+    return points.mapInArrow(assign, schema)
 
 
 def nearest_center_id(points: DataFrame, cs: CenterSet, keep: Sequence[str] = ()) -> DataFrame:

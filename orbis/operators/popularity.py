@@ -258,3 +258,20 @@ def country_spelling_variants(lines: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("normalized_country")
     return per_spelling.withColumn("spellings", F.count("*").over(w))
+
+
+def product_companions(pairs: DataFrame, h: int) -> DataFrame:
+    """Per product, the ``h`` other products that most of its buyers also bought.
+
+    ``pairs`` holds each product and customer once.  Products meet on their
+    common customers, and only counts per pair of products are shuffled on.
+    Ties go to the lower code.
+    """
+    if h < 1:
+        raise ValueError("h must be at least 1")
+    other = pairs.select("customer_id", F.col("product_id").alias("companion_id"))
+    shared = pairs.join(other, "customer_id").where("product_id <> companion_id") \
+        .groupBy("product_id", "companion_id").agg(F.count("*").alias("common_buyers"))
+    best = Window.partitionBy("product_id").orderBy(F.desc("common_buyers"), "companion_id")
+    return shared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= h) \
+        .select("product_id", "rank", "companion_id", "common_buyers")

@@ -6,10 +6,11 @@ ties), and picking stops after ``m`` picks or when that distance is 0.
 
 All shards are traversed together, and no shard is ever gathered in one task.
 The points are packed into blocks of bounded size.  Each round is one Spark job
-over the blocks: a block takes its shard's newest pick, updates how far each of
-its points is from the nearest pick so far, and reports its farthest point.  The
+over the blocks: a block takes its shard's latest picks, finds how far each of its
+points is from the nearest pick so far, and reports its farthest point.  The
 farthest of each shard is the next pick, so a round moves one row per block and
-gathers one per shard.
+gathers one per shard.  Every few rounds the blocks are written out with the
+distances found so far, which later rounds start from.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from orbis.config import fresh_path, spread
 from orbis.functions import geometry as G
 
 BLOCK_POINTS = 65_536
-#: After so many rounds the blocks are written out, so that a lost executor never repeats more of them.
-ROUNDS_KEPT = 25
+#: So many rounds start from the same blocks before new ones are written.
+ROUNDS_KEPT = 16
+FARTHEST = "shard int, far double, far_id long, far_coords array<double>"
 BLOCKS = """shard int, ids binary, coords binary, weights binary, near binary, near_rank binary,
     far double, far_id long, far_coords array<double>"""
 
@@ -116,28 +118,30 @@ def _arrays(block: dict, d: int) -> tuple[np.ndarray, ...]:
     return ids, coords.reshape(d, -1), weights, near, rank
 
 
-def _after_picks(blocks: DataFrame, picks: dict[int, list[float]], rank: int, d: int) -> DataFrame:
-    """The blocks once each shard in ``picks`` has gained that pick."""
+def _after_picks(blocks: DataFrame, picks: list[tuple[int, dict[int, list[float]]]], d: int,
+                 farthest_only: bool = False) -> DataFrame:
+    """The blocks, or just their farthest points, once each shard has gained its ``picks``, given by rank."""
+    wanted = ["shard", "far", "far_id", "far_coords"] if farthest_only else _schema().names
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([_schema().field(n) for n in wanted])
         for batch in batches:
             rows = []
             for block in batch.to_pylist():
-                pick = picks.get(block["shard"])
-                if pick is None:
-                    rows.append(block)
-                    continue
+                own = [(rank, by_shard[block["shard"]]) for rank, by_shard in picks if block["shard"] in by_shard]
                 ids, coords, weights, near, near_rank = _arrays(block, d)
-                square = np.zeros(len(ids))
-                for axis, value in zip(coords, pick):
-                    square = square + (axis - value) * (axis - value)
-                distance = np.sqrt(square)
-                closer = distance < near
-                rows.append(_row(block["shard"], ids, coords, weights, np.where(closer, distance, near),
-                                 np.where(closer, np.int32(rank), near_rank)))
-            yield pa.RecordBatch.from_pylist(rows, _schema())
+                for rank, pick in own:
+                    square = np.zeros(len(ids))
+                    for axis, value in zip(coords, pick):
+                        square += (axis - value) * (axis - value)
+                    distance = np.sqrt(square)
+                    near_rank = np.where(distance < near, np.int32(rank), near_rank)
+                    near = np.minimum(distance, near)
+                row = _row(block["shard"], ids, coords, weights, near, near_rank) if own else block
+                rows.append({n: row[n] for n in wanted})
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return blocks.mapInArrow(update, BLOCKS)
+    return blocks.mapInArrow(update, FARTHEST if farthest_only else BLOCKS)
 
 
 def _served(blocks: DataFrame, d: int) -> DataFrame:
@@ -174,14 +178,12 @@ def farthest_first(points: DataFrame, m: int, first: dict[int, tuple[int, list[f
     names = G.coord_names(G.dims_of(points.columns))
     spark = points.sparkSession
     base = spread(points.select(F.col("shard").cast("int").alias("shard"), "id", *names, "weight"))
-    blocks = _pack(base, names).persist(StorageLevel.MEMORY_AND_DISK)
-    rows, earlier, weights_at = [], [], {}
+    packed = blocks = _pack(base, names).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, recent, weights_at = [], [], {}
     for rank in range(m):
         farthest = F.min(F.struct((-F.col("far")).alias("far"), "far_id", "far_coords")).alias("p")
-        found = blocks.where("far > 0").groupBy("shard").agg(farthest).select("shard", "p.*").collect()
-        # That job filled the cache of these blocks, so the ones they came from can go.
-        while earlier:
-            earlier.pop().unpersist()
+        state = _after_picks(blocks, recent, len(names), farthest_only=True)
+        found = state.where("far > 0").groupBy("shard").agg(farthest).select("shard", "p.*").collect()
         if not found:
             break
         picks = {r["shard"]: (r["far_id"], r["far_coords"]) for r in found}
@@ -189,15 +191,15 @@ def farthest_first(points: DataFrame, m: int, first: dict[int, tuple[int, list[f
             picks |= first or {}
         distances = {r["shard"]: None if rank == 0 else -r["far"] for r in found}
         rows += [(s, rank, i, *coords, distances[s]) for s, (i, coords) in picks.items()]
-        later = _after_picks(blocks, {s: coords for s, (_, coords) in picks.items()}, rank, len(names))
-        if rank % ROUNDS_KEPT == ROUNDS_KEPT - 1:
-            path = fresh_path(spark, "traversal-blocks")
-            later.write.parquet(path)
-            later = spark.read.schema(BLOCKS).parquet(path)
-        earlier.append(blocks)
-        blocks = later.persist(StorageLevel.MEMORY_AND_DISK)
+        recent.append((rank, {s: coords for s, (_, coords) in picks.items()}))
         if rank + 1 in sizes:
-            weights_at[rank + 1] = {(r["shard"], r["rank"]): r["weight"] for r in _served(blocks, len(names)).collect()}
+            held = _served(_after_picks(blocks, recent, len(names)), len(names))
+            weights_at[rank + 1] = {(r["shard"], r["rank"]): r["weight"] for r in held.collect()}
+        if len(recent) == ROUNDS_KEPT:
+            path = fresh_path(spark, "traversal-blocks")
+            _after_picks(blocks, recent, len(names)).write.parquet(path)
+            blocks, recent = spark.read.schema(BLOCKS).parquet(path), []
+    blocks = _after_picks(blocks, recent, len(names))
     picks = spark.createDataFrame(rows, _picks_schema(names))
     served = _served(blocks, len(names)).persist()
     if any(n not in weights_at for n in sizes):
@@ -210,7 +212,7 @@ def farthest_first(points: DataFrame, m: int, first: dict[int, tuple[int, list[f
     per_shard = served.groupBy("shard").agg(
         F.sum("points").alias("points"), F.sum("weight").alias("weight"), F.max("far").alias("coverage_radius"))
     coverage = counts.join(per_shard, "shard").select("shard", "picks", "points", "weight", "coverage_radius")
-    return Traversal(weighted, coverage, [served, blocks, *earlier], weights_at)
+    return Traversal(weighted, coverage, [served, packed], weights_at)
 
 
 def weighted_coreset(traversal: Traversal) -> DataFrame:

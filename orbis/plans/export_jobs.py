@@ -109,6 +109,37 @@ def ingest_invoice_exports(
     return spark.read.parquet(f"{out}/typed")
 
 
+def strict_export_load(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, fail: bool = False
+) -> DataFrame:
+    """Load the purchases of export files whose quantities are all whole numbers; refuse the other files.
+
+    One row per file: its lines, whether it was accepted, else its first bad
+    line, and its purchases.  The purchases of accepted files are written to
+    ``purchases`` in the run's folder.  With ``fail``, a bad line ends the run
+    with an error that names it, and nothing is written.
+    """
+    lines = ex.strict_lines(ex.read_invoice_exports(spark, tables_dir))
+    bought = (F.col("quantity") > 0) & F.col("customer_id").isNotNull()
+    bad_no = F.when(F.col("bad"), F.col("line_no"))
+    files = lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.min(bad_no).alias("bad_line_no"), F.min_by("line", bad_no).alias("bad_line"),
+        F.count_if(bought).alias("bought"))
+    accepted = F.col("bad_line_no").isNull()
+    report = files.select("file_name", "lines", accepted.alias("accepted"), "bad_line_no", "bad_line",
+                          F.when(accepted, F.col("bought")).alias("purchases"))
+    out = run_folder(spark, output_dir, "strict_load")
+    if fail:
+        first = report.where("NOT accepted").orderBy("file_name").first()
+        if first:
+            raise ValueError(f"{first['file_name']}, line {first['bad_line_no']}: {first['bad_line']!r}")
+    write_new(report, f"{out}/files")
+    report = spark.read.schema(report.schema).parquet(f"{out}/files")
+    purchases = lines.where(bought).join(report.where("accepted").select("file_name"), "file_name", "left_semi")
+    write_new(purchases.select("file_name", "product_id", "customer_id", "country"), f"{out}/purchases")
+    return report
+
+
 # SQL statements of the same results with the jobs' default parameters.
 
 _FIELDS = "string_split(line, ',')"
@@ -185,3 +216,13 @@ FROM typed
 WHERE n = 8 AND quantity IS NOT NULL AND invoice_ts IS NOT NULL AND unit_price IS NOT NULL
   AND (customer_text = '' OR customer_id IS NOT NULL)
 """
+
+STRICT_EXPORT_LOAD_SQL = f"""
+WITH l AS (SELECT file_name, line_no, line, {_QTY} AS quantity, {_CUST} AS customer_id FROM invoice_exports)
+SELECT file_name, COUNT(*) AS lines, BOOL_AND(quantity IS NOT NULL) AS accepted,
+  MIN(line_no) FILTER (WHERE quantity IS NULL) AS bad_line_no,
+  ARG_MIN(line, line_no) FILTER (WHERE quantity IS NULL) AS bad_line,
+  CASE WHEN BOOL_AND(quantity IS NOT NULL)
+    THEN COUNT(*) FILTER (WHERE quantity > 0 AND customer_id IS NOT NULL) END AS purchases
+FROM l GROUP BY file_name
+"""

@@ -22,6 +22,7 @@ from orbis.config import fresh_path, run_folder, write_new
 from orbis.ledger import Ledger
 from orbis.operators import coreset as CS
 from orbis.operators import kcenter as K
+from orbis.operators.ordering import with_sequence
 from orbis.operators.sharding import assign_shards
 from orbis.operators.traversal import (
     coverage_by_shard, farthest_first, kcenter_no_outliers, weighted_coreset as build_coreset,
@@ -174,6 +175,42 @@ def coreset_kcenter_outliers(
     return CS.result_frame(spark, [run])
 
 
+RESTARTS = """seed int, coreset_points bigint, final_radius double, guesses int, objective double,
+    center_ids array<bigint>, is_best boolean"""
+
+
+def kcenter_seeded_restarts(
+    spark: SparkSession, tables_dir: str, k: int = K_CENTERS, z: int = Z_OUTLIERS, num_shards: int = SHARDS,
+    restarts: int = 3,
+) -> DataFrame:
+    """The two-round solver from several starts; the least objective is marked, the lowest seed on ties.
+
+    Seed s starts each shard at the point in place s * 2147483647 modulo the
+    shard's size, by id from 0, so seed 0 is the usual run.
+    """
+    pts = assign_shards(S.site_points(spark, tables_dir), num_shards).persist()
+    try:
+        sizes = {r["shard"]: r["count"] for r in pts.groupBy("shard").count().collect()}
+        placed = with_sequence(pts, ["shard", "id"], "place")
+        before, starts = 0, []
+        for shard in sorted(sizes):
+            starts += [(seed, before + seed * 2147483647 % sizes[shard]) for seed in range(restarts)]
+            before += sizes[shard]
+        found = placed.join(F.broadcast(spark.createDataFrame(starts, "seed int, place bigint")), "place").collect()
+        runs = []
+        for seed in range(restarts):
+            first = {r["shard"]: (r["id"], [r["c0"], r["c1"]]) for r in found if r["seed"] == seed}
+            run = CS.run_coreset_kcenter(pts, k, z, num_shards, shards=pts, first=first)
+            run.coreset.unpersist()
+            runs.append(run)
+    finally:
+        pts.unpersist()
+    best = min(range(restarts), key=lambda i: runs[i].objective)
+    return spark.createDataFrame(
+        [(i, r.coreset_points, r.final_radius, r.guesses, r.objective, r.center_ids, i == best)
+         for i, r in enumerate(runs)], RESTARTS)
+
+
 REPORT_SCHEMA = StructType([
     StructField("k", IntegerType()), StructField("z", IntegerType()), StructField("num_shards", IntegerType()),
     StructField("n_points", LongType()), StructField("coreset_points", LongType()),

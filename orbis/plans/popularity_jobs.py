@@ -128,6 +128,12 @@ def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame
     return pop.country_spelling_variants(read_invoice_lines(spark, tables_dir))
 
 
+def product_companions(spark: SparkSession, tables_dir: str, h: int = 5) -> DataFrame:
+    """For each product, the H other products that most of its buyers also bought."""
+    pairs = pop.distinct_pairs(read_transactions(spark, tables_dir), pop.ALL_COUNTRIES)
+    return pop.product_companions(pairs, h)
+
+
 # SQL statements of the same results over tables registered under their own
 # names, with the jobs' default parameters; the test suite checks the jobs
 # against them on an independent engine.
@@ -224,3 +230,12 @@ SELECT normalized_country, country, lines,
        CAST(COUNT(*) OVER (PARTITION BY normalized_country) AS BIGINT) AS spellings
 FROM s
 """
+
+PRODUCT_COMPANIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT stock_code AS product_id, customer_id FROM invoice_lines WHERE {_PURCHASE}),
+shared AS (
+  SELECT a.product_id, b.product_id AS companion_id, COUNT(*) AS common_buyers
+  FROM p a JOIN p b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT product_id, CAST(ROW_NUMBER() OVER w AS INT) AS rank, companion_id, common_buyers FROM shared
+WINDOW w AS (PARTITION BY product_id ORDER BY common_buyers DESC, companion_id) QUALIFY ROW_NUMBER() OVER w <= 5
+"""

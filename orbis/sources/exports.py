@@ -157,3 +157,13 @@ def ingest_counts(classified: DataFrame) -> DataFrame:
         F.count(F.when(F.col("reason").isNull(), True)).alias("accepted"),
         F.count(F.col("reason")).alias("rejected"),
     )
+
+
+def strict_lines(exports: DataFrame) -> DataFrame:
+    """Export lines read positionally with ``bad``: true where the quantity is not a whole 32-bit number."""
+    fields = P.split_plain(F.col("line"))
+    quantity = P.digits_as(P.field(fields, 3), "int")
+    return exports.select(
+        "file_name", "line_no", "line", quantity.isNull().alias("bad"), P.field(fields, 1).alias("product_id"),
+        quantity.alias("quantity"), P.digits_as(P.field(fields, 6), "bigint").alias("customer_id"),
+        P.field(fields, 7).alias("country"))

@@ -6,6 +6,7 @@ import pytest
 
 from orbis.plans import export_jobs as jobs
 from orbis.sources import exports as ex
+from orbis.sources.textfiles import read_text_lines
 from tests.oracle import assert_same
 
 CASES = [
@@ -13,6 +14,7 @@ CASES = [
     (jobs.product_listing_from_exports, jobs.PRODUCT_LISTING_FROM_EXPORTS_SQL, True),
     (jobs.export_parse_report, jobs.EXPORT_PARSE_REPORT_SQL, False),
     (jobs.export_ranking_counts, jobs.EXPORT_RANKING_COUNTS_SQL, False),
+    (jobs.strict_export_load, jobs.STRICT_EXPORT_LOAD_SQL, False),
     (jobs.ingest_invoice_exports, jobs.INGEST_INVOICE_EXPORTS_SQL, False),
 ]
 
@@ -88,3 +90,26 @@ def test_ranking_job_reports_counts(spark, sf001, tmp_path):
     counts = spark.read.parquet(str(run / "counts")).first()
     expected = jobs.export_ranking_counts(spark, sf001).first()
     assert (counts.input_lines, counts.pairs) == (expected.input_lines, expected.pairs)
+
+
+def test_strict_load_can_fail_on_the_first_bad_line(spark, sf0001):
+    with pytest.raises(ValueError, match=", line "):
+        jobs.strict_export_load(spark, sf0001, fail=True)
+
+
+@pytest.mark.parametrize("split_bytes", [None, "40"])
+def test_text_lines_are_numbered_across_splits(spark, tmp_path, split_bytes):
+    texts = [f"row {i}, ä" * (i % 4) for i in range(60)]
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "1+1.csv").write_bytes("\ufeff".encode() + "\n".join(texts).encode() + b"\n")
+    (tmp_path / "c.txt").write_bytes(b"x\r\n\r\ny")
+    if split_bytes:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        found = read_text_lines(spark, str(tmp_path)).orderBy("file_name", "line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert [tuple(r) for r in found] == [*[("a b/1+1.csv", i, x) for i, x in enumerate(texts)],
+                                         ("c.txt", 0, "x"), ("c.txt", 1, ""), ("c.txt", 2, "y")]

@@ -322,3 +322,11 @@ def test_anchor_first_radius(spark):
     lonely = _frame(spark, [(0, 0), (100, 0), (101, 0)])
     with pytest.raises(ValueError):
         K.solve_distributed(lonely, 1, 1, 0.0, init="anchor")
+
+
+def test_restarts_begin_with_the_usual_run(spark, sf0001):
+    runs = jobs.kcenter_seeded_restarts(spark, sf0001, 3, 2, 4, restarts=2).collect()
+    usual = jobs.coreset_kcenter_outliers(spark, sf0001, 3, 2, 4).first()
+    assert (runs[0].coreset_points, runs[0].final_radius, runs[0].guesses, runs[0].objective, runs[0].center_ids) == (
+        usual.coreset_points, usual.final_radius, usual.guesses, usual.objective, usual.center_ids)
+    assert [r.is_best for r in runs] == [runs[0].objective <= runs[1].objective, runs[0].objective > runs[1].objective]

@@ -10,6 +10,7 @@ from orbis.plans import popularity_jobs as jobs
 from tests.oracle import assert_same
 
 CASES = [
+    (jobs.product_companions, jobs.PRODUCT_COMPANIONS_SQL, False),
     (jobs.qualifying_purchases, jobs.QUALIFYING_PURCHASES_SQL, False),
     (jobs.distinct_buyer_pairs, jobs.DISTINCT_BUYER_PAIRS_SQL, False),
     (jobs.product_popularity, jobs.PRODUCT_POPULARITY_SQL, False),
