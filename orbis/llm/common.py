@@ -22,6 +22,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """The columns doc_id (long) and text, to be sent to Python in batches of bounded bytes.
+
+    One row may hold a word or a book, so a batch is bounded by its size, for the
+    rest of the session; Spark's own bound counts rows.
+    """
+    conf = docs.sparkSession.conf
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    return docs.select(F.col("doc_id").cast("long"), "text")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each slice holds about ``max_bytes`` of ``column``.
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from orbis.llm.common import pair_cells, saved, slices
+from orbis.llm.common import pair_cells, saved, slices, texts_of
 
 BITS = 128
 COMPARED = """doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,
@@ -94,7 +94,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                 ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
                 ("near_edited", pa.float64()), ("near_next", pa.float64())]))
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts_of(docs).fillna("", "text")
     texts = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     found = saved(texts.mapInArrow(compare, f"{COMPARED}, {ends}"), "compared-texts")
     # Two rows per range: the text that opens it and the one that closes it.

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orbis.llm.common import word_hashes
+from orbis.llm.common import texts_of, word_hashes
 
 MIX = np.uint64(0x94D049BB133111EB)
 COUNTS = "bucket int, block int, size int, grams binary, counts binary"
@@ -80,7 +80,7 @@ def score_documents(docs: DataFrame, order: int = 2, block_bytes: int = 16 << 20
     others hold each of its n-grams.  A block then looks up its documents'
     n-grams and sums their scores.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = texts_of(docs)
     words = F.size(F.array_remove(F.split(F.translate("text", "\n\t\r", "   "), " "), ""))
     size = texts.agg(F.sum(F.octet_length("text")).alias("bytes"),
                      F.sum(F.when(F.col("text").isNotNull(), words)).alias("words")).first()

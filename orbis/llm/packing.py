@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from orbis.llm.common import saved, slices
+from orbis.llm.common import saved, slices, texts_of
 from orbis.llm.tokens import encoder
 
 ENCODED = "doc_id long, n_tokens long, sketch long, ids binary"
@@ -117,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
         some = np.flatnonzero(held)
         yield pa.RecordBatch.from_pydict({"token": pa.array(some, pa.int64()), "docs": pa.array(held[some], pa.int64())})
 
-    encoded = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ENCODED), "encoded-documents")
+    encoded = saved(texts_of(docs).mapInArrow(encode, ENCODED), "encoded-documents")
     size = encoded.agg(F.count("*").alias("docs"), F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("tokens")).first()
     mean_length = size["tokens"] / max(1, size["docs"])
     # As many rows as the tokenizer has ids, however large the corpus.

@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from orbis.llm.common import slices
+from orbis.llm.common import slices, texts_of
 
 #: Character classes, as the ASCII characters of each; all other bytes form the last class.
 CLASSES = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".,;:?'\"()-", "!",
@@ -122,7 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> T
 
     drawn = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", F.col("quality").cast("double"))
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    known = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "quality")
+    known = texts_of(docs).join(F.broadcast(drawn), "doc_id").select("text", "quality")
     rows = known.mapInArrow(describe, "quality double, x array<double>").orderBy("x").toPandas()
     x = np.stack(rows["x"]) if len(rows) else np.zeros((0, len(text_statistics(""))))
     return fit_trees(x, rows["quality"].to_numpy(float))

@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orbis.llm.common import saved, slices
+from orbis.llm.common import saved, slices, texts_of
 
 #: Where a sentence ends: closing marks before white space, or a line's end.
 SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
@@ -95,7 +95,7 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = 2, words: int = 12)
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)],
                                              ["doc_id", "span_hash", "n_words", "start", "end", "again"])
 
-    present = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    present = texts_of(docs).where("doc_id IS NOT NULL AND text IS NOT NULL")
     spans = present.mapInArrow(find, SPANS)
     # Runs that a document repeats itself need no join; `again` marks them, and one of each hash takes part below.
     key = ["span_hash", "n_words"]

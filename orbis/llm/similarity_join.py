@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orbis.llm.common import groups, pair_cells, saved, slices, word_hashes
+from orbis.llm.common import groups, pair_cells, saved, slices, texts_of, word_hashes
 from orbis.llm.components import components
 
 MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -100,7 +100,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5, r
                 "doc_id": batch["doc_id"], "set_hash": pa.array(rows["set_hash"], pa.int64()),
                 "n": pa.array(rows["n"], pa.int32()), "path": pa.array(rows["path"], pa.list_(pa.int64()))})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = texts_of(docs)
     sampled = saved(texts.mapInArrow(sample, "doc_id long, set_hash long, n int, path array<long>"), "sampled-sets")
     with_words = sampled.where("n > 0 AND doc_id IS NOT NULL")
     copies = with_words.select("doc_id", "set_hash", "n").distinct().groupBy("set_hash", "n") \

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from orbis.llm.common import slices
+from orbis.llm.common import slices, texts_of
 from orbis.llm.tokens import encoder
 
 BLOCKS = """part int, part_tokens_before long, doc_ids array<long>, n_tokens array<int>,
@@ -64,7 +64,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ``end_id`` closes each document.  Null ids come first; rows that share an
     id are all kept, ordered by their text.  Other columns are not read.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = texts_of(docs)
     spark = docs.sparkSession
     dictionary, dictionary_hash = train_dictionary(docs, tokenizer, end_id)
     spark.createDataFrame([(dictionary, dictionary_hash)], "dictionary binary, hash long") \
