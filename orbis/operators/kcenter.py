@@ -16,12 +16,11 @@ leaves at most z weight uncovered.
 Two executions of the same definition:
 
 * ``solve_distributed`` keeps the points distributed.  A trial scores every
-  point with a grid radius join (``operators.neighbors``) against the still
-  uncovered points, per step on small inputs; on larger ones each pick joins
-  all points only with the points it newly covers and subtracts their weight,
-  so a trial costs about two full joins rather than one per step.  The chosen
-  centers travel back into the plan as literals, so "uncovered" is a
-  projection, not a join.
+  point once with a grid radius join (``operators.neighbors``); each pick then
+  joins all points only with the points it newly covers and subtracts their
+  weight, so a trial costs about two full joins.  Radii at which no k balls can
+  hold enough weight fail without a trial.  The chosen centers travel back into
+  the plan as literals, so "uncovered" is a projection, not a join.
 * ``solve_bounded`` runs the same search in one task with NumPy, for inputs
   whose size is checked to be at most ``MAX_LOCAL_POINTS`` -- the weighted
   coreset of the two-round solver, whose size is L*(k+z+1) by construction.
@@ -29,15 +28,13 @@ Two executions of the same definition:
 
 from __future__ import annotations
 
-import itertools
-import math
 import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, DoubleType, IntegerType, LongType, StructField, StructType,
@@ -101,97 +98,23 @@ def _weight(df: DataFrame) -> int:
     return int(df.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0])
 
 
-# Cells per scoring radius for the pruned arg-max, by dimension (d <= 3).
-PRUNE_CELLS = {1: 16, 2: 8, 3: 3}
-_MARGIN = 1e-9
+def _must_fail(points: DataFrame, names: list[str], k: int, z: int, cover_r: float) -> bool:
+    """True if no k balls of radius ``cover_r`` can leave at most z weight uncovered.
 
-
-def _offsets(d: int, c: int) -> list[tuple[tuple[int, ...], bool]]:
-    """Cell offsets that can hold points within c cells, and whether the whole
-    neighbour cell is always within reach (box max-distance below c cells)."""
-    out = []
-    for off in itertools.product(range(-c - 1, c + 2), repeat=d):
-        gap = math.sqrt(sum(max(0, abs(o) - 1) ** 2 for o in off))
-        far = math.sqrt(sum((abs(o) + 1) ** 2 for o in off))
-        if gap <= c * (1 + _MARGIN):
-            out.append((off, far <= c * (1 - _MARGIN)))
-    return out
-
-
-def _best_by_pruning(points: DataFrame, open_points: DataFrame, names: list[str], score_r: float) -> Row:
-    """Exact arg-max of the uncovered weight within ``score_r`` over all points.
-
-    Points are bucketed in cells of side score_r / c.  Per cell of candidate
-    points, the open weight of neighbour cells that lie wholly within reach is
-    a lower bound on every point's score, and that of cells within reach at all
-    an upper bound.  Only cells whose upper bound reaches the best lower bound
-    can hold the winner; their points are scored exactly, and only the
-    boundary cells need point-to-point distance tests.  Every point outside
-    those cells scores strictly less, so ties are still broken exactly.
+    The weight of a ball is at most that of the grid cells around it, so one sum
+    per cell rules out most small radii without a trial.
     """
-    d = len(names)
-    c = PRUNE_CELLS[d]
-    side = score_r / c
-    cell = [F.floor(F.col(n) / F.lit(side)).cast("bigint").alias(f"g{i}") for i, n in enumerate(names)]
-    keys = [f"g{i}" for i in range(d)]
-    offsets = _offsets(d, c)
-    off_arr = F.array(*[
-        F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)], F.lit(full).alias("full"))
-        for off, full in offsets
-    ])
-    weights = open_points.select(*cell, "weight").groupBy(*keys).agg(F.sum("weight").alias("w"))
-    cells = points.select(*cell).distinct()
-    reach = cells.select(*keys, F.explode(off_arr).alias("o")).select(
-        *keys, *[(F.col(f"g{i}") + F.col(f"o.o{i}")).alias(f"b{i}") for i in range(d)], F.col("o.full").alias("full")
-    )
-    w_side = weights.select(*[F.col(f"g{i}").alias(f"b{i}") for i in range(d)], "w")
-    bounds = (
-        reach.join(w_side, [f"b{i}" for i in range(d)])
-        .groupBy(*keys)
-        .agg(F.sum(F.when(F.col("full"), F.col("w")).otherwise(0)).alias("lb"), F.sum("w").alias("ub"))
-        .persist()
-    )
-    try:
-        best_lb = bounds.agg(F.max("lb")).first()[0] or 0
-        hopeful = bounds.where(F.col("ub") >= F.lit(best_lb)).select(*keys, "lb")
-        cand = points.select("id", "ord", *names, *cell).join(hopeful, keys)
-        edge = F.array(*[
-            F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)]) for off, full in offsets if not full
-        ])
-        probe = cand.select("id", *names, *keys, F.explode(edge).alias("o")).select(
-            F.col("id").alias("p_id"), *[F.col(n).alias(f"p_{n}") for n in names],
-            *[(F.col(f"g{i}") + F.col(f"o.o{i}")).alias(f"g{i}") for i in range(d)],
-        )
-        opened = open_points.select(*[F.col(n).alias(f"q_{n}") for n in names], "weight", *cell)
-        dist = G.distance(G.cols([f"p_{n}" for n in names]), G.cols([f"q_{n}" for n in names]))
-        extra = (
-            probe.join(opened, keys)
-            .where(dist <= F.lit(score_r))
-            .groupBy("p_id").agg(F.sum("weight").alias("extra"))
-        )
-        scored = cand.join(extra, cand["id"] == extra["p_id"], "left").select(
-            "id", "ord", *names, (F.col("lb") + F.coalesce("extra", F.lit(0))).alias("score")
-        )
-        return scored.agg(
-            F.max(F.struct("score", (-F.col("ord")).alias("neg_ord"), "id", "ord", *names)).alias("b")
-        ).first()["b"]
-    finally:
-        bounds.unpersist()
-
-
-def _best_by_join(points: DataFrame, open_points: DataFrame, names: list[str], score_r: float) -> Row | None:
-    """Exact arg-max through a full radius join of all points against the open ones; None when none is open."""
-    pairs = NB.radius_pairs(points.select("id", "ord", *names), open_points.select("id", *names, "weight"), score_r)
-    best = (
-        pairs.groupBy("l_id", "l_ord", *[f"l_{n}" for n in names])
-        .agg(F.sum("r_weight").alias("score"))
-        .agg(F.max(F.struct("score", (-F.col("l_ord")).alias("neg_ord"), "l_id", "l_ord",
-                            *[f"l_{n}" for n in names])).alias("b"))
-        .first()["b"]
-    )
-    if best is None:
-        return None
-    return Row(score=best["score"], id=best["l_id"], ord=best["l_ord"], **{n: best[f"l_{n}"] for n in names})
+    side = cover_r * (1 + 1e-9)
+    cells = [(F.floor(F.col(n) / side) if side else F.col(n)).alias(f"g{i}") for i, n in enumerate(names)]
+    keys = [f"g{i}" for i in range(len(names))]
+    held = points.select(*cells, "weight").groupBy(*keys).agg(F.sum("weight").alias("weight"))
+    total = _weight(held)
+    for key in keys if side else []:
+        around = held.select(*[F.explode(F.array(F.col(c) - 1, F.col(c), F.col(c) + 1)).alias(c) if c == key else c
+                               for c in keys], "weight")
+        held = around.groupBy(*keys).agg(F.sum("weight").alias("weight"))
+    heaviest = held.agg(F.max("weight")).first()[0] or 0
+    return k * heaviest < total - z
 
 
 def _ball_scores(points: DataFrame, open_points: DataFrame, names: list[str], score_r: float) -> DataFrame:
@@ -209,8 +132,8 @@ def _best_score(scores: DataFrame, names: list[str]) -> Row | None:
     ).first()["b"]
 
 
-def _incremental_trial(points: DataFrame, k: int, names: list[str], score_r: float, cover_r: float) -> list[Pick]:
-    """The greedy steps with scores kept up to date instead of recomputed.
+def greedy_trial(points: DataFrame, k: int, r: float, alpha: float = 0.0) -> list[Pick]:
+    """One trial at radius ``r`` on distributed points (id, ord, c0.., weight).
 
     Every point is scored once against all points.  A pick covers a set R of
     open points; the only scores that change are those of points within
@@ -221,6 +144,9 @@ def _incremental_trial(points: DataFrame, k: int, names: list[str], score_r: flo
     step at a time; a lost partition is rebuilt from at most k steps of
     lineage.
     """
+    _check(k, 0, alpha)
+    names = G.coord_names(G.dims_of(points.columns))
+    score_r, cover_r = radii(r, alpha)
     open_weight = _weight(points)
     picks: list[Pick] = []
     scores = _ball_scores(points, points, names, score_r).persist(StorageLevel.MEMORY_AND_DISK)
@@ -251,67 +177,6 @@ def _incremental_trial(points: DataFrame, k: int, names: list[str], score_r: flo
     return picks
 
 
-# Below this many points the plain radius join beats the pruned search, whose
-# bound computation costs a few extra small jobs per greedy step.
-PRUNE_MIN_POINTS = 500_000
-# From this many points the incremental scores are used instead of a full join
-# per step.  They run three small jobs per step instead of one, which pays off
-# only once the radius joins are large: on a local master at 16k points a
-# single trial at a wide radius ran 2.4-3.8 times faster, but a whole search,
-# whose early guesses are small joins, ran about as fast as before.
-INCREMENTAL_MIN_POINTS = 50_000
-
-
-def greedy_trial(
-    points: DataFrame, k: int, r: float, alpha: float = 0.0, prune: bool | None = None,
-    incremental: bool | None = None,
-) -> list[Pick]:
-    """One trial at radius ``r`` on distributed points (id, ord, c0.., weight).
-
-    Each greedy step is one Spark job: the open weight before the step is an
-    ``Observation`` on the same plan that finds the best center, so it needs
-    no pass of its own.  ``prune`` forces (True) or disables (False) the
-    cell-bound search; by default it is used for large inputs.
-    ``incremental`` keeps the scores between steps and updates them by the
-    points each pick covers (see ``_incremental_trial``); by default it is
-    used when neither search is forced and the input lies between
-    ``INCREMENTAL_MIN_POINTS`` and the pruning bound.  All three ways give the
-    same picks.
-    """
-    _check(k, 0, alpha)
-    names = G.coord_names(G.dims_of(points.columns))
-    score_r, cover_r = radii(r, alpha)
-    if prune is None and incremental is None:
-        n = points.count()
-        prune = n >= PRUNE_MIN_POINTS
-        incremental = INCREMENTAL_MIN_POINTS <= n < PRUNE_MIN_POINTS
-    if incremental:
-        return _incremental_trial(points, k, names, score_r, cover_r)
-    if prune is None:
-        prune = points.count() >= PRUNE_MIN_POINTS
-    use_pruning = prune and score_r > 0 and len(names) in PRUNE_CELLS
-    picks: list[Pick] = []
-    while len(picks) < k:
-        seen = Observation()
-        open_points = _uncovered(points, names, picks, cover_r).observe(
-            seen, F.coalesce(F.sum("weight"), F.lit(0)).alias("w")
-        )
-        if use_pruning:
-            best = _best_by_pruning(points, open_points, names, score_r)
-        else:
-            best = _best_by_join(points, open_points, names, score_r)
-        # With no open point the observed plan may never run; nothing is open then.
-        open_weight = 0 if best is None else int(seen.get["w"])
-        if picks:
-            picks[-1].uncovered_after = open_weight
-        if open_weight == 0:
-            break
-        picks.append(Pick(len(picks), best["ord"], best["id"], [best[n] for n in names], int(best["score"]), 0))
-    if len(picks) == k:
-        picks[-1].uncovered_after = _weight(_uncovered(points, names, picks, cover_r))
-    return picks
-
-
 def _first_gap(points: DataFrame, m: int, distinct: bool) -> float | None:
     names = G.coord_names(G.dims_of(points.columns))
     if distinct:
@@ -359,9 +224,9 @@ def solve_distributed(
             r = _first_gap(cached, m, distinct=False) or 0.0
         initial = r
         for guess in range(1, MAX_GUESSES + 1):
-            picks = greedy_trial(cached, k, r, alpha)
-            uncovered = picks[-1].uncovered_after
-            if uncovered <= z:
+            picks = [] if _must_fail(cached, names, k, z, radii(r, alpha)[1]) else greedy_trial(cached, k, r, alpha)
+            uncovered = picks[-1].uncovered_after if picks else None
+            if uncovered is not None and uncovered <= z:
                 return {
                     "initial_radius": initial, "final_radius": r, "guesses": guess,
                     "uncovered_weight": uncovered, "center_ids": [p.id for p in picks], "picks": picks,

@@ -219,47 +219,30 @@ def test_label_points_outliers(spark, sf0001, tmp_path):
     assert len(rows) == S.site_points(spark, sf0001).count()
 
 
-@pytest.mark.parametrize("radius", [0.0, 4.0, 60.0, 400.0])
-def test_pruned_search_matches_full_join(spark, sf0001, radius):
+@pytest.mark.parametrize("radius", [0.0, 60.0, 900.0])
+def test_greedy_trial_matches_arrays(spark, sf0001, radius):
     pts = S.site_points(spark, sf0001).withColumn("ord", F.col("id")).persist()
-    pruned = K.greedy_trial(pts, 4, radius, 0.5, prune=True)
-    joined = K.greedy_trial(pts, 4, radius, 0.5, prune=False)
-    assert pruned == joined
-    pts.unpersist()
-
-
-@pytest.mark.parametrize("radius", [0.0, 4.0, 60.0, 400.0, 900.0])
-def test_incremental_scores_match_full_join(spark, sf0001, radius):
-    pts = S.site_points(spark, sf0001).withColumn("ord", F.col("id")).persist()
-    updated = K.greedy_trial(pts, 5, radius, 0.0, incremental=True)
-    joined = K.greedy_trial(pts, 5, radius, 0.0, prune=False)
-    assert updated == joined
+    rows = sorted(pts.collect(), key=lambda r: r.id)
+    near = K._pairwise(np.array([(r.c0, r.c1) for r in rows]))
+    weight, open_, want = np.array([r.weight for r in rows]), np.ones(len(rows), bool), []
+    while len(want) < 5 and open_.any():
+        best = int(np.argmax((near <= radius) @ (weight * open_)))
+        open_ &= near[best] > 3 * radius
+        want.append((rows[best].id, int(weight[open_].sum())))
+    assert [(p.id, p.uncovered_after) for p in K.greedy_trial(pts, 5, radius, 0.0)] == want
     pts.unpersist()
 
 
-def test_incremental_scores_match_brute_force(spark):
+def test_a_pick_that_covers_everything_ends_the_trial(spark):
     # Built points: weighted clumps, a repeated location, and points that one
     # wide pick covers entirely, so the trial stops before k picks.
     coords = [(0, 0), (0.5, 0.2), (0.4, 0.4), (9, 9), (9.2, 9.1), (9, 9), (30, 1), (30.4, 1.3), (200, -50)]
     weights = [1, 2, 1, 3, 1, 1, 2, 2, 5]
     df = _frame(spark, coords, weights)
-    for r in (0.5, 5.0, 100.0):
-        assert K.greedy_trial(df, 3, r, 0.0, incremental=True) == K.greedy_trial(df, 3, r, 0.0, prune=False)
-    got = K.solve_distributed(df, 2, 1, 0.0)
-    got.pop("picks")
-    assert got == brute_search(coords, weights, 2, 1, 0.0)
-
-
-def test_pruned_search_matches_brute_force(spark):
-    # Built points: tight clumps, a duplicate location and one far point.
-    coords = [(0, 0), (0.5, 0.2), (0.4, 0.4), (9, 9), (9.2, 9.1), (9, 9), (30, 1), (30.4, 1.3), (200, -50)]
-    weights = [1, 2, 1, 3, 1, 1, 2, 2, 5]
-    df = _frame(spark, coords, weights)
+    assert len(K.greedy_trial(df, 3, 100.0, 0.0)) == 1
     got = K.solve_distributed(df, 2, 1, 0.0)
-    picks = K.greedy_trial(df, 2, got["final_radius"], 0.0, prune=True)
     got.pop("picks")
     assert got == brute_search(coords, weights, 2, 1, 0.0)
-    assert [p.id for p in picks] == got["center_ids"]
 
 
 def test_batched_sweep_equals_independent_runs(spark, sf0001):
@@ -314,7 +297,7 @@ def test_anchor_first_radius(spark):
     assert sol["initial_radius"] == 0.5
     r, guesses = 0.5, 1
     while True:
-        picks = K.greedy_trial(df, 2, r, 0.0, prune=False)
+        picks = K.greedy_trial(df, 2, r, 0.0)
         if picks[-1].uncovered_after <= 1:
             break
         r, guesses = 2 * r, guesses + 1
