@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import random
 import zlib
 
@@ -14,10 +15,15 @@ from orbis.llm.tokens import Encoder, default_tokenizer
 from tests.llm.rows import documents, no_documents, odd_documents, prose
 
 
-def whole(text: str | None) -> bytes:
+@functools.cache
+def tokenizer():
     from tokenizers import Tokenizer
 
-    ids = Tokenizer.from_file(default_tokenizer()).encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(default_tokenizer())
+
+
+def whole(text: str | None) -> bytes:
+    ids = tokenizer().encode(text or "", add_special_tokens=False).ids
     return np.array([*ids, 1], "<u4").tobytes()
 
 
