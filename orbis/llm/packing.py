@@ -31,13 +31,11 @@ class Index:
         norm = k1 * (1 - b + b * lengths / mean_length)
         self.weight = (idf[term] * count * (k1 + 1) / (count + norm[self.doc])).astype(np.float32)
         self.bounds = np.searchsorted(term, np.arange(len(idf) + 1))
-        self.docs, self.idf, self.norm = docs, idf, norm
+        self.docs = docs
 
-    def neighbours(self, doc: int, unused: np.ndarray, query_terms: int = 24, most: int = 16) -> list[int]:
-        """Unused documents that share the document's heaviest terms, the closest last."""
-        own, count = np.unique(self.docs[doc], return_counts=True)
-        own = own[np.argsort(-self.idf[own] * count / (count + self.norm[doc]), kind="stable")[:query_terms]]
-        rows = [slice(self.bounds[t], self.bounds[t + 1]) for t in own]
+    def neighbours(self, doc: int, unused: np.ndarray, most: int = 16) -> list[int]:
+        """The best unused documents by all distinct ids of the document, the closest last."""
+        rows = [slice(self.bounds[t], self.bounds[t + 1]) for t in np.unique(self.docs[doc])]
         score = np.bincount(np.concatenate([self.doc[r] for r in rows]),
                             np.concatenate([self.weight[r] for r in rows]), len(unused)) * unused
         best = np.argpartition(-score, most)[:most] if len(score) > most else np.arange(len(score))

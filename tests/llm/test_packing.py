@@ -53,3 +53,14 @@ def test_best_neighbours_in_all_blocks_are_found():
             closest.add(*other, step=20)
         assert np.allclose(closest.score, -np.sort(-scores[rows], axis=1)[:, :16], rtol=1e-4)
         assert np.allclose(closest.score, np.take_along_axis(scores[rows], closest.other, axis=1), rtol=1e-4)
+
+
+def test_neighbours_count_every_id_of_a_long_document():
+    docs, idf, mean_length = some_documents()
+    scores = brute_force(docs, idf, mean_length)
+    index, unused = Index(docs, idf, mean_length), np.ones(len(docs), bool)
+    for doc in range(len(docs)):
+        unused[doc] = False
+        others = np.delete(scores[doc], doc)
+        assert np.allclose(scores[doc][index.neighbours(doc, unused)], np.sort(others)[-16:], rtol=1e-4)
+        unused[doc] = True
