@@ -63,7 +63,17 @@ def backoff_scores(texts: list[str | None], elsewhere: list[np.ndarray], n_words
     return scores
 
 
-def score_documents(docs: DataFrame, order: int = 2, block_bytes: int = 16 << 20) -> DataFrame:
+def _packed(hashes: np.ndarray) -> bytes:
+    """Ascending hashes as gaps, with equal places of all gaps together, so that leading zeros compress."""
+    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    gaps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(gaps, dtype=np.uint64)
+
+
+def score_documents(docs: DataFrame, order: int = 3, block_bytes: int = 16 << 20) -> DataFrame:
     """How likely every document's words are after one another in all other documents.
 
     Returns doc_id, n_words and log_score, the sum over the words of the log of
@@ -93,7 +103,7 @@ def score_documents(docs: DataFrame, order: int = 2, block_bytes: int = 16 << 20
             values, counts = np.unique(grams[grams > 0], return_counts=True)
             buckets = ((values >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32)).astype(np.int64)
             edges = np.searchsorted(buckets, np.arange(n_blocks + 1))
-            rows += [{"bucket": b, "block": number, "size": n, "grams": values[i:j].tobytes(),
+            rows += [{"bucket": b, "block": number, "size": n, "grams": _packed(values[i:j]),
                       "counts": counts[i:j].astype(np.uint32).tobytes()}
                      for b, (i, j) in enumerate(zip(edges, edges[1:])) if i < j]
         return pa.Table.from_pylist(rows, _schema())
@@ -105,7 +115,7 @@ def score_documents(docs: DataFrame, order: int = 2, block_bytes: int = 16 << 20
             if not own:
                 continue
             counts = [np.frombuffer(x["counts"], np.uint32) for x in own]
-            _, place = np.unique(np.frombuffer(b"".join(x["grams"] for x in own), np.uint64), return_inverse=True)
+            _, place = np.unique(np.concatenate([_unpacked(x["grams"]) for x in own]), return_inverse=True)
             joined = np.concatenate(counts).astype(np.int64)
             others = np.bincount(place, joined).astype(np.int64)[place] - joined
             for x, part in zip(own, np.split(others, np.cumsum([len(c) for c in counts])[:-1])):
