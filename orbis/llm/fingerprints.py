@@ -132,15 +132,13 @@ def count_within(prints: DataFrame, radius: int = 6, blocks: int = 7) -> DataFra
     def half(start: int) -> Column:
         return F.conv(F.substring("fingerprint", start, 16), 16, -10).cast("long")
 
-    def signed(word: np.uint64) -> Column:
-        return F.lit(int(word.view(np.int64)))
+    def masked(column: str, side: int) -> Column:
+        return F.col(column).bitwiseAND(F.get(F.array(*[F.lit(int(w[side].view(np.int64))) for w in words]), F.col("table")))
 
     distinct = prints.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(F.count("*").alias("n"))
     distinct = saved(distinct.withColumns({"a": half(1), "b": half(17)}), "distinct-fingerprints")
-    keys = [F.struct(F.lit(t).alias("table"), F.xxhash64(F.lit(t), F.col("a").bitwiseAND(signed(x)),
-                                                         F.col("b").bitwiseAND(signed(y))).alias("key"))
-            for t, (x, y) in enumerate(words)]
-    entries = distinct.select("a", "b", "n", F.inline(F.array(*keys)))
+    entries = distinct.select("a", "b", "n", F.explode(F.sequence(F.lit(0), F.lit(len(words) - 1))).alias("table"))
+    entries = entries.withColumn("key", F.xxhash64("table", masked("a", 0), masked("b", 1)))
     cells = pair_cells(entries, "key", "a", piece_rows=512)
     cells = cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
 

@@ -68,7 +68,9 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, its likeness to an edited copy and to the next document, and how many are near it."""
     compared = saved(fingerprints.compare_with_edits(table(spark, tables_dir, "documents")), "document-fingerprints")
-    return compared.join(fingerprints.count_within(compared), "fingerprint").select(*compared.columns, "n_within")
+    # Copies that share four fifths of their five-word runs mostly differ in 6 to 12 bits.
+    near = fingerprints.count_within(compared, radius=12, blocks=14)
+    return compared.join(near, "fingerprint").select(*compared.columns, "n_within")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
