@@ -10,26 +10,41 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orbis.llm.common import saved, slices, texts_of
+from orbis.llm.common import saved, slices, texts_of, word_hashes
 
 #: Where a sentence ends: closing marks before white space, or a line's end.
 SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
 #: Where a sentence of more than LONG_SENTENCE words is cut too, so that one long sentence can form a run.
 CLAUSE_END = re.compile(r"[,;:]\s+")
-LONG_SENTENCE = 24
+LONG_SENTENCE = 16
+#: A clause of more than LONG_SENTENCE words is cut at least once in so many words.
+CUT_WORDS = 8
 #: Odd base of the polynomial that hashes a run from its sentences' hashes, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 SPANS = "doc_id long, span_hash long, n_words int, start int, end int, again boolean"
 
 
+def _content_cuts(text: str, start: int, end: int) -> list[int]:
+    """Places to cut a long clause: after the word with the smallest hash of every CUT_WORDS in a row.
+
+    They depend on the words around them alone, so a passage is cut alike wherever it stands.
+    """
+    words = list(re.compile(r"\S+").finditer(text, start, end))
+    hashes = word_hashes([m[0] for m in words])
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, CUT_WORDS)[:, ::-1]
+    last = np.unique(np.arange(len(windows)) + CUT_WORDS - 1 - windows.argmin(axis=1))
+    return [words[i + 1].start() for i in last if i + 1 < len(words)]
+
+
 def sentence_spans(text: str, sentences: int, words: int) -> tuple[np.ndarray, ...]:
     """The text's runs as (hash, number of words, first character, end).
 
     A run is the shortest one of at least ``sentences`` consecutive sentences
     and ``words`` words that begins or that ends at a sentence.  Taking both
     covers a repeated passage up to its last sentence.  The clauses of a long
-    sentence count as sentences.
+    sentence count as sentences, and so do the pieces of a long clause: every
+    repeated passage of over 50 words holds a whole run.
     """
     import xxhash
 
@@ -41,6 +56,11 @@ def sentence_spans(text: str, sentences: int, words: int) -> tuple[np.ndarray, .
                    for m in CLAUSE_END.finditer(text, a, b)]
         bounds = np.union1d(bounds, np.array(clauses, int))
         parts = [text[a:b].split() for a, b in zip(bounds, bounds[1:])]
+        cuts = [x for a, b, words_in in zip(bounds, bounds[1:], parts) if len(words_in) > LONG_SENTENCE
+                for x in _content_cuts(text, a, b)]
+        if cuts:
+            bounds = np.union1d(bounds, np.array(cuts, int))
+            parts = [text[a:b].split() for a, b in zip(bounds, bounds[1:])]
     n = len(parts)
     before = np.cumsum([0, *map(len, parts)])
     if n < sentences or before[-1] < words:
