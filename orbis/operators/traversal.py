@@ -5,12 +5,13 @@ each next pick is the point farthest from its nearest earlier pick (lowest id on
 ties), and picking stops after ``m`` picks or when that distance is 0.
 
 All shards are traversed together, and no shard is ever gathered in one task.
-The points are packed into blocks of bounded size.  Each round is one Spark job
-over the blocks: a block takes its shard's latest picks, finds how far each of its
-points is from the nearest pick so far, and reports its farthest point.  The
-farthest of each shard is the next pick, so a round moves one row per block and
-gathers one per shard.  Every few rounds the blocks are written out with the
-distances found so far, which later rounds start from.
+The points are packed into blocks of bounded size.  A round is one Spark job over
+the blocks and yields several picks: every task finds, per shard, its
+``CANDIDATES`` farthest points and the greatest distance among the points it left
+out.  The driver picks from these candidates, and works out how near each new
+pick comes to the others, for as long as the farthest candidate lies strictly
+beyond all that was left out; then the next round starts.  What a round sends to
+the driver grows with the number of cores and shards, not with the points.
 """
 
 from __future__ import annotations
@@ -29,11 +30,14 @@ from orbis.config import fresh_path, spread
 from orbis.functions import geometry as G
 
 BLOCK_POINTS = 65_536
-#: So many rounds start from the same blocks before new ones are written.
-ROUNDS_KEPT = 16
-FARTHEST = "shard int, far double, far_id long, far_coords array<double>"
-BLOCKS = """shard int, ids binary, coords binary, weights binary, near binary, near_rank binary,
-    far double, far_id long, far_coords array<double>"""
+#: Points of a shard that a task offers as its next picks.
+CANDIDATES = 64
+#: So many picks of a shard are applied to the same blocks before new ones are written.
+PICKS_KEPT = 64
+BLOCKS = "shard int, ids binary, coords binary, weights binary, near binary, near_rank binary"
+BLOCK_KINDS = (("ids", np.int64), ("coords", np.float64), ("weights", np.int64), ("near", np.float64),
+               ("near_rank", np.int32))
+FARTHEST = "shard int, ids binary, coords binary, near binary, left_out double"
 
 # The per-block steps are shipped to executors by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -72,97 +76,164 @@ class Traversal:
         self._cached = []
 
 
-def _row(shard: int, ids: np.ndarray, coords: np.ndarray, weights: np.ndarray, near: np.ndarray,
-         rank: np.ndarray) -> dict:
-    """A block with its farthest point, the lowest id on ties."""
-    far = near.max()
-    at = np.flatnonzero(near == far)
-    at = at[ids[at].argmin()]
-    return {"shard": shard, "ids": ids.tobytes(), "coords": coords.tobytes(), "weights": weights.tobytes(),
-            "near": near.tobytes(), "near_rank": rank.tobytes(), "far": float(far), "far_id": int(ids[at]),
-            "far_coords": coords[:, at].tolist()}
+def _pack(points: DataFrame, names: list[str]) -> DataFrame:
+    """The points as blocks of one shard each, infinitely far from any pick.
 
+    A task fills blocks across the batches it receives, and holds at most as
+    many points as 16 full blocks.
+    """
 
-def _schema() -> pa.Schema:
-    binary = [(n, pa.binary()) for n in ("ids", "coords", "weights", "near", "near_rank")]
-    return pa.schema([("shard", pa.int32()), *binary, ("far", pa.float64()), ("far_id", pa.int64()),
-                      ("far_coords", pa.list_(pa.float64()))])
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[np.ndarray]] = {}
+        sizes: dict[int, int] = {}
 
+        def closed(shard: int) -> pa.RecordBatch:
+            values = np.concatenate(held.pop(shard), axis=1)
+            n = sizes.pop(shard)
+            columns = {"ids": values[0].view(np.int64), "weights": values[1].view(np.int64), "coords": values[2:],
+                       "near": np.full(n, np.inf), "near_rank": np.zeros(n, np.int32)}
+            return pa.RecordBatch.from_pydict(
+                {"shard": pa.array([shard], pa.int32()), **{c: [columns[c].tobytes()] for c, _ in BLOCK_KINDS}})
 
-def _pack(points: DataFrame, names: list[str]) -> DataFrame:
-    """The points as blocks whose points are infinitely far from any pick."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shard = batch["shard"].to_numpy(zero_copy_only=False)
-            order = np.argsort(shard, kind="stable")
-            columns = {n: batch[n].to_numpy(zero_copy_only=False)[order] for n in ("id", "weight", *names)}
-            shards, starts = np.unique(shard[order], return_index=True)
-            rows = []
-            for s, a, b in zip(shards, starts, [*starts[1:], len(order)]):
-                for i in range(a, b, BLOCK_POINTS):
-                    part = slice(i, min(b, i + BLOCK_POINTS))
-                    ids = columns["id"][part].astype(np.int64)
-                    coords = np.stack([columns[n][part].astype(np.float64) for n in names])
-                    rows.append(_row(int(s), ids, coords, columns["weight"][part].astype(np.int64),
-                                     np.full(len(ids), np.inf), np.zeros(len(ids), np.int32)))
-            yield pa.RecordBatch.from_pylist(rows, _schema())
+            shards = batch["shard"].to_numpy(zero_copy_only=False)
+            # One array per point: the bits of its id and weight, then its coordinates.
+            values = np.stack([batch["id"].to_numpy(zero_copy_only=False).astype(np.int64).view(np.float64),
+                               batch["weight"].to_numpy(zero_copy_only=False).astype(np.int64).view(np.float64),
+                               *[batch[n].to_numpy(zero_copy_only=False).astype(np.float64) for n in names]])
+            for shard in np.unique(shards).tolist():
+                held.setdefault(shard, []).append(values[:, shards == shard])
+                sizes[shard] = sizes.get(shard, 0) + held[shard][-1].shape[1]
+                if sizes[shard] >= BLOCK_POINTS:
+                    yield closed(shard)
+            if sum(sizes.values()) >= 16 * BLOCK_POINTS:
+                yield from [closed(shard) for shard in list(held)]
+        yield from [closed(shard) for shard in list(held)]
 
     return points.mapInArrow(pack, BLOCKS)
 
 
-def _arrays(block: dict, d: int) -> tuple[np.ndarray, ...]:
-    kinds = (("ids", np.int64), ("coords", np.float64), ("weights", np.int64), ("near", np.float64),
-             ("near_rank", np.int32))
-    ids, coords, weights, near, rank = (np.frombuffer(block[n], kind) for n, kind in kinds)
+def _arrays(batch: pa.RecordBatch, i: int, d: int) -> tuple[np.ndarray, ...]:
+    ids, coords, weights, near, rank = (np.frombuffer(batch[c][i].as_buffer(), kind) for c, kind in BLOCK_KINDS)
     return ids, coords.reshape(d, -1), weights, near, rank
 
 
-def _after_picks(blocks: DataFrame, picks: list[tuple[int, dict[int, list[float]]]], d: int,
-                 farthest_only: bool = False) -> DataFrame:
-    """The blocks, or just their farthest points, once each shard has gained its ``picks``, given by rank."""
-    wanted = ["shard", "far", "far_id", "far_coords"] if farthest_only else _schema().names
+def _distances(coords: np.ndarray, point: Collection[float]) -> np.ndarray:
+    """Euclidean distances of the points (one column each), squares added dimension by dimension."""
+    square = np.zeros(coords.shape[1])
+    for axis, value in zip(coords, point):
+        square += (axis - value) * (axis - value)
+    return np.sqrt(square)
+
+
+def _nearest(coords: np.ndarray, near: np.ndarray, rank: np.ndarray,
+             picks: list[tuple[int, list[float]]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distance and rank of each point's nearest pick once ``picks`` (rank, coordinates) have joined; earlier ones win ties."""
+    for pick_rank, pick in picks:
+        distance = _distances(coords, pick)
+        rank = np.where(distance < near, np.int32(pick_rank), rank)
+        near = np.minimum(distance, near)
+    return near, rank
+
+
+class Candidates:
+    """The farthest points of one shard, farthest first and by lowest id, and how far away any point left out can be."""
+
+    def __init__(self, ids: np.ndarray, coords: np.ndarray, near: np.ndarray, left_out: float = -1.0):
+        self.ids, self.coords, self.near, self.left_out = ids, coords, near, left_out
+
+    def joined(self, other: Candidates) -> Candidates:
+        return Candidates(np.append(self.ids, other.ids), np.append(self.coords, other.coords, axis=1),
+                          np.append(self.near, other.near), max(self.left_out, other.left_out))
+
+    def farthest(self, n: int) -> Candidates:
+        """The first ``n``; the next one's distance bounds all others."""
+        some = np.arange(len(self.near))
+        if len(some) > n + 1:
+            some = np.flatnonzero(self.near >= -np.partition(-self.near, n)[n])
+        order = some[np.lexsort((self.ids[some], -self.near[some]))]
+        left_out = max(self.left_out, self.near[order[n]]) if len(order) > n else self.left_out
+        return Candidates(self.ids[order[:n]], self.coords[:, order[:n]], self.near[order[:n]], left_out)
+
+    def next_pick(self, fresh: bool) -> int | None:
+        """The place of the shard's farthest point; None if a point left out may be as far away.
+
+        ``fresh`` says that no pick was made since the candidates were found:
+        the farthest of them is then the farthest of all points.
+        """
+        at = int(np.lexsort((self.ids, -self.near))[0])
+        return at if fresh or self.near[at] > self.left_out else None
+
+
+def _candidates(blocks: DataFrame, recent: dict[int, list[tuple[int, list[float]]]], d: int) -> dict[int, Candidates]:
+    """Every shard's farthest points once the ``recent`` picks have joined."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, Candidates] = {}
+        for batch in batches:
+            for i, shard in enumerate(batch["shard"].to_pylist()):
+                ids, coords, _, near, rank = _arrays(batch, i, d)
+                near, _ = _nearest(coords, near, rank, recent.get(shard, []))
+                own = Candidates(ids, coords, near).farthest(CANDIDATES)
+                found[shard] = found[shard].joined(own).farthest(CANDIDATES) if shard in found else own
+        rows = [{"shard": shard, "ids": c.ids.tobytes(), "coords": np.ascontiguousarray(c.coords).tobytes(),
+                 "near": c.near.tobytes(), "left_out": float(c.left_out)} for shard, c in found.items()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([
+            ("shard", pa.int32()), ("ids", pa.binary()), ("coords", pa.binary()), ("near", pa.binary()),
+            ("left_out", pa.float64())]))
+
+    found: dict[int, Candidates] = {}
+    for row in blocks.mapInArrow(find, FARTHEST).collect():
+        own = Candidates(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["coords"]).reshape(d, -1),
+                         np.frombuffer(row["near"]), row["left_out"])
+        found[row["shard"]] = found[row["shard"]].joined(own) if row["shard"] in found else own
+    return found
+
+
+def _with_picks(blocks: DataFrame, recent: dict[int, list[tuple[int, list[float]]]], d: int) -> DataFrame:
+    """The blocks once the ``recent`` picks have joined."""
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([_schema().field(n) for n in wanted])
         for batch in batches:
-            rows = []
-            for block in batch.to_pylist():
-                own = [(rank, by_shard[block["shard"]]) for rank, by_shard in picks if block["shard"] in by_shard]
-                ids, coords, weights, near, near_rank = _arrays(block, d)
-                for rank, pick in own:
-                    square = np.zeros(len(ids))
-                    for axis, value in zip(coords, pick):
-                        square += (axis - value) * (axis - value)
-                    distance = np.sqrt(square)
-                    near_rank = np.where(distance < near, np.int32(rank), near_rank)
-                    near = np.minimum(distance, near)
-                row = _row(block["shard"], ids, coords, weights, near, near_rank) if own else block
-                rows.append({n: row[n] for n in wanted})
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            near, rank = [], []
+            for i, shard in enumerate(batch["shard"].to_pylist()):
+                _, coords, _, *state = _arrays(batch, i, d)
+                for held, values in zip((near, rank), _nearest(coords, *state, recent.get(shard, []))):
+                    held.append(values.tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [*[batch[c] for c in ("shard", "ids", "coords", "weights")], pa.array(near), pa.array(rank)],
+                ["shard", *[c for c, _ in BLOCK_KINDS]])
 
-    return blocks.mapInArrow(update, FARTHEST if farthest_only else BLOCKS)
+    return blocks.mapInArrow(update, BLOCKS)
 
 
-def _served(blocks: DataFrame, d: int) -> DataFrame:
-    """Per shard and pick: the points it is nearest to, their weight and the farthest of them."""
+def _served(blocks: DataFrame, picks: dict[int, list[tuple[int, list[float]]]], sizes: Collection[int], d: int) -> DataFrame:
+    """Per size, shard and pick: the points it is nearest to, their weight and the farthest of them.
+
+    A size counts the shard's picks that take part, the first ones in order.
+    """
+    schema = pa.schema([("size", pa.int32()), ("shard", pa.int32()), ("rank", pa.int32()), ("points", pa.int64()),
+                        ("weight", pa.int64()), ("far", pa.float64())])
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for block in batch.to_pylist():
-                _, _, weights, near, rank = _arrays(block, d)
-                for r in np.unique(rank):
-                    own = rank == r
-                    rows.append({"shard": block["shard"], "rank": int(r), "points": int(own.sum()),
-                                 "weight": int(weights[own].sum()), "far": float(near[own].max())})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("shard", pa.int32()), ("rank", pa.int32()), ("points", pa.int64()), ("weight", pa.int64()),
-                ("far", pa.float64())]))
+            for i, shard in enumerate(batch["shard"].to_pylist()):
+                _, coords, weights, near, rank = _arrays(batch, i, d)
+                for size, below in zip(sorted(sizes), [0, *sorted(sizes)]):
+                    joining = [p for p in picks.get(shard, []) if below <= p[0] < size]
+                    near, rank = _nearest(coords, near, rank, joining)
+                    order = np.argsort(rank, kind="stable")
+                    ranks, first = np.unique(rank[order], return_index=True)
+                    found = (ranks, np.diff(first, append=len(rank)), np.add.reduceat(weights[order], first),
+                             np.maximum.reduceat(near[order], first))
+                    rows += [{"size": size, "shard": shard, "rank": r, "points": n, "weight": w, "far": f}
+                             for r, n, w, f in zip(*[x.tolist() for x in found])]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return blocks.mapInArrow(serve, "shard int, rank int, points long, weight long, far double") \
-        .groupBy("shard", "rank").agg(F.sum("points").alias("points"), F.sum("weight").alias("weight"),
-                                      F.max("far").alias("far"))
+    return blocks.mapInArrow(serve, "size int, shard int, rank int, points long, weight long, far double") \
+        .groupBy("size", "shard", "rank").agg(F.sum("points").alias("points"), F.sum("weight").alias("weight"),
+                                              F.max("far").alias("far"))
 
 
 def farthest_first(points: DataFrame, m: int, first: dict[int, tuple[int, list[float]]] | None = None,
@@ -176,39 +247,50 @@ def farthest_first(points: DataFrame, m: int, first: dict[int, tuple[int, list[f
     if m < 1:
         raise ValueError("m must be at least 1")
     names = G.coord_names(G.dims_of(points.columns))
-    spark = points.sparkSession
+    d, spark = len(names), points.sparkSession
     base = spread(points.select(F.col("shard").cast("int").alias("shard"), "id", *names, "weight"))
     packed = blocks = _pack(base, names).persist(StorageLevel.MEMORY_AND_DISK)
-    rows, recent, weights_at = [], [], {}
-    for rank in range(m):
-        farthest = F.min(F.struct((-F.col("far")).alias("far"), "far_id", "far_coords")).alias("p")
-        state = _after_picks(blocks, recent, len(names), farthest_only=True)
-        found = state.where("far > 0").groupBy("shard").agg(farthest).select("shard", "p.*").collect()
-        if not found:
-            break
-        picks = {r["shard"]: (r["far_id"], r["far_coords"]) for r in found}
-        if rank == 0:
-            picks |= first or {}
-        distances = {r["shard"]: None if rank == 0 else -r["far"] for r in found}
-        rows += [(s, rank, i, *coords, distances[s]) for s, (i, coords) in picks.items()]
-        recent.append((rank, {s: coords for s, (_, coords) in picks.items()}))
-        if rank + 1 in sizes:
-            held = _served(_after_picks(blocks, recent, len(names)), len(names))
-            weights_at[rank + 1] = {(r["shard"], r["rank"]): r["weight"] for r in held.collect()}
-        if len(recent) == ROUNDS_KEPT:
+    picks: dict[int, list[tuple[int, int, list[float], float | None]]] = {}
+    recent: dict[int, list[tuple[int, list[float]]]] = {}
+    open_shards: set[int] | None = None
+    while open_shards is None or open_shards:
+        found = _candidates(blocks, recent, d)
+        open_shards = set(found) if open_shards is None else open_shards
+        for shard in list(open_shards):
+            candidates, own, fresh = found[shard], picks.setdefault(shard, []), True
+            while len(own) < m:
+                at = candidates.next_pick(fresh)
+                if at is None:
+                    break
+                distance = float(candidates.near[at])
+                if distance <= 0:
+                    open_shards.discard(shard)
+                    break
+                pick = int(candidates.ids[at]), candidates.coords[:, at].tolist()
+                if not own:
+                    pick = (first or {}).get(shard, pick)
+                recent.setdefault(shard, []).append((len(own), pick[1]))
+                own.append((len(own), *pick, distance if own else None))
+                candidates.near = np.minimum(candidates.near, _distances(candidates.coords, pick[1]))
+                fresh = False
+            if len(own) == m:
+                open_shards.discard(shard)
+        if open_shards and max(map(len, recent.values())) >= PICKS_KEPT:
             path = fresh_path(spark, "traversal-blocks")
-            _after_picks(blocks, recent, len(names)).write.parquet(path)
-            blocks, recent = spark.read.schema(BLOCKS).parquet(path), []
-    blocks = _after_picks(blocks, recent, len(names))
-    picks = spark.createDataFrame(rows, _picks_schema(names))
-    served = _served(blocks, len(names)).persist()
-    if any(n not in weights_at for n in sizes):
-        final = {(r["shard"], r["rank"]): r["weight"] for r in served.collect()}
-        weights_at |= {n: final for n in sizes if n not in weights_at}
-    weighted = picks.join(served.select("shard", "rank", "weight"), ["shard", "rank"], "left").select(
-        *picks.columns, F.coalesce("weight", F.lit(0)).cast("bigint").alias("weight")
+            _with_picks(blocks, recent, d).write.parquet(path)
+            blocks, recent = spark.read.schema(BLOCKS).parquet(path), {}
+    rows = [(shard, rank, i, *coords, distance) for shard, own in picks.items() for rank, i, coords, distance in own]
+    chosen = spark.createDataFrame(rows, _picks_schema(names))
+    served = _served(blocks, recent, [m], d).drop("size").persist()
+    weights_at: dict[int, dict[tuple[int, int], int]] = {n: {} for n in sizes}
+    if sizes:
+        places = {shard: [(rank, coords) for rank, _, coords, _ in own] for shard, own in picks.items()}
+        for r in _served(packed, places, set(sizes), d).collect():
+            weights_at[r["size"]][r["shard"], r["rank"]] = r["weight"]
+    weighted = chosen.join(served.select("shard", "rank", "weight"), ["shard", "rank"], "left").select(
+        *chosen.columns, F.coalesce("weight", F.lit(0)).cast("bigint").alias("weight")
     )
-    counts = picks.groupBy("shard").agg(F.count("*").cast("int").alias("picks"))
+    counts = chosen.groupBy("shard").agg(F.count("*").cast("int").alias("picks"))
     per_shard = served.groupBy("shard").agg(
         F.sum("points").alias("points"), F.sum("weight").alias("weight"), F.max("far").alias("coverage_radius"))
     coverage = counts.join(per_shard, "shard").select("shard", "picks", "points", "weight", "coverage_radius")

@@ -148,7 +148,8 @@ def brute_traversal(ids, coords, weights, m):
 @pytest.mark.parametrize("block_points", [65_536, 40])
 def test_traversal_matches_brute_force(spark, sf0001, block_points, monkeypatch):
     monkeypatch.setattr(T, "BLOCK_POINTS", block_points)
-    monkeypatch.setattr(T, "ROUNDS_KEPT", 3)
+    monkeypatch.setattr(T, "PICKS_KEPT", 3)
+    monkeypatch.setattr(T, "CANDIDATES", 2)
     pts = assign_shards(S.site_points(spark, sf0001), 3).persist()
     trav = T.farthest_first(pts, 6)
     picks = {(r.shard, r.rank): r for r in trav.picks.collect()}
