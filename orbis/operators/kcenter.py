@@ -15,12 +15,11 @@ leaves at most z weight uncovered.
 
 Two executions of the same definition:
 
-* ``solve_distributed`` keeps the points distributed.  A trial scores every
-  point once with a grid radius join (``operators.neighbors``); each pick then
-  joins all points only with the points it newly covers and subtracts their
-  weight, so a trial costs about two full joins.  Radii at which no k balls can
-  hold enough weight fail without a trial.  The chosen centers travel back into
-  the plan as literals, so "uncovered" is a projection, not a join.
+* ``solve_distributed`` keeps the points distributed and packs them once for all
+  radii.  Each pick is found by bounds on boxes of points
+  (``operators.heaviest``).  Radii at which no k balls can hold enough weight
+  fail without a trial.  The chosen centers travel back into the plan as
+  literals, so "uncovered" is a projection, not a join.
 * ``solve_bounded`` runs the same search in one task with NumPy, for inputs
   whose size is checked to be at most ``MAX_LOCAL_POINTS`` -- the weighted
   coreset of the two-round solver, whose size is L*(k+z+1) by construction.
@@ -34,7 +33,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, DoubleType, IntegerType, LongType, StructField, StructType,
@@ -42,7 +41,7 @@ from pyspark.sql.types import (
 
 from orbis.config import spread
 from orbis.functions import geometry as G
-from orbis.operators import neighbors as NB
+from orbis.operators.heaviest import HeaviestBalls, PackedPoints
 
 # The single-task kernel is shipped to executors by value, so a cluster runs it
 # whether or not this package is installed on the workers.
@@ -117,63 +116,28 @@ def _must_fail(points: DataFrame, names: list[str], k: int, z: int, cover_r: flo
     return k * heaviest < total - z
 
 
-def _ball_scores(points: DataFrame, open_points: DataFrame, names: list[str], score_r: float) -> DataFrame:
-    """Per point (id, ord, c0..), the open weight within ``score_r``; points with none are left out."""
-    pairs = NB.radius_pairs(points.select("id", "ord", *names), open_points.select("id", *names, "weight"), score_r)
-    return pairs.groupBy(
-        F.col("l_id").alias("id"), F.col("l_ord").alias("ord"), *[F.col(f"l_{n}").alias(n) for n in names]
-    ).agg(F.sum("r_weight").alias("score"))
-
-
-def _best_score(scores: DataFrame, names: list[str]) -> Row | None:
-    """Highest score, lowest ``ord`` on ties."""
-    return scores.agg(
-        F.max(F.struct("score", (-F.col("ord")).alias("neg_ord"), "id", "ord", *names)).alias("b")
-    ).first()["b"]
-
-
-def greedy_trial(points: DataFrame, k: int, r: float, alpha: float = 0.0) -> list[Pick]:
+def greedy_trial(points: DataFrame, k: int, r: float, alpha: float = 0.0, packed: PackedPoints | None = None) -> list[Pick]:
     """One trial at radius ``r`` on distributed points (id, ord, c0.., weight).
 
-    Every point is scored once against all points.  A pick covers a set R of
-    open points; the only scores that change are those of points within
-    ``score_r`` of R, and each drops by exactly the weight of R within its
-    ball.  So each step joins all points with R alone, and since every point
-    is covered at most once, the joins of a whole trial add up to one more
-    full radius join instead of one per step.  Score tables are persisted one
-    step at a time; a lost partition is rebuilt from at most k steps of
-    lineage.
+    Bounds on whole boxes of points find each pick, so most points are never
+    scored (``operators.heaviest``).  ``packed`` are the same points, packed
+    once for many trials.
     """
     _check(k, 0, alpha)
     names = G.coord_names(G.dims_of(points.columns))
     score_r, cover_r = radii(r, alpha)
     open_weight = _weight(points)
     picks: list[Pick] = []
-    scores = _ball_scores(points, points, names, score_r).persist(StorageLevel.MEMORY_AND_DISK)
+    held = packed or PackedPoints(points)
     try:
+        search = HeaviestBalls(held, score_r, cover_r)
         while len(picks) < k and open_weight > 0:
-            best = _best_score(scores, names)
-            pick = Pick(len(picks), best["ord"], best["id"], [best[n] for n in names], int(best["score"]), 0)
-            newly = _uncovered(points, names, picks, cover_r).where(
-                G.distance(G.cols(names), G.lits(pick.coords)) <= F.lit(cover_r)
-            ).persist(StorageLevel.MEMORY_AND_DISK)
-            open_weight -= _weight(newly)
-            pick.uncovered_after = open_weight
-            picks.append(pick)
-            if len(picks) < k and open_weight > 0:
-                drop = _ball_scores(points, newly, names, score_r).select("id", F.col("score").alias("drop"))
-                updated = (
-                    scores.join(drop, "id", "left")
-                    .select("id", "ord", *names, (F.col("score") - F.coalesce("drop", F.lit(0))).alias("score"))
-                    .where(F.col("score") > 0)
-                    .persist(StorageLevel.MEMORY_AND_DISK)
-                )
-                updated.count()
-                scores.unpersist()
-                scores = updated
-            newly.unpersist()
+            best = search.next_pick()
+            picks.append(Pick(len(picks), best.ord, best.id, best.coords, best.least, 0))
+            open_weight = picks[-1].uncovered_after = _weight(_uncovered(points, names, picks, cover_r))
     finally:
-        scores.unpersist()
+        if not packed:
+            held.release()
     return picks
 
 
@@ -213,6 +177,7 @@ def solve_distributed(
     m = m or k + z + 1
     names = G.coord_names(G.dims_of(points.columns))
     cached = spread(points.select("id", "ord", *names, "weight")).persist(StorageLevel.MEMORY_AND_DISK)
+    packed = None
     try:
         if cached.isEmpty():
             raise ValueError("no points to cluster")
@@ -223,8 +188,10 @@ def solve_distributed(
         else:
             r = _first_gap(cached, m, distinct=False) or 0.0
         initial = r
+        packed = PackedPoints(cached)
         for guess in range(1, MAX_GUESSES + 1):
-            picks = [] if _must_fail(cached, names, k, z, radii(r, alpha)[1]) else greedy_trial(cached, k, r, alpha)
+            fails = _must_fail(cached, names, k, z, radii(r, alpha)[1])
+            picks = [] if fails else greedy_trial(cached, k, r, alpha, packed)
             uncovered = picks[-1].uncovered_after if picks else None
             if uncovered is not None and uncovered <= z:
                 return {
@@ -234,6 +201,8 @@ def solve_distributed(
             r = (_first_gap(cached, m, distinct=True) or 0.0) if r == 0 else 2 * r
         raise RuntimeError(f"no feasible radius after {MAX_GUESSES} guesses")
     finally:
+        if packed:
+            packed.release()
         cached.unpersist()
 
 

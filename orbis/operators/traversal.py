@@ -28,15 +28,13 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from orbis.config import fresh_path, spread
 from orbis.functions import geometry as G
+from orbis.operators.blocks import distances, pack, read
 
-BLOCK_POINTS = 65_536
 #: Points of a shard that a task offers as its next picks.
 CANDIDATES = 64
 #: So many picks of a shard are applied to the same blocks before new ones are written.
 PICKS_KEPT = 64
-BLOCKS = "shard int, ids binary, coords binary, weights binary, near binary, near_rank binary"
-BLOCK_KINDS = (("ids", np.int64), ("coords", np.float64), ("weights", np.int64), ("near", np.float64),
-               ("near_rank", np.int32))
+BLOCKS = "shard int, id binary, weight binary, coords binary, near binary, near_rank binary"
 FARTHEST = "shard int, ids binary, coords binary, near binary, left_out double"
 
 # The per-block steps are shipped to executors by value.
@@ -76,61 +74,21 @@ class Traversal:
         self._cached = []
 
 
-def _pack(points: DataFrame, names: list[str]) -> DataFrame:
-    """The points as blocks of one shard each, infinitely far from any pick.
-
-    A task fills blocks across the batches it receives, and holds at most as
-    many points as 16 full blocks.
-    """
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[np.ndarray]] = {}
-        sizes: dict[int, int] = {}
-
-        def closed(shard: int) -> pa.RecordBatch:
-            values = np.concatenate(held.pop(shard), axis=1)
-            n = sizes.pop(shard)
-            columns = {"ids": values[0].view(np.int64), "weights": values[1].view(np.int64), "coords": values[2:],
-                       "near": np.full(n, np.inf), "near_rank": np.zeros(n, np.int32)}
-            return pa.RecordBatch.from_pydict(
-                {"shard": pa.array([shard], pa.int32()), **{c: [columns[c].tobytes()] for c, _ in BLOCK_KINDS}})
-
-        for batch in batches:
-            shards = batch["shard"].to_numpy(zero_copy_only=False)
-            # One array per point: the bits of its id and weight, then its coordinates.
-            values = np.stack([batch["id"].to_numpy(zero_copy_only=False).astype(np.int64).view(np.float64),
-                               batch["weight"].to_numpy(zero_copy_only=False).astype(np.int64).view(np.float64),
-                               *[batch[n].to_numpy(zero_copy_only=False).astype(np.float64) for n in names]])
-            for shard in np.unique(shards).tolist():
-                held.setdefault(shard, []).append(values[:, shards == shard])
-                sizes[shard] = sizes.get(shard, 0) + held[shard][-1].shape[1]
-                if sizes[shard] >= BLOCK_POINTS:
-                    yield closed(shard)
-            if sum(sizes.values()) >= 16 * BLOCK_POINTS:
-                yield from [closed(shard) for shard in list(held)]
-        yield from [closed(shard) for shard in list(held)]
-
-    return points.mapInArrow(pack, BLOCKS)
-
-
 def _arrays(batch: pa.RecordBatch, i: int, d: int) -> tuple[np.ndarray, ...]:
-    ids, coords, weights, near, rank = (np.frombuffer(batch[c][i].as_buffer(), kind) for c, kind in BLOCK_KINDS)
-    return ids, coords.reshape(d, -1), weights, near, rank
-
-
-def _distances(coords: np.ndarray, point: Collection[float]) -> np.ndarray:
-    """Euclidean distances of the points (one column each), squares added dimension by dimension."""
-    square = np.zeros(coords.shape[1])
-    for axis, value in zip(coords, point):
-        square += (axis - value) * (axis - value)
-    return np.sqrt(square)
+    """Ids, weights, coordinates, and the distance and rank of each point's nearest pick; infinity at first."""
+    ids, weights, coords = read(batch, i, "id"), read(batch, i, "weight"), read(batch, i, "coords", np.float64)
+    if batch["near"][i].is_valid:
+        state = read(batch, i, "near", np.float64), read(batch, i, "near_rank", np.int32)
+    else:
+        state = np.full(len(ids), np.inf), np.zeros(len(ids), np.int32)
+    return ids, weights, coords.reshape(d, -1), *state
 
 
 def _nearest(coords: np.ndarray, near: np.ndarray, rank: np.ndarray,
              picks: list[tuple[int, list[float]]]) -> tuple[np.ndarray, np.ndarray]:
     """Distance and rank of each point's nearest pick once ``picks`` (rank, coordinates) have joined; earlier ones win ties."""
     for pick_rank, pick in picks:
-        distance = _distances(coords, pick)
+        distance = distances(coords, pick)
         rank = np.where(distance < near, np.int32(pick_rank), rank)
         near = np.minimum(distance, near)
     return near, rank
@@ -172,7 +130,7 @@ def _candidates(blocks: DataFrame, recent: dict[int, list[tuple[int, list[float]
         found: dict[int, Candidates] = {}
         for batch in batches:
             for i, shard in enumerate(batch["shard"].to_pylist()):
-                ids, coords, _, near, rank = _arrays(batch, i, d)
+                ids, _, coords, near, rank = _arrays(batch, i, d)
                 near, _ = _nearest(coords, near, rank, recent.get(shard, []))
                 own = Candidates(ids, coords, near).farthest(CANDIDATES)
                 found[shard] = found[shard].joined(own).farthest(CANDIDATES) if shard in found else own
@@ -197,12 +155,12 @@ def _with_picks(blocks: DataFrame, recent: dict[int, list[tuple[int, list[float]
         for batch in batches:
             near, rank = [], []
             for i, shard in enumerate(batch["shard"].to_pylist()):
-                _, coords, _, *state = _arrays(batch, i, d)
+                _, _, coords, *state = _arrays(batch, i, d)
                 for held, values in zip((near, rank), _nearest(coords, *state, recent.get(shard, []))):
                     held.append(values.tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [*[batch[c] for c in ("shard", "ids", "coords", "weights")], pa.array(near), pa.array(rank)],
-                ["shard", *[c for c, _ in BLOCK_KINDS]])
+            kept = ["shard", "id", "weight", "coords"]
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], pa.array(near), pa.array(rank)],
+                                             [*kept, "near", "near_rank"])
 
     return blocks.mapInArrow(update, BLOCKS)
 
@@ -219,7 +177,7 @@ def _served(blocks: DataFrame, picks: dict[int, list[tuple[int, list[float]]]],
         for batch in batches:
             rows = []
             for i, shard in enumerate(batch["shard"].to_pylist()):
-                _, coords, weights, near, rank = _arrays(batch, i, d)
+                _, weights, coords, near, rank = _arrays(batch, i, d)
                 for size, below in zip(sorted(sizes), [0, *sorted(sizes)]):
                     joining = [p for p in picks.get(shard, []) if below <= p[0] < size]
                     near, rank = _nearest(coords, near, rank, joining)
@@ -249,7 +207,8 @@ def farthest_first(points: DataFrame, m: int, first: dict[int, tuple[int, list[f
     names = G.coord_names(G.dims_of(points.columns))
     d, spark = len(names), points.sparkSession
     base = spread(points.select(F.col("shard").cast("int").alias("shard"), "id", *names, "weight"))
-    packed = blocks = _pack(base, names).persist(StorageLevel.MEMORY_AND_DISK)
+    untouched = [F.lit(None).cast("binary").alias(c) for c in ("near", "near_rank")]
+    packed = blocks = pack(base, ["id", "weight"]).select("*", *untouched).persist(StorageLevel.MEMORY_AND_DISK)
     picks: dict[int, list[tuple[int, int, list[float], float | None]]] = {}
     recent: dict[int, list[tuple[int, list[float]]]] = {}
     open_shards: set[int] | None = None
@@ -271,7 +230,7 @@ def farthest_first(points: DataFrame, m: int, first: dict[int, tuple[int, list[f
                     pick = (first or {}).get(shard, pick)
                 recent.setdefault(shard, []).append((len(own), pick[1]))
                 own.append((len(own), *pick, distance if own else None))
-                candidates.near = np.minimum(candidates.near, _distances(candidates.coords, pick[1]))
+                candidates.near = np.minimum(candidates.near, distances(candidates.coords, pick[1]))
                 fresh = False
             if len(own) == m:
                 open_shards.discard(shard)

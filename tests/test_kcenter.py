@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orbis.operators import coreset as CS
 from orbis.operators import kcenter as K
-from orbis.operators import traversal as T
+from orbis.operators import blocks, traversal as T
 from orbis.operators.sharding import assign_shards
 from orbis.plans import kcenter_jobs as jobs
 from orbis.sources import points as S
@@ -147,7 +147,7 @@ def brute_traversal(ids, coords, weights, m):
 
 @pytest.mark.parametrize("block_points", [65_536, 40])
 def test_traversal_matches_brute_force(spark, sf0001, block_points, monkeypatch):
-    monkeypatch.setattr(T, "BLOCK_POINTS", block_points)
+    monkeypatch.setattr(blocks, "BLOCK_POINTS", block_points)
     monkeypatch.setattr(T, "PICKS_KEPT", 3)
     monkeypatch.setattr(T, "CANDIDATES", 2)
     pts = assign_shards(S.site_points(spark, sf0001), 3).persist()
