@@ -27,13 +27,15 @@ from orbis.operators.sharding import assign_shards
 from orbis.operators.traversal import (
     coverage_by_shard, farthest_first, kcenter_no_outliers, weighted_coreset as build_coreset,
 )
+from orbis.functions import geometry as G
 from orbis.functions.timeparts import utc_date
 from orbis.sources import points as S
 
 K_CENTERS = 5
 Z_OUTLIERS = 10
 SHARDS = 8
-MAX_MATRIX_PICKS = 20_000
+#: Picks in a block of the distance matrix: a task makes the square of it in pairs.
+MATRIX_BLOCK = 2_000
 
 
 def _materialize(df: DataFrame, name: str, output_path: str | None = None) -> DataFrame:
@@ -76,21 +78,23 @@ def coreset_coverage_radius(spark: SparkSession, tables_dir: str, num_shards: in
 def coreset_distance_matrix(spark: SparkSession, tables_dir: str, num_shards: int = 4, m: int = 10) -> DataFrame:
     """All ordered pairs of coreset picks with squared and rooted distance.
 
-    The coreset holds at most L*m rows, checked against ``MAX_MATRIX_PICKS``
-    before the product is formed; the product is a broadcast nested loop.
+    The picks are numbered in blocks.  Each pick is repeated once per block of
+    the other side, and blocks meet by an equal key, so the pairs are made in
+    many tasks of bounded size, however many picks there are.
     """
-    if num_shards * m > MAX_MATRIX_PICKS:
-        raise ValueError("coreset too large for a full distance matrix")
     trav = _site_traversal(spark, tables_dir, num_shards, m)
     try:
         picks = _materialize(build_coreset(trav).select("id", "c0", "c1"), "coreset_picks")
     finally:
         trav.release()
-    a = picks.select(F.col("id").alias("left_id"), F.col("c0").alias("a0"), F.col("c1").alias("a1"))
-    b = picks.select(F.col("id").alias("right_id"), F.col("c0").alias("b0"), F.col("c1").alias("b1"))
-    sq = (F.col("a0") - F.col("b0")) * (F.col("a0") - F.col("b0")) + (F.col("a1") - F.col("b1")) * (
-        F.col("a1") - F.col("b1"))
-    return a.crossJoin(F.broadcast(b)).select(
+    n_blocks = -(-num_shards * m // MATRIX_BLOCK)
+    own, other = F.pmod(F.xxhash64("id"), F.lit(n_blocks)), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    a = picks.select(F.col("id").alias("left_id"), F.col("c0").alias("a0"), F.col("c1").alias("a1"),
+                     own.cast("int").alias("left_block"), other.alias("right_block"))
+    b = picks.select(F.col("id").alias("right_id"), F.col("c0").alias("b0"), F.col("c1").alias("b1"),
+                     own.cast("int").alias("right_block"), other.alias("left_block"))
+    sq = G.sq_distance(G.cols(["a0", "a1"]), G.cols(["b0", "b1"]))
+    return a.join(b, ["left_block", "right_block"]).select(
         "left_id", "right_id", sq.alias("sq_distance"), F.sqrt(sq).alias("distance")
     )
 

@@ -94,54 +94,43 @@ def streaming_product_popularity(spark: SparkSession, tables_dir: str, work_dir:
 
 
 def hourly_buyers_stream(lines: DataFrame, work_dir: str) -> VersionedTable:
-    """Distinct buyers per (UTC hour of invoice time, product), late lines dropped.
+    """The buyers of each product in each UTC hour of invoice time, late lines dropped.
 
     A purchase counts only if it was loaded at most 48 hours after the end of
-    its hour; that rule is a filter on each row, so the result does not depend
-    on arrival order.  The de-duplication state carries the hour's deadline as
-    its event time with a 49-hour watermark: when lines arrive in loading
-    order, state for an hour is dropped once no line can still count for it.
-    The result table is partitioned by UTC day, so a batch rewrites only the
-    days it changes.
+    its hour.  That rule looks at the line alone, and the buyers seen so far are
+    kept in the table, so the result depends neither on the order in which lines
+    arrive nor on lines with wrong dates.  The table is partitioned by UTC day:
+    a batch rewrites only the days it changes, and there is no other state.
     """
     spark = lines.sparkSession
     table = VersionedTable(
-        spark, f"{work_dir}/hourly",
-        "window_start timestamp, window_end timestamp, product_id string, buyers bigint",
-        ["window_start", "product_id"],
+        spark, f"{work_dir}/hourly", "window_start timestamp, product_id string, customer_id bigint",
+        ["window_start", "product_id", "customer_id"],
         partition=F.unix_date(utc_date(F.col("window_start"))),
     )
     start = utc_hour_start(F.col("invoice_ts"))
-    end = F.timestamp_micros(F.unix_micros(start) + F.lit(MICROS_PER_HOUR))
-    allowance = F.lit(LATE_ALLOWANCE_HOURS * MICROS_PER_HOUR)
-    counted = (
-        lines.where(purchase_condition())
-        .select(start.alias("window_start"), end.alias("window_end"),
-                F.col("stock_code").alias("product_id"), "customer_id", "loaded_at")
-        .withColumn("deadline", F.timestamp_micros(F.unix_micros("window_end") + allowance))
-        .where(F.col("loaded_at") <= F.col("deadline"))
-        .withWatermark("deadline", f"{LATE_ALLOWANCE_HOURS + 1} hours")
-        .dropDuplicates(["window_start", "product_id", "customer_id", "deadline"])
-        .groupBy("window_start", "window_end", "deadline", "product_id")
-        .agg(F.count("*").alias("buyers"))
-        .drop("deadline")
-    )
+    deadline = F.unix_micros(start) + F.lit((1 + LATE_ALLOWANCE_HOURS) * MICROS_PER_HOUR)
+    counted = lines.where(purchase_condition() & (F.unix_micros("loaded_at") <= deadline)).select(
+        start.alias("window_start"), F.col("stock_code").alias("product_id"), "customer_id")
 
-    def sink(changes: DataFrame, batch_id: int) -> None:
-        table.upsert(changes, batch_id)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch.distinct(), batch_id)
 
-    _run(
-        counted.writeStream.outputMode("update").foreachBatch(sink)
-        .option("checkpointLocation", f"{work_dir}/checkpoint/hourly")
-    )
+    _run(counted.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work_dir}/checkpoint/hourly"))
     return table
 
 
+def hourly_counts(buyers: DataFrame) -> DataFrame:
+    """Number of buyers per hour and product."""
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(MICROS_PER_HOUR))
+    return buyers.groupBy("window_start", end.alias("window_end"), "product_id").agg(F.count("*").alias("buyers"))
+
+
 def hourly_product_buyers(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Distinct buyers per product per hour from the invoice log read as a stream."""
     work = work_dir or fresh_path(spark, "hourly_stream")
     lines = table_stream(spark, tables_dir, "invoice_lines.parquet")
-    return hourly_buyers_stream(lines, work).latest()
+    return hourly_counts(hourly_buyers_stream(lines, work).latest())
 
 
 # ------------------------------------------------------------- appending ingests

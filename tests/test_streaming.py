@@ -180,7 +180,6 @@ def test_hourly_stream_rewrites_only_touched_days(spark, sf0001, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     work = str(tmp_path / "work")
-    # Files land in loading order, as the late-line watermark expects.
     _land_where(lines, str(landing), "a.parquet", F.col("loaded_at") < F.lit("2026-07-01").cast("timestamp"))
     sj.hourly_buyers_stream(sj.table_stream(spark, str(landing)), work)
     _land_where(lines, str(landing), "b.parquet", F.col("loaded_at") >= F.lit("2026-07-01").cast("timestamp"))
@@ -189,10 +188,26 @@ def test_hourly_stream_rewrites_only_touched_days(spark, sf0001, tmp_path):
     assert len(written) >= 2 and all(written)
     assert len(written[-1]) < len(set().union(*written))
     sql_rows = duckdb_hourly(sf0001)
-    got = {(r.window_start, r.product_id, r.buyers) for r in table.latest().collect()}
+    got = {(r.window_start, r.product_id, r.buyers) for r in sj.hourly_counts(table.latest()).collect()}
     assert got == sql_rows
 
 
+def test_hourly_stream_keeps_lines_behind_a_wrong_date(spark, tmp_path):
+    # Made-up lines: the first file holds one dated years ahead.
+    files = [[("A", 1, "2031-05-01 10:10:00", "2031-05-01 11:00:00"), ("B", 1, "2026-03-01 09:00:00", "2026-03-01 09:30:00")],
+             [("B", 2, "2026-03-01 09:59:59", "2026-03-02 00:00:00"), ("B", 1, "2026-03-01 09:10:00", "2026-03-01 10:00:00")],
+             [("C", 3, "2026-02-01 08:00:00", "2026-02-03 09:00:00"), ("C", 4, "2026-02-01 08:00:00", "2026-02-03 09:00:01")]]
+    landing, work = tmp_path / "landing", str(tmp_path / "work")
+    landing.mkdir()
+    for i, rows in enumerate(files):
+        lines = spark.createDataFrame(rows, "stock_code string, customer_id long, invoice string, loaded string").selectExpr(
+            "stock_code", "customer_id", "1 AS quantity", "CAST(invoice AS timestamp) AS invoice_ts", "CAST(loaded AS timestamp) AS loaded_at")
+        _land_where(lines, str(landing), f"{i}.parquet", F.lit(True))
+        table = sj.hourly_buyers_stream(sj.table_stream(spark, str(landing)), work)
+    counts = sj.hourly_counts(table.latest()).collect()
+    assert sorted((r.product_id, r.buyers) for r in counts) == [("A", 1), ("B", 2), ("C", 1)]
+
+
 def duckdb_hourly(tables_dir):
     from tests.oracle import duckdb_rows
 
