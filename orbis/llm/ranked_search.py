@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from orbis.llm.common import saved
 from orbis.llm.word_index import Block, every_batch, index_documents, item_batches
 
 FOUND = "item long, item_id string, doc_id long, score long"
@@ -181,7 +182,8 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
                 "item": (number << 32) + item, "item_id": pa.array([item_ids[x] for x in item], pa.string()),
                 "doc_id": ranking.doc_id[item, place], "score": ranking.score[item, place]})
 
-    pairs = every_batch(index.where("n_words > 0"), batches.join(holders, "batch")).where("items IS NOT NULL")
+    weighted = saved(batches.join(holders, "batch"), "weighted-items")
+    pairs = every_batch(index.where("n_words > 0"), weighted).where("items IS NOT NULL")
     found = pairs.mapInArrow(search, FOUND)
     best = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \

@@ -121,14 +121,16 @@ def item_batches(items: DataFrame, words_per_batch: int = 8192) -> DataFrame:
     total = hashed.agg(F.coalesce(F.sum(F.length("words")) / 8, F.lit(0))).first()[0]
     n_batches = int(total // words_per_batch) + 1
     batch = F.pmod(F.xxhash64("item_id", "words"), F.lit(n_batches)).cast("int")
-    return hashed.groupBy(batch.alias("batch")).agg(F.array_sort(F.collect_list(F.struct("item_id", "words"))).alias("items"))
+    grouped = hashed.groupBy(batch.alias("batch")).agg(F.array_sort(F.collect_list(F.struct("item_id", "words"))).alias("items"))
+    return saved(grouped, "item-batches")
 
 
 def every_batch(blocks: DataFrame, batches: DataFrame) -> DataFrame:
     """Each block of documents beside each batch of items (null if there are none).
 
-    Spark sends all batches along with the tasks if they are small enough, and
-    otherwise moves blocks and batches to where they meet.
+    ``batches`` is to be a written table: Spark then knows its size, sends it
+    along with the tasks if it is small enough, and otherwise moves blocks and
+    batches to where they meet.
     """
     numbers = F.sequence(F.lit(0), F.lit(batches.agg(F.max("batch")).first()[0] or 0))
     return blocks.withColumn("batch", F.explode(numbers)).join(batches, "batch", "left")
