@@ -10,83 +10,106 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orbis.llm.common import saved, slices, texts_of, word_hashes
+from orbis.llm.common import saved, slices, texts_of
 
-#: Where a sentence ends: closing marks before white space, or a line's end.
-SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
+#: White space between words: blank, tab and line marks.  Any other character belongs to a word.
+WORD = re.compile(r"[^ \t-\r]+")
+SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: A sentence ends with a line or after a word with one of these last.
+SENTENCE_MARKS = np.isin(np.arange(256), list(b".!?"))
 #: Where a sentence of more than LONG_SENTENCE words is cut too, so that one long sentence can form a run.
-CLAUSE_END = re.compile(r"[,;:]\s+")
+CLAUSE_MARKS = np.isin(np.arange(256), list(b",;:"))
 LONG_SENTENCE = 16
 #: A clause of more than LONG_SENTENCE words is cut at least once in so many words.
 CUT_WORDS = 8
-#: Odd base of the polynomial that hashes a run from its sentences' hashes, and its inverse modulo 2**64.
+#: Odd base of the polynomial that hashes words and runs, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 SPANS = "doc_id long, span_hash long, n_words int, start int, end int, again boolean"
 
 
-def _content_cuts(text: str, start: int, end: int) -> list[int]:
-    """Places to cut a long clause: after the word with the smallest hash of every CUT_WORDS in a row.
+def _stretch_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of the values, the same wherever the stretch stands."""
+    powers = np.full(len(values) + 1, BASE, np.uint64)
+    powers[0] = 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * np.cumprod(powers)[:-1], dtype=np.uint64)])
+    powers[1:] = INVERSE
+    return (sums[end] - sums[start]) * np.cumprod(powers)[start]
 
-    They depend on the words around them alone, so a passage is cut alike wherever it stands.
+
+def _lengths(ends: np.ndarray) -> np.ndarray:
+    """For each word, how many words its piece has; ``ends`` marks the last word of each piece."""
+    last = np.flatnonzero(ends)
+    return np.repeat(np.diff(last, prepend=-1), np.diff(last, prepend=-1))
+
+
+def _content_cuts(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Marks, in long pieces, the word with the smallest hash of every CUT_WORDS in a row.
+
+    A cut depends on the words around it alone, so a passage is cut alike wherever it stands.
     """
-    words = list(re.compile(r"\S+").finditer(text, start, end))
-    hashes = word_hashes([m[0] for m in words])
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, CUT_WORDS)[:, ::-1]
-    last = np.unique(np.arange(len(windows)) + CUT_WORDS - 1 - windows.argmin(axis=1))
-    return [words[i + 1].start() for i in last if i + 1 < len(words)]
+    cuts = np.zeros(len(hashes), bool)
+    if len(hashes) < CUT_WORDS:
+        return cuts
+    piece = np.cumsum(ends) - ends
+    first = np.flatnonzero((piece[:-CUT_WORDS + 1] == piece[CUT_WORDS - 1:])
+                           & (_lengths(ends)[:-CUT_WORDS + 1] > LONG_SENTENCE))
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, CUT_WORDS)[first, ::-1]
+    cuts[first + CUT_WORDS - 1 - windows.argmin(axis=1)] = True
+    return cuts
 
 
-def sentence_spans(text: str, sentences: int, words: int) -> tuple[np.ndarray, ...]:
-    """The text's runs as (hash, number of words, first character, end).
+def sentence_spans(texts: list[bytes], sentences: int, words: int) -> tuple[np.ndarray, ...]:
+    """The runs of all texts as (text, hash, number of words, first word, end), words counted from the text's first.
 
     A run is the shortest one of at least ``sentences`` consecutive sentences
     and ``words`` words that begins or that ends at a sentence.  Taking both
     covers a repeated passage up to its last sentence.  The clauses of a long
     sentence count as sentences, and so do the pieces of a long clause: every
     repeated passage of over 50 words holds a whole run.
+
+    All texts are worked on at once, as one array of bytes.
     """
-    import xxhash
-
-    ends = [m.end() for m in SENTENCE_END.finditer(text)]
-    bounds = np.array([0, *ends] if ends and ends[-1] == len(text) else [0, *ends, len(text)])
-    parts = [text[a:b].split() for a, b in zip(bounds, bounds[1:])]
-    if max(map(len, parts)) > LONG_SENTENCE:
-        clauses = [m.end() for a, b, words_in in zip(bounds, bounds[1:], parts) if len(words_in) > LONG_SENTENCE
-                   for m in CLAUSE_END.finditer(text, a, b)]
-        bounds = np.union1d(bounds, np.array(clauses, int))
-        parts = [text[a:b].split() for a, b in zip(bounds, bounds[1:])]
-        cuts = [x for a, b, words_in in zip(bounds, bounds[1:], parts) if len(words_in) > LONG_SENTENCE
-                for x in _content_cuts(text, a, b)]
-        if cuts:
-            bounds = np.union1d(bounds, np.array(cuts, int))
-            parts = [text[a:b].split() for a, b in zip(bounds, bounds[1:])]
-    n = len(parts)
-    before = np.cumsum([0, *map(len, parts)])
-    if n < sentences or before[-1] < words:
-        return (np.zeros(0, np.int64),) * 4
-    first = np.arange(n + 1)
-    end = np.maximum(np.searchsorted(before, before + words), first + sentences)
-    start = np.minimum(np.searchsorted(before, before - words, side="right") - 1, first - sentences)
-    pairs = np.concatenate([np.stack([first, end])[:, end <= n], np.stack([start, first])[:, start >= 0]], axis=1)
-    start, end = np.unique(pairs, axis=1)
-
-    hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(x)) for x in parts], np.uint64)
-    powers = np.cumprod(np.array([1, *[BASE] * (n - 1)], np.uint64))
-    inverses = np.cumprod(np.array([1, *[INVERSE] * (n - 1)], np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers, dtype=np.uint64)])
-    span_hash = ((sums[end] - sums[start]) * inverses[start]).view(np.int64)
-    return span_hash, before[end] - before[start], bounds[start], bounds[end]
+    raw = np.frombuffer(b"\n".join(texts), np.uint8)
+    edges = np.flatnonzero(np.diff(~SPACE[raw], prepend=False, append=False))
+    start, end = edges[::2], edges[1::2]
+    if not len(start):
+        return (np.zeros(0, np.int64),) * 5
+    hashes = _stretch_hashes(raw.astype(np.uint64), start, end)
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(INVERSE)
+    lines = np.cumsum(raw == 0x0A)
+    ends = SENTENCE_MARKS[raw[end - 1]]
+    ends[:-1] |= lines[start[1:]] > lines[end[:-1] - 1]
+    ends[-1] = True
+    ends |= CLAUSE_MARKS[raw[end - 1]] & (_lengths(ends) > LONG_SENTENCE)
+    ends |= _content_cuts(hashes, ends)
+
+    text_of = np.searchsorted(np.cumsum([len(x) + 1 for x in texts]), start, side="right")
+    before = np.concatenate([[0], np.flatnonzero(ends) + 1])  # words before each sentence, and in all
+    text = text_of[before[:-1]]
+    first = np.arange(len(text))
+    after = np.maximum(np.searchsorted(before, before[:-1] + words), first + sentences)
+    begin = np.minimum(np.searchsorted(before, before[1:] - words, side="right") - 1, first + 1 - sentences)
+    inside = after <= np.searchsorted(text, text, side="right")
+    ending = begin >= np.searchsorted(text, text, side="left")
+    pairs = np.concatenate([np.stack([first, after])[:, inside], np.stack([begin, first + 1])[:, ending]], axis=1)
+    low, high = np.divmod(np.unique(pairs[0] * (len(text) + 1) + pairs[1]), len(text) + 1)
+    run_start, run_end = before[low], before[high]
+    text_start = np.searchsorted(text_of, text[low])
+    return (text[low], _stretch_hashes(hashes, run_start, run_end).view(np.int64), run_end - run_start,
+            run_start - text_start, run_end - text_start)
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
-    """The text without the characters that any span covers."""
+    """The text without the words that any span (first word, end) covers, and without the space after them."""
+    starts = [m.start() for m in WORD.finditer(text)] + [len(text)]
+    starts[0] = 0
     kept, at = [], 0
     for start, end in sorted(spans):
         if start > at:
-            kept.append(text[at:start])
+            kept.append(text[starts[at]:starts[start]])
         at = max(at, end)
-    return "".join([*kept, text[at:]])
+    return "".join([*kept, text[starts[at]:]])
 
 
 def remove_repeated_spans(docs: DataFrame, sentences: int = 2, words: int = 12) -> DataFrame:
@@ -103,14 +126,14 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = 2, words: int = 12)
     docs = docs.drop("n_removed")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                span_hash, n_words, start, end = sentence_spans(text, sentences, words)
-                again = np.ones(len(span_hash), bool)
-                again[np.unique(span_hash, return_index=True)[1]] = False
-                found.append((np.full(len(start), doc_id), span_hash, n_words, start, end, again))
-            columns = [np.concatenate(x) for x in zip(*found)] if found else [[]] * 6
+        for batch in slices(batches, "text", 2 << 20):
+            text, span_hash, n_words, start, end = sentence_spans(
+                batch["text"].cast(pa.binary()).to_pylist(), sentences, words)
+            doc_id = batch["doc_id"].to_numpy()[text]
+            order = np.lexsort((start, span_hash, doc_id))
+            again = np.zeros(len(order), bool)
+            again[order[1:]] = (np.diff(span_hash[order]) == 0) & (np.diff(doc_id[order]) == 0)
+            columns = [doc_id, span_hash, n_words, start, end, again]
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)],
                                              ["doc_id", "span_hash", "n_words", "start", "end", "again"])

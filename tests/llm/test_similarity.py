@@ -68,10 +68,11 @@ def test_repeated_passages_stay_in_the_first_document(spark):
 
 
 def test_runs_cover_a_passage_to_its_end():
-    text = "A b c d e f g h i j. Short one. Two. "
-    start, end = repeated_spans.sentence_spans(text, 2, 4)[2:]
-    assert start.min() == 0 and end.max() == len(text)
-    assert repeated_spans.without_spans("abcdef", [(1, 3), (2, 4)]) == "aef"
+    text = b"A b c d e f g h i j. Short one. Two. "
+    start, end = repeated_spans.sentence_spans([b"", b"Other. Words of a text.", text], 2, 4)[3:]
+    assert start.min() == 0 and end.max() == len(text.split())
+    assert repeated_spans.without_spans(" a b  c d e f ", [(1, 3), (2, 4)]) == " a e f "
+    assert repeated_spans.without_spans(" a b", [(0, 2)]) == ""
 
 
 def test_odd_documents_keep_their_rows(spark):
