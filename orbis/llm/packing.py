@@ -43,18 +43,26 @@ class Index:
         return best[score[best] > 0].tolist()
 
 
-def pack_shard(docs: list[np.ndarray], idf: np.ndarray, mean_length: float, window: int) -> Iterator[tuple[int, ...]]:
+def window_seeds(rows: np.ndarray, share: float) -> np.ndarray:
+    """Marks about ``share`` of the rows, by a hash of their numbers, as the first documents of windows."""
+    mixed = rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(11)) < share * (1 << 53)
+
+
+def pack_shard(docs: list[np.ndarray], idf: np.ndarray, mean_length: float, window: int,
+               seeds: np.ndarray | None = None) -> Iterator[tuple[int, ...]]:
     """The pieces of a shard's documents as (document, start, length, sequence, offset).
 
     A window's first document is its seed, and the seed's neighbours fill it in
     falling order of score.  The last one is cut where the window ends; its
     rest is the next window's seed.  Without neighbours, the next unused
-    document follows.  Only the shard's last window can stay short.
+    document follows, those marked in ``seeds`` first.  Only the shard's last
+    window can stay short.
     """
     index = Index(docs, idf, mean_length)
     unused = np.ones(len(docs), bool)
     waiting: list[int] = []
-    upcoming = iter(range(len(docs)))
+    upcoming = iter(range(len(docs)) if seeds is None else np.argsort(~seeds, kind="stable").tolist())
     seed, sequence, offset = -1, 0, 0
     while True:
         doc = -1
@@ -78,13 +86,17 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, mean_length: float, wind
 
 
 class Closest:
-    """The best neighbours of one block's documents among all blocks seen so far.
+    """The best neighbours of some of one block's documents among all blocks seen so far.
 
     Scores count every token id of a document.  Ids in ``frequent`` are
     multiplied as a matrix, which is faster where many documents hold them.
     """
 
-    def __init__(self, rows: np.ndarray, term: np.ndarray, doc: np.ndarray, frequent: np.ndarray, most: int):
+    def __init__(self, rows: np.ndarray, term: np.ndarray, doc: np.ndarray, frequent: np.ndarray, most: int,
+                 share: float = 1.0):
+        asked = window_seeds(rows, share)
+        own = asked[doc]
+        term, doc, rows = term[own], (np.cumsum(asked) - 1)[doc[own]], rows[asked]
         self.rows, self.frequent, self.most = rows, frequent, most
         order = np.argsort(doc, kind="stable")
         self.term, self.bounds = term[order], np.searchsorted(doc[order], np.arange(len(rows) + 1))
@@ -126,9 +138,10 @@ class Closest:
 
 
 def closest_documents(encoded: DataFrame, idf: np.ndarray, frequent: np.ndarray, mean_length: float, tokens: int,
-                      most: int = 16, block_tokens: int = 4_000_000) -> DataFrame:
-    """Each row's ``most`` best neighbours by BM25 among all others: a, b and score.
+                      most: int = 16, block_tokens: int = 2_000_000, share: float = 1.0) -> DataFrame:
+    """The ``most`` best neighbours by BM25 of each window seed among all other rows: a, b and score.
 
+    ``share`` says how many of the rows are seeds; by default all of them are.
     Every block of documents meets the index of every block, so the work grows
     with the square of the corpus.  Blocks are read again for each meeting and
     never copied to disk for it.
@@ -151,7 +164,8 @@ def closest_documents(encoded: DataFrame, idf: np.ndarray, frequent: np.ndarray,
                     if held:
                         yield held.links()
                     block = batch["block"][i].as_py()
-                    held = Closest(get("rows", np.int64), get("term", np.uint32), get("doc", np.uint32), frequent, most)
+                    held = Closest(get("rows", np.int64), get("term", np.uint32), get("doc", np.uint32), frequent, most,
+                                   share)
                 held.add(get("_rows", np.int64), get("_term", np.uint32), get("_doc", np.uint32), get("_weight", np.float32))
         if held:
             yield held.links()
@@ -198,8 +212,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     sequence) and ids (little-endian unsigned 32-bit integers).  Every row of
     ``docs`` is packed, repeated rows and rows without an id too.
 
-    Every document is compared with all others.  Those linked as best neighbours
-    are brought together and then cut into shards of about ``shard_tokens`` ids.
+    As many documents as there are windows are chosen as seeds, and each seed is
+    compared with all other documents.  Those linked as best neighbours are
+    brought together and then cut into shards of about ``shard_tokens`` ids.
     Each shard has its own inverted index and is packed by itself; the term
     weights come from all documents.
     """
@@ -244,7 +259,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
         shard = pa.Table.from_batches(shard)
         raw, doc_ids = shard["ids"].to_pylist(), shard["doc_id"].to_pylist()
         ids = [np.frombuffer(x, "<u4") for x in raw]
-        pieces = list(pack_shard(ids, idf, mean_length, window))
+        pieces = list(pack_shard(ids, idf, mean_length, window, window_seeds(shard["row"].to_numpy(), share)))
         first_sequence = TaskContext.get().partitionId() << 32
         for at in range(0, len(pieces), 2000):
             doc, start, length, sequence, offset = map(list, zip(*pieces[at:at + 2000]))
@@ -256,11 +271,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
                 "offset": pa.array(offset, pa.int64()),
                 "ids": pa.array([raw[d][4 * s:4 * (s + n)] for d, s, n in zip(doc, start, length)], pa.binary())})
 
+    share = min(1.0, mean_length / window)
     n_shards = -(-size["tokens"] // shard_tokens) or 1
     if n_shards > 1:
-        links = closest_documents(encoded, idf, holders > size["docs"] / 16, mean_length, size["tokens"])
+        links = closest_documents(encoded, idf, holders > size["docs"] / 16, mean_length, size["tokens"], share=share)
         encoded = encoded.join(linked_order(encoded, links, n_shards), "row")
     else:
         encoded = encoded.withColumn("path", F.array("row"))
     shards = encoded.repartitionByRange(n_shards, "path").sortWithinPartitions("path")
-    return shards.select("doc_id", "ids").mapInArrow(pack, PIECES)
+    return shards.select("row", "doc_id", "ids").mapInArrow(pack, PIECES)
