@@ -64,21 +64,23 @@ def coreset_from_shards(points: DataFrame, m: int, first: dict | None = None) ->
     return core, trav
 
 
-def solve_coreset(core: DataFrame, k: int, z: int, alpha: float, m: int) -> dict:
+def solve_coreset(core: DataFrame, k: int, z: int, alpha: float, m: int, slack: float = 0.0) -> dict:
     """Round 2: the radius search on the weighted coreset; one row as a dict."""
-    row = K.solve(core.select("id", "ord", *G.coord_names(G.dims_of(core.columns)), "weight"), k, z, alpha, m).first()
+    row = K.solve(core.select("id", "ord", *G.coord_names(G.dims_of(core.columns)), "weight"), k, z, alpha, m, slack)
+    row = row.first()
     return row.asDict()
 
 
 def run_coreset_kcenter(
     points: DataFrame, k: int, z: int, num_shards: int, alpha: float = 2.0,
-    shards: DataFrame | None = None, first: dict | None = None,
+    shards: DataFrame | None = None, first: dict | None = None, slack: float = 0.0,
 ) -> CoresetRun:
     """Both rounds and the objective on valid points (id, c0.., weight).
 
     ``shards`` may supply points that already carry a ``shard`` column (for a
     shard rule other than ``id mod L``); ``num_shards`` then bounds its values.
     ``first`` names another first pick for some shards, as in ``farthest_first``.
+    ``slack`` widens the radii of the second round, as in ``kcenter.radii``.
     """
     K._check(k, z, alpha)
     m = k + z + 1
@@ -102,7 +104,7 @@ def run_coreset_kcenter(
     timings["round1_ms"] = (time.perf_counter() - t0) * 1000
 
     t0 = time.perf_counter()
-    sol = solve_coreset(core, k, z, alpha, m)
+    sol = solve_coreset(core, k, z, alpha, m, slack)
     ids = list(sol["center_ids"])
     located = collect_bounded(
         core.where(F.col("id").isin(ids)).select("id", *names), K.MAX_LOCAL_POINTS, "chosen centers"

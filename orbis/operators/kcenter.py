@@ -59,9 +59,14 @@ SOLUTION_SCHEMA = StructType([
 ])
 
 
-def radii(r: float, alpha: float) -> tuple[float, float]:
-    """Scoring and covering radii of a trial."""
-    return (1 + 2 * alpha) * r, (3 + 4 * alpha) * r
+def radii(r: float, alpha: float, slack: float = 0.0) -> tuple[float, float]:
+    """Scoring and covering radii of a trial.
+
+    ``slack`` widens both by that share.  On whole-number coordinates a tiny one
+    makes a distance that equals a radius count as within it, whatever the
+    rounding of the roots, and lets no farther point in.
+    """
+    return (1 + 2 * alpha) * r * (1 + slack), (3 + 4 * alpha) * r * (1 + slack)
 
 
 def _check(k: int, z: int, alpha: float) -> None:
@@ -116,7 +121,8 @@ def _must_fail(points: DataFrame, names: list[str], k: int, z: int, cover_r: flo
     return k * heaviest < total - z
 
 
-def greedy_trial(points: DataFrame, k: int, r: float, alpha: float = 0.0, packed: PackedPoints | None = None) -> list[Pick]:
+def greedy_trial(points: DataFrame, k: int, r: float, alpha: float = 0.0, packed: PackedPoints | None = None,
+                 slack: float = 0.0) -> list[Pick]:
     """One trial at radius ``r`` on distributed points (id, ord, c0.., weight).
 
     Bounds on whole boxes of points find each pick, so most points are never
@@ -125,7 +131,7 @@ def greedy_trial(points: DataFrame, k: int, r: float, alpha: float = 0.0, packed
     """
     _check(k, 0, alpha)
     names = G.coord_names(G.dims_of(points.columns))
-    score_r, cover_r = radii(r, alpha)
+    score_r, cover_r = radii(r, alpha, slack)
     open_weight = _weight(points)
     picks: list[Pick] = []
     held = packed or PackedPoints(points)
@@ -162,7 +168,8 @@ def _anchor_gap(points: DataFrame, limit: float) -> float | None:
 
 
 def solve_distributed(
-    points: DataFrame, k: int, z: int, alpha: float = 0.0, m: int | None = None, init: str = "prefix"
+    points: DataFrame, k: int, z: int, alpha: float = 0.0, m: int | None = None, init: str = "prefix",
+    slack: float = 0.0,
 ) -> dict:
     """The full search on distributed points; returns the solution as a dict.
 
@@ -190,8 +197,8 @@ def solve_distributed(
         initial = r
         packed = PackedPoints(cached)
         for guess in range(1, MAX_GUESSES + 1):
-            fails = _must_fail(cached, names, k, z, radii(r, alpha)[1])
-            picks = [] if fails else greedy_trial(cached, k, r, alpha, packed)
+            fails = _must_fail(cached, names, k, z, radii(r, alpha, slack)[1])
+            picks = [] if fails else greedy_trial(cached, k, r, alpha, packed, slack)
             uncovered = picks[-1].uncovered_after if picks else None
             if uncovered is not None and uncovered <= z:
                 return {
@@ -237,14 +244,15 @@ def _first_distinct(X: np.ndarray, m: int) -> np.ndarray:
     return np.array(list(seen), dtype=np.float64).reshape(len(seen), X.shape[1])
 
 
-def search_local(ids: np.ndarray, X: np.ndarray, w: np.ndarray, k: int, z: int, alpha: float, m: int) -> dict:
+def search_local(ids: np.ndarray, X: np.ndarray, w: np.ndarray, k: int, z: int, alpha: float, m: int,
+                 slack: float = 0.0) -> dict:
     """The search on in-memory arrays already sorted by ``ord``."""
     D = _pairwise(X)
     wf = w.astype(np.float64)
     r = _half_min_gap(X[:m]) or 0.0
     initial = r
     for guess in range(1, MAX_GUESSES + 1):
-        score_r, cover_r = radii(r, alpha)
+        score_r, cover_r = radii(r, alpha, slack)
         near = (D <= score_r).astype(np.float64)
         cover = D <= cover_r
         open_ = np.ones(len(ids), dtype=bool)
@@ -261,7 +269,8 @@ def search_local(ids: np.ndarray, X: np.ndarray, w: np.ndarray, k: int, z: int,
     raise RuntimeError(f"no feasible radius after {MAX_GUESSES} guesses")
 
 
-def solve_bounded(points: DataFrame, k: int, z: int, alpha: float = 0.0, m: int | None = None) -> DataFrame:
+def solve_bounded(points: DataFrame, k: int, z: int, alpha: float = 0.0, m: int | None = None,
+                  slack: float = 0.0) -> DataFrame:
     """The search in a single task over a table of at most ``MAX_LOCAL_POINTS`` rows.
 
     The size is checked before the rows are grouped; one row is returned.
@@ -279,7 +288,7 @@ def solve_bounded(points: DataFrame, k: int, z: int, alpha: float = 0.0, m: int
         pdf = pdf.sort_values("ord", kind="stable")
         sol = search_local(
             pdf["id"].to_numpy(np.int64), pdf[names].to_numpy(np.float64),
-            pdf["weight"].to_numpy(np.int64), k, z, alpha, m,
+            pdf["weight"].to_numpy(np.int64), k, z, alpha, m, slack,
         )
         return pd.DataFrame([sol])
 
@@ -290,11 +299,11 @@ def solve_bounded(points: DataFrame, k: int, z: int, alpha: float = 0.0, m: int
     )
 
 
-def solve(points: DataFrame, k: int, z: int, alpha: float = 0.0, m: int | None = None) -> DataFrame:
+def solve(points: DataFrame, k: int, z: int, alpha: float = 0.0, m: int | None = None, slack: float = 0.0) -> DataFrame:
     """Pick the bounded single-task path when the input is small enough, else distributed."""
     if points.limit(MAX_LOCAL_POINTS + 1).count() <= MAX_LOCAL_POINTS:
-        return solve_bounded(points, k, z, alpha, m)
-    sol = solve_distributed(points, k, z, alpha, m)
+        return solve_bounded(points, k, z, alpha, m, slack)
+    sol = solve_distributed(points, k, z, alpha, m, slack=slack)
     sol.pop("picks")
     return points.sparkSession.createDataFrame([sol], SOLUTION_SCHEMA)
 

@@ -22,7 +22,9 @@ from orbis.config import fresh_path, run_folder, write_new
 from orbis.ledger import Ledger
 from orbis.operators import coreset as CS
 from orbis.operators import kcenter as K
+from orbis.operators.centers import CenterSet, nearest_center_id
 from orbis.operators.ordering import with_sequence
+from orbis.operators.popularity import purchase_condition
 from orbis.operators.sharding import assign_shards
 from orbis.operators.traversal import (
     coverage_by_shard, farthest_first, kcenter_no_outliers, weighted_coreset as build_coreset,
@@ -30,6 +32,7 @@ from orbis.operators.traversal import (
 from orbis.functions import geometry as G
 from orbis.functions.timeparts import utc_date
 from orbis.sources import points as S
+from orbis.sources.invoices import read_transactions
 
 K_CENTERS = 5
 Z_OUTLIERS = 10
@@ -365,6 +368,17 @@ def coreset_vs_direct_gap(
 LABELS = "point_id bigint, center_id bigint, distance double, is_outlier boolean"
 
 
+def _labels(points: DataFrame, run: CS.CoresetRun, z: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every point's nearest center, its distance, and whether it is one of the z farthest (lowest id on ties)."""
+    near = nearest_center_id(points, CenterSet("solution", range(len(run.center_ids)), run.centers, run.center_ids), keep)
+    # The z-th farthest point; every point is compared with it, however large z is.
+    last = near.select("distance", "id").orderBy(F.col("distance").desc(), "id").offset(z - 1).limit(1).first() \
+        if z else None
+    outlier = F.lit(z > 0) if last is None else (
+        (F.col("distance") > last["distance"]) | ((F.col("distance") == last["distance"]) & (F.col("id") <= last["id"])))
+    return near.select("id", *keep, "center_id", "distance", outlier.alias("is_outlier"))
+
+
 def label_points_after_solve(
     spark: SparkSession, tables_dir: str, k: int = K_CENTERS, z: int = Z_OUTLIERS,
     num_shards: int = SHARDS, output_dir: str | None = None,
@@ -376,21 +390,12 @@ def label_points_after_solve(
     the outliers.  Writes ``labeled`` partitioned by center and ``outliers``
     under ``output_dir`` and returns the labels.
     """
-    from orbis.operators.centers import CenterSet, nearest_center_id
-
     pts = S.site_points(spark, tables_dir).persist()
     try:
         run = CS.run_coreset_kcenter(pts, k, z, num_shards)
         if run.coreset is not None:
             run.coreset.unpersist()
-        cs = CenterSet("solution", list(range(len(run.center_ids))), run.centers, run.center_ids)
-        near = nearest_center_id(pts, cs)
-        # The z-th farthest point; every point is compared with it, however large z is.
-        last = near.select("distance", "id").orderBy(F.col("distance").desc(), "id").offset(z - 1).limit(1).first() \
-            if z else None
-        outlier = F.lit(z > 0) if last is None else (
-            (F.col("distance") > last["distance"]) | ((F.col("distance") == last["distance"]) & (F.col("id") <= last["id"])))
-        labeled = near.select(F.col("id").alias("point_id"), "center_id", "distance", outlier.alias("is_outlier"))
+        labeled = _labels(pts, run, z).withColumnRenamed("id", "point_id")
         out = run_folder(spark, output_dir, "labeled_points")
         write_new(labeled, f"{out}/labeled", partition_by="center_id")
         result = spark.read.schema(LABELS).parquet(f"{out}/labeled")
@@ -400,6 +405,36 @@ def label_points_after_solve(
     return result.select("point_id", "center_id", "distance", "is_outlier")
 
 
+def customer_segments(
+    spark: SparkSession, tables_dir: str, k: int = K_CENTERS, z: int = Z_OUTLIERS, num_shards: int = SHARDS
+) -> DataFrame:
+    """Customers grouped by how often, how variedly and on how many days they buy.
+
+    A customer's point is the number of distinct invoices, products and UTC days
+    among their purchases.  The two-round solver picks k typical customers, with
+    z unusual ones set aside; every customer gets the nearest of these, the
+    earliest picked on ties, and the z farthest customers are marked.
+    """
+    counts = {"invoices": F.col("invoice_no"), "products": F.col("product_id"), "days": utc_date(F.col("invoice_ts"))}
+    customers = read_transactions(spark, tables_dir).where(purchase_condition()).groupBy(F.col("customer_id").alias("id")) \
+        .agg(*[F.count_distinct(c).alias(n) for n, c in counts.items()])
+    points = customers.select("*", *[F.col(n).cast("double").alias(f"c{i}") for i, n in enumerate(counts)],
+                              F.lit(1).cast("bigint").alias("weight")).persist()
+    try:
+        if points.isEmpty():
+            return spark.createDataFrame([], SEGMENTS)
+        # Coordinates are whole numbers, so distances equal to a radius can be told from others.
+        run = CS.run_coreset_kcenter(points, k, z, num_shards, slack=1e-12)
+        run.coreset.unpersist()
+        found = _labels(points, run, z, tuple(counts)).withColumnRenamed("id", "customer_id")
+        return _materialize(found.select(*[c.split()[0] for c in SEGMENTS.split(", ")]), "customer_segments")
+    finally:
+        points.unpersist()
+
+
+SEGMENTS = "customer_id bigint, invoices bigint, products bigint, days bigint, center_id bigint, distance double, " \
+    "is_outlier boolean"
+
 DAY_MARKS = "day int, m int, n bigint, mark bigint, run int"
 DAY_CORESETS = "day int, run int, rank int, id bigint, c0 double, c1 double, weight bigint"
 DAY_CORESETS_COLUMNS = ["day", "run", "rank", "id", "c0", "c1", "weight"]
