@@ -32,8 +32,9 @@ def text_statistics(text: str | None) -> list[float]:
     kinds = CLASS_OF[np.frombuffer(data, np.uint8)]
     size = max(1, len(kinds))
     shares = np.bincount(kinds, minlength=len(CLASSES) + 1) / size
-    rows = kinds[: len(kinds) // STRETCH * STRETCH].reshape(-1, STRETCH) if len(kinds) >= STRETCH else kinds[None, :]
-    dense = [float((rows == c).mean(axis=1).max()) if len(kinds) else 0.0 for c in LOCAL]
+    rows = kinds[: len(kinds) // STRETCH * STRETCH].reshape(-1, STRETCH)
+    last = kinds[-STRETCH:]
+    dense = [float(max((rows == c).mean(axis=1).max(initial=0), (last == c).mean())) if len(kinds) else 0.0 for c in LOCAL]
     words, lines = text.split(), text.split("\n")
     n = max(1, len(words))
     return [

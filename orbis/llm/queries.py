@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orbis.config import fresh_path
 from orbis.llm import (
-    decontamination, fingerprints, language_model, mixing, negative_mining, packing, quality, ranked_search,
-    repeated_spans, sharding, similarity_join, token_files, vector_search,
+    decontamination, fingerprints, language_model, mixing, packing, quality, ranked_search, repeated_spans, sharding,
+    similarity_join, token_files, vector_search,
 )
 from orbis.llm.common import saved
 from orbis.llm.tokens import default_tokenizer
@@ -101,14 +101,3 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that score highest for the words of each benchmark item."""
     return ranked_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=10)
-
-
-def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every hundredth vector and its five best rows of the same label, the five closest rows of other labels.
-
-    Every seventh vector is given the next label, so that some rows are wrongly labelled.
-    """
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    vectors = table(spark, tables_dir, "embeddings").select(
-        "vec_id", label.alias("label"), vector_search.scaled_vector("embedding").alias("vector"))
-    return negative_mining.mine_negatives(vectors, F.col("vec_id") % 100 == 0)

@@ -26,6 +26,15 @@ def test_quality_holds_on_documents_left_out(spark, sf001):
     assert right > 0.95
 
 
+def test_text_statistics_see_every_byte():
+    dense = slice(len(quality.CLASSES) + 1, len(quality.CLASSES) + 1 + len(quality.LOCAL))
+    assert quality.text_statistics("")[dense] == [0] * 5
+    assert quality.text_statistics("a1")[dense] == [0, 0.5, 0, 0, 0]
+    for length in (256, 300, 511, 513):
+        text = "a" * (length - 64) + "|" * 64
+        assert quality.text_statistics(text)[dense] == [0, 0, 0, 0.25, 0], length
+
+
 def test_quality_scores_odd_documents(spark):
     labels = spark.createDataFrame([(0, 1), (5, 0), (None, 1), (8, None)], "doc_id long, quality int")
     trees = quality.fit_quality(odd_documents(spark), labels)
