@@ -42,6 +42,7 @@ from pyspark.sql.types import (
 from orbis.config import spread
 from orbis.functions import geometry as G
 from orbis.operators.heaviest import HeaviestBalls, PackedPoints
+from orbis.operators.radius import half_closest_gap
 
 # The single-task kernel is shipped to executors by value, so a cluster runs it
 # whether or not this package is installed on the workers.
@@ -154,7 +155,7 @@ def _first_gap(points: DataFrame, m: int, distinct: bool) -> float | None:
     else:
         rows = points.select("ord", *names).orderBy("ord").limit(m)
     pts = [[r[n] for n in names] for r in rows.collect()]
-    return _half_min_gap(np.array(pts, dtype=np.float64).reshape(len(pts), len(names)))
+    return half_closest_gap(np.array(pts, dtype=np.float64).reshape(len(pts), len(names)))
 
 
 def _anchor_gap(points: DataFrame, limit: float) -> float | None:
@@ -225,14 +226,6 @@ def _pairwise(X: np.ndarray) -> np.ndarray:
     return np.sqrt(sq)
 
 
-def _half_min_gap(X: np.ndarray) -> float | None:
-    if X.shape[0] < 2:
-        return None
-    D = _pairwise(X)
-    iu = np.triu_indices(X.shape[0], k=1)
-    return float(D[iu].min()) / 2
-
-
 def _first_distinct(X: np.ndarray, m: int) -> np.ndarray:
     seen: dict[tuple, None] = {}
     for row in X:
@@ -249,7 +242,7 @@ def search_local(ids: np.ndarray, X: np.ndarray, w: np.ndarray, k: int, z: int,
     """The search on in-memory arrays already sorted by ``ord``."""
     D = _pairwise(X)
     wf = w.astype(np.float64)
-    r = _half_min_gap(X[:m]) or 0.0
+    r = half_closest_gap(X[:m]) or 0.0
     initial = r
     for guess in range(1, MAX_GUESSES + 1):
         score_r, cover_r = radii(r, alpha, slack)
@@ -265,7 +258,7 @@ def search_local(ids: np.ndarray, X: np.ndarray, w: np.ndarray, k: int, z: int,
         if uncovered <= z:
             return {"initial_radius": initial, "final_radius": r, "guesses": guess,
                     "uncovered_weight": uncovered, "center_ids": [int(ids[j]) for j in centers]}
-        r = (_half_min_gap(_first_distinct(X, m)) or 0.0) if r == 0 else 2 * r
+        r = (half_closest_gap(_first_distinct(X, m)) or 0.0) if r == 0 else 2 * r
     raise RuntimeError(f"no feasible radius after {MAX_GUESSES} guesses")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,15 @@ def test_nearest_prefers_earlier_rank_on_ties(spark):
     assert got == {0: 0, 1: 1}
 
 
+def test_closest_gap_equals_all_pairs():
+    draw = np.random.default_rng(5)
+    for n, d in ((0, 2), (1, 2), (2, 1), (50, 2), (300, 8), (400, 3)):
+        for coords in (draw.normal(size=(n, d)), draw.integers(0, 10**4, (n, d)).astype(float), np.zeros((n, d))):
+            pairs = [float(np.sqrt(((a - b) ** 2).cumsum()[-1])) for i, a in enumerate(coords) for b in coords[:i]]
+            assert R.half_closest_gap(coords) == (min(pairs) / 2 if pairs else None)
+    assert 0 < R.half_closest_gap(draw.normal(size=(100_000, 2))) < 1e-3
+
+
 def test_radius_guesses_edge_cases(spark):
     p = _points(spark, [7, 7, 7])
     r = R.prefix_radius(p, 3).first()
