@@ -1,7 +1,7 @@
 """Streaming jobs over the invoice log, the export lines and the site points.
 
-Every job reads its source with ``readStream`` (a folder of Parquet files; the
-stored tables are picked out of their folder with ``pathGlobFilter``), keeps
+Every job reads its source with ``readStream`` (a folder of Parquet files, or a
+table stored as one file, picked out of its folder with ``pathGlobFilter``), keeps
 its progress in a checkpoint folder under ``work_dir`` and writes its results
 under ``work_dir`` too.  Run with the same ``work_dir`` again and a job resumes
 after the last committed micro-batch; files it has seen are not read again.
@@ -41,6 +41,17 @@ def table_stream(
     return reader.parquet(folder)
 
 
+def stored_table_stream(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream table ``name`` stored as ``<tables_dir>/<name>.parquet``, a single file or a folder of them."""
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    fs = stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(stored).isDirectory():
+        return table_stream(spark, stored.toString(), max_files_per_trigger=max_files_per_trigger)
+    return table_stream(spark, tables_dir, stored.getName(), max_files_per_trigger)
+
+
 def _run(query_builder, trigger_once: bool = True):
     writer = query_builder
     writer = writer.trigger(availableNow=True) if trigger_once else writer
@@ -129,7 +140,7 @@ def hourly_counts(buyers: DataFrame) -> DataFrame:
 def hourly_product_buyers(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Distinct buyers per product per hour from the invoice log read as a stream."""
     work = work_dir or fresh_path(spark, "hourly_stream")
-    lines = table_stream(spark, tables_dir, "invoice_lines.parquet")
+    lines = stored_table_stream(spark, tables_dir, "invoice_lines")
     return hourly_counts(hourly_buyers_stream(lines, work).latest())
 
 

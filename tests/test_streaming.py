@@ -213,3 +213,22 @@ def duckdb_hourly(tables_dir):
 
     _, rows = duckdb_rows(tables_dir, sj.HOURLY_PRODUCT_BUYERS_SQL)
     return {(r[0], r[2], r[3]) for r in rows}
+
+
+SALES = """SELECT id AS line_id, 'i' AS invoice_no, 'mug' AS stock_code, 'a mug' AS description, 1 AS quantity,
+    timestamp'2020-01-01 10:30:00' AS invoice_ts, 1.5D AS unit_price, id AS customer_id, 'France' AS country,
+    timestamp'2020-01-01 12:00:00' AS loaded_at FROM range(6)"""
+POINTS = """SELECT id AS point_id, array(double(id), 0D) AS coords, 1L AS weight,
+    timestamp'2020-01-01 12:00:00' AS observed_at FROM range(20)"""
+EXPORTS = """SELECT 'a.csv' AS file_name, id AS line_no, 'i,mug,a mug,1,2020-01-01 10:30,1.5,7,France' AS line
+    FROM range(6)"""
+IN_FOLDERS = [
+    # job, its table, the table's rows, a total that needs every row
+    (sj.hourly_product_buyers, "invoice_lines", SALES, "sum(buyers)", 6),
+]
+
+
+@pytest.mark.parametrize("job,name,rows,total,expected", IN_FOLDERS, ids=[c[0].__name__ for c in IN_FOLDERS])
+def test_a_table_may_be_a_folder_of_files(spark, tmp_path, job, name, rows, total, expected):
+    spark.sql(rows).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert job(spark, str(tmp_path)).selectExpr(total).first()[0] == expected
