@@ -211,7 +211,7 @@ def incremental_export_ingest(
 ) -> DataFrame:
     """The typed invoice table built from export lines read as a stream."""
     work = work_dir or fresh_path(spark, "export_stream")
-    export_ingest_stream(table_stream(spark, tables_dir, "invoice_exports.parquet", files_per_batch), work)
+    export_ingest_stream(stored_table_stream(spark, tables_dir, "invoice_exports", files_per_batch), work)
     return Ledger(spark, work).read("typed", ex.TYPED_INVOICE_SCHEMA)
 
 

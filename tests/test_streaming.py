@@ -225,6 +225,7 @@ EXPORTS = """SELECT 'a.csv' AS file_name, id AS line_no, 'i,mug,a mug,1,2020-01-
 IN_FOLDERS = [
     # job, its table, the table's rows, a total that needs every row
     (sj.hourly_product_buyers, "invoice_lines", SALES, "sum(buyers)", 6),
+    (sj.incremental_export_ingest, "invoice_exports", EXPORTS, "count(*)", 6),
 ]
 
 
