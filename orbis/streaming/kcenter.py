@@ -25,7 +25,7 @@ from orbis.operators import kcenter as K
 from orbis.operators.sharding import assign_shards
 from orbis.operators.traversal import farthest_first, weighted_coreset
 from orbis.sources import points as S
-from orbis.streaming.jobs import _run, table_stream
+from orbis.streaming.jobs import _run, stored_table_stream
 
 SOLUTION_COLUMNS = "batch_id bigint, points_seen bigint, summary_points bigint, initial_radius double, " \
     "final_radius double, guesses int, uncovered_weight bigint, center_ids array<bigint>"
@@ -98,5 +98,5 @@ def streaming_kcenter_outliers(
 ) -> DataFrame:
     """Per micro-batch of the site point stream, the solution on the running summary."""
     work = work_dir or fresh_path(spark, "kcenter_stream")
-    kcenter_stream(table_stream(spark, tables_dir, "site_points.parquet"), work, k, z)
+    kcenter_stream(stored_table_stream(spark, tables_dir, "site_points"), work, k, z)
     return Ledger(spark, work).read("solutions", SOLUTION_COLUMNS)

@@ -13,7 +13,7 @@ from orbis.plans import export_jobs
 from orbis.sources import exports as ex
 from orbis.streaming import incremental as inc
 from orbis.streaming import jobs as sj
-from orbis.streaming.kcenter import SOLUTION_COLUMNS, kcenter_stream
+from orbis.streaming.kcenter import SOLUTION_COLUMNS, kcenter_stream, streaming_kcenter_outliers
 from tests.oracle import assert_same
 
 CASES = [
@@ -226,6 +226,7 @@ IN_FOLDERS = [
     # job, its table, the table's rows, a total that needs every row
     (sj.hourly_product_buyers, "invoice_lines", SALES, "sum(buyers)", 6),
     (sj.incremental_export_ingest, "invoice_exports", EXPORTS, "count(*)", 6),
+    (streaming_kcenter_outliers, "site_points", POINTS, "sum(points_seen)", 20),
 ]
 
 
