@@ -172,7 +172,7 @@ def point_ingest_stream(points: DataFrame, work_dir: str, d: int = 2) -> None:
 def streaming_point_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The clean point table built from site points read as a stream."""
     work = work_dir or fresh_path(spark, "point_stream")
-    point_ingest_stream(table_stream(spark, tables_dir, "site_points.parquet"), work)
+    point_ingest_stream(stored_table_stream(spark, tables_dir, "site_points"), work)
     return Ledger(spark, work).read("clean", "point_id bigint, coords array<double>, weight bigint, observed_at timestamp")
 
 

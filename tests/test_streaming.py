@@ -227,6 +227,7 @@ IN_FOLDERS = [
     (sj.hourly_product_buyers, "invoice_lines", SALES, "sum(buyers)", 6),
     (sj.incremental_export_ingest, "invoice_exports", EXPORTS, "count(*)", 6),
     (streaming_kcenter_outliers, "site_points", POINTS, "sum(points_seen)", 20),
+    (sj.streaming_point_ingest, "site_points", POINTS, "count(*)", 20),
 ]
 
 
