@@ -228,6 +228,7 @@ IN_FOLDERS = [
     (sj.incremental_export_ingest, "invoice_exports", EXPORTS, "count(*)", 6),
     (streaming_kcenter_outliers, "site_points", POINTS, "sum(points_seen)", 20),
     (sj.streaming_point_ingest, "site_points", POINTS, "count(*)", 20),
+    (sj.streaming_product_popularity, "invoice_lines", SALES, "sum(popularity)", 6),
 ]
 
 
