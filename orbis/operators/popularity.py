@@ -15,11 +15,20 @@ on a tenth of all lines only ships one partial row per partition and key.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbis.functions.timeparts import utc_month
 
+# The steps on blocks of products are shipped to executors by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ALL_COUNTRIES = "all"
 
 FILTER_REASONS = ["non_positive_quantity", "missing_customer", "other_country", "kept"]
@@ -260,18 +269,81 @@ def country_spelling_variants(lines: DataFrame) -> DataFrame:
     return per_spelling.withColumn("spellings", F.count("*").over(w))
 
 
-def product_companions(pairs: DataFrame, h: int) -> DataFrame:
+def product_companions(pairs: DataFrame, h: int, block_pairs: int = 500_000) -> DataFrame:
     """Per product, the ``h`` other products that most of its buyers also bought.
 
-    ``pairs`` holds each product and customer once.  Products meet on their
-    common customers, and only counts per pair of products are shuffled on.
-    Ties go to the lower code.
+    ``pairs`` holds each product and customer once.  Products are dealt to blocks
+    of about ``block_pairs`` buyers, and every block meets every block.  Where two
+    meet, the common buyers of their products are counted in place, and only the
+    best ``h`` companions of each product are passed on.  Ties go to the lower code.
     """
     if h < 1:
         raise ValueError("h must be at least 1")
-    other = pairs.select("customer_id", F.col("product_id").alias("companion_id"))
-    shared = pairs.join(other, "customer_id").where("product_id <> companion_id") \
-        .groupBy("product_id", "companion_id").agg(F.count("*").alias("common_buyers"))
+    pairs = pairs.where("product_id IS NOT NULL AND customer_id IS NOT NULL") \
+        .select("product_id", F.col("customer_id").cast("long").alias("customer_id")).persist()
+    # A row holds a whole block, so batches are bounded by their size.
+    pairs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+    n_blocks = -(-pairs.count() // block_pairs) or 1
+
+    def gather(block: pa.Table) -> pa.Table:
+        codes = block["product_id"].combine_chunks().dictionary_encode()
+        names = codes.dictionary.to_pylist()
+        by_code = sorted(range(len(names)), key=names.__getitem__)
+        place = np.empty(len(names), np.int64)
+        place[by_code] = np.arange(len(names))
+        product, customer = place[codes.indices.to_numpy()], block["customer_id"].to_numpy()
+        order = np.lexsort((customer, product))
+        return pa.table({"codes": pa.array([[names[i] for i in by_code]], pa.list_(pa.string())),
+                         "product": [product[order].tobytes()], "customer": [customer[order].tobytes()]})
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                product, customer, other, buyer = (
+                    np.frombuffer(batch[c][i].as_buffer(), np.int64) for c in ("product", "customer", "_product", "_customer"))
+                codes, others = batch["codes"][i].as_py(), batch["_codes"][i].as_py()
+                yield pa.RecordBatch.from_pydict(
+                    _best_companions(codes, product, customer, others, other, buyer, h), _SHARED)
+
+    blocks = pairs.withColumn("_block", F.pmod(F.xxhash64("product_id"), F.lit(n_blocks))).groupBy("_block") \
+        .applyInArrow(gather, "codes array<string>, product binary, customer binary").persist()
+    others = blocks.select(*[F.col(c).alias(f"_{c}") for c in blocks.columns])
+    cells = blocks.repartition(n_blocks).crossJoin(others.repartition(n_blocks).hint("shuffle_replicate_nl"))
+    shared = cells.mapInArrow(meet, "product_id string, companion_id string, common_buyers long")
     best = Window.partitionBy("product_id").orderBy(F.desc("common_buyers"), "companion_id")
     return shared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= h) \
         .select("product_id", "rank", "companion_id", "common_buyers")
+
+
+_SHARED = pa.schema([("product_id", pa.string()), ("companion_id", pa.string()), ("common_buyers", pa.int64())])
+
+
+def _best_companions(codes: list[str], product: np.ndarray, customer: np.ndarray, others: list[str],
+                     other: np.ndarray, buyer: np.ndarray, h: int) -> dict[str, list]:
+    """The ``h`` best companions among ``others`` of each product in ``codes``, both in order of their codes."""
+    by_buyer = np.argsort(buyer, kind="stable")
+    other = other[by_buyer]
+    buyers, start = np.unique(buyer[by_buyer], return_index=True)
+    start = np.append(start, len(other))
+    at = np.searchsorted(buyers, customer)
+    known = np.append(buyers, -1)[at] == customer
+    known &= at < len(buyers)
+    product, at = product[known], at[known]
+    edges = np.searchsorted(product, np.arange(len(codes) + 1)).tolist()
+    first, last = start[at].tolist(), start[at + 1].tolist()
+    own = {code: i for i, code in enumerate(others)}
+    falling = np.arange(len(others))[::-1]
+    found: dict[str, list] = {"product_id": [], "companion_id": [], "common_buyers": []}
+    for code, a, b in zip(codes, edges, edges[1:]):
+        if a == b:
+            continue
+        common = np.bincount(np.concatenate([other[x:y] for x, y in zip(first[a:b], last[a:b])]), minlength=len(others))
+        if code in own:
+            common[own[code]] = 0
+        order = common * len(others) + falling
+        best = np.argpartition(order, -h)[-h:] if h < len(others) else np.arange(len(others))
+        best = best[common[best] > 0]
+        found["product_id"] += [code] * len(best)
+        found["companion_id"] += [others[i] for i in best]
+        found["common_buyers"] += common[best].tolist()
+    return found

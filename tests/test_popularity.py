@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +105,16 @@ def test_approx_within_bounds(spark, sf001):
 def test_window_group_limit_in_plan(spark, sf001):
     plan = jobs.top_products_per_country(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_companions_are_counted_across_blocks(spark):
+    # Buyer c took every product whose number divides c, so products meet on buyers in many ways, with ties.
+    baskets = {c: [f"p{n}" for n in range(1, 31) if c % n == 0] for c in range(1, 201)}
+    pairs = spark.createDataFrame([(p, c) for c, took in baskets.items() for p in took], "product_id string, customer_id long")
+    common = Counter((p, q) for took in baskets.values() for p in took for q in took if p != q)
+    expected = set()
+    for p in {p for p, _ in common}:
+        best = sorted((-n, q) for (a, q), n in common.items() if a == p)[:4]
+        expected |= {(p, rank, q, -n) for rank, (n, q) in enumerate(best, 1)}
+    found = pop.product_companions(pairs, 4, block_pairs=100).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
