@@ -1,6 +1,6 @@
 """Finds, pick after pick, the point with the most open weight around it, without scoring every point.
 
-The points are covered by boxes.  One Spark job measures several hundred boxes:
+The points are covered by boxes.  One Spark job measures about a thousand boxes:
 the open weight within the radius of *some* place in a box is the most that any
 of its points can score, and the weight within the radius of *every* place the
 least.  Boxes whose most is below another's least are never opened; the others
@@ -28,9 +28,11 @@ from orbis.functions import geometry as G
 from orbis.operators.blocks import distances, pack, read
 
 #: Boxes measured by one job.
-BOXES = 256
+BOXES = 1024
 #: Parts per side into which a box is cut, on its two longest sides.
 PARTS = 8
+#: Points that are measured together where they all count or none does.
+TILE_POINTS = 128
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,33 +55,100 @@ class Box:
         return (-self.most, self.ord) < (-other.most, other.ord)
 
 
-def _reach(box: tuple[np.ndarray, np.ndarray], coords: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Which points lie within the radius of some place in the box, and which of every place."""
-    middle, half = (box[0] + box[1]) / 2, (box[1] - box[0]) / 2
-    nearest, farthest = np.zeros(coords.shape[1]), np.zeros(coords.shape[1])
-    for axis, m, h in zip(coords, middle, half):
-        off = np.abs(axis - m)
-        nearest += np.square(np.maximum(off - h, 0))
-        farthest += np.square(off + h)
+def _reach(low: np.ndarray, high: np.ndarray, off: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which points lie within the radius of some place in a box, and which of every place.
+
+    ``low`` and ``high`` are the corners of boxes, and ``off`` is how far points
+    lie from the middle of a box, all with one row an axis.
+    """
+    middle, half = (low + high) / 2, (high - low) / 2
+    nearest = farthest = np.zeros(1)
+    for away, h in zip(off, half):
+        nearest = nearest + np.square(np.maximum(away - h, 0))
+        farthest = farthest + np.square(away + h)
     # A location is measured exactly, a wider box with room for rounding.
-    slack = 1e-12 * (np.abs(middle).max() + radius) if half.any() else 0.0
+    slack = np.where(half.any(axis=0), 1e-12 * (np.abs(middle).max(axis=0) + radius), 0.0)
     return np.sqrt(nearest) <= radius + slack, np.sqrt(farthest) <= radius - slack
 
 
-def _parts(box: tuple[np.ndarray, np.ndarray], coords: np.ndarray, order: np.ndarray, ids: np.ndarray) -> list[dict]:
-    """The smaller boxes that hold the given points of a box, each with its first point."""
-    size = box[1] - box[0]
+def _reach_all(low: np.ndarray, high: np.ndarray, runs: tuple[np.ndarray, np.ndarray], radius: float) -> tuple:
+    """``_reach`` for all points of each run, and for any of them, by the corners of the run's own box.
+
+    What holds for the farthest or nearest place of a run holds for its points,
+    since no step of the measure falls as the distance grows.
+    """
+    middle = (low + high) / 2
+    ends = np.abs(runs[0] - middle), np.abs(runs[1] - middle)
+    astride = (runs[0] <= middle) & (middle <= runs[1])
+    return (np.array(_reach(low, high, np.maximum(*ends), radius)),
+            np.array(_reach(low, high, np.where(astride, 0, np.minimum(*ends)), radius)))
+
+
+class Tiles:
+    """The points of a block in runs of neighbours, so that most are counted or left out a run at a time."""
+
+    def __init__(self, coords: np.ndarray, weights: np.ndarray):
+        self.coords, self.weights = coords, weights
+        starts = np.arange(0, coords.shape[1], TILE_POINTS)
+        self.runs = tuple(f.reduceat(coords, starts, axis=1) for f in (np.minimum, np.maximum))
+        self.sums = np.add.reduceat(weights, starts)
+        self.ends = self.runs[0].min(axis=1)[:, None], self.runs[1].max(axis=1)[:, None]
+
+    def _points(self, tiles: np.ndarray) -> np.ndarray:
+        points = (np.flatnonzero(tiles)[:, None] * TILE_POINTS + np.arange(TILE_POINTS)).ravel()
+        return points[points < self.coords.shape[1]]
+
+    def reached(self, low: np.ndarray, high: np.ndarray, radius: float) -> np.ndarray:
+        """For each box (a column), the weight within the radius of some place in it, and of every place."""
+        whole, partly = _reach_all(low, high, self.ends, radius)
+        found = whole * self.sums.sum()
+        for i in np.flatnonzero((partly & ~whole).any(axis=0)):
+            box = low[:, i:i + 1], high[:, i:i + 1]
+            whole, partly = _reach_all(*box, self.runs, radius)
+            points = self._points((partly & ~whole).any(axis=0))
+            single = _reach(*box, np.abs(self.coords[:, points] - (box[0] + box[1]) / 2), radius)
+            for j in (0, 1):
+                alone = single[j] & ~whole[j][points // TILE_POINTS]
+                found[j, i] = self.sums[whole[j]].sum() + self.weights[points[alone]].sum()
+        return found
+
+    def inside(self, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The boxes that hold points, each with the places of these."""
+        for i in np.flatnonzero(((self.ends[0] <= high) & (self.ends[1] >= low) & (low < high).any(axis=0)).all(axis=0)):
+            box = low[:, i:i + 1], high[:, i:i + 1]
+            points = self._points(((self.runs[0] <= box[1]) & (self.runs[1] >= box[0])).all(axis=0))
+            coords = self.coords[:, points]
+            points = points[((coords >= box[0]) & (coords <= box[1])).all(axis=0)]
+            if len(points):
+                yield i, points
+
+
+def _parts(low: np.ndarray, high: np.ndarray, coords: np.ndarray, order: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+    """The smaller boxes that hold the given points of a box: number, first point (ord, id, coords), low and high."""
+    size = high - low
     part = np.zeros(coords.shape[1], np.int64)
     for axis in np.argsort(-size, kind="stable")[:2]:
         if size[axis]:
-            place = np.floor((coords[axis] - box[0][axis]) / size[axis] * PARTS)
+            place = np.floor((coords[axis] - low[axis]) / size[axis] * PARTS)
             part = part * PARTS + np.minimum(place, PARTS - 1).astype(np.int64)
     by_part = np.lexsort((order, part))
     numbers, first = np.unique(part[by_part], return_index=True)
     coords, order, ids = coords[:, by_part], order[by_part][first], ids[by_part][first]
-    columns = (numbers, order, ids, coords[:, first].T, np.minimum.reduceat(coords, first, axis=1).T,
-               np.maximum.reduceat(coords, first, axis=1).T)
-    return [dict(zip(("part", "ord", "id", "coords", "low", "high"), row)) for row in zip(*[x.tolist() for x in columns])]
+    return [numbers, order, ids, *coords[:, first], *np.minimum.reduceat(coords, first, axis=1),
+            *np.maximum.reduceat(coords, first, axis=1)]
+
+
+def _in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks with their points, which come by ascending c0, in strips of that axis and by the next one in each."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            n = len(read(batch, i, "ord"))
+            coords = read(batch, i, "coords", np.float64).reshape(-1, n)
+            strip = np.arange(n) // (TILE_POINTS * max(1, round((n / TILE_POINTS) ** 0.5)))
+            order = np.lexsort((coords[min(1, len(coords) - 1)], strip))
+            columns = {c: [read(batch, i, c)[order].tobytes()] for c in ("ord", "id", "weight")}
+            yield pa.RecordBatch.from_pydict({"shard": batch["shard"].slice(i, 1), **columns,
+                                              "coords": [coords[:, order].tobytes()]})
 
 
 class PackedPoints:
@@ -89,8 +158,11 @@ class PackedPoints:
         self.names = G.coord_names(G.dims_of(points.columns))
         ends = [f(n).alias(f"{k}{i}") for i, n in enumerate(self.names) for k, f in (("low", F.min), ("high", F.max))]
         self.ends = points.agg(F.min(F.struct("ord", "id", *self.names)).alias("first"), *ends).first()
-        blocks = pack(points.withColumn("shard", F.lit(0)), ["ord", "id", "weight"])
-        self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        # Neighbours share a block, and a run within it.
+        near = points.repartitionByRange("c0").sortWithinPartitions(self.names[min(1, len(self.names) - 1)])
+        blocks = pack(near.withColumn("shard", F.lit(0)), ["ord", "id", "weight"]) \
+            .repartition(points.sparkSession.sparkContext.defaultParallelism)
+        self.blocks = blocks.mapInArrow(_in_tiles, blocks.schema).persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:
         self.blocks.unpersist()
@@ -110,11 +182,10 @@ class HeaviestBalls:
 
     def _measure(self, boxes: list[Box]) -> list[Box]:
         """Sets the bounds of the boxes for the present picks, and returns the smaller boxes inside those not settled."""
-        corners = [(b.low, b.high) for b in boxes]
+        lows, highs = (np.array([getattr(b, k) for b in boxes]).T for k in ("low", "high"))
         picks, score_radius, cover_radius, d = self.picks, self.score_radius, self.cover_radius, self.d
-        places = ("coords", "low", "high")
-        schema = pa.schema([*[(n, pa.int32()) for n in ("box", "part")], *[(n, pa.int64()) for n in ("most", "least", "ord", "id")],
-                            *[(n, pa.list_(pa.float64())) for n in places]])
+        places = [f"{k}{i}" for k in ("first", "low", "high") for i in range(d)]
+        longs = ["box", "part", "most", "least", "ord", "id"]
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -123,35 +194,32 @@ class HeaviestBalls:
                     coords = read(batch, i, "coords", np.float64).reshape(d, -1)
                     for pick in picks:
                         weights = np.where(distances(coords, pick) <= cover_radius, 0, weights)
-                    rows = []
-                    for number, box in enumerate(corners):
-                        margin = score_radius + 1e-9 * (score_radius + np.abs(box).max())
-                        near = slice(*np.searchsorted(coords[0], [box[0][0] - margin, box[1][0] + margin]))
-                        some, every = _reach(box, coords[:, near], score_radius)
-                        rows.append({"box": number, "part": -1, "most": int(weights[near][some].sum()),
-                                     "least": int(weights[near][every].sum())})
-                        if (box[0] < box[1]).any():
-                            inside = ((coords[:, near] >= box[0][:, None]) & (coords[:, near] <= box[1][:, None])).all(axis=0)
-                            if inside.any():
-                                own = np.flatnonzero(inside) + near.start
-                                rows += [{"box": number, **x} for x in _parts(box, coords[:, own], order[own], ids[own])]
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-
-        ends = [f(F.col(k)[i]).alias(f"{k}{i}") for i in range(d) for k, f in (("low", F.min), ("high", F.max))]
-        first = [F.min_by(c, "ord").alias(c) for c in ("id", "coords")]
-        columns = ", ".join(["box int", "part int", *[f"{n} long" for n in ("most", "least", "ord", "id")],
-                             *[f"{n} array<double>" for n in places]])
-        found = self.blocks.mapInArrow(measure, columns).groupBy("box", "part").agg(
-            F.sum("most").alias("most"), F.sum("least").alias("least"), F.min("ord").alias("ord"), *first, *ends)
-        parts = []
-        for row in sorted(found.toArrow().to_pylist(), key=lambda r: r["part"]):
-            box = boxes[row["box"]]
-            if row["part"] < 0:
-                box.most, box.least, box.measured = row["most"], row["least"], len(picks)
-            elif box.least < box.most:
-                low, high = (np.array([row[f"{k}{i}"] for i in range(d)]) for k in ("low", "high"))
-                parts.append(Box(low, high, row["ord"], row["id"], row["coords"], box.most))
-        return parts
+                    tiles = Tiles(coords, weights)
+                    found = tiles.reached(lows, highs, score_radius)
+                    some = np.flatnonzero(found[0])
+                    none = np.zeros(len(some), np.int64)
+                    rows = [[some, none - 1, *found[:, some], none, none, *[none.astype(float)] * len(places)]]
+                    for box, own in tiles.inside(lows, highs):
+                        number, *first = _parts(lows[:, box], highs[:, box], coords[:, own], order[own], ids[own])
+                        none = np.zeros(len(number), np.int64)
+                        rows.append([none + box, number, none, none, *first])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], longs + places)
+
+        ends = [(F.min_by(c, "ord") if c.startswith("first") else F.min(c) if c.startswith("low") else F.max(c)).alias(c)
+                for c in places]
+        found = self.blocks.mapInArrow(measure, ", ".join([f"{n} long" for n in longs] + [f"{n} double" for n in places])) \
+            .groupBy("box", "part").agg(F.sum("most").alias("most"), F.sum("least").alias("least"),
+                                        F.min_by("id", "ord").alias("id"), F.min("ord").alias("ord"), *ends).toArrow()
+        columns = {n: found[n].to_numpy() for n in found.column_names}
+        for box in boxes:
+            box.most, box.least, box.measured = 0, 0, len(picks)
+        for i in np.flatnonzero(columns["part"] < 0):
+            box = boxes[columns["box"][i]]
+            box.most, box.least = int(columns["most"][i]), int(columns["least"][i])
+        first, low, high = (np.array([columns[f"{k}{i}"] for i in range(d)]).T for k in ("first", "low", "high"))
+        unsettled = np.array([b.least < b.most for b in boxes])
+        return [Box(low[i], high[i], int(columns["ord"][i]), int(columns["id"][i]), first[i].tolist(), boxes[columns["box"][i]].most)
+                for i in np.flatnonzero((columns["part"] >= 0) & unsettled[columns["box"]])]
 
     def _drop_covered(self, pick: list[float]) -> None:
         """Leaves out the boxes around which a pick has covered everything within the score radius."""

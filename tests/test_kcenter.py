@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orbis.operators import coreset as CS
 from orbis.operators import kcenter as K
 from orbis.operators import blocks, traversal as T
+from orbis.operators.heaviest import Tiles
 from orbis.operators.sharding import assign_shards
 from orbis.plans import kcenter_jobs as jobs
 from orbis.sources import points as S
@@ -314,3 +315,22 @@ def test_restarts_begin_with_the_usual_run(spark, sf0001):
     assert (runs[0].coreset_points, runs[0].final_radius, runs[0].guesses, runs[0].objective, runs[0].center_ids) == (
         usual.coreset_points, usual.final_radius, usual.guesses, usual.objective, usual.center_ids)
     assert [r.is_best for r in runs] == [runs[0].objective <= runs[1].objective, runs[0].objective > runs[1].objective]
+
+
+def test_runs_of_points_are_counted_as_their_points_are():
+    rng = np.random.default_rng(3)
+    coords = np.round(rng.uniform(0, 40, (2, 1000)))
+    weights = rng.integers(0, 5, 1000)
+    coords = coords[:, np.lexsort((coords[1], coords[0] // 8))]
+    low = np.round(rng.uniform(0, 40, (2, 60)))
+    high = low + np.round(rng.uniform(0, 6, (2, 60))) * (np.arange(60) % 3 > 0)
+    tiles = Tiles(coords, weights)
+    for radius in (0.0, 5.0, 13.0, 80.0):
+        found = tiles.reached(low, high, radius)
+        for i in range(60):
+            off = np.abs(coords - ((low[:, i] + high[:, i]) / 2)[:, None])
+            half = ((high[:, i] - low[:, i]) / 2)[:, None]
+            slack = 1e-9 * half.any()
+            some = np.hypot(*np.maximum(off - half, 0)) <= radius + slack
+            every = np.hypot(*(off + half)) <= radius - slack
+            assert found[:, i].tolist() == [weights[some].sum(), weights[every].sum()]
