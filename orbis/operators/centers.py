@@ -61,9 +61,13 @@ def gather_center_sets(centers: DataFrame, d: int) -> list[CenterSet]:
     return out
 
 
-def nearest_center(points: DataFrame, sets: list[CenterSet], keep: Sequence[str] = ()) -> DataFrame:
+def nearest_center(points: DataFrame, sets: list[CenterSet], keep: Sequence[str] = (),
+                   farthest: int | None = None) -> DataFrame:
     """One row per (set, point): ``set_id, id, center_rank, distance`` (+ ``keep`` columns).
 
+    With ``farthest``, only rows that can be among so many farthest ones of their
+    set: each batch leaves out what lies closer than its own.
+
     Each batch of points is compared with one center after the other, and a
     later center wins only if it is closer.  Squared differences are added
     dimension by dimension, as the column expressions of ``functions.geometry`` do.
@@ -89,9 +93,12 @@ def nearest_center(points: DataFrame, sets: list[CenterSet], keep: Sequence[str]
                     closer = root < distance
                     rank[closer] = r
                     distance = np.where(closer, root, distance)
-                yield pa.RecordBatch.from_arrays(
+                found = pa.RecordBatch.from_arrays(
                     [pa.repeat(pa.scalar(set_id, pa.string()), batch.num_rows), batch["id"], pa.array(rank),
                      pa.array(distance), *[batch[f.name] for f in kept[1:]]], schema.fieldNames())
+                if farthest and batch.num_rows > farthest:
+                    found = found.filter(pa.array(distance >= np.partition(distance, -farthest)[-farthest]))
+                yield found
 
     return points.mapInArrow(assign, schema)
 
@@ -145,14 +152,13 @@ def uncovered_points(points: DataFrame, cs: CenterSet, radius: float) -> DataFra
 def farthest_points(points: DataFrame, sets: list[CenterSet], n: int) -> DataFrame:
     """Per set, the ``n`` points farthest from their nearest center (position from 1).
 
-    The ``row_number() <= n`` filter is planned with a partial window group
-    limit, so each partition ships at most ``n`` rows per set to the final sort.
+    Each batch of points keeps its own farthest, so little is left to sort.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     w = Window.partitionBy("set_id").orderBy(F.col("distance").desc(), F.col("id").asc())
     return (
-        nearest_center(points, sets)
+        nearest_center(points, sets, farthest=n)
         .withColumn("position", F.row_number().over(w))
         .where(F.col("position") <= n)
         .select("set_id", F.col("position").cast("int").alias("position"), "id", "center_rank", "distance")

@@ -142,3 +142,12 @@ def test_point_validity_classes(spark):
     ).collect()]
     assert got == [(True, None), (False, "null_coords"), (False, "wrong_dimension"), (False, "wrong_dimension"),
                    (False, "non_finite"), (False, "non_finite"), (False, "non_finite")]
+
+
+def test_only_the_farthest_rows_of_a_batch_are_passed_on(spark):
+    points = spark.range(1000).repartition(8).selectExpr("id", "double(id div 2) AS c0", "0D AS c1", "1L AS weight")
+    sets = [C.CenterSet("a", [0], [[0.0, 0.0]]), C.CenterSet("b", [0], [[499.0, 0.0]])]
+    # Eight batches and two sets, where a tie may bring one row more.
+    assert C.nearest_center(points, sets, farthest=3).count() <= 8 * 2 * 4
+    farthest = C.farthest_points(points, sets, 3).orderBy("set_id", "position").select("set_id", "id").collect()
+    assert [tuple(r) for r in farthest] == [("a", 998), ("a", 999), ("a", 996), ("b", 0), ("b", 1), ("b", 2)]
