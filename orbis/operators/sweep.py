@@ -88,8 +88,8 @@ def _solve_all(core: DataFrame, names: list[str], params: list[tuple[int, int, i
 
 
 def _objectives(points: DataFrame, sets: list[CenterSet], zs: list[int]) -> dict[str, float]:
-    near = nearest_center(points, sets)
     top = max(zs) + 1
+    near = nearest_center(points, sets, farthest=top)
     w = Window.partitionBy("set_id").orderBy(F.col("distance").desc(), F.col("id").asc())
     ranked = near.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= top)
     limits = points.sparkSession.createDataFrame([(s.set_id, z + 1) for s, z in zip(sets, zs)], "set_id string, n int")
