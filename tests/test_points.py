@@ -74,6 +74,31 @@ def test_radius_join_matches_brute_force(spark):
         assert got == want
 
 
+def test_radius_joins_across_regions(spark, monkeypatch):
+    monkeypatch.setattr(NB, "REGION_POINTS", 100)
+    draw = np.random.default_rng(8)
+    for d in (2, 4):
+        # A dense group, scattered points, copies and a far one.
+        coords = np.concatenate([draw.normal(0, 1, (700, d)), draw.uniform(-9, 9, (300, d)), np.zeros((20, d)), [[5e4] * d]])
+        names = [f"c{i}" for i in range(d)]
+        weights = draw.integers(1, 9, len(coords))
+        points = spark.createDataFrame([(i, *x, int(w)) for i, (x, w) in enumerate(zip(coords.tolist(), weights))],
+                                       ", ".join(["id long", *[f"{c} double" for c in names], "weight long"]))
+        near = np.sqrt(np.square(coords[:, None] - coords[None]).sum(axis=2)) <= 0.8
+        assert dict(NB.ball_weights(points, 0.8).collect()) == dict(enumerate((near @ weights).tolist()))
+
+
+def test_weights_of_whole_tiles_are_added_without_measuring_their_points(monkeypatch):
+    measured = []
+    distance = NB._distance
+    monkeypatch.setattr(NB, "_distance", lambda a, b: measured.append(np.broadcast(a[0], b[0]).size) or distance(a, b))
+    coords = np.random.default_rng(9).uniform(0, 10, (2, 20_000))
+    found = NB.weights_within(coords, coords, np.ones(20_000, np.int64), 3.0)
+    some = np.arange(0, 20_000, 997)
+    assert found[some].tolist() == [int((distance(coords[:, i:i + 1], coords) <= 3).sum()) for i in some]
+    assert sum(measured) < found.sum()
+
+
 def test_objective_short_input_and_far_points(spark):
     p = _points(spark, [100, 90, 80, 1, 2, 3, 4, 5])
     cs = C.CenterSet("s", [0], [[0.0, 0.0]])
