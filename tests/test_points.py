@@ -86,6 +86,8 @@ def test_radius_joins_across_regions(spark, monkeypatch):
                                        ", ".join(["id long", *[f"{c} double" for c in names], "weight long"]))
         near = np.sqrt(np.square(coords[:, None] - coords[None]).sum(axis=2)) <= 0.8
         assert dict(NB.ball_weights(points, 0.8).collect()) == dict(enumerate((near @ weights).tolist()))
+        pairs = [(r.left_id, r.right_id) for r in NB.close_pairs(points, 0.8).collect()]
+        assert sorted(pairs) == list(zip(*map(np.ndarray.tolist, np.nonzero(np.triu(near, 1)))))
 
 
 def test_weights_of_whole_tiles_are_added_without_measuring_their_points(monkeypatch):
