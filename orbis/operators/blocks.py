@@ -19,42 +19,47 @@ BLOCK_POINTS = 65_536
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _blocks(held: list[pa.RecordBatch], longs: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The blocks of the rows held, shard by shard."""
+    columns = {n: np.concatenate([x[n].to_numpy(zero_copy_only=False) for x in held]) for n in ["shard", *longs, *names]}
+    by_shard = np.argsort(columns["shard"], kind="stable")
+    shards, first = np.unique(columns["shard"][by_shard], return_index=True)
+    for shard, own in zip(shards.tolist(), np.split(by_shard, first[1:])):
+        for rows in np.array_split(own, max(1, len(own) // BLOCK_POINTS)):
+            rows = rows[np.argsort(columns["c0"][rows], kind="stable")]
+            yield pa.RecordBatch.from_pydict({
+                "shard": pa.array([shard], pa.int32()), **{n: [columns[n][rows].astype(np.int64).tobytes()] for n in longs},
+                "coords": [b"".join(columns[n][rows].astype(np.float64).tobytes() for n in names)]})
+
+
+def fill(batches: Iterator[pa.RecordBatch], longs: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Blocks filled across batches; the batches wait whole, so many shards take no more memory than few."""
+    held: list[pa.RecordBatch] = []
+    seen: set[int] = set()
+    n = 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        seen.update(np.unique(batch["shard"].to_numpy(zero_copy_only=False)).tolist())
+        if n >= min(16, len(seen)) * BLOCK_POINTS:
+            yield from _blocks(held, longs, names)
+            held, n = [], 0
+    if n:
+        yield from _blocks(held, longs, names)
+
+
 def pack(points: DataFrame, longs: list[str]) -> DataFrame:
     """``points`` (shard, c0.. and the ``longs`` columns) as blocks of one shard each.
 
     A block holds its points by ascending c0: each of ``longs`` as int64 values
     and coords as doubles, one coordinate after the other, all as bytes.  A task
-    fills blocks across the batches it receives, and holds at most as many
+    fills blocks across the batches it receives, and holds at most about as many
     points as 16 full blocks.
     """
     names = G.coord_names(G.dims_of(points.columns))
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[pa.Table]] = {}
-        sizes: dict[int, int] = {}
-
-        def closed(shard: int) -> pa.RecordBatch:
-            block = pa.concat_tables(held.pop(shard)).sort_by("c0")
-            sizes.pop(shard)
-            columns = {n: block[n].to_numpy().astype(np.int64).tobytes() for n in longs}
-            coords = b"".join(block[n].to_numpy().astype(np.float64).tobytes() for n in names)
-            return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()),
-                                               **{n: [x] for n, x in columns.items()}, "coords": [coords]})
-
-        for batch in batches:
-            shards = batch["shard"].to_numpy(zero_copy_only=False)
-            for shard in np.unique(shards).tolist():
-                part = pa.table(batch.filter(pa.array(shards == shard)))
-                held.setdefault(shard, []).append(part)
-                sizes[shard] = sizes.get(shard, 0) + part.num_rows
-                if sizes[shard] >= BLOCK_POINTS:
-                    yield closed(shard)
-            if sum(sizes.values()) >= 16 * BLOCK_POINTS:
-                yield from [closed(shard) for shard in list(held)]
-        yield from [closed(shard) for shard in list(held)]
-
     schema = ", ".join(["shard int", *[f"{n} binary" for n in longs], "coords binary"])
-    return points.select(F.col("shard").cast("int"), *longs, *names).mapInArrow(fill, schema)
+    return points.select(F.col("shard").cast("int"), *longs, *names) \
+        .mapInArrow(lambda batches: fill(batches, longs, names), schema)
 
 
 def read(batch: pa.RecordBatch, i: int, column: str, kind: type = np.int64) -> np.ndarray:
