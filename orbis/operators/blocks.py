@@ -55,8 +55,12 @@ def pack(points: DataFrame, longs: list[str]) -> DataFrame:
     and coords as doubles, one coordinate after the other, all as bytes.  A task
     fills blocks across the batches it receives, and holds at most about as many
     points as 16 full blocks.
+
+    For the rest of the session Python receives a few blocks at once; by default
+    Spark's batches grow with the partition, up to 64 MB.
     """
     names = G.coord_names(G.dims_of(points.columns))
+    points.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     schema = ", ".join(["shard int", *[f"{n} binary" for n in longs], "coords binary"])
     return points.select(F.col("shard").cast("int"), *longs, *names) \
         .mapInArrow(lambda batches: fill(batches, longs, names), schema)

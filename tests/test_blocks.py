@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from orbis.operators.blocks import fill
+from orbis.operators.blocks import fill, pack
 
 
 def test_many_shards_take_no_more_memory_than_few():
@@ -26,3 +26,11 @@ def test_many_shards_take_no_more_memory_than_few():
     assert all((np.diff(c0) >= 0).all() for *_, c0 in blocks)
     # 20 bytes a row, and room for the buffers' padding.
     assert max(held) < 1.2 * 20 * 250_000
+
+
+def test_python_receives_a_few_blocks_at_once(spark):
+    points = spark.range(0, 600_000, 1, 1).selectExpr("0 AS shard", "id", "rand(1) AS c0", "rand(2) AS c1")
+    sizes = pack(points, ["id"]).cache().mapInArrow(
+        lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long").collect()
+    assert sum(r["size"] for r in sizes) > 14_000_000
+    assert max(r["size"] for r in sizes) < 8_000_000
