@@ -74,7 +74,7 @@ def nearest_center(points: DataFrame, sets: list[CenterSet], keep: Sequence[str]
     """
     names = G.coord_names(G.dims_of(points.columns))
     centers = [(s.set_id, s.ranks, np.array(s.coords, dtype=np.float64)) for s in sets]
-    points = spread(points).select("id", *keep, *names)
+    points = spread(points.select("id", *keep, *names))
     kept = [f for f in points.schema.fields if f.name == "id" or f.name in keep]
     schema = StructType([StructField("set_id", StringType()), kept[0], StructField("center_rank", IntegerType()),
                          StructField("distance", DoubleType()), *kept[1:]])
@@ -117,7 +117,7 @@ def point_center_distances(points: DataFrame, cs: CenterSet) -> DataFrame:
         F.struct(F.lit(rank).alias("center_rank"), F.expr(G.distance_sql(names, c).replace("sqrt(", "(", 1)).alias("sq_distance"))
         for rank, c in zip(cs.ranks, cs.coords)
     ])
-    return spread(points).select("id", F.inline(rows)).select(
+    return spread(points.select("id", *names)).select("id", F.inline(rows)).select(
         "id", "center_rank", "sq_distance", F.sqrt("sq_distance").alias("distance")
     )
 

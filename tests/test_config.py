@@ -21,6 +21,16 @@ def test_spread_only_when_fewer_partitions_than_cores(spark):
     assert spread(many) is many
 
 
+def test_spread_keeps_all_rows_and_sorts_none(spark):
+    rows = [(i % 7 or None, float(i % 5)) for i in range(200)]
+    one = spark.createDataFrame(rows, "id long, c0 double").coalesce(1)
+    dealt = spread(one)
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, one.collect()))
+    # Dealing rows in turn sorts each split first, and holds it in memory for that.
+    plan = dealt._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan
+
+
 def test_fresh_paths_live_under_the_shared_folder(spark):
     root = shared_dir(spark)
     a, b = fresh_path(spark, "job"), fresh_path(spark, "job")
