@@ -27,12 +27,18 @@ from pyspark.sql import functions as F
 from orbis.functions import geometry as G
 from orbis.operators.blocks import distances, pack, read
 
-#: Boxes measured by one job.
+#: Boxes measured by the first job of a pick; each further one measures twice as many, so that jobs stay few.
 BOXES = 1024
+#: Of so many boxes one point each is scored too, since the best score found rules out other boxes.
+TRIED = 64
 #: Parts per side into which a box is cut, on its two longest sides.
 PARTS = 8
 #: Points that are measured together where they all count or none does.
 TILE_POINTS = 128
+#: A group of at most so many boxes is compared with single points, unless more runs than this lie between.
+GROUP_BOXES, GROUP_TILES = 32, 128
+#: So few boxes are each compared with the points.
+DENSE_BOXES = 4
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -84,6 +90,29 @@ def _reach_all(low: np.ndarray, high: np.ndarray, runs: tuple[np.ndarray, np.nda
             np.array(_reach(low, high, np.where(astride, 0, np.minimum(*ends)), radius)))
 
 
+def _halves(low: np.ndarray, high: np.ndarray, boxes: np.ndarray) -> list[np.ndarray]:
+    """The boxes in two groups of neighbours."""
+    places = low[:, boxes] + high[:, boxes]
+    return np.array_split(boxes[np.argsort(places[np.argmax(np.ptp(places, axis=1))], kind="stable")], 2)
+
+
+def _add_reached(found: np.ndarray, low: np.ndarray, high: np.ndarray, boxes: np.ndarray, coords: np.ndarray,
+                 weights: np.ndarray, radius: float) -> None:
+    """Adds to ``found`` what the given points weigh within the radius of each of the given boxes."""
+    around = low[:, boxes].min(axis=1)[:, None], high[:, boxes].max(axis=1)[:, None]
+    some, every = _reach(*around, np.abs(coords - (around[0] + around[1]) / 2), radius)
+    found[:, boxes] += weights[every].sum()
+    between = np.flatnonzero(some & ~every)
+    coords, weights = coords[:, between], weights[between]
+    if len(boxes) > DENSE_BOXES and len(between) > TILE_POINTS:
+        for half in _halves(low, high, boxes):
+            _add_reached(found, low, high, half, coords, weights, radius)
+    elif len(between):
+        own = low[:, boxes, None], high[:, boxes, None]
+        for i, reached in enumerate(_reach(*own, np.abs(coords[:, None] - (own[0] + own[1]) / 2), radius)):
+            found[i, boxes] += np.where(reached, weights, 0).sum(axis=1)
+
+
 class Tiles:
     """The points of a block in runs of neighbours, so that most are counted or left out a run at a time."""
 
@@ -99,17 +128,34 @@ class Tiles:
         return points[points < self.coords.shape[1]]
 
     def reached(self, low: np.ndarray, high: np.ndarray, radius: float) -> np.ndarray:
-        """For each box (a column), the weight within the radius of some place in it, and of every place."""
+        """For each box (a column), the weight within the radius of some place in it, and of every place.
+
+        Boxes near each other are measured as a group: what holds for one box around them all holds for each.
+        Only the points between are measured again, for ever smaller groups.
+        """
         whole, partly = _reach_all(low, high, self.ends, radius)
         found = whole * self.sums.sum()
-        for i in np.flatnonzero((partly & ~whole).any(axis=0)):
-            box = low[:, i:i + 1], high[:, i:i + 1]
-            whole, partly = _reach_all(*box, self.runs, radius)
-            points = self._points((partly & ~whole).any(axis=0))
-            single = _reach(*box, np.abs(self.coords[:, points] - (box[0] + box[1]) / 2), radius)
-            for j in (0, 1):
-                alone = single[j] & ~whole[j][points // TILE_POINTS]
-                found[j, i] = self.sums[whole[j]].sum() + self.weights[points[alone]].sum()
+        boxes = np.flatnonzero((partly & ~whole).any(axis=0))
+        found[:, boxes] = 0
+        groups = [(boxes, np.arange(len(self.sums)))] if len(boxes) else []
+        while groups:
+            boxes, tiles = groups.pop()
+            around = low[:, boxes].min(axis=1)[:, None], high[:, boxes].max(axis=1)[:, None]
+            whole, partly = _reach_all(*around, tuple(x[:, tiles] for x in self.runs), radius)
+            found[:, boxes] += self.sums[tiles[whole[1]]].sum()
+            between = partly[0] & ~whole[1]
+            if len(boxes) == 1:
+                # Runs wholly within reach of some place, but with no point within reach of every place, are settled.
+                settled = whole[0] & ~partly[1]
+                found[0, boxes] += self.sums[tiles[settled]].sum()
+                between &= ~settled
+            tiles = tiles[between]
+            if len(boxes) > GROUP_BOXES or len(boxes) > 1 and len(tiles) > GROUP_TILES:
+                groups += [(half, tiles) for half in _halves(low, high, boxes)]
+            elif len(tiles):
+                points = (tiles[:, None] * TILE_POINTS + np.arange(TILE_POINTS)).ravel()
+                points = points[points < self.coords.shape[1]]
+                _add_reached(found, low, high, boxes, self.coords[:, points], self.weights[points], radius)
         return found
 
     def inside(self, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -234,10 +280,10 @@ class HeaviestBalls:
 
         The points around it are then covered.
         """
-        floor = 0
+        floor, most_boxes = 0, BOXES
         while True:
             leading: list[Box] = []
-            while self.waiting and len(leading) < BOXES and self.waiting[0].most >= floor:
+            while self.waiting and len(leading) < most_boxes and self.waiting[0].most >= floor:
                 # Boxes come by falling bound, then rising ord: none behind a settled one can be better.
                 if self.waiting[0].measured == len(self.picks):
                     break
@@ -247,7 +293,9 @@ class HeaviestBalls:
                 self.picks.append(best.coords)
                 self._drop_covered(best.coords)
                 return best
-            parts = self._measure(leading)
-            floor = max(floor, *[b.least for b in leading])
+            tried = [Box(np.array(b.coords), np.array(b.coords), b.ord, b.id, b.coords) for b in leading[:TRIED]]
+            parts = self._measure(leading + tried)
+            floor = max(floor, *[b.least for b in leading + tried])
+            most_boxes *= 2
             for box in [b for b in leading if b.least == b.most] + parts:
                 heapq.heappush(self.waiting, box)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orbis.operators import coreset as CS
 from orbis.operators import kcenter as K
-from orbis.operators import blocks, traversal as T
+from orbis.operators import blocks, heaviest, traversal as T
 from orbis.operators.heaviest import Tiles
 from orbis.operators.sharding import assign_shards
 from orbis.plans import kcenter_jobs as jobs
@@ -334,3 +334,38 @@ def test_runs_of_points_are_counted_as_their_points_are():
             some = np.hypot(*np.maximum(off - half, 0)) <= radius + slack
             every = np.hypot(*(off + half)) <= radius - slack
             assert found[:, i].tolist() == [weights[some].sum(), weights[every].sum()]
+
+
+def test_neighbouring_boxes_share_the_points_measured(monkeypatch):
+    rng = np.random.default_rng(8)
+    coords, weights = rng.uniform(0, 40, (2, 40_000)), rng.integers(1, 5, 40_000)
+    coords = coords[:, np.lexsort((coords[1], coords[0] // 2))]
+    low = rng.uniform(20, 21, (2, 256))
+    measured = []
+    reach = heaviest._reach
+
+    def counted(low, high, off, radius):
+        found = reach(low, high, off, radius)
+        measured.append(found[0].size)
+        return found
+
+    monkeypatch.setattr(heaviest, "_reach", counted)
+    found = Tiles(coords, weights).reached(low, low, 10.0)
+    scores = [weights[np.hypot(*(coords - place[:, None])) <= 10].sum() for place in low.T]
+    assert found.tolist() == [scores, scores]
+    assert sum(measured) < 256 * 2_500
+
+
+def test_jobs_of_a_pick_grow_so_that_they_stay_few(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    places = rng.uniform(0, 100, (600, 2)).tolist()
+    points = spark.createDataFrame([(i, i, *p, 1) for i, p in enumerate(places)],
+                                   "id long, ord long, c0 double, c1 double, weight long")
+    jobs = []
+    measure = heaviest.HeaviestBalls._measure
+    monkeypatch.setattr(heaviest, "BOXES", 4)
+    monkeypatch.setattr(heaviest.HeaviestBalls, "_measure", lambda self, boxes: jobs.append(len(boxes)) or measure(self, boxes))
+    [best] = K.greedy_trial(points, 1, 10.0)
+    scores = [sum(_dist(a, b) <= 10 for b in places) for a in places]
+    assert (best.id, best.score) == (int(np.argmax(scores)), max(scores))
+    assert len(jobs) < 12
