@@ -99,15 +99,16 @@ def _halves(low: np.ndarray, high: np.ndarray, boxes: np.ndarray) -> list[np.nda
 def _add_reached(found: np.ndarray, low: np.ndarray, high: np.ndarray, boxes: np.ndarray, coords: np.ndarray,
                  weights: np.ndarray, radius: float) -> None:
     """Adds to ``found`` what the given points weigh within the radius of each of the given boxes."""
-    around = low[:, boxes].min(axis=1)[:, None], high[:, boxes].max(axis=1)[:, None]
-    some, every = _reach(*around, np.abs(coords - (around[0] + around[1]) / 2), radius)
-    found[:, boxes] += weights[every].sum()
-    between = np.flatnonzero(some & ~every)
-    coords, weights = coords[:, between], weights[between]
-    if len(boxes) > DENSE_BOXES and len(between) > TILE_POINTS:
+    if len(boxes) > 1:
+        around = low[:, boxes].min(axis=1)[:, None], high[:, boxes].max(axis=1)[:, None]
+        some, every = _reach(*around, np.abs(coords - (around[0] + around[1]) / 2), radius)
+        found[:, boxes] += weights[every].sum()
+        between = np.flatnonzero(some & ~every)
+        coords, weights = coords[:, between], weights[between]
+    if len(boxes) > DENSE_BOXES and len(weights) > TILE_POINTS:
         for half in _halves(low, high, boxes):
             _add_reached(found, low, high, half, coords, weights, radius)
-    elif len(between):
+    elif len(weights):
         own = low[:, boxes, None], high[:, boxes, None]
         for i, reached in enumerate(_reach(*own, np.abs(coords[:, None] - (own[0] + own[1]) / 2), radius)):
             found[i, boxes] += np.where(reached, weights, 0).sum(axis=1)
@@ -137,7 +138,9 @@ class Tiles:
         found = whole * self.sums.sum()
         boxes = np.flatnonzero((partly & ~whole).any(axis=0))
         found[:, boxes] = 0
-        groups = [(boxes, np.arange(len(self.sums)))] if len(boxes) else []
+        # Wide boxes have too little in common.
+        wide = (high - low)[:, boxes].max(axis=0) > radius / 4
+        groups = [(x, np.arange(len(self.sums))) for x in [boxes[~wide], *boxes[wide, None]] if len(x)]
         while groups:
             boxes, tiles = groups.pop()
             around = low[:, boxes].min(axis=1)[:, None], high[:, boxes].max(axis=1)[:, None]
@@ -150,9 +153,11 @@ class Tiles:
                 found[0, boxes] += self.sums[tiles[settled]].sum()
                 between &= ~settled
             tiles = tiles[between]
+            if not len(tiles):
+                continue
             if len(boxes) > GROUP_BOXES or len(boxes) > 1 and len(tiles) > GROUP_TILES:
                 groups += [(half, tiles) for half in _halves(low, high, boxes)]
-            elif len(tiles):
+            else:
                 points = (tiles[:, None] * TILE_POINTS + np.arange(TILE_POINTS)).ravel()
                 points = points[points < self.coords.shape[1]]
                 _add_reached(found, low, high, boxes, self.coords[:, points], self.weights[points], radius)
